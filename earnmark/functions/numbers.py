@@ -1,0 +1,46 @@
+"""Arithmetic and calendar shorthands shared by the models and reports."""
+
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def or_zero(value: Column | str) -> Column:
+    """The value, with null as 0."""
+    return F.coalesce(value, F.lit(0))
+
+
+def sum_or_zero(value: Column | str) -> Column:
+    """A sum that is 0 rather than null when there is nothing to add."""
+    return or_zero(F.sum(value))
+
+
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under the column's own name; null without any value."""
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
+
+
+def sums_or_zero(*columns: str) -> list[Column]:
+    """The sum of each column under the column's own name; 0 without any value."""
+    return [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in columns]
+
+
+def non_negative(value: Column | str) -> Column:
+    """The value, but 0 where it is negative or null."""
+    return F.greatest(value, F.lit(0))
+
+
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Integer division, truncated toward zero."""
+    return F.call_function("div", dividend, divisor)
+
+
+def month_of(date: Column | str = "date") -> Column:
+    """The first day of the date's month, named ``month``."""
+    return F.trunc(date, "month").alias("month")
+
+
+def moment(time: datetime) -> Column:
+    """A literal time without zone, which the session's time zone cannot shift."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

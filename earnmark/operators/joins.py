@@ -1,0 +1,24 @@
+"""Joins in which a null key is a value like any other."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_with_nulls(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``left.join(right, keys, how)``, but null keys match each other, as in grouping."""
+    twins = {key: f"_right_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
+    joined = left.join(right.withColumnsRenamed(twins), condition, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+    return joined.drop(*twins.values())
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name. Columns that a part lacks are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
