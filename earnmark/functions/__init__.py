@@ -1 +1,4 @@
-"""Column expressions. All of them are built from Spark SQL functions and run in the JVM."""
+"""Per-value logic as Spark SQL expressions, so that all of it runs in the JVM.
+
+Each function takes SQL text, usually a column name, and returns SQL text for ``selectExpr``.
+"""

@@ -5,40 +5,28 @@ or an overflow gives null, so one bad deal never fails the run. That, and the fa
 starts a comment in SQL, is why the text is not simply handed to ``expr``.
 
 There are as many formulas as sources, but they differ mostly in their numbers. With the numbers
-taken out, a handful of *shapes* remain (``raw_earnings+clicks*#``). The common shapes become
-generated code; any other shape is evaluated from its text by a fold. Both run in the JVM and
-give the same values, and the size of the plan does not depend on the number of deals.
+taken out, a handful of *shapes* remain, such as ``raw_earnings+clicks*#``. The common shapes
+become generated code; any other formula is evaluated from its *steps* by a fold. Both run in the
+JVM and give the same values, and the size of the plan does not depend on the number of deals.
 """
 
+import ast
 import itertools
 import re
 import string
-from collections.abc import Iterable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 MEASURES = ("raw_earnings", "visits", "signups", "clicks")
 
 # What introduces the formula in a deal's comment, spelled as in the delivered files.
 FORMULA_PREFIX = "total commision="
 
-# Bounds on generated code: the number of shapes, and the operators of one and of all of them.
-MAX_SHAPES = 64
-MAX_SHAPE_STEPS = 128
-MAX_COMPILED_STEPS = 512
+# Bounds on the code that is generated for one shape.
+MAX_SHAPE_LENGTH = 200
+MAX_SHAPE_OPERATORS = 16
 
 _OPERAND = r"[-+( ]*+(?:[0-9]{1,18}+|" + "|".join(MEASURES) + r")[ )]*+"
 _OPERANDS_AND_OPERATORS = rf"(?i)\A{_OPERAND}(?:[-+*/]{_OPERAND})*+\z"
 
-# A formula reads as steps: opening brackets, an operand, closing brackets and the operator that
-# follows, with ";" for the end. A sign is a step without operand, and applies to zero. An
-# operator waits until one follows that binds no tighter; each bracket outranks all operators.
-_STEP = r"([(]*)([a-z_#]*)([)]*)([-+*/;])"
-_RANKS = {";": 0, "+": 1, "-": 1, "*": 2, "/": 2}
-_SIGN_RANK = 3
-_BRACKET_RANK = 4
-
 # Spark has no try_ form of integer division. The decimal quotient of two 64-bit integers has
 # enough digits that truncating it is exact.
 _OPERATIONS = {
@@ -47,90 +35,106 @@ _OPERATIONS = {
     "*": "try_multiply({}, {})",
     "/": "try_cast(try_divide(cast({} AS decimal(19)), cast({} AS decimal(19))) AS bigint)",
 }
+_SYMBOLS = {ast.Add: "+", ast.Sub: "-", ast.Mult: "*", ast.Div: "/", ast.UAdd: "+", ast.USub: "-"}
 
 
-def formula_text(comments: Column) -> Column:
+def formula_text(comments: str) -> str:
     """The formula in a deal's comment. Nothing is trimmed."""
-    return F.replace(comments, F.lit(FORMULA_PREFIX))
+    return f"replace({comments}, '{FORMULA_PREFIX}')"
 
 
-def is_usable(formula: Column) -> Column:
+def is_usable(formula: str) -> str:
     """Whether the text is one complete arithmetic expression over the measures; never null."""
-    open_brackets = F.aggregate(
-        F.regexp_extract_all(formula, F.lit("[()]"), 0),
-        F.lit(0),
-        lambda depth, bracket: F.when(bracket == "(", depth + 1).when(depth > 0, depth - 1),
-    )
-    return F.coalesce(formula.rlike(_OPERANDS_AND_OPERATORS) & (open_brackets == 0), F.lit(False))
+    open_brackets = f"""aggregate(
+        regexp_extract_all({formula}, '[()]', 0),
+        0,
+        (depth, bracket) -> CASE WHEN bracket = '(' THEN depth + 1 WHEN depth > 0 THEN depth - 1 END)"""
+    return f"({formula} RLIKE r'{_OPERANDS_AND_OPERATORS}' AND {open_brackets} = 0) IS TRUE"
 
 
-def shape_of(formula: Column) -> Column:
+def shape_of(formula: str) -> str:
     """A usable formula in lower case, without spaces and with ``#`` for each number."""
-    compact = F.translate(formula, f"{string.ascii_uppercase} ", string.ascii_lowercase)
-    return F.regexp_replace(compact, "[0-9]+", "#")
+    return f"regexp_replace({_compact(formula)}, '[0-9]+', '#')"
 
 
-def numbers_of(formula: Column) -> Column:
+def numbers_of(formula: str) -> str:
     """The numbers of a usable formula, from left to right."""
-    return F.regexp_extract_all(formula, F.lit("[0-9]+"), 0).cast("array<bigint>")
+    return f"cast(regexp_extract_all({formula}, '[0-9]+', 0) AS array<bigint>)"
+
+
+def is_short(shape: str) -> str:
+    """Whether a shape is within the bounds for ``shape_value``."""
+    return f"""(length({shape}) <= {MAX_SHAPE_LENGTH}
+        AND regexp_count({shape}, '[-+*/]') <= {MAX_SHAPE_OPERATORS})"""
+
+
+def shape_value(shape: str, numbers: str) -> str:
+    """The value of the formulas of one given shape, with ``numbers`` in place of its ``#``."""
+
+    def translate(node: ast.expr) -> str:
+        if isinstance(node, ast.Name):
+            return node.id
+        if isinstance(node, ast.Constant):
+            return f"get({numbers}, {node.value})"
+        operation = _OPERATIONS[_SYMBOLS[type(node.op)]]
+        if isinstance(node, ast.UnaryOp):
+            return operation.format("0L", translate(node.operand))
+        if isinstance(node.op, ast.Div) and isinstance(node.right, ast.Constant):
+            # Dividing by a plain number cannot overflow, so it needs no detour through decimals.
+            operation = "({} div nullif({}, 0L))"
+        return operation.format(translate(node.left), translate(node.right))
 
+    positions = itertools.count()
+    numbered = re.sub("#", lambda _: str(next(positions)), shape)
+    return translate(ast.parse(numbered, mode="eval").body)
 
-def formula_value(common_shapes: Iterable[str]) -> Column:
-    """The value of the formula in the columns ``shape`` and ``numbers``, over bigint measures.
 
-    ``common_shapes``, most important first, only decides what is worth generating code for.
+def steps_of(formula: str) -> str:
+    """A usable formula as an array of operands, each with the operator after it and its rank.
+
+    ``;`` follows the last operand. A sign is an operator after an empty operand. A higher rank
+    binds tighter, and each open bracket outranks all operators.
+    """
+    operand = "btrim(piece, '()+-*/;')"
+    depth = """coalesce(try_element_at(steps, -1).depth, 0)
+        + regexp_count(piece, '[(]') - regexp_count(piece, '[)]')"""
+    rank = f"""4 * ({depth}) + CASE
+        WHEN {operand} = '' THEN 3
+        WHEN right(piece, 1) IN ('*', '/') THEN 2
+        WHEN right(piece, 1) IN ('+', '-') THEN 1
+        ELSE 0 END"""
+    return f"""aggregate(
+        regexp_extract_all({_compact(formula)} || ';', '[^-+*/;]*+[-+*/;]', 0),
+        cast(array() AS array<struct<operand string, operator string, rank int, depth int>>),
+        (steps, piece) -> steps || array(named_struct(
+            'operand', {operand}, 'operator', right(piece, 1), 'rank', {rank}, 'depth', {depth})))"""
+
+
+def steps_value(steps: str) -> str:
+    """The value of a formula of any length, from its ``steps_of``.
+
+    An operator waits with its left value until one follows that binds no tighter. The waiting
+    ones are kept newest first.
     """
-    branches, room = ["WHEN shape IS NULL THEN NULL"], MAX_COMPILED_STEPS
-    for shape in common_shapes:
-        steps = len(re.findall(_STEP, f"{shape};"))
-        if steps <= min(room, MAX_SHAPE_STEPS):
-            branches.append(f"WHEN shape = '{shape}' THEN {_shape_sql(shape)}")
-            room -= steps
-    return F.expr(f"CASE {' '.join(branches)} ELSE {_any_shape_sql()} END")
-
-
-def _shape_sql(shape: str) -> str:
-    waiting, depth, position = [], 0, itertools.count()
-    for opens, operand, closes, operator in re.findall(_STEP, f"{shape};"):
-        depth += len(opens) - len(closes)
-        rank = _BRACKET_RANK * depth + (_RANKS[operator] if operand else _SIGN_RANK)
-        value = f"get(numbers, {next(position)})" if operand == "#" else operand or "0L"
-        while operand and waiting and waiting[-1][0] >= rank:
-            _, earlier_operator, earlier_value = waiting.pop()
-            value = _OPERATIONS[earlier_operator].format(earlier_value, value)
-        waiting.append((rank, operator, value))
-    return value
-
-
-def _any_shape_sql() -> str:
-    """The loop of ``_shape_sql`` as a fold over the steps, with the newest waiting one first."""
-    parts = ", ".join(f"regexp_extract_all(shape || ';', '{_STEP}', {n})" for n in (1, 2, 3, 4))
-    steps = f"""cast(arrays_zip({parts})
-        AS array<struct<opens string, operand string, closes string, operator string>>)"""
-    position = "coalesce(get(waiting, 0).position, 0)"
     measures = " ".join(f"WHEN '{measure}' THEN {measure}" for measure in MEASURES)
-    operand = f"CASE step.operand WHEN '#' THEN get(numbers, {position}) {measures} ELSE 0L END"
-    depth = "coalesce(get(waiting, 0).depth, 0) + length(step.opens) - length(step.closes)"
-    ranks = " ".join(f"WHEN '{operator}' THEN {rank}" for operator, rank in _RANKS.items())
-    rank = f"""{_BRACKET_RANK} * ({depth})
-        + if(step.operand = '', {_SIGN_RANK}, CASE step.operator {ranks} END)"""
-    is_due = f"step.operand != '' AND earlier.rank >= {rank}"
+    operand = f"CASE step.operand {measures} WHEN '' THEN 0L ELSE bigint(step.operand) END"
+    is_due = "earlier.rank >= step.rank AND step.operand != ''"
     operations = " ".join(
-        f"WHEN '{operator}' THEN {sql.format('earlier.value', 'value')}"
-        for operator, sql in _OPERATIONS.items()
+        f"WHEN '{symbol}' THEN {operation.format('earlier.value', 'value')}"
+        for symbol, operation in _OPERATIONS.items()
     )
+    value = f"""aggregate(
+        filter(waiting, earlier -> {is_due}),
+        {operand},
+        (value, earlier) -> CASE earlier.operator {operations} END)"""
     return f"""aggregate(
         {steps},
-        cast(array()
-            AS array<struct<value bigint, operator string, rank int, depth int, position int>>),
-        (waiting, step) -> array(named_struct(
-            'value', aggregate(
-                filter(waiting, earlier -> {is_due}),
-                {operand},
-                (value, earlier) -> CASE earlier.operator {operations} END),
-            'operator', step.operator,
-            'rank', {rank},
-            'depth', {depth},
-            'position', {position} + if(step.operand = '#', 1, 0)
-        )) || filter(waiting, earlier -> NOT ({is_due})),
+        cast(array() AS array<struct<value bigint, operator string, rank int>>),
+        (waiting, step) ->
+            array(named_struct('value', {value}, 'operator', step.operator, 'rank', step.rank))
+            || filter(waiting, earlier -> NOT ({is_due})),
         waiting -> waiting[0].value)"""
+
+
+def _compact(formula: str) -> str:
+    return f"translate({formula}, '{string.ascii_uppercase} ', '{string.ascii_lowercase}')"

@@ -3,8 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -21,12 +20,12 @@ class Calendar:
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
-    def covers(self, column: str = "date") -> Column:
-        """Whether the column's day is in the calendar."""
-        return F.col(column).between(self.first, self.last)
+    def covers(self, day: str = "date") -> str:
+        """SQL for whether a day is in the calendar."""
+        return f"{day} BETWEEN DATE'{self.first}' AND DATE'{self.last}'"
 
 
 def calendar_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per ``date`` of the calendar."""
     offsets = spark.range(0, len(calendar), numPartitions=1)
-    return offsets.select(F.date_add(F.lit(calendar.first), F.col("id").cast("int")).alias("date"))
+    return offsets.selectExpr(f"date_add(DATE'{calendar.first}', int(id)) AS date")

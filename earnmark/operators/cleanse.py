@@ -1,82 +1,71 @@
 """Typing the feeds' text. A row with an unreadable value is set aside whole, never repaired."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from earnmark.datasets import Dataset
-from earnmark.functions.text import date_or_file_name, read_date, read_integer
-from earnmark.operators.versions import rows_of_versions
+from earnmark.functions.text import date_of_file, read_date, read_integer
+
+# A rejected row keeps all its delivered fields, unchanged, in the struct ``original``.
+REJECTED_COLUMNS = ("file_id", "file_name", "original")
 
 
 def check_feed(raw: DataFrame, versions: DataFrame, feed: Dataset) -> DataFrame:
-    """Type the rows of these versions, and say in ``table`` whether each is clean or rejected.
+    """The rows of these versions, typed, with the other columns of their log entries.
 
-    A rejected row keeps its text in the struct ``original``.
+    ``date`` is null exactly for the rejected rows. Typing comes before the join, so a shuffle
+    carries numbers rather than text; and as ``date`` draws on both sides, a filter on it stays at
+    the join instead of being pushed down, where it would parse every value a second time.
     """
-    # Spark would copy the parsing into a later filter on ``table`` and so do it twice per row;
-    # it doesn't push filters through a generator.
-    rows = rows_of_versions(raw, versions).withColumn(
-        "typed", F.explode(F.array(F.struct(*_typed_values(feed))))
+    parsed = raw.selectExpr(
+        "*",
+        f"{read_date('date')} AS _date",
+        *(f"{read_integer(column)} AS _{column}" for column in feed.integers),
     )
-    reads = " AND ".join(f"NOT ({_is_unreadable(column)})" for column in _typed_columns(feed))
-    return rows.selectExpr(
-        *(
-            f"typed.{column} AS {column}" if column in _typed_columns(feed) else column
-            for column in rows.columns[:-1]
-        ),
-        f"if({reads}, NULL, struct({', '.join(feed.columns)})) AS original",
-        f"if({reads}, '{feed.clean_table}', '{feed.rejected_table}') AS table",
+    numbers_read = " AND ".join(f"({c} IS NULL OR _{c} IS NOT NULL)" for c in feed.integers)
+    fields = [column for column in raw.columns if column != "date"]
+    typed = parsed.selectExpr(
+        *(f"_{column} AS {column}" if column in feed.integers else column for column in fields),
+        f"if({numbers_read}, _date, NULL) AS _date",
+        f"date IS NULL AND {numbers_read} AS _needs_file_date",
+        f"if(_date IS NOT NULL AND {numbers_read}, NULL, struct({', '.join(feed.columns)})) original",
+    )
+    details = [column for column in versions.columns if column not in ("id", "dataset")]
+    files = versions.selectExpr(
+        "id AS file_id", *details, f"{date_of_file('file_name')} AS _file_date"
+    )
+    return typed.join(files, "file_id").selectExpr(
+        "if(_needs_file_date, _file_date, _date) AS date", *fields, *details, "original"
     )
-
-
-def feed_outputs(feed: Dataset) -> dict[str, list[str]]:
-    """The two tables that ``check_feed`` sends rows to, with the columns of each."""
-    return {
-        feed.clean_table: [
-            *(column for column in feed.columns if column != "countrycode"),
-            "file_id",
-            "loaded_at",
-        ],
-        feed.rejected_table: ["file_id", "file_name", "original"],
-    }
 
 
 def clean_rows(raw: DataFrame, versions: DataFrame, feed: Dataset) -> DataFrame:
     """The typed rows of these versions whose values all read, repeats included."""
-    checked = check_feed(raw, versions, feed)
-    return checked.where(F.col("table") == feed.clean_table).drop("original", "table")
+    return check_feed(raw, versions, feed).where("date IS NOT NULL").drop("original", "file_name")
+
+
+def rejected_rows(raw: DataFrame, versions: DataFrame, feed: Dataset) -> DataFrame:
+    """The rows of these versions that have an unreadable value, as they were delivered."""
+    # The test of ``original`` is implied, but lets Spark drop the sound rows before the join.
+    rejected = check_feed(raw, versions, feed).where("original IS NOT NULL AND date IS NULL")
+    return rejected.selectExpr(*REJECTED_COLUMNS)
 
 
 def bad_values(rejected: DataFrame, feed: Dataset) -> DataFrame:
     """One row per unreadable value of the rejected rows, naming its file and column."""
-    checks = ", ".join(
-        f"'{column}', {column}, {_is_unreadable(column)}" for column in _typed_columns(feed)
-    )
+    day = f"if(date IS NULL, {date_of_file('file_name')}, {read_date('date')})"
+    is_bad = {
+        "date": f"{day} IS NULL",
+        **{c: f"{c} IS NOT NULL AND {read_integer(c)} IS NULL" for c in feed.integers},
+    }
+    checks = ", ".join(f"'{column}', {column}, {test}" for column, test in is_bad.items())
     return (
-        rejected.select("file_id", "file_name", "original.*")
-        .withColumn("typed", F.struct(*_typed_values(feed)))
+        rejected.selectExpr("file_id", "file_name", "original.*")
         .selectExpr(
             f"'{feed.name}' AS dataset",
             "file_id",
             "file_name",
-            f"stack({len(_typed_columns(feed))}, {checks}) AS (column_name, bad_value, is_bad)",
+            f"stack({len(is_bad)}, {checks}) AS (column_name, bad_value, is_bad)",
         )
         .where("is_bad")
         .drop("is_bad")
     )
-
-
-def _typed_columns(feed: Dataset) -> tuple[str, ...]:
-    return ("date", *feed.integers)
-
-
-def _typed_values(feed: Dataset) -> list[Column]:
-    date = read_date(date_or_file_name(F.col("date"), F.col("file_name"))).alias("date")
-    return [date, *(read_integer(F.col(column)).alias(column) for column in feed.integers)]
-
-
-def _is_unreadable(column: str) -> str:
-    """A row needs a date, while a number may be missing."""
-    if column == "date":
-        return "typed.date IS NULL"
-    return f"{column} IS NOT NULL AND typed.{column} IS NULL"

@@ -1,88 +1,108 @@
 """Deals: which terms apply to a marketing source, and the commission that they give."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from earnmark.functions import formulas
-from earnmark.operators.versions import rows_of_versions
+from earnmark.operators.frames import aggregate, with_columns
+from earnmark.operators.versions import rows_with_load_time
 
 # The marketing source whose deal applies to all that have none of their own.
 DEFAULT_SOURCE = "Default"
 
+# How many formula shapes get generated code. The others are evaluated from their steps.
+COMPILED_SHAPES = 32
+
+# A negative value pays nothing. Without a value the raw earnings are paid, even if negative.
+COMMISSION = "if(formula_value IS NULL, raw_earnings, greatest(formula_value, 0))"
+
 
 def current_deals(raw_deals: DataFrame, versions: DataFrame) -> DataFrame:
     """The rows of the current deals file, each with its formula and whether that is usable."""
-    formula = formulas.formula_text(F.col("comments"))
-    return rows_of_versions(raw_deals, versions).select(
+    formula = formulas.formula_text("comments")
+    return rows_with_load_time(raw_deals, versions).selectExpr(
         "marketing_source",
         "deal",
-        formula.alias("calc_formula"),
-        formulas.is_usable(formula).alias("usable"),
+        f"{formula} AS calc_formula",
+        f"{formulas.is_usable(formula)} AS usable",
         "file_id",
         "loaded_at",
     )
 
 
-def deals_in_force(deals: DataFrame) -> DataFrame:
-    """One usable deal per source. Of several, the least formula wins, then the least label."""
-    terms = F.struct(F.col("calc_formula").alias("formula"), "deal")
-    return (
-        deals.where("usable AND marketing_source IS NOT NULL")
-        .groupBy("marketing_source")
-        .agg(F.min(terms).alias("terms"))
-        .select("marketing_source", "terms.deal", "terms.formula")
-    )
-
-
-def with_deal(rows: DataFrame, in_force: DataFrame) -> DataFrame:
-    """Add the other columns of the source's own deal, or else those of the default deal.
+class DealBook:
+    """The deal in force for every source, from rows like those of ``current_deals``.
 
-    The default is a scalar rather than a join partner: a large share of all rows rely on it,
-    and as a join key it would send them to one task.
+    Of a source's usable deals the least formula wins, then the least label. A source without
+    one, and the null source, have the default deal. Unusable text is never evaluated.
     """
-    terms = in_force.select(
-        "marketing_source", F.struct(*in_force.drop("marketing_source").columns).alias("_terms")
-    )
-    default = terms.where(F.col("marketing_source") == DEFAULT_SOURCE).select("_terms").scalar()
-    return (
-        rows.join(terms, "marketing_source", "left")
-        .withColumn("_terms", F.coalesce("_terms", default))
-        .select(*rows.columns, "_terms.*")
-    )
 
+    def __init__(self, deals: DataFrame):
+        self._usable = deals.where("usable AND marketing_source IS NOT NULL").selectExpr(
+            "marketing_source", "struct(calc_formula AS formula, deal) AS terms"
+        )
 
-def with_commission(days: DataFrame, in_force: DataFrame) -> DataFrame:
-    """Add ``deal``, ``formula``, ``formula_value`` and ``commission`` to rows of daily measures.
+    def with_deal(self, rows: DataFrame, **derived: Callable[[str], str]) -> DataFrame:
+        """Add the ``deal`` label and ``formula`` in force; both are null without any deal.
 
-    A negative value pays nothing. Where the formula has no value, the raw earnings are paid as
-    they are, even if they are negative.
-    """
-    terms = in_force.withColumns(
-        {
-            "shape": formulas.shape_of(F.col("formula")),
-            "numbers": formulas.numbers_of(F.col("formula")),
-        }
-    )
-    measures = {measure: F.col(measure).cast("bigint") for measure in formulas.MEASURES}
-    commission = "if(formula_value IS NULL, raw_earnings, greatest(formula_value, 0))"
-    return (
-        with_deal(days.withColumns(measures), terms)
-        .withColumn("formula_value", formulas.formula_value(_common_shapes(terms)))
-        .withColumn("commission", F.expr(commission))
-        .drop("shape", "numbers")
-    )
+        ``derived`` adds columns that are functions of the formula, computed once per deal. The
+        default is a constant rather than a join partner: a large share of all rows rely on it,
+        and as a join key it would send them to one task.
+        """
+        own = aggregate(self._usable, ["marketing_source"], terms="min(terms)").selectExpr(
+            "marketing_source",
+            "terms.*",
+            *(f"{function('terms.formula')} AS {name}" for name, function in derived.items()),
+        )
+        formula, deal = self._default_terms
+        fallbacks = {"deal": "_deal", "formula": "_formula"}
+        fallbacks.update((name, function("_formula")) for name, function in derived.items())
+        return (
+            rows.join(own, "marketing_source", "left")
+            .withColumns({"_deal": _text(deal), "_formula": _text(formula)})
+            .selectExpr(
+                *rows.columns,
+                *(f"if(formula IS NULL, {sql}, {name}) AS {name}" for name, sql in fallbacks.items()),
+            )
+        )
+
+    def with_commission(self, days: DataFrame) -> DataFrame:
+        """Add ``deal``, ``formula``, ``formula_value`` and ``commission`` to bigint measures."""
+        shapes = [row.shape for row in self._common_shapes if row.shape]
+        listed = ", ".join(f"'{shape}'" for shape in ["", *shapes])
+        branches = " ".join(f"WHEN '{s}' THEN {formulas.shape_value(s, 'numbers')}" for s in shapes)
 
+        def steps_if_needed(formula: str) -> str:
+            is_compiled = f"{formulas.shape_of(formula)} IN ({listed})"
+            return f"if({is_compiled}, NULL, {formulas.steps_of(formula)})"
 
-def _common_shapes(terms: DataFrame) -> list[str]:
-    """The default's shape and then the most frequent ones, bounded in number and length."""
-    longest_step = max(map(len, formulas.MEASURES)) + len("()+")
-    ranked = (
-        terms.where(F.length("shape") <= formulas.MAX_SHAPE_STEPS * longest_step)
-        .groupBy("shape")
-        .agg(
-            F.bool_or(F.col("marketing_source") == DEFAULT_SOURCE).alias("is_default"),
-            F.count("*").alias("deals"),
+        terms = self.with_deal(
+            days, shape=formulas.shape_of, numbers=formulas.numbers_of, steps=steps_if_needed
         )
-        .orderBy(F.desc("is_default"), F.desc("deals"), "shape")
-    )
-    return [row.shape for row in ranked.take(formulas.MAX_SHAPES)]
+        value = f"CASE shape WHEN '' THEN NULL {branches} ELSE {formulas.steps_value('steps')} END"
+        valued = terms.selectExpr(*days.columns, "deal", "formula", f"{value} AS formula_value")
+        return with_columns(valued, commission=COMMISSION)
+
+    @property
+    def _default_terms(self) -> tuple[str | None, str | None]:
+        found = [row.default_terms for row in self._common_shapes if row.default_terms]
+        return tuple(found[0]) if found else (None, None)
+
+    @cached_property
+    def _common_shapes(self) -> list[Row]:
+        """The default deal with its shape, then the most frequent of the short shapes."""
+        shaped = with_columns(self._usable, shape=formulas.shape_of("terms.formula"))
+        ranked = aggregate(
+            shaped,
+            [f"if({formulas.is_short('shape')}, shape, NULL) AS shape"],
+            default_terms=f"min(terms) FILTER (WHERE marketing_source = '{DEFAULT_SOURCE}')",
+            deals="count(*)",
+        ).orderBy(F.asc_nulls_last("default_terms"), F.desc("deals"), "shape")
+        return ranked.take(COMPILED_SHAPES)
+
+
+def _text(value: str | None):
+    return F.lit(value).cast("string")

@@ -1,16 +1,20 @@
 """Laying the scraped running totals on the calendar and filling single missing values."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earnmark.operators.calendar import Calendar
+from earnmark.operators.copies import split_into_lots
+from earnmark.operators.frames import aggregate, with_columns
 from earnmark.operators.segmented import SegmentedWindow
 
 SERIES = ["marketing_source", "operator"]
-_READING = ["date", "total_earnings", "visits"]
 
-# Totals that agree in all but this many low bits share a segment within their day.
-_BAND_BITS = 16
+# A segment holds one day's readings whose totals agree in their upper 16 bits.
+_ALONG_SERIES = SegmentedWindow(
+    keys=SERIES,
+    order=["date", "total_earnings", "visits", "lot"],
+    segment="struct(date, shiftright(total_earnings, 16))",
+)
 
 
 def fill_gaps(scrapers: DataFrame, calendar: Calendar) -> DataFrame:
@@ -20,68 +24,54 @@ def fill_gaps(scrapers: DataFrame, calendar: Calendar) -> DataFrame:
     order of date, total and visits. Longer gaps and the calendar's ends stay null.
 
     No grid of series and days is built and joined. Equal readings are counted, each distinct
-    one learns its neighbours, and then stands for itself and the empty days that follow it.
+    one learns its neighbours, and then yields its own copies and the empty days next to it.
     """
-    window = SegmentedWindow(
-        SERIES, _READING, F.struct("date", F.shiftright("total_earnings", _BAND_BITS))
+    readings = _ALONG_SERIES.with_neighbours(
+        split_into_lots(_counted_readings(scrapers, calendar)),
+        "struct(date, total_earnings, visits)",
     )
-    readings = window.with_neighbours(_distinct_readings(scrapers, calendar), *_READING)
     first, last = f"DATE'{calendar.first}'", f"DATE'{calendar.last}'"
-    days = readings.withColumn(
-        "day",
-        F.expr(
-            f"""explode(sequence(
-                if(previous IS NULL, least(date, {first}), date),
-                if(next IS NULL, {last}, greatest(date, date_sub(next.date, 1)))))"""
-        ),
-    ).where(calendar.covers("day"))
-    filled = days.selectExpr(
-        "day AS date",
+    empty_before = f"if(previous IS NULL, greatest(datediff(date, {first}), 0), 0)"
+    empty_after = f"greatest(coalesce(datediff(next.date, date) - 1, datediff({last}, date)), 0)"
+    slots = with_columns(
+        readings, slot=f"explode(sequence(-{empty_before}, int(copies) - 1 + {empty_after}))"
+    )
+    days = with_columns(slots, days_later="if(slot < 0, slot, greatest(slot - int(copies) + 1, 0))")
+    return days.selectExpr(
+        "date_add(date, days_later) AS date",
         "operator",
         "marketing_source",
         *_observed_and_filled("total_earnings"),
         *_observed_and_filled("visits"),
-        "if(day = date, copies, 1) AS copies",
-    )
-    return _repeat_rows(filled)
+    ).where(calendar.covers())
 
 
-def _distinct_readings(scrapers: DataFrame, calendar: Calendar) -> DataFrame:
+def _counted_readings(scrapers: DataFrame, calendar: Calendar) -> DataFrame:
     """Count equal readings.
 
     A row outside the calendar, or of a series with a null name, matches no day but still makes
-    its series appear. It becomes an empty reading on the eve of the calendar.
+    its series appear. Such rows become one empty reading on the eve of the calendar.
     """
-    matches = calendar.covers() & F.expr("marketing_source IS NOT NULL AND operator IS NOT NULL")
-    eve = F.date_sub(F.lit(calendar.first), 1)
-    return scrapers.groupBy(
-        *SERIES,
-        F.when(matches, F.col("date")).otherwise(eve).alias("date"),
-        F.when(matches, F.col("total_earnings")).alias("total_earnings"),
-        F.when(matches, F.col("visits")).alias("visits"),
-    ).agg(F.count("*").alias("copies"))
+    matches = f"{calendar.covers()} AND marketing_source IS NOT NULL AND operator IS NOT NULL"
+    reading = [
+        f"if({matches}, date, date_sub(DATE'{calendar.first}', 1)) AS date",
+        f"if({matches}, total_earnings, NULL) AS total_earnings",
+        f"if({matches}, visits, NULL) AS visits",
+    ]
+    counted = aggregate(scrapers, [*SERIES, *reading], copies="count(*)")
+    return with_columns(counted, copies=f"if({calendar.covers()}, copies, 1)")
 
 
 def _observed_and_filled(value: str) -> list[str]:
     """A repeated null is next to its own copy, and a null beside an empty day is next to that."""
-    between_readings = """copies = 1
+    between_readings = """days_later = 0 AND copies = 1
         AND datediff(date, previous.date) <= 1 AND datediff(next.date, date) <= 1"""
-    only_empty_day = "datediff(day, date) = 1 AND datediff(next.date, day) = 1"
+    only_empty_day = "days_later = 1 AND datediff(next.date, date) = 2"
     return [
-        f"if(day = date, {value}, NULL) AS raw_{value}",
+        f"if(days_later = 0, {value}, NULL) AS raw_{value}",
         f"""int(CASE
-            WHEN day = date AND {value} IS NOT NULL THEN {value}
-            WHEN day = date AND {between_readings}
-                THEN (bigint(previous.{value}) + next.{value}) div 2
+            WHEN days_later = 0 AND {value} IS NOT NULL THEN {value}
+            WHEN {between_readings} THEN (bigint(previous.{value}) + next.{value}) div 2
             WHEN {only_empty_day} THEN (bigint({value}) + next.{value}) div 2
         END) AS {value}""",
     ]
-
-
-def _repeat_rows(rows: DataFrame, lot: int = 100_000) -> DataFrame:
-    """Each row ``copies`` times, in lots, so that no array grows with the number of copies."""
-    return (
-        rows.withColumn("_done", F.expr(f"explode(sequence(0L, copies - 1, {lot}))"))
-        .withColumn("_copy", F.expr(f"explode(array_repeat(0, int(least(copies - _done, {lot}))))"))
-        .drop("copies", "_done", "_copy")
-    )

@@ -7,33 +7,23 @@ the reports mostly want each row exactly once. Both forms are here.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from earnmark.functions.numbers import sums
-from earnmark.operators.versions import rows_of_versions
+from earnmark.operators.copies import copies_of
+from earnmark.operators.frames import aggregate, sums, with_columns
 
-
-def current_mapping(raw: DataFrame, versions: DataFrame) -> DataFrame:
-    """The rows of a mapping's current file, with the time of their load."""
-    return rows_of_versions(raw, versions).select(*raw.columns, "loaded_at")
+BRAND_AND_SOURCE = ["voluum_brand", "marketing_source"]
 
 
 def standard_names(operator_mapping: DataFrame) -> DataFrame:
     """One ``standard_name`` per mapped ``operator``: the least of those that the mapping gives."""
-    return (
-        operator_mapping.dropna(subset=["variants", "std_operator"])
-        .groupBy(F.col("variants").alias("operator"))
-        .agg(F.min("std_operator").alias("standard_name"))
-    )
+    complete = operator_mapping.where("variants IS NOT NULL AND std_operator IS NOT NULL")
+    return aggregate(complete, ["variants AS operator"], standard_name="min(std_operator)")
 
 
 def under_standard_name(rows: DataFrame, operator_mapping: DataFrame) -> DataFrame:
     """Each row once, with ``operator`` replaced by its standard name if it has one."""
-    return (
-        rows.join(standard_names(operator_mapping), "operator", "left")
-        .withColumn("operator", F.coalesce("standard_name", "operator"))
-        .select(*rows.columns)
-    )
+    joined = rows.join(standard_names(operator_mapping), "operator", "left")
+    return with_columns(joined, operator="coalesce(standard_name, operator)").drop("standard_name")
 
 
 def under_every_mapped_name(rows: DataFrame, operator_mapping: DataFrame) -> DataFrame:
@@ -42,50 +32,56 @@ def under_every_mapped_name(rows: DataFrame, operator_mapping: DataFrame) -> Dat
     ``matches`` says how many mapping rows give that name, so that repeats in the mapping weigh
     on a sum without multiplying rows.
     """
-    targets = operator_mapping.groupBy(F.col("variants").alias("operator"), "std_operator").count()
-    return (
-        rows.join(targets, "operator", "left")
-        .withColumn("operator", F.coalesce("std_operator", "operator"))
-        .select(*rows.columns, F.coalesce("count", F.lit(1)).alias("matches"))
-    )
+    names = aggregate(operator_mapping, ["variants AS operator", "std_operator"], matches="count(*)")
+    return with_columns(
+        rows.join(names, "operator", "left"),
+        operator="coalesce(std_operator, operator)",
+        matches="coalesce(matches, 1)",
+    ).drop("std_operator")
 
 
 def brand_links(brand_mapping: DataFrame) -> DataFrame:
     """The distinct pairs of a brand and a source."""
-    return brand_mapping.select("voluum_brand", "marketing_source").dropna().distinct()
+    complete = brand_mapping.where("voluum_brand IS NOT NULL AND marketing_source IS NOT NULL")
+    return complete.selectExpr(*BRAND_AND_SOURCE).distinct()
 
 
 def map_clicks(clicks: DataFrame, brand_mapping: DataFrame) -> DataFrame:
     """Each click row once per mapping row of its brand; without one, once with a null source."""
-    sources = brand_mapping.select("voluum_brand", "marketing_source")
-    return clicks.join(sources, "voluum_brand", "left").select("date", "marketing_source", "clicks")
+    joined = clicks.join(brand_mapping.selectExpr(*BRAND_AND_SOURCE), "voluum_brand", "left")
+    return joined.selectExpr("date", "marketing_source", "clicks")
 
 
-def clicks_per_source(
-    clicks: DataFrame, brand_mapping: DataFrame, by: Sequence[str] = ("date",)
-) -> DataFrame:
-    """Partial ``click_rows`` and ``clicks`` that sum to those of ``map_clicks`` per source.
+def attribute_clicks(clicks: DataFrame, brand_mapping: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Parts of ``click_rows`` and ``clicks`` that add up to those of ``map_clicks``.
 
-    Both sides are reduced before they meet, so a busy brand with many repeated mapping rows
-    costs one row per source rather than the product of the two.
+    There is one part per value of ``by``, brand and source. Both sides are reduced before they
+    meet, so a busy brand with many repeated mapping rows doesn't cost the product of the two.
     """
-    per_brand = clicks.groupBy(*by, "voluum_brand").agg(F.count("*").alias("rows"), *sums("clicks"))
-    sources = brand_mapping.groupBy("voluum_brand", "marketing_source").count()
-    return per_brand.join(sources, "voluum_brand", "left").selectExpr(
-        *by,
-        "marketing_source",
-        "rows * coalesce(count, 1) AS click_rows",
-        "clicks * coalesce(count, 1) AS clicks",
+    per_brand = aggregate(
+        clicks, [*by, "voluum_brand"], click_rows=f"sum({copies_of(clicks)})", clicks="sum(clicks)"
     )
+    sources = aggregate(brand_mapping, BRAND_AND_SOURCE, matches="count(*)")
+    return with_columns(
+        per_brand.join(sources, "voluum_brand", "left"),
+        click_rows="click_rows * coalesce(matches, 1)",
+        clicks="clicks * coalesce(matches, 1)",
+    ).drop("voluum_brand", "matches")
+
+
+def click_sums(
+    clicks: DataFrame, brand_mapping: DataFrame, by: Sequence[str] = ("date",)
+) -> DataFrame:
+    """The ``click_rows`` and ``clicks`` of ``map_clicks`` per source and value of ``by``."""
+    parts = attribute_clicks(clicks, brand_mapping, by)
+    return aggregate(parts, [*by, "marketing_source"], **sums("click_rows", "clicks"))
 
 
-def click_totals(
+def counted_clicks(
     clicks: DataFrame, brand_mapping: DataFrame, by: Sequence[str] = ("date",)
 ) -> DataFrame:
-    """One ``clicks`` total per source, with each click row counted once for each of its sources."""
-    return (
-        clicks_per_source(clicks, brand_links(brand_mapping), by)
-        .dropna(subset=["marketing_source"])
-        .groupBy(*by, "marketing_source")
-        .agg(*sums("clicks"))
+    """The rows of ``map_clicks`` that have a source, with equal ones counted in ``copies``."""
+    parts = attribute_clicks(clicks, brand_mapping, [*by, "clicks AS row_clicks"])
+    return parts.where("marketing_source IS NOT NULL").selectExpr(
+        *by, "marketing_source", "row_clicks AS clicks", "click_rows AS copies"
     )

@@ -1,24 +1,35 @@
-"""Setting reported and scraped commission side by side and adding them up."""
+"""Setting reported and scraped commission side by side and adding them up.
+
+``sol_1_commission`` is the reported side and ``sol_2_commission`` the scraped one. No row of
+either side is lost, and a null key pairs with nothing.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from earnmark.functions.numbers import or_zero
+from earnmark.operators.frames import stack
 
 SIDES = ("sol_1_commission", "sol_2_commission")
+TOTAL = "coalesce(sol_1_commission, 0) + coalesce(sol_2_commission, 0) AS total_commission"
 
 
 def reconcile(reported: DataFrame, scraped: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair the two sides by ``keys``, losing no row of either. A null key pairs with nothing.
+    """Pair two sides that have few rows per key. Counted scraped rows give counted pairs."""
+    counted = ["coalesce(copies, 1) AS copies"] if "copies" in scraped.columns else []
+    left = reported.selectExpr(*keys, "commission AS sol_1_commission")
+    right = scraped.selectExpr(*keys, "commission AS sol_2_commission", *counted)
+    return left.join(right, list(keys), "full").selectExpr(*keys, *SIDES, TOTAL, *counted)
+
 
-    ``sol_1_commission`` is the reported side and ``sol_2_commission`` the scraped one.
+def reconcile_repeated(reported: DataFrame, scraped: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair two stored sides, of which the scraped one may have any number of rows per key.
+
+    Spark cannot split a crowded key of a full join, but it can in a left join. The reported rows
+    that this leaves out are added separately.
     """
     left = reported.selectExpr(*keys, "commission AS sol_1_commission")
     right = scraped.selectExpr(*keys, "commission AS sol_2_commission")
-    return with_total(left.join(right, list(keys), "full"))
-
-
-def with_total(sides: DataFrame) -> DataFrame:
-    """Add ``total_commission``, in which a missing side counts as 0."""
-    return sides.withColumn("total_commission", or_zero(SIDES[0]) + or_zero(SIDES[1]))
+    paired = right.join(left, list(keys), "left")
+    unpaired = left.join(right.selectExpr(*keys).distinct(), list(keys), "anti")
+    return stack([paired, unpaired]).selectExpr(*keys, *SIDES, TOTAL)

@@ -1,47 +1,55 @@
-"""Commission from the two feeds that report single events: the network's and the hand-kept one."""
+"""Commission from the two feeds that report single events: the network's and the hand-kept one.
+
+Where a function takes ``by``, it keeps rows apart by these further columns, such as the file
+that they came from.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earnmark.functions.formulas import MEASURES
-from earnmark.functions.numbers import month_of, sums
-from earnmark.operators.deals import with_commission
-from earnmark.operators.joins import stack
-from earnmark.operators.mappings import clicks_per_source, under_every_mapped_name
+from earnmark.operators.deals import DealBook
+from earnmark.operators.frames import MONTH, aggregate, stack, sums
+from earnmark.operators.mappings import attribute_clicks, click_sums, under_every_mapped_name
 
 SOURCE_DAY = ["date", "marketing_source"]
 EVENT_MEASURES = ("raw_earnings", "visits", "signups")
-ACTIVITY = (
-    *(f"{feed}_{name}" for feed in ("network", "manual") for name in ("rows", *EVENT_MEASURES)),
-    "click_rows",
-    "clicks",
-)
 
+_EVENT_SUMS = [f"{feed}_{name}" for feed in ("network", "manual") for name in ("rows", *EVENT_MEASURES)]
+_ACTIVITY = [*_EVENT_SUMS, "click_rows", "clicks"]
 
-def daily_activity(
-    network: DataFrame, manual: DataFrame, source_clicks: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """Row counts and sums of each feed per day and source, side by side.
 
-    The feeds are stacked and summed once instead of being summed apart and joined. The result
-    can be summed again, which lets upserts and streams keep it per file or per batch.
-    """
+def event_sums(network: DataFrame, manual: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The row counts and sums of the two feeds per day and source, side by side."""
     keys = [*by, *SOURCE_DAY]
     events = [
         rows.selectExpr(
-            *keys, f"1L AS {feed}_rows", *(f"{name} AS {feed}_{name}" for name in EVENT_MEASURES)
+            *keys, f"1 AS {feed}_rows", *(f"{name} AS {feed}_{name}" for name in EVENT_MEASURES)
         )
         for feed, rows in (("network", network), ("manual", manual))
     ]
-    clicks = source_clicks.dropna(subset=["marketing_source"]).select(*keys, "click_rows", "clicks")
-    return sum_activity(stack([*events, clicks]), by)
+    return aggregate(stack(events), keys, **sums(*_EVENT_SUMS))
+
+
+def activity_parts(
+    network: DataFrame,
+    manual: DataFrame,
+    clicks: DataFrame,
+    brand_mapping: DataFrame,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Sums of events and of clicks in rows of their own, which ``sum_activity`` adds up.
+
+    Unlike merged days, parts from different files or batches can be added to each other.
+    """
+    attributed = attribute_clicks(clicks, brand_mapping, [*by, "date"])
+    return stack([event_sums(network, manual, by), attributed.where("marketing_source IS NOT NULL")])
 
 
-def sum_activity(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up parts of ``daily_activity`` to one row per day and source."""
-    return activity.groupBy(*by, *SOURCE_DAY).agg(*sums(*ACTIVITY))
+def sum_activity(parts: DataFrame) -> DataFrame:
+    """Add up ``activity_parts`` to one row per day and source."""
+    return aggregate(parts, SOURCE_DAY, **sums(*_ACTIVITY))
 
 
 def merge_activity(activity: DataFrame) -> DataFrame:
@@ -52,11 +60,11 @@ def merge_activity(activity: DataFrame) -> DataFrame:
     """
 
     def merged(name: str) -> str:
-        network, manual = f"network_{name} * greatest(click_rows, 1)", f"manual_{name}"
+        network, manual = f"network_{name} * coalesce(click_rows, 1)", f"manual_{name}"
         return f"coalesce({network} + {manual}, {network}, {manual}) AS {name}"
 
     return activity.where("network_rows > 0 OR manual_rows > 0").selectExpr(
-        *(column for column in activity.columns if column not in ACTIVITY),
+        *(column for column in activity.columns if column not in _ACTIVITY),
         *map(merged, EVENT_MEASURES),
         "if(network_rows > 0, coalesce(clicks, 0), 0) AS clicks",
     )
@@ -70,28 +78,25 @@ def merged_daily(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Earnings, visits, signups and clicks per day and source, from the three clean feeds."""
-    source_clicks = clicks_per_source(clicks, brand_mapping, [*by, "date"])
-    return merge_activity(daily_activity(network, manual, source_clicks, by))
+    source_clicks = click_sums(clicks, brand_mapping, [*by, "date"])
+    activity = event_sums(network, manual, by).join(source_clicks, [*by, *SOURCE_DAY], "left")
+    return merge_activity(activity)
 
 
-def commission_per_source(merged: DataFrame, in_force: DataFrame) -> DataFrame:
+def commission_per_source(merged: DataFrame, deals: DealBook) -> DataFrame:
     """The merged days with the commission that each source's deal gives."""
-    return with_commission(merged, in_force).select(*SOURCE_DAY, *MEASURES, "commission")
+    return deals.with_commission(merged).selectExpr(*SOURCE_DAY, *MEASURES, "commission")
 
 
 def monthly_earnings(network: DataFrame, manual: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The earnings of both feeds per month and operator, as the feeds spell it."""
-    events = stack([network, manual])
-    return events.groupBy(*by, month_of(), "operator").agg(*sums("raw_earnings"))
+    return aggregate(stack([network, manual]), [*by, MONTH, "operator"], **sums("raw_earnings"))
 
 
 def standardise_monthly_earnings(earnings: DataFrame, operator_mapping: DataFrame) -> DataFrame:
     """Sum ``monthly_earnings`` per mapped operator, once for every mapping row that matches."""
-    return (
-        under_every_mapped_name(earnings, operator_mapping)
-        .groupBy("month", "operator")
-        .agg(F.sum(F.col("raw_earnings") * F.col("matches")).alias("commission"))
-    )
+    mapped = under_every_mapped_name(earnings, operator_mapping)
+    return aggregate(mapped, ["month", "operator"], commission="sum(raw_earnings * matches)")
 
 
 def commission_per_operator(

@@ -1,80 +1,77 @@
-"""Commission from the running totals that are scraped off the operators' sites."""
+"""Commission from the running totals that are scraped off the operators' sites.
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+Every window here runs over rows that are already one per day or month, so its size follows the
+length of the history and not the number of readings.
+"""
 
-from earnmark.functions.numbers import month_of, non_negative, or_zero
-from earnmark.operators.deals import with_commission
+from pyspark.sql import DataFrame
+
+from earnmark.operators.deals import DealBook
+from earnmark.operators.frames import MONTH, aggregate, with_columns
 from earnmark.operators.gap_fill import SERIES
 from earnmark.operators.mappings import under_every_mapped_name
 from earnmark.operators.reported import SOURCE_DAY
 
+BY_SERIES = "PARTITION BY marketing_source, operator"
+
 
 def daily_deltas(filled: DataFrame) -> DataFrame:
     """A source's earnings and visits per day: the rise of its summed totals, never below 0."""
-    by_day = Window.partitionBy("marketing_source").orderBy("date")
-    earnings_change = F.col("total_earnings") - F.lag("total_earnings").over(by_day)
-    visits_change = F.col("total_visits") - F.lag("total_visits").over(by_day)
-    return (
-        filled.groupBy(*SOURCE_DAY)
-        .agg(F.sum("total_earnings").alias("total_earnings"), F.sum("visits").alias("total_visits"))
-        .withColumns({"earnings_change": earnings_change, "visits_change": visits_change})
-        .withColumn("raw_earnings", non_negative("earnings_change"))
-        .withColumn("visits", non_negative("visits_change"))
-        .drop("visits_change")
+    by_day = "OVER (PARTITION BY marketing_source ORDER BY date)"
+    totals = aggregate(
+        filled, SOURCE_DAY, total_earnings="sum(total_earnings)", total_visits="sum(visits)"
+    )
+    changes = with_columns(
+        totals,
+        earnings_change=f"total_earnings - lag(total_earnings) {by_day}",
+        visits_change=f"total_visits - lag(total_visits) {by_day}",
     )
+    return with_columns(
+        changes, raw_earnings="greatest(earnings_change, 0)", visits="greatest(visits_change, 0)"
+    ).drop("visits_change")
+
+
+def scraped_measures(deltas: DataFrame) -> DataFrame:
+    """The deltas as a formula sees them. Signups aren't scraped, so they are null."""
+    return deltas.selectExpr(*SOURCE_DAY, "raw_earnings", "visits", "bigint(NULL) AS signups")
 
 
-def commission_per_source(
-    filled: DataFrame, mapped_clicks: DataFrame, in_force: DataFrame
-) -> DataFrame:
+def counted_commission(deltas: DataFrame, counted_clicks: DataFrame, deals: DealBook) -> DataFrame:
     """Commission on the daily deltas, once per click row of the day or once without clicks.
 
-    Signups aren't scraped, so a formula that needs them falls back to the raw earnings.
+    Equal rows are counted in ``copies``.
     """
-    days = (
-        daily_deltas(filled)
-        .select(*SOURCE_DAY, "raw_earnings", "visits", F.lit(None).alias("signups"))
-        .join(mapped_clicks, SOURCE_DAY, "left")
-        .withColumn("tracked_clicks", F.col("clicks"))
-    )
-    return with_commission(days, in_force).selectExpr(
-        *SOURCE_DAY, "raw_earnings", "visits", "tracked_clicks AS clicks", "commission"
+    joined = scraped_measures(deltas).join(counted_clicks, SOURCE_DAY, "left")
+    return deals.with_commission(with_columns(joined, clicks="bigint(clicks)")).selectExpr(
+        *SOURCE_DAY,
+        "raw_earnings",
+        "visits",
+        "int(clicks) AS clicks",
+        "commission",
+        "coalesce(copies, 1) AS copies",
     )
 
 
 def commission_per_operator(scrapers: DataFrame, operator_mapping: DataFrame) -> DataFrame:
     """The rise of a mapped operator's highest total since its previous month with readings."""
-    spelled = scrapers.groupBy(month_of(), "operator").agg(F.max("total_earnings").alias("peak"))
-    peaks = (
-        under_every_mapped_name(spelled, operator_mapping)
-        .groupBy("month", "operator")
-        .agg(F.max("peak").cast("bigint").alias("peak"))
-    )
-    previous_peak = F.lag("peak").over(Window.partitionBy("operator").orderBy("month"))
-    return peaks.select(
-        "month", "operator", (F.col("peak") - or_zero(previous_peak)).alias("commission")
-    )
+    spelled = aggregate(scrapers, [MONTH, "operator"], peak="max(total_earnings)")
+    mapped = under_every_mapped_name(spelled, operator_mapping)
+    peaks = aggregate(mapped, ["month", "operator"], peak="bigint(max(peak))")
+    previous_peak = "lag(peak) OVER (PARTITION BY operator ORDER BY month)"
+    return peaks.selectExpr("month", "operator", f"peak - coalesce({previous_peak}, 0) commission")
 
 
 def daily_totals(scrapers: DataFrame) -> DataFrame:
-    """The greatest total of each fully named series on each day that it was observed.
-
-    This leaves one row per series and day, which bounds every window over a series.
-    """
-    return (
-        scrapers.dropna(subset=[*SERIES, "total_earnings"])
-        .groupBy(*SERIES, "date")
-        .agg(F.max("total_earnings").alias("total_earnings"))
+    """The greatest total of each fully named series on each day that it was observed."""
+    complete = scrapers.where(
+        "marketing_source IS NOT NULL AND operator IS NOT NULL AND total_earnings IS NOT NULL"
     )
+    return aggregate(complete, [*SERIES, "date"], total_earnings="max(total_earnings)")
 
 
 def with_previous_total(totals: DataFrame) -> DataFrame:
     """Add ``previous_date`` and ``previous_total``: the series' last observation before."""
-    by_day = Window.partitionBy(*SERIES).orderBy("date")
-    return totals.withColumns(
-        {
-            "previous_date": F.lag("date").over(by_day),
-            "previous_total": F.lag("total_earnings").over(by_day),
-        }
+    by_day = f"OVER ({BY_SERIES} ORDER BY date)"
+    return with_columns(
+        totals, previous_date=f"lag(date) {by_day}", previous_total=f"lag(total_earnings) {by_day}"
     )

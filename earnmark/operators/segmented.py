@@ -8,59 +8,54 @@ in a second, small window that stitches the segments together.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from earnmark.functions.numbers import or_zero
-from earnmark.operators.joins import join_with_nulls
+from earnmark.operators.frames import with_columns
 
 
 @dataclass(frozen=True)
 class SegmentedWindow:
     """Rows per ``keys`` in ascending ``order``, which must leave no ties.
 
-    ``segment`` must never fall along that order: the day of a time, say, or a range of ids.
+    ``segment`` is SQL for a value that is never null and never falls along that order, such as
+    the hour of a time. It may be ``None`` where every key is known to fit in one task.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    segment: Column
-
-    def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add ``previous`` and ``next``: these columns of the adjacent rows, null at the ends."""
-        values = F.struct(*columns)
-        within = Window.partitionBy(*self.keys, "_segment").orderBy(*self.order)
-        across = Window.partitionBy(*self.keys).orderBy(*self.order)
-        linked = rows.withColumn("_segment", self.segment).withColumns(
-            {"previous": F.lag(values).over(within), "next": F.lead(values).over(within)}
-        )
-        at_edge = F.col("previous").isNull() | F.col("next").isNull()
-        stitched = linked.where(at_edge).withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(values).over(across)),
-                "next": F.coalesce("next", F.lead(values).over(across)),
-            }
+    segment: str | None
+
+    def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
+        """Add ``previous`` and ``next``: the adjacent rows' ``value``, which must not be null."""
+        within = self._over(self.segment)
+        linked = with_columns(rows, previous=f"lag({value}) {within}", next=f"lead({value}) {within}")
+        if self.segment is None:
+            return linked
+        across = self._over_only("previous IS NULL OR next IS NULL")
+        return with_columns(
+            linked,
+            previous=f"coalesce(previous, lag({value}) {across})",
+            next=f"coalesce(next, lead({value}) {across})",
         )
-        return linked.where(~at_edge).unionByName(stitched).drop("_segment")
 
-    def with_running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the sum of ``value`` over the key's rows up to and including each row."""
-        segments = [*self.keys, "_segment"]
-        within = Window.partitionBy(*segments).orderBy(*self.order)
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy("_segment")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        cut = rows.withColumn("_segment", self.segment)
-        carried = (
-            cut.groupBy(*segments)
-            .agg(F.sum(value).alias("_sum"))
-            .select(*segments, or_zero(F.sum("_sum").over(earlier)).alias("_carried"))
-        )
-        partial = cut.withColumn(name, F.sum(value).over(within))
-        return (
-            join_with_nulls(partial, carried, segments)
-            .withColumn(name, F.col(name) + F.col("_carried"))
-            .drop("_segment", "_carried")
+    def with_running_sum(self, rows: DataFrame, value: str) -> DataFrame:
+        """Add ``running_sum``: the sum of ``value`` over the key's rows up to and including each."""
+        within = self._over(self.segment)
+        summed = with_columns(
+            rows, running_sum=f"sum({value}) {within}", _is_last=f"lead(1) {within} IS NULL"
         )
+        if self.segment is None:
+            return summed.drop("_is_last")
+        earlier_segments = f"sum(running_sum) {self._over_only('_is_last')} - running_sum"
+        carried = with_columns(summed, _carried=f"if(_is_last, {earlier_segments}, NULL)")
+        segment = f"OVER (PARTITION BY {', '.join([*self.keys, self.segment])})"
+        total = with_columns(carried, running_sum=f"running_sum + max(_carried) {segment}")
+        return total.drop("_is_last", "_carried")
+
+    def _over(self, part: str | None) -> str:
+        partition = [*self.keys, part] if part else self.keys
+        return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)})"
+
+    def _over_only(self, condition: str) -> str:
+        """A window over each key's rows that meet the condition. All other rows are scattered."""
+        return self._over(f"if({condition}, NULL, xxhash64({', '.join(self.order)}))")

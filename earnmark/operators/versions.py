@@ -3,58 +3,74 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from earnmark.datasets import Dataset
-from earnmark.functions.numbers import moment, whole_quotient
+from earnmark.operators.frames import aggregate, with_columns
 from earnmark.operators.segmented import SegmentedWindow
 
 FILE = ["dataset", "file_name"]
-ID_RANGES = 1024
 
+# Up to this many log entries, a window with one row per entry fits in a task.
+ENTRIES_PER_TASK = 1_000_000
+ID_RANGES = 4096
 
-def current_versions(log: DataFrame) -> DataFrame:
-    """The log entry that counts for each file: the one with the highest id."""
-    return (
-        log.groupBy(*FILE)
-        .agg(F.max("id").alias("id"), F.max_by("loaded_at", "id").alias("loaded_at"))
-        .select("id", *FILE, "loaded_at")
-    )
+
+def current_versions(log: DataFrame, **measures: str) -> DataFrame:
+    """The log entry that counts for each file: the one with the highest id.
+
+    ``measures`` are further aggregates over all of the file's entries.
+    """
+    newest = aggregate(log, FILE, id="max(id)", loaded_at="max_by(loaded_at, id)", **measures)
+    return newest.selectExpr("id", *FILE, "loaded_at", *measures)
 
 
 def rows_of_versions(raw: DataFrame, versions: DataFrame) -> DataFrame:
-    """The raw rows that these log entries brought, each with its entry's other columns."""
-    return raw.join(versions.drop("dataset").withColumnRenamed("id", "file_id"), "file_id")
+    """The rows that these log entries brought, as they are."""
+    return raw.join(versions.selectExpr("id AS file_id"), "file_id", "semi")
+
+
+def rows_with_load_time(raw: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows that these log entries brought, each with its entry's ``loaded_at``."""
+    times = versions.selectExpr("id AS file_id", "loaded_at")
+    return raw.join(times, "file_id").selectExpr(*raw.columns, "loaded_at")
 
 
 def version_history(log: DataFrame) -> DataFrame:
     """Every log entry with ``overwritten_at``: when its file was next loaded, if ever."""
-    by_time = SegmentedWindow(FILE, ["loaded_at", "id"], F.to_date("loaded_at"))
-    return by_time.with_neighbours(log, "loaded_at").select(
-        *log.columns, F.col("next.loaded_at").alias("overwritten_at")
-    )
+    by_time = SegmentedWindow(FILE, ["loaded_at", "id"], "struct(date(loaded_at), hour(loaded_at))")
+    linked = by_time.with_neighbours(log, "loaded_at")
+    return linked.selectExpr(*log.columns, "next AS overwritten_at")
 
 
 def latest_versions(log: DataFrame, count: int) -> DataFrame:
-    """The ``count`` highest ids of each file, with ``age`` 1 for the current one."""
-    newest_first = Window.partitionBy(*FILE).orderBy(F.desc("id"))
-    return log.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= count)
+    """The ``count`` highest ids of each file, with ``age`` 1 for the current one.
+
+    Spark applies the limit in every task before the shuffle, however many versions a file has.
+    """
+    age = "row_number() OVER (PARTITION BY dataset, file_name ORDER BY id DESC)"
+    return with_columns(log, age=age).where(f"age <= {count}")
+
+
+def id_segment(log: DataFrame, column: str) -> str | None:
+    """A ``SegmentedWindow`` segment for a column of log ids, or none if the log is short."""
+    entries, lowest, highest = log.selectExpr("count(*)", "min(id)", "max(id)").first()
+    if entries <= ENTRIES_PER_TASK:
+        return None
+    return f"{column} div {(highest - lowest) // ID_RANGES + 1}"
 
 
-def id_range(log: DataFrame, column: str) -> Column:
-    """Cut a column of log ids into about ``ID_RANGES`` ranges, as segments for a window."""
-    lowest, highest = log.agg(F.min("id"), F.max("id")).first()
-    width = 1 if lowest is None else (highest - lowest) // ID_RANGES + 1
-    return whole_quotient(F.col(column), F.lit(width))
+def of_datasets(datasets: Iterable[Dataset]) -> str:
+    """SQL that selects the log entries or files of these datasets."""
+    names = ", ".join(f"'{dataset.name}'" for dataset in datasets)
+    return f"dataset IN ({names})" if names else "false"
 
 
-def loaded_since(time: datetime, datasets: Iterable[Dataset]) -> Column:
-    """Selects the log entries of these datasets that were loaded at or after ``time``."""
-    names = [dataset.name for dataset in datasets]
-    return F.col("dataset").isin(names) & (F.col("loaded_at") >= moment(time))
+def loaded_since(time: datetime, datasets: Iterable[Dataset]) -> str:
+    """SQL that selects the log entries of these datasets that were loaded at or after ``time``."""
+    return f"({of_datasets(datasets)} AND loaded_at >= TIMESTAMP_NTZ'{time}')"
 
 
 def log_before(log: DataFrame, time: datetime | None, datasets: Iterable[Dataset]) -> DataFrame:
     """The log as if nothing of these datasets had been loaded from ``time`` on."""
-    return log if time is None else log.where(~loaded_since(time, datasets))
+    return log if time is None else log.where(f"NOT {loaded_since(time, datasets)}")

@@ -10,19 +10,21 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earnmark import datasets
 from earnmark.datasets import LOAD_LOG, Dataset
 from earnmark.operators import reported, scraped
 from earnmark.operators.calendar import Calendar
+from earnmark.operators.copies import spell_out
+from earnmark.operators.frames import join_with_nulls, observed, stack
 from earnmark.operators.gap_fill import fill_gaps
-from earnmark.operators.joins import join_with_nulls, stack
-from earnmark.operators.mappings import clicks_per_source
-from earnmark.operators.versions import current_versions, log_before
-from earnmark.plans.models import Views
-from earnmark.plans.partitions import BY_MONTH, BY_MONTH_OF_DATE, PartitionedTable, by_hash
-from earnmark.sources.store import Store, Table
+from earnmark.operators.mappings import counted_clicks
+from earnmark.operators.versions import FILE, current_versions, log_before, rows_of_versions
+from earnmark.plans.models import CALENDAR, Views, basis_mark
+from earnmark.plans.partitions import BY_MONTH, PartitionedTable, by_hash
+from earnmark.session import scratch_space
+from earnmark.sources.store import Store
+from earnmark.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -30,14 +32,15 @@ class IncrementalModel:
     """A table that can be computed from per-file summaries, one value of ``scope`` at a time.
 
     ``summarise`` returns rows with a ``file_id`` and the scope's columns. ``finish`` turns all
-    counting summaries of some scopes into the table's rows for them.
+    counting summaries of some scopes into the table's rows for them. ``layout`` assigns scopes
+    to folders.
     """
 
     name: str
     feeds: Sequence[Dataset]
     snapshots: Sequence[Dataset]
     scope: Sequence[str]
-    partition: str
+    layout: str
     summarise: Callable[[Views], DataFrame]
     finish: Callable[[DataFrame, Views], DataFrame]
 
@@ -48,7 +51,7 @@ class IncrementalModel:
 
     @property
     def ledger(self) -> str:
-        """Name of the table of summarised loads, which says of each whether it counts."""
+        """Name of the table of applied loads, which says of each whether it still counts."""
         return f"{self.name}_loads"
 
 
@@ -61,100 +64,117 @@ def apply_loads(
     """Bring the model's table up to date with the feeds' loads, or with those ``before`` a time.
 
     The table and the record of applied loads change in one commit, so running again, after a
-    stop or after success, applies nothing twice. A new snapshot or calendar may change any row,
-    so it starts the table afresh. Returns the stored rows.
+    stop or after success, applies nothing twice. A new snapshot, calendar or layout may change
+    any row, so it starts the table afresh. Returns the stored rows.
     """
     with store.exclusive():
-        basis = [str(calendar), *(store.tables[s.table].version for s in model.snapshots)]
-        resumes = store.mark(f"built:{model.name}") == basis
+        snapshots = [store.table(snapshot.table).version for snapshot in model.snapshots]
+        basis = [model.layout, str(calendar), *snapshots]
+        resumes = store.mark(basis_mark(model.name)) == basis
         versions = current_versions(log_before(store.read(LOAD_LOG), before, model.feeds))
-        ledger = store.stage(
-            model.ledger, _next_ledger(versions, store.read(model.ledger) if resumes else None)
+        loads, observation = observed(
+            _next_ledger(versions, store.read(model.ledger) if resumes else None),
+            first_changed="min(if(has_changed, id, NULL))",
+            first_new="min(if(is_new, id, NULL))",
         )
-        loads = store.scan(ledger)
-        views = Views(store, calendar).using(current_files=_entries(loads.where("counts")))
-        tables = (_update if resumes else _start)(store, model, views, loads)
-        if tables:
-            store.commit({**tables, model.ledger: ledger}, {f"built:{model.name}": basis})
+        ledger = store.stage(model.ledger, loads)
+        loads, lowest_ids = ledger.read(store.spark), observation.get
+        if not resumes:
+            tables = _start(store, model, calendar, loads)
+        elif lowest_ids["first_changed"] is not None:
+            tables = _update(store, model, calendar, loads, **lowest_ids)
+        else:
+            return store.read(model.name)
+        store.commit({**tables, model.ledger: ledger}, {basis_mark(model.name): basis})
         return store.read(model.name)
 
 
 def _next_ledger(versions: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    counting = versions.withColumn("counts", F.lit(True))
-    earlier = (counting.limit(0) if ledger is None else ledger).selectExpr("id", "counts AS counted")
-    return counting.join(earlier, "id", "full").selectExpr(
+    if ledger is None:
+        return versions.selectExpr("*", "true AS counts", "true AS is_new", "true AS has_changed")
+    return versions.join(ledger.selectExpr("id", "counts AS counted"), "id", "full").selectExpr(
         *versions.columns,
-        "counts IS NOT NULL AS counts",
+        "dataset IS NOT NULL AS counts",
         "counted IS NULL AS is_new",
-        "(counts IS NOT NULL) != coalesce(counted, false) AS has_changed",
+        "(dataset IS NOT NULL) != coalesce(counted, false) AS has_changed",
     )
 
 
-def _entries(loads: DataFrame) -> DataFrame:
-    return loads.select("id", "dataset", "file_name", "loaded_at")
+def _counting(loads: DataFrame) -> DataFrame:
+    return loads.where("counts").selectExpr("id", *FILE, "loaded_at")
 
 
-def _start(store: Store, model: IncrementalModel, views: Views, loads: DataFrame) -> dict[str, Table]:
-    summaries = PartitionedTable(store, model.summaries, model.partition).stage(model.summarise(views))
-    rows = model.finish(store.scan(summaries), views)
-    table = PartitionedTable(store, model.name, model.partition).stage(rows)
+def _start(
+    store: Store, model: IncrementalModel, calendar: Calendar | None, loads: DataFrame
+) -> dict[str, Table]:
+    views = Views(store, calendar, current_files=_counting(loads))
+    summaries = PartitionedTable(store, model.summaries, model.layout).stage(model.summarise(views))
+    rows = model.finish(summaries.read(store.spark), views)
+    table = PartitionedTable(store, model.name, model.layout).stage(rows)
     return {model.summaries: summaries, model.name: table}
 
 
-def _update(store: Store, model: IncrementalModel, views: Views, loads: DataFrame) -> dict[str, Table]:
-    changed = loads.where("has_changed")
-    first_changed, first_new = changed.selectExpr("min(id)", "min(id) FILTER (WHERE is_new)").first()
-    if first_changed is None:
-        return {}
-
-    # Ids rise with time, so a lower bound lets Parquet skip the files of earlier loads.
-    summaries = store.tables[model.summaries]
+def _update(
+    store: Store,
+    model: IncrementalModel,
+    calendar: Calendar | None,
+    loads: DataFrame,
+    first_changed: int,
+    first_new: int | None,
+) -> dict[str, Table]:
+    """Ids rise with time, so the two lower bounds let Parquet skip the files of earlier loads."""
+    spark, counting = store.spark, _counting(loads)
+    summaries = store.table(model.summaries)
     if first_new is not None:
-        recent = {f.table: store.read(f.table).where(F.col("file_id") >= first_new) for f in model.feeds}
-        new_ids = loads.where("is_new").selectExpr("id AS file_id")
-        new_rows = {name: rows.join(new_ids, "file_id", "semi") for name, rows in recent.items()}
-        fresh = model.summarise(views.using(**new_rows))
-        summaries = summaries.plus(PartitionedTable(store, model.summaries, model.partition).stage(fresh))
-
-    scopes = (
-        store.scan(summaries)
-        .where(F.col("file_id") >= first_changed)
-        .join(changed.selectExpr("id AS file_id"), "file_id", "semi")
-        .select(*model.scope)
-        .distinct()
-    )
-    touched = store.scan(store.stage("staged_changes", scopes))
-    table = PartitionedTable(store, model.name, model.partition)
-    counting = store.scan(summaries.only(table.partitions_of(touched))).join(
-        loads.where("counts").selectExpr("id AS file_id"), "file_id", "semi"
+        new_rows = {
+            feed.table: rows_of_versions(
+                store.read(feed.table).where(f"file_id >= {first_new}"), loads.where("is_new")
+            )
+            for feed in model.feeds
+        }
+        fresh = model.summarise(Views(store, calendar, current_files=counting, **new_rows))
+        summaries = summaries.plus(PartitionedTable(store, model.summaries, model.layout).stage(fresh))
+
+    table = PartitionedTable(store, model.name, model.layout)
+    changed = rows_of_versions(
+        summaries.read(spark).where(f"file_id >= {first_changed}"), loads.where("has_changed")
     )
-    rows = model.finish(join_with_nulls(counting, touched, model.scope, "semi"), views)
-    return {model.summaries: summaries, model.name: table.upserted(rows, model.scope, touched)}
+    with scratch_space(spark) as scratch:
+        touched, partitions = table.locate(changed.selectExpr(*model.scope).distinct(), scratch)
+        nearby = rows_of_versions(summaries.only(partitions).read(spark), counting)
+        rows = model.finish(
+            join_with_nulls(nearby, touched, model.scope, "semi"),
+            Views(store, calendar, current_files=counting),
+        )
+        upserted = table.upserted(partitions, touched, rows, on=model.scope)
+    return {model.summaries: summaries, model.name: upserted}
 
 
 def _activity_per_file(views: Views) -> DataFrame:
-    clicks = clicks_per_source(views["clean_voluum"], views["brand_mapping"], ["file_id", "date"])
-    return reported.daily_activity(views["clean_routy"], views["clean_manual"], clicks, ["file_id"])
+    return reported.activity_parts(
+        views["clean_routy"],
+        views["clean_manual"],
+        views["clean_voluum"],
+        views["brand_mapping"],
+        by=["file_id"],
+    )
 
 
 def _reported_commission(activity: DataFrame, views: Views) -> DataFrame:
     merged = reported.merge_activity(reported.sum_activity(activity))
-    return reported.commission_per_source(merged, views["deals_in_force"])
+    return reported.commission_per_source(merged, views["deal_book"])
 
 
 def _readings_and_clicks(views: Views) -> DataFrame:
-    readings = views["clean_scrapers"].drop("country", "loaded_at")
-    sources = views["brand_mapping"].select("voluum_brand", "marketing_source").dropna()
-    clicks = views["clean_voluum"].join(sources, "voluum_brand").drop("voluum_brand", "loaded_at")
-    return stack(
-        [readings.withColumn("is_click", F.lit(False)), clicks.withColumn("is_click", F.lit(True))]
-    )
+    """The clean readings, and the click rows of each source. Only the latter have ``copies``."""
+    clicks = counted_clicks(views["clean_voluum"], views["brand_mapping"], ["file_id", "date"])
+    return stack([views["clean_scrapers"].drop("country", "loaded_at"), clicks])
 
 
 def _scraped_commission(rows: DataFrame, views: Views) -> DataFrame:
-    filled = fill_gaps(rows.where("NOT is_click"), views.calendar)
-    clicks = rows.where("is_click").select(*reported.SOURCE_DAY, "clicks")
-    return scraped.commission_per_source(filled, clicks, views["deals_in_force"])
+    deltas = scraped.daily_deltas(fill_gaps(rows.where("copies IS NULL"), views[CALENDAR]))
+    clicks = rows.where("copies IS NOT NULL").selectExpr(*reported.SOURCE_DAY, "clicks", "copies")
+    return spell_out(scraped.counted_commission(deltas, clicks, views["deal_book"]))
 
 
 def _earnings_per_file(views: Views) -> DataFrame:
@@ -170,7 +190,7 @@ REPORTED_COMMISSION = IncrementalModel(
     feeds=(datasets.NETWORK, datasets.MANUAL, datasets.CLICKS),
     snapshots=(datasets.BRAND_MAPPING, datasets.DEALS),
     scope=reported.SOURCE_DAY,
-    partition=BY_MONTH_OF_DATE,
+    layout=BY_MONTH,
     summarise=_activity_per_file,
     finish=_reported_commission,
 )
@@ -181,7 +201,7 @@ SCRAPED_COMMISSION = IncrementalModel(
     feeds=(datasets.SCRAPERS, datasets.CLICKS),
     snapshots=(datasets.BRAND_MAPPING, datasets.DEALS),
     scope=["marketing_source"],
-    partition=by_hash("marketing_source"),
+    layout=by_hash("marketing_source"),
     summarise=_readings_and_clicks,
     finish=_scraped_commission,
 )
@@ -191,7 +211,7 @@ OPERATOR_COMMISSION = IncrementalModel(
     feeds=(datasets.NETWORK, datasets.MANUAL),
     snapshots=(datasets.OPERATOR_MAPPING,),
     scope=["month"],
-    partition=BY_MONTH,
+    layout="string(month)",
     summarise=_earnings_per_file,
     finish=_operator_commission,
 )

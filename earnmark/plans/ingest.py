@@ -1,27 +1,26 @@
 """Loading delivered CSV files into the raw tables, each under a new version id.
 
-All waiting files of all datasets are parsed by one job. Their rows, log entries and receipts are
-staged, and then become visible in a single commit, so a load that stops at any point has changed
+One job parses all waiting files of all datasets and writes their rows. Rows, log entries and
+receipts then become visible in a single commit, so a load that stops at any point has changed
 nothing. The receipts are what marks a file as processed; the file itself is left alone.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earnmark.datasets import DATASETS, LOAD_LOG, Dataset
-from earnmark.functions.numbers import moment
-from earnmark.operators.joins import stack
-from earnmark.operators.records import parse_records, raw_rows, with_verdict
-from earnmark.operators.versions import FILE
-from earnmark.session import concurrently
-from earnmark.sources.landing import Landing
-from earnmark.sources.store import Store, Table
+from earnmark.operators.frames import aggregate, observed, stack, with_columns
+from earnmark.operators.records import BLOCK_CHECKS, parse_blocks, record_outputs
+from earnmark.operators.versions import FILE, of_datasets
+from earnmark.session import checkpoint, concurrently, scratch_space
+from earnmark.sources.landing import Landing, Volume
+from earnmark.sources.store import Store
+from earnmark.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -29,20 +28,48 @@ RECEIPTS = "load_receipts"
 HIGHEST_ID = "highest_file_id"
 REFUSALS_LOGGED = 20
 
+_RECEIPT_TYPES = {
+    "dataset": "string",
+    "file_name": "string",
+    "status": "string",
+    "rows_loaded": "bigint",
+    "replaces_id": "bigint",
+    "file_id": "bigint",
+    "problem": "string",
+    "path": "string",
+    "size": "bigint",
+    "modified_at": "timestamp_ntz",
+    "loaded_at": "timestamp_ntz",
+}
+_NO_RECEIPTS = Table(", ".join(f"{name} {kind}" for name, kind in _RECEIPT_TYPES.items()))
+
+# The lower bits of ``monotonically_increasing_id`` count rows, the upper ones partitions.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class Load:
     """A load's outcome: a receipt for every file it picked, and what has to be committed."""
 
     receipts: DataFrame
-    loaded_files: Mapping[str, int]
-    refused_files: int
-    tables: Mapping[str, Table]
-    marks: Mapping[str, int]
+    loaded_files: Mapping[str, int] = field(default_factory=dict)
+    refused_files: int = 0
+    tables: Mapping[str, Table] = field(default_factory=dict)
+    marks: Mapping[str, int] = field(default_factory=dict)
+
+
+def plan_load(landing: Landing, log: DataFrame) -> DataFrame:
+    """What a load would do with each file, and whether the file corrects a logged one."""
+    logged = aggregate(log, FILE, versions="count(*)")
+    is_correction = "if(action = 'ignore', NULL, versions IS NOT NULL) AS is_correction"
+    return landing.files().join(logged, FILE, "left").selectExpr("path", "action", *FILE, is_correction)
 
 
-def load_files(store: Store, landing: Landing, datasets: Iterable[Dataset] = DATASETS) -> Load:
-    """Load the waiting files of these datasets. Datasets without any are left untouched."""
+def load_files(store: Store, landing: Landing, datasets: Sequence[Dataset] = DATASETS) -> Load:
+    """Load the waiting files of these datasets. Datasets without any are left untouched.
+
+    A file that isn't well-formed is refused whole and stops no other.
+    """
     with store.exclusive():
         load = stage_load(store, landing, datasets)
         if load.tables:
@@ -50,46 +77,39 @@ def load_files(store: Store, landing: Landing, datasets: Iterable[Dataset] = DAT
     return load
 
 
-def stage_load(store: Store, landing: Landing, datasets: Iterable[Dataset] = DATASETS) -> Load:
+def stage_load(store: Store, landing: Landing, datasets: Sequence[Dataset] = DATASETS) -> Load:
     """Do all the writing of a load, short of the commit that makes it count."""
-    by_name = {dataset.name: dataset for dataset in datasets}
-    waiting = _unprocessed(store, landing).where(F.col("dataset").isin(list(by_name)))
-    files = store.scan(store.stage("staged_files", _with_new_ids(waiting, highest_id(store))))
-    parsed = parse_records(landing.blocks(files)).withColumn("part", F.col("dataset"))
-    records = store.stage("staged_records", parsed, partition_by="part")
-    staged_receipts = store.stage(RECEIPTS, _receipts(store, files, store.scan(records)))
-    receipts = store.scan(staged_receipts)
-
-    outcomes = (
-        receipts.groupBy("dataset", "action", "status")
-        .agg(F.count("*").alias("files"), F.max("file_id").alias("highest_id"))
-        .collect()
-    )
-    loaded = [outcome for outcome in outcomes if outcome.status == "loaded"]
-    refused_files = sum(outcome.files for outcome in outcomes if outcome.status == "refused")
-
-    def stage_rows(dataset: Dataset, action: str) -> Table:
-        rows = raw_rows(store.scan(records.only([dataset.name])), dataset)
-        staged = store.stage(dataset.table, rows)
-        return store.appended(dataset.table, staged) if action == "append" else staged
-
-    def stage_log() -> Table:
-        entries = receipts.where("status = 'loaded'").selectExpr("file_id AS id", *FILE, "loaded_at")
-        return store.appended(LOAD_LOG, store.stage(LOAD_LOG, entries))
-
-    tables, marks = {}, {}
+    spark = store.spark
+    with scratch_space(spark) as scratch:
+        files, volume = _waiting_files(store, landing, datasets, scratch)
+        if not volume.files:
+            return Load(_NO_RECEIPTS.read(spark))
+        records = parse_blocks(landing.blocks(files, volume), datasets)
+        rows = store.stage_split("deliveries", records, record_outputs(datasets))
+        verdicts = _with_verdict(files, rows[BLOCK_CHECKS].read(spark), store.read(LOAD_LOG))
+        entries, outcome = _stage_entries(store, verdicts, datasets)
+
+    receipts = entries[RECEIPTS].read(spark)
+    loaded = [dataset for dataset in datasets if outcome[dataset.name]]
+    tables = {RECEIPTS: store.appended(RECEIPTS, entries[RECEIPTS])}
+    for dataset in loaded:
+        added = rows[dataset.table]
+        if dataset.name in outcome["partly_written"]:
+            sound = added.read(spark).join(receipts.selectExpr("file_id"), "file_id", "semi")
+            added = store.stage(dataset.table, sound.selectExpr(*dataset.columns, "file_id"))
+        replaces = dataset.name in outcome["replaced"]
+        tables[dataset.table] = added if replaces else store.appended(dataset.table, added)
     if loaded:
-        writes = {
-            by_name[outcome.dataset].table: partial(stage_rows, by_name[outcome.dataset], outcome.action)
-            for outcome in loaded
-        }
-        tables = concurrently(store.spark, {**writes, LOAD_LOG: stage_log})
-        marks = {HIGHEST_ID: max(outcome.highest_id for outcome in loaded)}
-    if outcomes:
-        tables[RECEIPTS] = store.appended(RECEIPTS, staged_receipts)
-    if refused_files:
-        _log_refusals(receipts, refused_files)
-    return Load(receipts, {o.dataset: o.files for o in loaded}, refused_files, tables, marks)
+        tables[LOAD_LOG] = store.appended(LOAD_LOG, entries[LOAD_LOG])
+    if outcome["refused"]:
+        _log_refusals(receipts, outcome["refused"])
+    return Load(
+        receipts,
+        loaded_files={dataset.name: outcome[dataset.name] for dataset in loaded},
+        refused_files=outcome["refused"],
+        tables=tables,
+        marks={HIGHEST_ID: outcome["highest_id"]},
+    )
 
 
 def highest_id(store: Store) -> int:
@@ -102,57 +122,86 @@ def highest_id(store: Store) -> int:
     if known is not None:
         return known
     ids = [store.read(LOAD_LOG).selectExpr("id AS file_id")]
-    ids += [store.read(d.table).select("file_id") for d in DATASETS if d.table in store]
-    return max(stack(ids).agg(F.max("file_id")).first()[0] or 0, 0)
+    ids += [store.read(d.table).selectExpr("file_id") for d in DATASETS if d.table in store]
+    return stack(ids).selectExpr("greatest(max(file_id), 0)").first()[0]
+
+
+def _waiting_files(
+    store: Store, landing: Landing, datasets: Sequence[Dataset], scratch: str
+) -> tuple[DataFrame, Volume]:
+    """Fix the list of files to load and number them; of one path, the later gets the higher id."""
+    waiting = _unprocessed(store, landing, landing.files().where(of_datasets(datasets)))
+    in_order = waiting.sortWithinPartitions("modified_at", "path")
+    row, partition = f"serial % {1 << _ROW_BITS}", f"shiftright(serial, {_ROW_BITS})"
+    waiting, observation = observed(
+        with_columns(in_order, serial="monotonically_increasing_id()"),
+        files="count(*)",
+        total_bytes="coalesce(sum(size), 0)",
+        largest_bytes="coalesce(max(size), 0)",
+        ids_per_partition=f"coalesce(max({row}), 0) + 1",
+    )
+    found = concurrently(
+        store.spark,
+        {"files": partial(checkpoint, waiting, scratch), "highest": partial(highest_id, store)},
+    )
+    volume = dict(observation.get)
+    file_id = f"{found['highest'] + 1} + {partition} * {volume.pop('ids_per_partition')} + {row}"
+    return with_columns(found["files"], file_id=file_id), Volume(**volume)
 
 
-def _unprocessed(store: Store, landing: Landing) -> DataFrame:
-    """The files that differ from the delivery last loaded under their name."""
-    files = landing.files()
+def _unprocessed(store: Store, landing: Landing, files: DataFrame) -> DataFrame:
+    """The files that differ from the delivery last loaded from their path."""
     if RECEIPTS not in store:
         return files
-    delivery = F.struct("modified_at", "size")
-    last_loaded = (
-        store.read(RECEIPTS)
-        .where("status = 'loaded'")
-        .groupBy("path")
-        .agg(F.max_by(delivery, "file_id").alias("last"))
+    delivery = "struct(modified_at, size)"
+    loaded = store.read(RECEIPTS).where("status = 'loaded'")
+    previous = aggregate(loaded, ["path"], previous=f"max_by({delivery}, file_id)")
+    is_new = f"{delivery} {'>' if landing.may_hold_outdated_files else '!='} previous"
+    return files.join(previous, "path", "left").where(f"previous IS NULL OR {is_new}").drop("previous")
+
+
+def _with_verdict(files: DataFrame, checks: DataFrame, log: DataFrame) -> DataFrame:
+    found = aggregate(
+        checks,
+        ["file_id"],
+        problem="min(problem)",
+        rows_written="coalesce(sum(records) FILTER (WHERE problem IS NULL), 0)",
     )
-    last = F.col("last")
-    is_new = delivery > last if landing.may_hold_outdated_files else delivery != last
-    return files.join(last_loaded, "path", "left").where(last.isNull() | is_new).drop("last")
-
-
-def _with_new_ids(files: DataFrame, highest: int) -> DataFrame:
-    """Number the files in parallel, with gaps; a later delivery of a name gets the higher id."""
-    return (
-        files.repartition(*FILE)
-        .sortWithinPartitions("modified_at", "path")
-        .withColumn("file_id", F.monotonically_increasing_id() + (highest + 1))
+    earlier = aggregate(log, FILE, replaces_id="max(id)")
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    return with_columns(
+        files.join(found, "file_id").join(earlier, FILE, "left"),
+        id="file_id",
+        status="if(problem IS NULL, 'loaded', 'refused')",
+        rows_loaded="if(problem IS NULL, rows_written, NULL)",
+        replaces_id="if(problem IS NULL, replaces_id, NULL)",
+        file_id="if(problem IS NULL, file_id, NULL)",
+        loaded_at=f"TIMESTAMP_NTZ'{now}'",
     )
 
 
-def _receipts(store: Store, files: DataFrame, records: DataFrame) -> DataFrame:
-    replaced = store.read(LOAD_LOG).groupBy(*FILE).agg(F.max("id").alias("replaces_id"))
-    is_loaded = F.col("status") == "loaded"
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    return (
-        with_verdict(files, records)
-        .join(replaced, FILE, "left")
-        .select(
-            *FILE,
-            "status",
-            "rows_loaded",
-            F.when(is_loaded, F.col("replaces_id")).alias("replaces_id"),
-            F.when(is_loaded, F.col("file_id")).alias("file_id"),
-            "problem",
-            "action",
-            "path",
-            "size",
-            "modified_at",
-            moment(now).alias("loaded_at"),
-        )
+def _stage_entries(
+    store: Store, verdicts: DataFrame, datasets: Sequence[Dataset]
+) -> tuple[dict[str, Table], dict]:
+    """Stage a receipt for every file and a log entry for every loaded one, and sum them up.
+
+    A dataset is ``partly_written`` if a file was refused for one block after others were written.
+    """
+    verdicts, observation = observed(
+        verdicts,
+        highest_id="max(id)",
+        refused="count_if(status = 'refused')",
+        replaced="collect_set(if(action = 'replace', dataset, NULL))",
+        partly_written="collect_set(if(status = 'refused' AND rows_written > 0, dataset, NULL))",
+        **{d.name: f"count_if(status = 'loaded' AND dataset = '{d.name}')" for d in datasets},
+    )
+    outputs = f"if(status = 'loaded', array('{RECEIPTS}', '{LOAD_LOG}'), array('{RECEIPTS}'))"
+    staged = store.stage_split(
+        LOAD_LOG,
+        with_columns(verdicts, output=f"explode({outputs})"),
+        {RECEIPTS: list(_RECEIPT_TYPES), LOAD_LOG: ["id", *FILE, "loaded_at"]},
     )
+    return staged, observation.get
 
 
 def _log_refusals(receipts: DataFrame, count: int) -> None:

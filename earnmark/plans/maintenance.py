@@ -1,25 +1,30 @@
 """Housekeeping of the raw tables: purging old versions, undoing bad loads, and compaction."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from earnmark.datasets import DATASETS, FEEDS, LOAD_LOG, Dataset
-from earnmark.functions.numbers import moment, or_zero
-from earnmark.operators.joins import stack
-from earnmark.operators.versions import FILE, current_versions, loaded_since
+from earnmark.operators.frames import aggregate, observed, stack, sums, with_columns
+from earnmark.operators.versions import (
+    FILE,
+    current_versions,
+    loaded_since,
+    of_datasets,
+    rows_of_versions,
+)
 from earnmark.plans.ingest import HIGHEST_ID, highest_id
 from earnmark.plans.refresh import refresh
-from earnmark.session import concurrently
-from earnmark.sources.store import Store, Table
+from earnmark.session import checkpoint, concurrently
+from earnmark.sources.store import Store
+from earnmark.sources.tables import Table
 
-# The part of a path that tells a store's folders of one raw table apart. Adopted files have none.
-_FOLDER_KEY = r"/raw_\w+/([0-9a-f]{32}(?:/load_month=[^/]+)?)"
+# The part of a path that tells the folders of a store apart. Adopted plain tables have none.
+_FOLDER_KEY = r".*/([0-9a-f]{32}(?:/[a-z_]+=[^/]+)?)"
 
 
 def purge_superseded(store: Store, before: datetime) -> DataFrame:
@@ -30,11 +35,9 @@ def purge_superseded(store: Store, before: datetime) -> DataFrame:
     with store.exclusive():
         log = store.read(LOAD_LOG)
         current = current_versions(log).selectExpr(*FILE, "id AS current_id")
-        superseded = log.join(current, FILE).where(
-            (F.col("id") < F.col("current_id")) & (F.col("loaded_at") < moment(before))
-        )
-        deleted = delete_versions(store, superseded, DATASETS)
-    return deleted.select("id", *FILE, "rows_deleted", "current_id")
+        old = log.where(f"loaded_at < TIMESTAMP_NTZ'{before}'")
+        deleted = delete_versions(store, old.join(current, FILE).where("id < current_id"), DATASETS)
+    return deleted.selectExpr("id", *FILE, "rows_deleted", "current_id")
 
 
 def roll_back(store: Store, since: datetime, feeds: Sequence[Dataset] = FEEDS) -> DataFrame:
@@ -46,16 +49,14 @@ def roll_back(store: Store, since: datetime, feeds: Sequence[Dataset] = FEEDS) -
     with store.exclusive():
         undone = store.read(LOAD_LOG).where(loaded_since(since, feeds))
         deleted = delete_versions(store, undone, feeds)
-        refresh(store, tables=["current_files"])
-    files = deleted.groupBy(*FILE).agg(
-        F.count("*").alias("versions_deleted"), F.sum("rows_deleted").alias("rows_deleted")
-    )
+        refresh(store, ["current_files"])
+    files = aggregate(deleted, FILE, versions_deleted="count(*)", **sums("rows_deleted"))
     restored = store.read("current_files").selectExpr(*FILE, "id AS restored_id")
-    rows = stack(store.read(feed.table).selectExpr("file_id AS restored_id") for feed in feeds)
+    ids = stack(store.read(feed.table).selectExpr("file_id AS restored_id") for feed in feeds)
     return (
         files.join(restored, FILE, "left")
-        .join(rows.groupBy("restored_id").count(), "restored_id", "left")
-        .select(*files.columns, "restored_id", or_zero("count").alias("rows_restored"))
+        .join(aggregate(ids, ["restored_id"], rows_restored="count(*)"), "restored_id", "left")
+        .selectExpr(*files.columns, "restored_id", "coalesce(rows_restored, 0) AS rows_restored")
     )
 
 
@@ -65,32 +66,35 @@ def delete_versions(store: Store, entries: DataFrame, datasets: Sequence[Dataset
     Only the folders that hold such rows are rewritten.
     """
     with store.exclusive():
-        doomed = store.scan(store.stage("staged_deletions", entries))
-        ids = doomed.selectExpr("id AS file_id")
-        located = _rows_per_file(store, datasets).join(ids, "file_id", "semi")
-        hits = store.scan(store.stage("staged_deletions", located))
-        places = hits.select("table", "folder").distinct().collect()
-        names = [dataset.name for dataset in datasets]
-        dataset = F.when(F.col("dataset").isin(names), F.col("dataset"))
-        logged_under = {row[0] for row in doomed.select(dataset).distinct().collect()}
-
-        def without_rows(table: str) -> Table:
-            return _without_rows(store, table, {p.folder for p in places if p.table == table}, ids)
-
-        def without_entries() -> Table:
-            return store.stage(LOAD_LOG, store.read(LOAD_LOG).join(doomed, "id", "anti"))
-
-        if logged_under:
-            affected = {d.table for d in datasets if d.name in logged_under}
-            affected.update(place.table for place in places)
-            writes = {table: partial(without_rows, table) for table in affected}
-            marks = {HIGHEST_ID: highest_id(store)}
-            store.commit(concurrently(store.spark, {**writes, LOAD_LOG: without_entries}), marks)
-
-    per_entry = hits.groupBy(F.col("file_id").alias("id")).agg(F.sum("count").alias("rows"))
-    return doomed.join(per_entry, "id", "left").select(
-        *doomed.columns, or_zero("rows").alias("rows_deleted")
-    )
+        entries, logged = observed(
+            entries,
+            entries="count(*)",
+            datasets=f"collect_set(if({of_datasets(datasets)}, dataset, NULL))",
+        )
+        doomed = checkpoint(entries)
+        hits, found = observed(
+            rows_of_versions(_rows_per_folder(store, datasets), doomed),
+            places="collect_set(array(dataset, folder))",
+        )
+        hits = checkpoint(hits)
+
+        if logged.get["entries"]:
+            folders = {name: set() for name in logged.get["datasets"]}
+            for name, folder in found.get["places"]:
+                folders.setdefault(name, set()).add(folder)
+            jobs = {
+                dataset.table: partial(_without_rows, store, dataset, folders[dataset.name], doomed)
+                for dataset in datasets
+                if dataset.name in folders
+            }
+            remaining = store.read(LOAD_LOG).join(doomed, "id", "anti")
+            jobs[LOAD_LOG] = partial(store.stage, LOAD_LOG, remaining)
+            done = concurrently(store.spark, {**jobs, HIGHEST_ID: partial(highest_id, store)})
+            marks = {HIGHEST_ID: done.pop(HIGHEST_ID)}
+            store.commit(done, marks)
+
+    per_entry = aggregate(hits, ["file_id AS id"], rows_deleted="sum(row_count)")
+    return with_columns(doomed.join(per_entry, "id", "left"), rows_deleted="coalesce(rows_deleted, 0)")
 
 
 def compact(store: Store, dataset: Dataset) -> DataFrame:
@@ -99,55 +103,62 @@ def compact(store: Store, dataset: Dataset) -> DataFrame:
     The old files stay the table until the new ones are shown to hold the same rows. Returns the
     rewritten rows with their ``load_month``, which is null for rows that aren't logged.
     """
+    spark = store.spark
     with store.exclusive():
-        old = store.tables[dataset.table]
+        old = store.table(dataset.table)
         months = store.read(LOAD_LOG).selectExpr(
             "id AS file_id", "trunc(date(loaded_at), 'month') AS load_month"
         )
         rows = (
-            store.scan(old)
+            old.read(spark)
             .join(months, "file_id", "left")
-            .select(*dataset.columns, "file_id", "load_month")
+            .selectExpr(*dataset.columns, "file_id", "load_month")
             .hint("rebalance", "load_month")
             .sortWithinPartitions("load_month", "file_id")
         )
-        new = store.stage(dataset.table, rows, partition_by="load_month")
-        checks = {"old": partial(_checksum, store.scan(old)), "new": partial(_checksum, store.scan(new))}
-        sums = concurrently(store.spark, checks)
-        if sums["old"] != sums["new"]:
-            raise RuntimeError(f"compacting {dataset.table} would change its rows: {sums}")
+        done = concurrently(
+            spark,
+            {
+                "new": partial(store.stage, dataset.table, rows, partition_by="load_month"),
+                "expected": partial(_checksum, old.read(spark)),
+            },
+        )
+        new = done["new"]
+        if _checksum(new.read(spark)) != done["expected"]:
+            raise RuntimeError(f"compacting {dataset.table} would change its rows")
         # The rows are the same, so the models built from them stay up to date.
         store.commit({dataset.table: replace(new, version=old.version)})
-    return store.spark.read.schema(f"{new.schema}, load_month date").parquet(new.version)
-
+    return spark.read.schema(f"{new.schema}, load_month date").parquet(new.version)
 
-def _rows_per_file(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
-    """How many rows each load has in each Parquet file, with the file's table and folder."""
 
-    def located(table: str) -> DataFrame:
-        path = "_metadata.file_path" if store.tables[table].folders else "''"
-        return store.read(table).selectExpr(f"'{table}' AS table", f"{path} AS path", "file_id")
-
-    return (
-        stack(located(dataset.table) for dataset in datasets)
-        .groupBy("table", "path", "file_id")
-        .count()
-        .withColumn("folder", F.regexp_extract("path", _FOLDER_KEY, 1))
+def _rows_per_folder(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
+    """How many rows each load has in each Parquet file, with the file's dataset and folder."""
+    located = stack(
+        store.read(d.table).selectExpr(f"'{d.name}' AS dataset", "_metadata.file_path", "file_id")
+        for d in datasets
     )
+    counted = aggregate(located, ["dataset", "file_path", "file_id"], row_count="count(*)")
+    folder = f"regexp_extract(file_path, r'{_FOLDER_KEY}', 1)"
+    return with_columns(counted, folder=folder).drop("file_path")
 
 
-def _without_rows(store: Store, name: str, folder_keys: set[str], ids: DataFrame) -> Table:
+def _without_rows(
+    store: Store, dataset: Dataset, folder_keys: Collection[str], doomed: DataFrame
+) -> Table:
     def is_hit(folder: str) -> bool:
-        key = re.search(_FOLDER_KEY, folder)
+        key = re.match(_FOLDER_KEY, folder)
         return (key[1] if key else "") in folder_keys
 
-    table = store.tables[name]
-    rows = store.scan(replace(table, folders=[f for f in table.folders if is_hit(f)]))
-    rest = store.stage(name, rows.join(ids, "file_id", "anti").select(*rows.columns))
-    return replace(table, folders=[f for f in table.folders if not is_hit(f)]).plus(rest)
+    table = store.table(dataset.table)
+    hit = replace(table, folders=[folder for folder in table.folders if is_hit(folder)])
+    spared = replace(table, folders=[folder for folder in table.folders if not is_hit(folder)])
+    if not hit.folders:
+        return replace(table, version=store.new_folder(dataset.table))
+    rest = hit.read(store.spark).join(doomed.selectExpr("id AS file_id"), "file_id", "anti")
+    return spared.plus(store.stage(dataset.table, rest.selectExpr(*dataset.columns, "file_id")))
 
 
 def _checksum(rows: DataFrame) -> Row:
     """The number of rows and a sum of their hashes. Hashing skips nulls, so they are flagged."""
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))
-    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28)"))).first()
+    values = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)
+    return rows.selectExpr("count(*)", f"sum(cast(xxhash64({values}) AS decimal(28)))").first()

@@ -1,19 +1,19 @@
-"""The models: every derived table, the function that computes it and the tables it reads."""
+"""The models: every derived table, the function that computes it and what it reads."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from earnmark.datasets import FEEDS, LOAD_LOG
+from earnmark.datasets import FEEDS, LOAD_LOG, Dataset
 from earnmark.operators import cleanse, deals, mappings, reported, scraped, versions
 from earnmark.operators.calendar import Calendar, calendar_days
+from earnmark.operators.copies import spell_out
+from earnmark.operators.frames import stack, with_columns
 from earnmark.operators.gap_fill import fill_gaps
-from earnmark.operators.reconcile import reconcile
-from earnmark.sources.store import Store
-from earnmark.sources.tables import TableFolder
+from earnmark.operators.reconcile import reconcile, reconcile_repeated
+from earnmark.sources.store import Store, Tables
 
 # Inputs of a model that are parameters rather than tables.
 SESSION = "session"
@@ -22,123 +22,140 @@ CALENDAR = "calendar"
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the ``inputs`` in order and returns the rows of table ``name``.
+    """``build`` takes the ``inputs`` in order. A model that isn't ``stored`` is only a step."""
 
-    A model with ``split`` fills several tables in one pass, as ``Store.stage_split`` describes.
-    """
-
-    name: str
-    build: Callable[..., DataFrame]
+    build: Callable
     inputs: Sequence[str]
-    split: Mapping[str, Sequence[str]] | None = None
+    stored: bool = True
 
 
 # Every model comes after those it reads.
-MODELS = (
-    Model("current_files", versions.current_versions, [LOAD_LOG]),
-    Model("file_history", versions.version_history, [LOAD_LOG]),
-    Model("calendar_days", calendar_days, [SESSION, CALENDAR]),
-    *(
-        Model(
-            feed.clean_table,
-            partial(cleanse.check_feed, feed=feed),
-            [feed.table, "current_files"],
-            split=cleanse.feed_outputs(feed),
-        )
+MODELS = {
+    "current_files": Model(versions.current_versions, [LOAD_LOG]),
+    "file_history": Model(versions.version_history, [LOAD_LOG]),
+    "calendar_days": Model(calendar_days, [SESSION, CALENDAR]),
+    **{
+        table: Model(partial(rows, feed=feed), [feed.table, "current_files"])
         for feed in FEEDS
+        for table, rows in (
+            (feed.clean_table, cleanse.clean_rows),
+            (feed.rejected_table, cleanse.rejected_rows),
+        )
+    },
+    "operator_mapping": Model(
+        versions.rows_with_load_time, ["raw_central_mapping", "current_files"]
     ),
-    Model("operator_mapping", mappings.current_mapping, ["raw_central_mapping", "current_files"]),
-    Model("brand_mapping", mappings.current_mapping, ["raw_voluum_mapper", "current_files"]),
-    Model("current_deals", deals.current_deals, ["raw_deals", "current_files"]),
-    Model("deals_in_force", deals.deals_in_force, ["current_deals"]),
-    Model("mapped_clicks", mappings.map_clicks, ["clean_voluum", "brand_mapping"]),
-    Model(
-        "merged_daily_per_source",
-        reported.merged_daily,
-        ["clean_routy", "clean_manual", "clean_voluum", "brand_mapping"],
+    "brand_mapping": Model(versions.rows_with_load_time, ["raw_voluum_mapper", "current_files"]),
+    "current_deals": Model(deals.current_deals, ["raw_deals", "current_files"]),
+    "deal_book": Model(deals.DealBook, ["current_deals"], stored=False),
+    "mapped_clicks": Model(mappings.map_clicks, ["clean_voluum", "brand_mapping"]),
+    "merged_daily_per_source": Model(
+        reported.merged_daily, ["clean_routy", "clean_manual", "clean_voluum", "brand_mapping"]
     ),
-    Model(
-        "reported_commission_per_source",
-        reported.commission_per_source,
-        ["merged_daily_per_source", "deals_in_force"],
+    "reported_commission_per_source": Model(
+        reported.commission_per_source, ["merged_daily_per_source", "deal_book"]
     ),
-    Model(
-        "reported_commission_per_operator",
-        reported.commission_per_operator,
-        ["clean_routy", "clean_manual", "operator_mapping"],
+    "reported_commission_per_operator": Model(
+        reported.commission_per_operator, ["clean_routy", "clean_manual", "operator_mapping"]
     ),
-    Model("scraper_gap_fill", fill_gaps, ["clean_scrapers", CALENDAR]),
-    Model(
-        "scraped_commission_per_source",
-        scraped.commission_per_source,
-        ["scraper_gap_fill", "mapped_clicks", "deals_in_force"],
+    "scraper_gap_fill": Model(fill_gaps, ["clean_scrapers", CALENDAR]),
+    "scraper_daily_deltas": Model(scraped.daily_deltas, ["scraper_gap_fill"], stored=False),
+    "counted_clicks": Model(
+        mappings.counted_clicks, ["clean_voluum", "brand_mapping"], stored=False
     ),
-    Model(
-        "scraped_commission_per_operator",
-        scraped.commission_per_operator,
-        ["clean_scrapers", "operator_mapping"],
+    "counted_scraped_commission": Model(
+        scraped.counted_commission,
+        ["scraper_daily_deltas", "counted_clicks", "deal_book"],
+        stored=False,
     ),
-    Model(
-        "total_commission_per_source",
-        partial(reconcile, keys=["date", "marketing_source"]),
+    "scraped_commission_per_source": Model(spell_out, ["counted_scraped_commission"]),
+    "scraped_commission_per_operator": Model(
+        scraped.commission_per_operator, ["clean_scrapers", "operator_mapping"]
+    ),
+    "counted_total_commission": Model(
+        partial(reconcile, keys=reported.SOURCE_DAY),
+        ["reported_commission_per_source", "counted_scraped_commission"],
+        stored=False,
+    ),
+    "total_commission_per_source": Model(
+        partial(reconcile_repeated, keys=reported.SOURCE_DAY),
         ["reported_commission_per_source", "scraped_commission_per_source"],
     ),
-    Model(
-        "total_commission_per_operator",
+    "total_commission_per_operator": Model(
         partial(reconcile, keys=["month", "operator"]),
         ["reported_commission_per_operator", "scraped_commission_per_operator"],
     ),
-)
+}
+
+ALL_TABLES = tuple(name for name, model in MODELS.items() if model.stored)
+SOURCE_TABLES = tuple(f"{side}_commission_per_source" for side in ("reported", "scraped", "total"))
+OPERATOR_TABLES = tuple(name.replace("source", "operator") for name in SOURCE_TABLES)
 
-MODEL_OF_TABLE = {table: model for model in MODELS for table in model.split or [model.name]}
 
+@cache
+def ancestors(name: str) -> frozenset[str]:
+    """All models, raw tables and parameters that a model depends on, directly or not."""
+    inputs = MODELS[name].inputs if name in MODELS else ()
+    return frozenset(inputs).union(*map(ancestors, inputs))
 
-def lineage(tables: Iterable[str]) -> list[Model]:
-    """The models of these tables and all that they depend on, in an order to build them in."""
-    needed = {MODEL_OF_TABLE[table].name for table in tables}
-    for model in reversed(MODELS):
-        if model.name in needed:
-            needed.update(model.inputs)
-    return [model for model in MODELS if model.name in needed]
 
+def basis(store: Store, name: str, calendar: Calendar | None) -> dict[str, str]:
+    """The versions of all that a model's rows depend on.
 
-def origins(table: str) -> set[str]:
-    """The raw tables, the log and the parameters that a model's table is derived from."""
-    return {name for model in lineage([table]) for name in model.inputs} - MODEL_OF_TABLE.keys()
+    Whatever changes a dataset's log entries also gives its raw table a new version. So the log
+    itself only counts for models that read no raw table, and new deals leave the feeds alone.
+    """
+    sources = ancestors(name)
+    raw_tables = [table for table in sources if table.startswith("raw_")]
+    found = {table: store.table(table).version for table in raw_tables or sources & {LOAD_LOG}}
+    return {**found, CALENDAR: str(calendar)} if CALENDAR in sources else found
+
+
+def basis_mark(name: str) -> str:
+    """The mark under which a stored table's basis is committed with it."""
+    return f"built:{name}"
+
+
+def is_up_to_date(store: Store, name: str, calendar: Calendar | None) -> bool:
+    """Whether the store holds the table that building the model now would give."""
+    return name in store and store.mark(basis_mark(name)) == basis(store, name, calendar)
 
 
-@dataclass(frozen=True)
 class Views:
-    """The models as DataFrames, such as ``Views(source)["clean_routy"]``.
+    """The models and input tables by name, such as ``Views(source)["clean_routy"]``.
 
-    Nothing is written: a model is composed from the log and the raw tables, so Spark optimises
-    the whole chain as one query. ``given`` holds tables to use as they are instead.
+    Nothing is written. A model that a store holds up to date is read from there. Any other is
+    composed from its inputs, so that Spark optimises the whole chain as one query. ``given``
+    replaces tables, to see what the models would be with other rows.
     """
 
-    source: Store | TableFolder
-    calendar: Calendar | None = None
-    given: Mapping[str, DataFrame] = field(default_factory=dict)
-
-    def __getitem__(self, table: str) -> DataFrame:
-        if table in self.given:
-            return self.given[table]
-        model = MODEL_OF_TABLE.get(table)
-        if model is None:
-            return self.source.read(table)
-        rows = self.build(model)
-        if model.split:
-            return rows.where(F.col("table") == table).select(*model.split[table])
-        return rows
-
-    def build(self, model: Model) -> DataFrame:
-        """Apply a model's function to its inputs."""
-        if CALENDAR in model.inputs and self.calendar is None:
-            raise ValueError(f"{model.name} needs a calendar")
-        parameters = {SESSION: self.source.spark, CALENDAR: self.calendar}
-        return model.build(
-            *(parameters[name] if name in parameters else self[name] for name in model.inputs)
+    def __init__(self, source: Tables, calendar: Calendar | None = None, **given: DataFrame):
+        self.source = source
+        self.calendar = calendar
+        self._replaced = set(given)
+        self._known = {SESSION: source.spark, **given}
+
+    def __getitem__(self, name: str):
+        if name not in self._known:
+            self._known[name] = self._find(name)
+        return self._known[name]
+
+    def clean(self, *feeds: Dataset) -> DataFrame:
+        """The clean rows of several feeds together, with a ``dataset`` column."""
+        return stack(with_columns(self[f.clean_table], dataset=f"'{f.name}'") for f in feeds)
+
+    def _find(self, name: str):
+        if name == CALENDAR:
+            if self.calendar is None:
+                raise ValueError("the models of the scraped totals per day need a calendar")
+            return self.calendar
+        if name not in MODELS or self._is_stored(name):
+            return self.source.read(name)
+        return MODELS[name].build(*(self[table] for table in MODELS[name].inputs))
+
+    def _is_stored(self, name: str) -> bool:
+        return (
+            isinstance(self.source, Store)
+            and self._replaced.isdisjoint(ancestors(name))
+            and is_up_to_date(self.source, name, self.calendar)
         )
-
-    def using(self, **tables: DataFrame) -> "Views":
-        """The models as they would be if these tables had the given rows."""
-        return replace(self, given={**self.given, **tables})

@@ -1,49 +1,44 @@
 """Changing some rows of a large table by rewriting only the folders that hold them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from earnmark.operators.joins import join_with_nulls
-from earnmark.sources.store import Store, Table
+from earnmark.operators.frames import join_with_nulls, observed, with_columns
+from earnmark.session import checkpoint
+from earnmark.sources.store import Store
+from earnmark.sources.tables import Table
 
-# Ways to assign rows to folders, as SQL. Each has a bounded number of values whatever the data:
-# years have four digits, and the number of buckets is fixed.
-BY_MONTH = "string(month)"
-BY_MONTH_OF_DATE = "string(trunc(date, 'month'))"
+# Layouts: SQL that assigns rows to folders. Finer ones rewrite less and make more files.
+BY_DAY = "string(date)"
+BY_MONTH = "string(trunc(date, 'month'))"
 
 
 def by_hash(*columns: str, buckets: int = 16) -> str:
-    """Assigns rows to folders by a hash, for keys that have nothing to do with time."""
+    """A layout for keys that have nothing to do with time."""
     return f"string(pmod(xxhash64({', '.join(columns)}), {buckets}))"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table of a store with one folder per value of ``partition``. It need not exist yet.
+    """A table of a store with one folder per value of ``layout``. It need not exist yet.
 
     The methods that write only stage: they return what the table will be once committed.
     """
 
     store: Store
     name: str
-    partition: str
+    layout: str
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows belong to."""
-        return [row[0] for row in rows.selectExpr(self.partition).distinct().collect()]
-
-    def stored(self, partitions: Collection[str], like: DataFrame) -> DataFrame:
-        """The committed rows of some partitions. ``like`` gives the columns of a new table."""
-        if self.name not in self.store:
-            return like.limit(0)
-        return self.store.scan(self.store.tables[self.name].only(partitions))
+    def locate(self, rows: DataFrame, scratch: str) -> tuple[DataFrame, list[str]]:
+        """Checkpoint some changed rows or keys, and find the partitions they belong to."""
+        watched, observation = observed(rows, partitions=f"collect_set({self.layout})")
+        return checkpoint(watched, scratch), observation.get["partitions"]
 
     def stage(self, rows: DataFrame) -> Table:
         """A table of just these rows, in few files. Spark splits a partition that is too large."""
-        placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        placed = with_columns(rows, part=self.layout).hint("rebalance", "part")
         return self.store.stage(self.name, placed, partition_by="part")
 
     def replaced(self, partitions: Collection[str], rows: DataFrame) -> Table:
@@ -51,19 +46,30 @@ class PartitionedTable:
         staged = self.stage(rows)
         if self.name not in self.store:
             return staged
-        return self.store.tables[self.name].without(partitions).plus(staged)
+        return self.store.table(self.name).without(partitions).plus(staged)
 
     def upserted(
-        self, rows: DataFrame, keys: Sequence[str], touched: DataFrame | None = None
+        self, partitions: Collection[str], keys: DataFrame, rows: DataFrame, on: Sequence[str]
     ) -> Table:
-        """The table with ``rows`` in place of all rows that have their ``keys``.
+        """The table with ``rows`` in place of all that have these keys, in these partitions.
 
-        With ``touched``, all of its keys are replaced, which deletes those that have no new row.
+        A key without a new row is deleted.
         """
-        if self.name not in self.store:
-            return self.stage(rows)
-        if touched is None:
-            rows = touched = self.store.scan(self.store.stage("staged_changes", rows))
-        partitions = self.partitions_of(touched)
-        kept = join_with_nulls(self.stored(partitions, rows), touched.select(*keys), keys, "anti")
+        stored = self.store.table(self.name).only(partitions).read(self.store.spark)
+        kept = join_with_nulls(stored, keys.selectExpr(*on), on, "anti")
         return self.replaced(partitions, kept.unionByName(rows))
+
+    def merged(
+        self, parts: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> tuple[Table, set[str]]:
+        """The table with partial aggregates folded in, and the partitions that this touched.
+
+        ``combine`` reduces partial aggregates to one per key, and accepts its own output.
+        """
+        added = self.stage(combine(parts))
+        table = self.store.appended(self.name, added)
+        if self.name in self.store:
+            if shared := added.partitions & self.store.table(self.name).partitions:
+                folded = self.stage(combine(table.only(shared).read(self.store.spark)))
+                table = table.without(shared).plus(folded)
+        return table, added.partitions

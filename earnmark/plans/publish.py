@@ -2,26 +2,22 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from earnmark.datasets import DEALS, FEEDS
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.cleanse import bad_values
 from earnmark.operators.deals import DEFAULT_SOURCE
-from earnmark.operators.joins import stack
-from earnmark.plans.models import origins
-from earnmark.plans.refresh import refresh
+from earnmark.operators.frames import aggregate, stack, with_columns
+from earnmark.plans.models import OPERATOR_TABLES, SOURCE_TABLES, ancestors
+from earnmark.plans.refresh import FINDINGS, refresh
 from earnmark.session import concurrently
-from earnmark.sources.store import Store, Table, partition_of
+from earnmark.sources.store import Store
+from earnmark.sources.tables import Table, partition_of, schema_of
 
 logger = logging.getLogger(__name__)
 
-GATED_MODELS = tuple(
-    f"{side}_commission_per_{grain}"
-    for side in ("reported", "scraped", "total")
-    for grain in ("source", "operator")
-)
+GATED_MODELS = SOURCE_TABLES + OPERATOR_TABLES
 VERDICTS = "publish_verdicts"
 BLOCKERS = "publish_blockers"
 STATEMENTS = "payout_statements"
@@ -42,7 +38,7 @@ def publish_strictly(store: Store, calendar: Calendar) -> DataFrame:
     columns to correct. Returns the verdict on each model.
     """
     with store.exclusive():
-        refresh(store, calendar, ["current_deals", *(feed.rejected_table for feed in FEEDS)])
+        refresh(store, ["current_files", *FINDINGS])
         writes = {
             VERDICTS: lambda: store.stage(VERDICTS, _verdicts(store)),
             BLOCKERS: lambda: store.stage(BLOCKERS, _blockers(store)),
@@ -50,7 +46,7 @@ def publish_strictly(store: Store, calendar: Calendar) -> DataFrame:
         store.commit(concurrently(store.spark, writes))
         verdicts = store.read(VERDICTS)
         passed = [row.model for row in verdicts.where("published").collect()]
-        refresh(store, calendar, passed)
+        refresh(store, passed, calendar)
     for model in GATED_MODELS:
         if model not in passed:
             logger.warning("%s is not published; see tables %s and %s", model, VERDICTS, BLOCKERS)
@@ -58,54 +54,44 @@ def publish_strictly(store: Store, calendar: Calendar) -> DataFrame:
 
 
 def export_statements(store: Store, statements: DataFrame) -> dict[str, str]:
-    """Write statements as CSV files, one folder per month, replacing those months' last export.
+    """Write statements as CSV files, one folder per month, in place of the last export.
 
-    Returns the current folder of every month that has been exported.
+    Returns the folder of each month.
     """
     with store.exclusive():
         path = store.new_folder(STATEMENTS)
-        placed = statements.withColumn("period", F.col("month")).hint("rebalance", "period")
+        placed = with_columns(statements, period="string(month)").hint("rebalance", "period")
         placed.write.partitionBy("period").csv(path, **_CSV_OPTIONS)
-        export = Table(statements.schema.toDDL(), store.partition_folders(path), version=path)
-        if STATEMENTS in store:
-            export = store.tables[STATEMENTS].without(export.partitions).plus(export)
+        export = Table(schema_of(statements), store.partition_folders(path), version=path)
         store.commit({STATEMENTS: export})
     return {partition_of(folder): folder for folder in export.folders}
 
 
 def _verdicts(store: Store) -> DataFrame:
-    rejected = [store.read(f.rejected_table).select(F.lit(f.name).alias("kind")) for f in FEEDS]
-    deals = store.read("current_deals").select(
-        F.when(~F.col("usable"), "bad_deals")
-        .when(F.col("marketing_source") == DEFAULT_SOURCE, "defaults")
-        .alias("kind")
-    )
-    kinds = [*(feed.name for feed in FEEDS), "bad_deals", "defaults"]
-    counts = stack([*rejected, deals]).agg(*(F.count_if(F.col("kind") == k).alias(k) for k in kinds))
-    return counts.select(F.inline(F.array(*map(_verdict, GATED_MODELS)))).withColumn(
-        "published", F.expr("rejected_rows = 0 AND bad_deals = 0 AND NOT default_missing")
+    rejected = [store.read(f.rejected_table).selectExpr(f"'{f.name}' AS kind") for f in FEEDS]
+    deals = store.read("current_deals").selectExpr(
+        f"""CASE WHEN NOT usable THEN 'bad_deals'
+            WHEN marketing_source = '{DEFAULT_SOURCE}' THEN 'default_deals' END AS kind"""
     )
+    kinds = [*(feed.name for feed in FEEDS), "bad_deals", "default_deals"]
+    counts = aggregate(stack([*rejected, deals]), [], **{k: f"count_if(kind = '{k}')" for k in kinds})
+    verdicts = counts.selectExpr(f"inline(array({', '.join(map(_verdict, GATED_MODELS))}))")
+    return with_columns(verdicts, published="rejected_rows + bad_deals = 0 AND NOT default_missing")
 
 
-def _verdict(model: str) -> Column:
-    inputs = origins(model)
-    feeds = " + ".join(feed.name for feed in FEEDS if feed.table in inputs)
+def _verdict(model: str) -> str:
+    inputs = ancestors(model)
     uses_deals = DEALS.table in inputs
-    return F.expr(
-        f"""struct(
-            '{model}' AS model,
-            {feeds} AS rejected_rows,
-            if({uses_deals}, bad_deals, 0) AS bad_deals,
-            {uses_deals} AND defaults = 0 AS default_missing)"""
-    )
+    return f"""named_struct(
+        'model', '{model}',
+        'rejected_rows', {" + ".join(feed.name for feed in FEEDS if feed.table in inputs)},
+        'bad_deals', if({uses_deals}, bad_deals, 0),
+        'default_missing', {uses_deals} AND default_deals = 0)"""
 
 
 def _blockers(store: Store) -> DataFrame:
     values = [bad_values(store.read(feed.rejected_table), feed) for feed in FEEDS]
     files = store.read("current_files").selectExpr("id AS file_id", "dataset", "file_name")
     deals = store.read("current_deals").where("NOT usable").join(files, "file_id")
-    return (
-        stack([*values, deals.selectExpr("dataset", "file_name", "'comments' AS column_name")])
-        .groupBy("dataset", "file_name", "column_name")
-        .agg(F.count("*").alias("bad_values"))
-    )
+    values.append(deals.selectExpr("dataset", "file_name", "'comments' AS column_name"))
+    return aggregate(stack(values), ["dataset", "file_name", "column_name"], bad_values="count(*)")

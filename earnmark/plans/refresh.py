@@ -1,16 +1,19 @@
 """Bringing a store's model tables up to date with its raw tables."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from earnmark.datasets import FEEDS, LOAD_LOG
+from earnmark.datasets import FEEDS, Dataset
 from earnmark.operators.calendar import Calendar
-from earnmark.plans.models import CALENDAR, MODEL_OF_TABLE, Model, Views, lineage, origins
+from earnmark.operators.cleanse import REJECTED_COLUMNS, check_feed
+from earnmark.operators.frames import with_columns
+from earnmark.plans.models import ALL_TABLES, Views, ancestors, basis, basis_mark, is_up_to_date
 from earnmark.session import submit
 from earnmark.sources.store import Store
+from earnmark.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -29,38 +32,41 @@ class RefreshReport:
 
 
 def refresh(
-    store: Store, calendar: Calendar | None = None, tables: Iterable[str] = tuple(MODEL_OF_TABLE)
+    store: Store, tables: Collection[str] = ALL_TABLES, calendar: Calendar | None = None
 ) -> RefreshReport:
-    """Rebuild those of ``tables``, and of the models behind them, whose datasets have changed.
+    """Rebuild those of ``tables`` whose datasets have changed, each replacing its last version.
 
-    Each model is committed with the versions of the raw tables it was derived from. Comparing
+    Models in between that aren't asked for are computed on the fly. The rejected rows and the
+    deals behind the tables are always stored and counted, so nothing is left out unnoticed.
+
+    Each table is committed with the versions of the raw tables it was derived from. Comparing
     those, rather than being told what was just loaded, also catches up after a run that stopped
-    between loading and rebuilding. Independent models are built side by side.
+    between loading and rebuilding. Independent tables are built side by side.
     """
-    with store.exclusive():
-        models = lineage(tables)
-        stale = [m for m in models if store.mark(_mark(m)) != _basis(store, m, calendar)]
-        examined = [table for table in FINDINGS if MODEL_OF_TABLE[table] in models]
+    wanted = _with_findings(tables)
+    with store.exclusive(), ThreadPoolExecutor(2 * len(ALL_TABLES)) as pool:
+        stale = [name for name in wanted if not is_up_to_date(store, name, calendar)]
         builds: dict[str, Future] = {}
-        with ThreadPoolExecutor(len(stale) + len(examined) + 1) as pool:
-
-            def start(job: Callable, after: Iterable[str]) -> Future:
-                upstream = [builds[name] for name in after if name in builds]
-                return submit(pool, store.spark, partial(_run_after, upstream, job))
-
-            for model in stale:
-                builds[model.name] = start(partial(_rebuild, store, model, calendar), model.inputs)
-            counts = {
-                table: start(partial(_count_findings, store, table), [MODEL_OF_TABLE[table].name])
-                for table in examined
-            }
+
+        def start(job: Callable, after: Iterable[str]) -> Future:
+            upstream = [builds[name] for name in after if name in builds]
+            return submit(pool, store.spark, partial(_run_after, upstream, job))
+
+        for names, stage in _writes(store, stale, calendar):
+            build = start(partial(_rebuild, store, stage, calendar), ancestors(names[0]))
+            builds.update(dict.fromkeys(names, build))
+        counts = {
+            name: start(partial(_count_findings, store, name), [name])
+            for name in wanted
+            if name in FINDINGS
+        }
         for build in builds.values():
             build.result()
+        found = {name: count.result() for name, count in counts.items()}
 
-    found = {table: count.result() for table, count in counts.items()}
     report = RefreshReport(
-        rebuilt=list(builds),
-        skipped=[model.name for model in models if model.name not in builds],
+        rebuilt=stale,
+        skipped=[name for name in wanted if name not in stale],
         rejected_rows={f.name: found[f.rejected_table] for f in FEEDS if f.rejected_table in found},
         unusable_deals=found.get("current_deals", 0),
     )
@@ -68,22 +74,47 @@ def refresh(
     return report
 
 
-def _mark(model: Model) -> str:
-    return f"built:{model.name}"
+def _with_findings(tables: Collection[str]) -> list[str]:
+    """The tables and those that hold the faults of their inputs, in dependency order."""
+    if unknown := set(tables).difference(ALL_TABLES):
+        raise ValueError(f"not a model table: {', '.join(sorted(unknown))}")
+    used = set(tables).union(*map(ancestors, tables))
+    findings = {feed.rejected_table for feed in FEEDS if feed.clean_table in used}
+    wanted = findings.union(tables, used & FINDINGS.keys())
+    return [name for name in ALL_TABLES if name in wanted]
 
 
-def _basis(store: Store, model: Model, calendar: Calendar | None) -> dict[str, str]:
-    """What a model's rows depend on.
+def _writes(
+    store: Store, stale: list[str], calendar: Calendar | None
+) -> Iterable[tuple[list[str], Callable[[], dict[str, Table]]]]:
+    """One write per table, except that a feed's clean and rejected rows share a pass."""
+    whole_feeds = [f for f in FEEDS if f.clean_table in stale and f.rejected_table in stale]
+    feed_of = {table: f for f in whole_feeds for table in (f.clean_table, f.rejected_table)}
+    for name in stale:
+        feed = feed_of.get(name)
+        if feed is None:
+            yield [name], partial(_stage_model, store, name, calendar)
+        elif name == feed.clean_table:
+            yield [name, feed.rejected_table], partial(_stage_feed, store, feed)
+
+
+def _stage_model(store: Store, name: str, calendar: Calendar | None) -> dict[str, Table]:
+    return {name: store.stage(name, Views(store, calendar)[name])}
 
-    Whatever changes a dataset's log entries also gives its raw table a new version. So the log
-    itself only counts for models that read no raw table, and new deals leave the feeds alone.
-    """
-    sources = origins(model.name)
-    raw_tables = [name for name in sources if name.startswith("raw_")]
-    basis = {name: store.tables[name].version for name in raw_tables or sources & {LOAD_LOG}}
-    if CALENDAR in sources:
-        basis[CALENDAR] = str(calendar)
-    return basis
+
+def _stage_feed(store: Store, feed: Dataset) -> dict[str, Table]:
+    checked = check_feed(store.read(feed.table), Views(store)["current_files"], feed)
+    output = f"if(date IS NULL, '{feed.rejected_table}', '{feed.clean_table}')"
+    columns = {
+        feed.clean_table: [*feed.columns, "file_id", "loaded_at"],
+        feed.rejected_table: REJECTED_COLUMNS,
+    }
+    return store.stage_split(feed.clean_table, with_columns(checked, output=output), columns)
+
+
+def _rebuild(store: Store, stage: Callable[[], dict[str, Table]], calendar: Calendar | None):
+    staged = stage()
+    store.commit(staged, {basis_mark(name): basis(store, name, calendar) for name in staged})
 
 
 def _run_after(upstream: list[Future], job: Callable):
@@ -92,18 +123,8 @@ def _run_after(upstream: list[Future], job: Callable):
     return job()
 
 
-def _rebuild(store: Store, model: Model, calendar: Calendar | None) -> None:
-    stored = {name: store.read(name) for name in model.inputs if name in MODEL_OF_TABLE}
-    rows = Views(store, calendar, stored).build(model)
-    if model.split:
-        staged = store.stage_split(model.name, rows, model.split)
-    else:
-        staged = {model.name: store.stage(model.name, rows)}
-    store.commit(staged, {_mark(model): _basis(store, model, calendar)})
-
-
-def _count_findings(store: Store, table: str) -> int:
-    return store.read(table).where(FINDINGS[table]).count()
+def _count_findings(store: Store, name: str) -> int:
+    return store.read(name).where(FINDINGS[name]).count()
 
 
 def _log(report: RefreshReport) -> None:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -46,13 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="earnmark-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="earnmark-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -60,14 +59,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """A new folder in shared storage that is removed on leaving, for steps that run many times."""
+    shared, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
+    try:
+        yield f"{shared.path}/{name}"
+    finally:
+        shared.remove(name)
+
+
+def checkpoint(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they survive the loss of executors.
 
     A written table is used because ``DataFrame.checkpoint`` computes its input twice, and
     because later steps can then prune columns and choose joins by the table's real size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'checkpoint')}/rows"
+    path = f"{scratch or scratch_folder(spark, 'checkpoint')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

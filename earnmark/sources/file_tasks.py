@@ -45,7 +45,7 @@ def count_quotes(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         counts = []
         for span in batch.to_pylist():
             with files.open_input_file(posixpath.join(root, span["path"])) as file:
-                counts.append(file.read_at(span["end"] - span["start"], span["start"]).count(b'"'))
+                counts.append(file.read_at(span["stop"] - span["start"], span["start"]).count(b'"'))
         yield batch.append_column("quotes", pa.array(counts, pa.int64()))
 
 
@@ -60,7 +60,7 @@ def read_blocks(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         for done, span in enumerate(batch.to_pylist(), start=1):
             with files.open_input_file(posixpath.join(root, span["path"])) as file:
                 contents.append(None if span["quoted_at_eof"] else _whole_records(file, span))
-            pending_bytes += span["end"] - span["start"]
+            pending_bytes += span["stop"] - span["start"]
             if pending_bytes >= _BATCH_BYTES or done == len(batch):
                 spans = batch.take(list(range(done - len(contents), done)))
                 yield spans.append_column("content", pa.array(contents, pa.binary()))
@@ -93,7 +93,7 @@ def _rows(batches: Batches) -> Iterator[dict]:
 def _whole_records(file: pa.NativeFile, span: dict) -> bytes:
     size = min(span["size"], file.size())
     start = span["start"] and _next_record(file, span["start"], span["quoted_at_start"], size)
-    end = _next_record(file, span["end"], span["quoted_at_end"], size)
+    end = _next_record(file, span["stop"], span["quoted_at_end"], size)
     return file.read_at(end - start, start) if end > start else b""
 
 

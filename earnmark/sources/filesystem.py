@@ -33,9 +33,9 @@ class Folder:
         """The sorted names directly inside ``folder``; none if it is missing."""
         return sorted(status.getPath().getName() for status in self._list(folder))
 
-    def folder_names(self) -> list[str]:
-        """The sorted names of the folders directly inside."""
-        return sorted(s.getPath().getName() for s in self._list(".") if s.isDirectory())
+    def folder_names(self, folder: str = ".") -> list[str]:
+        """The sorted names of the folders directly inside ``folder``."""
+        return sorted(s.getPath().getName() for s in self._list(folder) if s.isDirectory())
 
     def modification_times(self, folder: str) -> dict[str, float]:
         """When each entry of ``folder`` last changed, in seconds by the file system's clock."""

@@ -1,62 +1,29 @@
 """Parquet tables that change together or not at all.
 
 Overwriting a Parquet folder in place loses the table if the job stops halfway, and cannot
-change two tables at once. So every write goes to a new folder (``stage``), and one small file
-then says which folders make up each table (``commit``). Until that file appears, readers and
-restarted runs see the previous state.
+change two tables at once. So Spark writes every change to a new folder (``stage``), and one small
+file then says which folders make up each table (``commit``). Until that file appears, readers
+and restarted runs see the previous state.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from earnmark.datasets import DATASETS, LOAD_LOG, SCHEMAS, Dataset
 from earnmark.session import scratch_folder
 from earnmark.sources.filesystem import Folder
 from earnmark.sources.lease import StoreBusyError, lease
-from earnmark.sources.tables import TableFolder
+from earnmark.sources.tables import Table, TableFolder, schema_of
 
 COMMITS = "_commits"
 
 
-@dataclass(frozen=True)
-class Table:
-    """A table's schema and folders. ``version`` changes whenever its rows may have."""
-
-    schema: str
-    folders: Sequence[str] = ()
-    version: str = ""
-
-    def plus(self, added: "Table") -> "Table":
-        """This table with the rows of ``added`` appended."""
-        return replace(added, folders=[*self.folders, *added.folders])
-
-    def only(self, partitions: Collection[str]) -> "Table":
-        """The part of a partitioned table that has one of these partition values."""
-        return replace(self, folders=[f for f in self.folders if partition_of(f) in partitions])
-
-    def without(self, partitions: Collection[str]) -> "Table":
-        """The part of a partitioned table that has none of these partition values."""
-        return self.only(self.partitions - set(partitions))
-
-    @property
-    def partitions(self) -> set[str]:
-        """The partition values of a partitioned table."""
-        return {partition_of(folder) for folder in self.folders}
-
-
-def partition_of(folder: str) -> str:
-    """The value in a partition folder's name, such as ``2024-01`` for ``period=2024-01``."""
-    return folder.rpartition("=")[2]
-
-
 class Store:
     """The tables under ``root``, and *marks*: small values that jobs commit along with them."""
 
@@ -67,47 +34,31 @@ class Store:
         self._commit_number = 0
         self._tables: dict[str, Table] = {}
         self._marks: dict[str, object] = {}
-        self._own_folders: set[str] = set()
         self._committing = threading.Lock()
         self._holder: int | None = None
         self.reload()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
-        """An empty store in shared scratch space."""
+        """An empty store in shared scratch space, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "store"))
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    @property
-    def tables(self) -> Mapping[str, Table]:
-        """The committed tables by name."""
-        return self._tables
-
-    def mark(self, key: str, default=None):
-        """The value last committed under ``key``."""
-        return self._marks.get(key, default)
-
-    def read(self, name: str) -> DataFrame:
-        """The rows of a committed table. Later commits don't change the DataFrame."""
+    def table(self, name: str) -> Table:
+        """Where a committed table's files are."""
         if name not in self._tables:
             raise KeyError(f"no table {name} in {self.root}")
-        return self.scan(self._tables[name])
+        return self._tables[name]
 
-    def scan(self, table: Table) -> DataFrame:
-        """The rows of a staged or committed table."""
-        if table.folders:
-            return self.spark.read.schema(table.schema).parquet(*table.folders)
-        fields = StructType.fromDDL(table.schema)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        return self.spark.range(1).select(nulls).limit(0)
+    def read(self, name: str) -> DataFrame:
+        """The rows of a committed table. Later commits don't change the DataFrame."""
+        return self.table(name).read(self.spark)
 
-    def new_folder(self, name: str) -> str:
-        """A path for the next files of table ``name`` that nothing else will ever write to."""
-        folder = f"{name}/{uuid.uuid4().hex}"
-        self._own_folders.add(folder)
-        return f"{self.root}/{folder}"
+    def mark(self, key: str, default=None):
+        """The value last committed under ``key``."""
+        return self._marks.get(key, default)
 
     def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Write rows for table ``name`` without making them visible.
@@ -117,31 +68,36 @@ class Store:
         path = self.new_folder(name)
         if partition_by is None:
             rows.write.parquet(path)
-            return Table(_ddl(rows), [path], version=path)
+            return Table(schema_of(rows), [path], version=path)
         rows.write.partitionBy(partition_by).parquet(path)
-        return Table(_ddl(rows.drop(partition_by)), self.partition_folders(path), version=path)
+        columns = [column for column in rows.columns if column != partition_by]
+        return Table(schema_of(rows, columns), self.partition_folders(path), version=path)
 
     def stage_split(
         self, name: str, rows: DataFrame, outputs: Mapping[str, Sequence[str]]
     ) -> dict[str, Table]:
         """Stage several tables in one pass over ``rows``.
 
-        The column ``table`` says where a row goes, and ``outputs`` which columns it has there.
+        The column ``output`` says where a row goes, and ``outputs`` which columns it has there.
         """
         kept = dict.fromkeys(column for columns in outputs.values() for column in columns)
-        staged = self.stage(name, rows.select("table", *kept), partition_by="table")
+        staged = self.stage(name, rows.selectExpr("output", *kept), partition_by="output")
         return {
-            output: replace(staged.only([output]), schema=_ddl(rows.select(*columns)))
+            output: replace(staged.only([output]), schema=schema_of(rows, columns))
             for output, columns in outputs.items()
         }
 
+    def new_folder(self, name: str) -> str:
+        """A path for the next files of table ``name`` that nothing else will ever write to."""
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+
     def partition_folders(self, path: str) -> list[str]:
         """The partition folders that a write made at ``path``."""
-        return [f"{path}/{name}" for name in self._folder.names(path) if "=" in name]
+        return [f"{path}/{name}" for name in self._folder.folder_names(path) if "=" in name]
 
     def appended(self, name: str, added: Table) -> Table:
         """Table ``name`` as it will be with the staged rows added. It need not exist yet."""
-        return self._tables[name].plus(added) if name in self else added
+        return self.table(name).plus(added) if name in self else added
 
     def commit(self, tables: Mapping[str, Table], marks: Mapping[str, object] | None = None):
         """Replace these tables and marks in one step, leaving all others as they are."""
@@ -163,13 +119,14 @@ class Store:
 
     def reload(self) -> None:
         """Catch up with what other runs have committed."""
+        if self._commit_number and not self._folder.exists(_commit_file(self._commit_number + 1)):
+            return
         commits = [name for name in self._folder.names(COMMITS) if name.endswith(".json")]
-        latest = int(commits[-1].removesuffix(".json")) if commits else 0
-        if latest > self._commit_number:
-            state = json.loads(self._folder.read_text(_commit_file(latest)))
+        if commits:
+            state = json.loads(self._folder.read_text(f"{COMMITS}/{commits[-1]}"))
             self._tables = {name: Table(**table) for name, table in state["tables"].items()}
             self._marks = state["marks"]
-            self._commit_number = latest
+            self._commit_number = int(commits[-1].removesuffix(".json"))
 
     @contextmanager
     def exclusive(self, wait: float = 0) -> Iterator[None]:
@@ -192,23 +149,14 @@ class Store:
             if missing:
                 self.commit({name: Table(SCHEMAS[name]) for name in missing})
 
-    def adopt(self, source: TableFolder, datasets: Iterable[Dataset] = DATASETS) -> None:
+    def adopt(self, source: "Tables", datasets: Iterable[Dataset] = DATASETS) -> None:
         """Start a new store from an existing log and raw tables, without copying a row.
 
         Their files are only ever read, so the store is a working copy that is safe to change.
         """
-        qualified = replace(source, folder=Folder(self.spark, source.folder).path)
         if self._tables:
             raise ValueError(f"{self.root} already holds tables")
-        paths = {name: qualified.path(name) for name in _input_tables(datasets)}
-        self.commit({name: Table(SCHEMAS[name], [path], path) for name, path in paths.items()})
-
-    def discard_own_leftovers(self) -> None:
-        """Remove the folders that this object wrote and that no table uses any longer."""
-        with self.exclusive():
-            for folder in self._own_folders - self._folders_in_use():
-                self._folder.remove(folder)
-                self._own_folders.discard(folder)
+        self.commit({name: source.table(name) for name in _input_tables(datasets)})
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced tables and of stopped runs.
@@ -217,21 +165,36 @@ class Store:
         it. Hand this list to the storage's retention job.
         """
         with self.exclusive():
-            in_use = self._folders_in_use()
-            written = [
-                f"{name}/{version}"
-                for name in self._folder.names()
+            in_use = {folder for table in self._tables.values() for folder in table.folders}
+            partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+            writes = [
+                f"{self.root}/{name}/{version}"
+                for name in self._folder.folder_names()
                 if not name.startswith(("_", "."))
-                for version in self._folder.names(name)
+                for version in self._folder.folder_names(name)
+            ]
+            return [
+                folder
+                for write in writes
+                for folder in (self.partition_folders(write) if write in partly_in_use else [write])
+                if folder not in in_use
             ]
-            return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
-    def _folders_in_use(self) -> set[str]:
-        return {
-            "/".join(folder.removeprefix(f"{self.root}/").split("/")[:2])
-            for table in self._tables.values()
-            for folder in table.folders
-        }
+
+Tables = Store | TableFolder
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in a folder, whether that is a store or plain Parquet tables side by side."""
+    is_store = Folder(spark, folder).exists(COMMITS)
+    return Store(spark, folder) if is_store else TableFolder(spark, folder)
+
+
+def working_copy(source: Tables, datasets: Iterable[Dataset] = DATASETS) -> Store:
+    """A temporary store that starts from the source's log and raw tables."""
+    store = Store.temporary(source.spark)
+    store.adopt(source, datasets)
+    return store
 
 
 def _input_tables(datasets: Iterable[Dataset]) -> list[str]:
@@ -240,7 +203,3 @@ def _input_tables(datasets: Iterable[Dataset]) -> list[str]:
 
 def _commit_file(number: int) -> str:
     return f"{COMMITS}/{number:012d}.json"
-
-
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

@@ -1,7 +1,8 @@
-"""Input tables kept side by side in one folder, each as ``<name>.parquet``."""
+"""Parquet tables: where one table's files are, and a read-only folder of input tables."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,26 +11,70 @@ from earnmark.sources.filesystem import Folder
 
 
 @dataclass(frozen=True)
+class Table:
+    """A table's schema and folders. ``version`` changes whenever its rows may have."""
+
+    schema: str
+    folders: Sequence[str] = ()
+    version: str = ""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows. The schema is given, which saves a job to infer it."""
+        return spark.read.schema(self.schema).parquet(*self.folders)
+
+    def plus(self, added: "Table") -> "Table":
+        """This table with the rows of ``added`` appended."""
+        return replace(added, folders=[*self.folders, *added.folders])
+
+    def only(self, partitions: Collection[str]) -> "Table":
+        """The part of a partitioned table that has one of these partition values."""
+        return replace(self, folders=[f for f in self.folders if partition_of(f) in partitions])
+
+    def without(self, partitions: Collection[str]) -> "Table":
+        """The part of a partitioned table that has none of these partition values."""
+        return self.only(self.partitions - set(partitions))
+
+    @property
+    def partitions(self) -> set[str]:
+        """The partition values of a partitioned table."""
+        return {partition_of(folder) for folder in self.folders}
+
+
+def partition_of(folder: str) -> str:
+    """The value in a partition folder's name, such as ``2024-01-01`` for ``part=2024-01-01``."""
+    return folder.rpartition("=")[2]
+
+
+def schema_of(rows: DataFrame, columns: Sequence[str] | None = None) -> str:
+    """The schema of some or all columns, as text."""
+    types = dict(rows.dtypes)
+    return ", ".join(f"`{column}` {types[column]}" for column in columns or types)
+
+
 class TableFolder:
-    """A read-only folder of Parquet tables. A table may be one file or a folder of files."""
+    """Input tables side by side, each as a file or a folder of files named ``<table>.parquet``."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folder = Folder(spark, path)
 
-    def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+    def table(self, name: str) -> Table:
+        """Where a table's files are."""
+        path = f"{self._folder.path}/{name}.parquet"
+        return Table(SCHEMAS[name], [path], version=path)
 
     def read(self, name: str) -> DataFrame:
-        """Read a table by its declared schema, which saves a job to infer it."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """The rows of a table."""
+        return self.table(name).read(self.spark)
 
     def stream(self, name: str, batches: int = 3) -> DataFrame:
-        """Read a table's files as a stream, spreading those already there over ``batches``."""
+        """A table's files as a stream, with those already there spread over ``batches``."""
         files_per_batch = max(math.ceil(len(self.read(name).inputFiles()) / batches), 1)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if Folder(self.spark, self.path(name)).is_folder():
-            return reader.parquet(self.path(name))
+        if self._folder.is_folder(f"{name}.parquet"):
+            # Without this, a stream ignores files that are a week older than the newest it saw.
+            reader = reader.option("maxFileAge", "36500d")
+            return reader.parquet(f"{self._folder.path}/{name}.parquet")
         # A file stream follows a folder or a pattern, so a lone file is named by a pattern.
-        return reader.parquet(self.path(f"{{{name}}}"))
+        return reader.parquet(f"{self._folder.path}/{{{name}}}.parquet")
