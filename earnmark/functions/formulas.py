@@ -35,7 +35,7 @@ _OPERATIONS = {
     "*": "try_multiply({}, {})",
     "/": "try_cast(try_divide(cast({} AS decimal(19)), cast({} AS decimal(19))) AS bigint)",
 }
-_SYMBOLS = {ast.Add: "+", ast.Sub: "-", ast.Mult: "*", ast.Div: "/", ast.UAdd: "+", ast.USub: "-"}
+_SYMBOLS = {ast.Add: "+", ast.Sub: "-", ast.Mult: "*", ast.Div: "/"}
 
 
 def formula_text(comments: str) -> str:
@@ -76,9 +76,11 @@ def shape_value(shape: str, numbers: str) -> str:
             return node.id
         if isinstance(node, ast.Constant):
             return f"get({numbers}, {node.value})"
-        operation = _OPERATIONS[_SYMBOLS[type(node.op)]]
         if isinstance(node, ast.UnaryOp):
-            return operation.format("0L", translate(node.operand))
+            # A plus sign adds no zero: Spark regroups sums with constants, which moves overflows.
+            value = translate(node.operand)
+            return _OPERATIONS["-"].format("0L", value) if isinstance(node.op, ast.USub) else value
+        operation = _OPERATIONS[_SYMBOLS[type(node.op)]]
         if isinstance(node.op, ast.Div) and isinstance(node.right, ast.Constant):
             # Dividing by a plain number cannot overflow, so it needs no detour through decimals.
             operation = "({} div nullif({}, 0L))"

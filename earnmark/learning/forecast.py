@@ -1,9 +1,9 @@
 """Forecasting each source's earnings for two weeks from its past weeks.
 
-Earnings are noisy and hold typing errors, so the level is estimated robustly: as the median of
-the sums of any two recent weeks (the Hodges-Lehmann estimator), counting only weeks since the
-source first appeared. A source that has gone quiet is expected to stay so. How many weeks to use
-and how long a silence must last are learned by forecasting earlier fortnights.
+Earnings are noisy and hold typing errors, so a source's level is the mean of its recent weeks
+without the highest and the lowest quarter, counting only weeks since it first appeared. A source
+that has gone quiet is expected to stay so. How many weeks to use and how long a silence must last
+are learned by forecasting earlier fortnights.
 """
 
 import logging
@@ -21,9 +21,9 @@ WINDOW_WEEKS = (4, 8, 12)
 QUIET_WEEKS = (1, 2, 4)
 
 # The practice forecasts start this many weeks before the real one.
-BACKTEST_OFFSETS = (2, 4, 6)
+BACKTEST_SHIFTS = (2, 4, 6)
 
-_HISTORY_WEEKS = max(WINDOW_WEEKS) + max(BACKTEST_OFFSETS)
+_HISTORY_WEEKS = max(WINDOW_WEEKS) + max(BACKTEST_SHIFTS)
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def forecast_earnings(network: DataFrame, start: date) -> Forecast:
     rows, errors = observed(
         histories.selectExpr(
             "marketing_source",
-            f"double({_prediction(0, window, quiet)}) AS forecast",
+            f"double(if({_is_active(0, quiet)}, {_level(0, window)}, 0)) AS forecast",
             f"2 * {_week(1)} AS baseline",
             f"{_fortnight(0)} AS actual",
         ),
@@ -81,25 +81,34 @@ def _weekly_histories(network: DataFrame, start: date) -> DataFrame:
 
 
 def _best_settings(histories: DataFrame) -> tuple[int, int]:
-    trials = histories
-    for name, values in {"offset": BACKTEST_OFFSETS, "span": WINDOW_WEEKS, "quiet": QUIET_WEEKS}.items():
-        trials = with_columns(trials, **{name: f"explode(array{values})"})
-    error = f"sum(abs({_prediction('offset', 'span', 'quiet')} - {_fortnight('offset')}))"
-    best = aggregate(trials, ["span", "quiet"], error=error).orderBy("error", "span", "quiet").first()
+    """Errors are whole numbers, so the choice doesn't depend on the order in which they add up."""
+    trials = with_columns(histories, shift=f"explode(array{BACKTEST_SHIFTS})")
+    trials = with_columns(trials, span=f"explode(array{WINDOW_WEEKS})")
+    trials = with_columns(trials, level=_level("shift", "span"), actual=_fortnight("shift"))
+    errors = aggregate(
+        with_columns(trials, quiet=f"explode(array{QUIET_WEEKS})"),
+        ["span", "quiet"],
+        error=f"sum(abs(if({_is_active('shift', 'quiet')}, level, 0) - actual))",
+    )
+    best = errors.orderBy("error", "span", "quiet").first()
     return (best.span, best.quiet) if best else (WINDOW_WEEKS[0], QUIET_WEEKS[0])
 
 
-def _prediction(offset: int | str, window: int | str, quiet: int | str) -> str:
-    """SQL for the forecast that knows only the weeks before week ``offset``."""
-    is_active = f"exists(map_keys(weeks), week -> week > {offset} AND week <= {offset} + {quiet})"
-    used = f"sequence({offset} + 1, least({offset} + {window}, oldest_week))"
-    fortnights = f"flatten(transform({used}, i -> transform({used}, j -> {_week('i')} + {_week('j')})))"
-    middle = f"int(size({used}) * size({used}) div 2)"
-    return f"if({is_active}, get(sort_array({fortnights}), {middle}), 0)"
+def _level(shift: int | str, window: int | str) -> str:
+    """SQL for the usual earnings of two weeks, knowing only the weeks before week ``shift``."""
+    count = f"greatest(least({window}, oldest_week - {shift}), 1)"
+    amounts = f"sort_array(transform(sequence(1, {count}), age -> {_week(f'{shift} + age')}))"
+    dropped = f"int({count} div 4)"
+    kept = f"({count} - 2 * {dropped})"
+    return f"2 * aggregate(slice({amounts}, {dropped} + 1, {kept}), 0L, (a, b) -> a + b) div {kept}"
+
+
+def _is_active(shift: int | str, quiet: int | str) -> str:
+    return f"arrays_overlap(map_keys(weeks), sequence({shift} + 1, {shift} + {quiet}))"
 
 
-def _fortnight(offset: int | str) -> str:
-    return f"({_week(offset)} + {_week(f'{offset} - 1')})"
+def _fortnight(shift: int | str) -> str:
+    return f"({_week(shift)} + {_week(f'{shift} - 1')})"
 
 
 def _week(week: int | str) -> str:

@@ -11,10 +11,14 @@ import unicodedata
 
 from pyspark.sql import DataFrame
 
-from earnmark.operators.frames import aggregate, stack, with_columns
+from earnmark.operators.frames import aggregate, lookup, stack, with_columns
 from earnmark.session import checkpoint
 
-FRAGMENT_LENGTHS = (3, 5, 8)
+FRAGMENT_LENGTHS = (3, 5, 8, 12)
+
+# How steeply a fragment's vote falls with the share of its uses that belong to other operators.
+# One brand in two countries shares most fragments, and those must not outvote the few that differ.
+RELIABILITY_POWER = 12
 
 # Below this confidence, a spelling more likely names an operator that isn't mapped at all.
 MIN_CONFIDENCE = 0.3
@@ -68,11 +72,12 @@ def suggest(examples: DataFrame, spellings: DataFrame) -> DataFrame:
 
 def _voting_model(seen: DataFrame) -> DataFrame:
     """Each fragment's usual operator. Weights are whole numbers, so votes add up in any order."""
-    return aggregate(
+    reliability = f"pow(max(uses) / sum(uses), {RELIABILITY_POWER})"
+    return lookup(
         seen,
-        ["fragment"],
+        "fragment",
         std_operator="min(struct(-uses, std_operator)).std_operator",
-        weight="bigint(1000 * pow(max(uses) / (sum(uses) + 1), 2))",
+        weight=f"bigint(1e6 * max(length(fragment)) * {reliability})",
     )
 
 
@@ -83,7 +88,7 @@ def _fragments(rows: DataFrame) -> DataFrame:
     pieces = f"""flatten(transform(array{FRAGMENT_LENGTHS}, n ->
         transform(sequence(1, greatest(length(text) - n + 1, 1)), i -> substring(text, i, n))))"""
     cut = with_columns(
-        with_columns(rows, text=f"'^' || {letters} || '$'"), fragments=f"array_distinct({pieces})"
+        with_columns(rows, text=f"'^' || {letters} || '$'"), fragments=f"array_distinct(array(text) || {pieces})"
     )
     return cut.selectExpr(*rows.columns, "size(fragments) AS size", "explode_outer(fragments) AS fragment")
 

@@ -20,6 +20,7 @@ SEED_ATTEMPTS = 8
 
 # The passes end when at most this share of the sources is nearer to another centre.
 SETTLED_SHARE = 0.005
+MAX_PASSES = 100
 
 _AXES = [f"log_{total}" for total in TOTALS]
 
@@ -38,7 +39,7 @@ def segment_sources(network: DataFrame, segments: int = 5) -> DataFrame:
 def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Run Lloyd's passes, and return centres whose segments are settled around their own means."""
     previous = None
-    while len(centres):
+    for _ in range(MAX_PASSES if len(centres) else 0):
         moved = "true" if previous is None else f"segment != {_nearest(previous)}"
         # Decimal sums are exact, so the means don't depend on the order of the rows.
         found = aggregate(
@@ -87,7 +88,7 @@ def _cluster_sample(
     while len(centres) < count:
         centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
         odds = weights * _squares(places, centres).min(axis=1)
-    for _ in range(100):
+    for _ in range(MAX_PASSES):
         members = (_squares(places, centres).argmin(axis=1) == np.arange(count)[:, None]) * weights
         sizes = members.sum(axis=1, keepdims=True)
         if not sizes.all() or np.allclose(members @ places / sizes, centres):

@@ -22,19 +22,23 @@ def check_feed(raw: DataFrame, versions: DataFrame, feed: Dataset) -> DataFrame:
         *(f"{read_integer(column)} AS _{column}" for column in feed.integers),
     )
     numbers_read = " AND ".join(f"({c} IS NULL OR _{c} IS NOT NULL)" for c in feed.integers)
-    fields = [column for column in raw.columns if column != "date"]
+    values = [column for column in raw.columns if column not in ("date", "file_id")]
+    original = f"struct({', '.join(feed.columns)})"
     typed = parsed.selectExpr(
-        *(f"_{column} AS {column}" if column in feed.integers else column for column in fields),
+        "file_id AS id",
+        *(f"_{column} AS {column}" if column in feed.integers else column for column in values),
         f"if({numbers_read}, _date, NULL) AS _date",
         f"date IS NULL AND {numbers_read} AS _needs_file_date",
-        f"if(_date IS NOT NULL AND {numbers_read}, NULL, struct({', '.join(feed.columns)})) original",
+        f"if(_date IS NOT NULL AND {numbers_read}, NULL, {original}) AS original",
     )
+    # The result's ``file_id`` is a copy of the join key. A later step on the key itself would
+    # rely on the join's partitions, and Spark could then not split that of a very large file.
     details = [column for column in versions.columns if column not in ("id", "dataset")]
     files = versions.selectExpr(
-        "id AS file_id", *details, f"{date_of_file('file_name')} AS _file_date"
+        "id", "id AS file_id", *details, f"{date_of_file('file_name')} AS _file_date"
     )
-    return typed.join(files, "file_id").selectExpr(
-        "if(_needs_file_date, _file_date, _date) AS date", *fields, *details, "original"
+    return typed.join(files, "id").selectExpr(
+        "if(_needs_file_date, _file_date, _date) AS date", *values, "file_id", *details, "original"
     )
 
 

@@ -14,6 +14,15 @@ def aggregate(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataF
     return rows.groupBy(*map(F.expr, keys)).agg(*named(measures))
 
 
+def lookup(rows: DataFrame, key: str, /, **measures: str) -> DataFrame:
+    """Like ``aggregate`` by one column, for joining to rows of which one key may be crowded.
+
+    Spark splits a crowded partition only if both sides are shuffled for the join itself. Giving
+    the key as an aggregate hides that these rows are already partitioned by it.
+    """
+    return aggregate(rows, [f"{key} AS _key"], **{key: f"min({key})"}, **measures).drop("_key")
+
+
 def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace the named columns."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

@@ -73,7 +73,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         edges, remaining = _checkpoint_counting(ordered.distinct(), "true")
         if not remaining:
-            return labels
+            return labels.selectExpr("name", "component")
         roots = chain_ends(aggregate(edges, ["one AS name"], target="min(other)"))
         edges = _renamed(_renamed(edges, "one", roots), "other", roots)
         labels = _renamed(labels, "component", roots)

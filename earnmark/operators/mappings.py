@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from earnmark.operators.copies import copies_of
-from earnmark.operators.frames import aggregate, sums, with_columns
+from earnmark.operators.frames import aggregate, lookup, sums, with_columns
 
 BRAND_AND_SOURCE = ["voluum_brand", "marketing_source"]
 
@@ -17,7 +17,8 @@ BRAND_AND_SOURCE = ["voluum_brand", "marketing_source"]
 def standard_names(operator_mapping: DataFrame) -> DataFrame:
     """One ``standard_name`` per mapped ``operator``: the least of those that the mapping gives."""
     complete = operator_mapping.where("variants IS NOT NULL AND std_operator IS NOT NULL")
-    return aggregate(complete, ["variants AS operator"], standard_name="min(std_operator)")
+    names = lookup(complete, "variants", standard_name="min(std_operator)")
+    return names.withColumnRenamed("variants", "operator")
 
 
 def under_standard_name(rows: DataFrame, operator_mapping: DataFrame) -> DataFrame:

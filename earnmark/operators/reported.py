@@ -20,31 +20,33 @@ _EVENT_SUMS = [f"{feed}_{name}" for feed in ("network", "manual") for name in ("
 _ACTIVITY = [*_EVENT_SUMS, "click_rows", "clicks"]
 
 
-def event_sums(network: DataFrame, manual: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The row counts and sums of the two feeds per day and source, side by side."""
-    keys = [*by, *SOURCE_DAY]
-    events = [
+def event_rows(network: DataFrame, manual: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of both feeds, with each feed's values in columns of its own."""
+    return stack(
         rows.selectExpr(
-            *keys, f"1 AS {feed}_rows", *(f"{name} AS {feed}_{name}" for name in EVENT_MEASURES)
+            *by,
+            *SOURCE_DAY,
+            f"1 AS {feed}_rows",
+            *(f"{name} AS {feed}_{name}" for name in EVENT_MEASURES),
         )
         for feed, rows in (("network", network), ("manual", manual))
-    ]
-    return aggregate(stack(events), keys, **sums(*_EVENT_SUMS))
+    )
+
+
+def event_sums(network: DataFrame, manual: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``event_rows`` summed per day and source."""
+    return aggregate(event_rows(network, manual, by), [*by, *SOURCE_DAY], **sums(*_EVENT_SUMS))
 
 
 def activity_parts(
-    network: DataFrame,
-    manual: DataFrame,
-    clicks: DataFrame,
-    brand_mapping: DataFrame,
-    by: Sequence[str] = (),
+    events: DataFrame, clicks: DataFrame, brand_mapping: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Sums of events and of clicks in rows of their own, which ``sum_activity`` adds up.
+    """The ``event_rows`` or ``event_sums``, and each source's clicks in rows of their own.
 
     Unlike merged days, parts from different files or batches can be added to each other.
     """
     attributed = attribute_clicks(clicks, brand_mapping, [*by, "date"])
-    return stack([event_sums(network, manual, by), attributed.where("marketing_source IS NOT NULL")])
+    return stack([events, attributed.where("marketing_source IS NOT NULL")])
 
 
 def sum_activity(parts: DataFrame) -> DataFrame:

@@ -21,7 +21,13 @@ from earnmark.operators.gap_fill import fill_gaps
 from earnmark.operators.mappings import counted_clicks
 from earnmark.operators.versions import FILE, current_versions, log_before, rows_of_versions
 from earnmark.plans.models import CALENDAR, Views, basis_mark
-from earnmark.plans.partitions import BY_MONTH, PartitionedTable, by_hash
+from earnmark.plans.partitions import (
+    BY_MONTH,
+    PartitionedTable,
+    by_hash,
+    in_partitions,
+    stage_summaries,
+)
 from earnmark.session import scratch_space
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Table
@@ -108,7 +114,7 @@ def _start(
     store: Store, model: IncrementalModel, calendar: Calendar | None, loads: DataFrame
 ) -> dict[str, Table]:
     views = Views(store, calendar, current_files=_counting(loads))
-    summaries = PartitionedTable(store, model.summaries, model.layout).stage(model.summarise(views))
+    summaries, _ = stage_summaries(store, model.summaries, model.summarise(views), model.layout)
     rows = model.finish(summaries.read(store.spark), views)
     table = PartitionedTable(store, model.name, model.layout).stage(rows)
     return {model.summaries: summaries, model.name: table}
@@ -133,7 +139,8 @@ def _update(
             for feed in model.feeds
         }
         fresh = model.summarise(Views(store, calendar, current_files=counting, **new_rows))
-        summaries = summaries.plus(PartitionedTable(store, model.summaries, model.layout).stage(fresh))
+        added, _ = stage_summaries(store, model.summaries, fresh, model.layout)
+        summaries = summaries.plus(added)
 
     table = PartitionedTable(store, model.name, model.layout)
     changed = rows_of_versions(
@@ -141,7 +148,7 @@ def _update(
     )
     with scratch_space(spark) as scratch:
         touched, partitions = table.locate(changed.selectExpr(*model.scope).distinct(), scratch)
-        nearby = rows_of_versions(summaries.only(partitions).read(spark), counting)
+        nearby = rows_of_versions(in_partitions(summaries.read(spark), partitions), counting)
         rows = model.finish(
             join_with_nulls(nearby, touched, model.scope, "semi"),
             Views(store, calendar, current_files=counting),
@@ -151,13 +158,9 @@ def _update(
 
 
 def _activity_per_file(views: Views) -> DataFrame:
-    return reported.activity_parts(
-        views["clean_routy"],
-        views["clean_manual"],
-        views["clean_voluum"],
-        views["brand_mapping"],
-        by=["file_id"],
-    )
+    by = ["file_id"]
+    events = reported.event_sums(views["clean_routy"], views["clean_manual"], by)
+    return reported.activity_parts(events, views["clean_voluum"], views["brand_mapping"], by)
 
 
 def _reported_commission(activity: DataFrame, views: Views) -> DataFrame:

@@ -133,11 +133,13 @@ def compact(store: Store, dataset: Dataset) -> DataFrame:
 
 def _rows_per_folder(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
     """How many rows each load has in each Parquet file, with the file's dataset and folder."""
-    located = stack(
-        store.read(d.table).selectExpr(f"'{d.name}' AS dataset", "_metadata.file_path", "file_id")
-        for d in datasets
-    )
-    counted = aggregate(located, ["dataset", "file_path", "file_id"], row_count="count(*)")
+
+    def located(dataset: Dataset) -> DataFrame:
+        path = "_metadata.file_path" if store.table(dataset.table).folders else "'' AS file_path"
+        return store.read(dataset.table).selectExpr(f"'{dataset.name}' AS dataset", path, "file_id")
+
+    keys = ["dataset", "file_path", "file_id"]
+    counted = aggregate(stack(map(located, datasets)), keys, row_count="count(*)")
     folder = f"regexp_extract(file_path, r'{_FOLDER_KEY}', 1)"
     return with_columns(counted, folder=folder).drop("file_path")
 

@@ -20,6 +20,22 @@ def by_hash(*columns: str, buckets: int = 16) -> str:
     return f"string(pmod(xxhash64({', '.join(columns)}), {buckets}))"
 
 
+def stage_summaries(store: Store, name: str, rows: DataFrame, layout: str) -> tuple[Table, set[str]]:
+    """Stage more rows for a table that only grows; also returns the partitions they belong to.
+
+    Such a table needs no folder per partition, and so no shuffle. Each file is sorted by
+    ``part`` instead, which lets ``in_partitions`` skip the rest by Parquet's statistics.
+    """
+    placed = with_columns(rows, part=layout).sortWithinPartitions("part")
+    placed, observation = observed(placed, partitions="collect_set(part)")
+    return store.stage(name, placed), set(observation.get["partitions"])
+
+
+def in_partitions(summaries: DataFrame, partitions: Collection[str]) -> DataFrame:
+    """The rows of ``stage_summaries`` that belong to these partitions."""
+    return summaries.where(f"part IN ({', '.join(map(repr, ['', *partitions]))})")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table of a store with one folder per value of ``layout``. It need not exist yet.

@@ -106,7 +106,8 @@ def operator_name_matching(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested standard operator for each unmapped spelling, and for held-out known ones."""
     views = open_views(spark, folder)
     mapping = current_rows(views, OPERATOR_MAPPING)
-    return suggest_with_holdout(mapping, without_standard_name(views.clean(*EARNINGS_FEEDS), mapping))
+    spellings = views.clean(*EARNINGS_FEEDS).selectExpr("operator").distinct()
+    return suggest_with_holdout(mapping, without_standard_name(spellings, mapping))
 
 
 def _standardised(views: Views, *feeds: Dataset) -> DataFrame:

@@ -1,5 +1,7 @@
 """The streaming jobs, run until they have caught up with the folder's tables."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.datasets import (
@@ -86,6 +88,6 @@ def _in_several_files(source: TableFolder, name: str, files: int) -> TableFolder
     if len(rows.inputFiles()) >= files:
         return source
     copy = TableFolder(source.spark, scratch_folder(source.spark, name))
-    tasks = max(files, rows.rdd.getNumPartitions())
-    rows.repartition(tasks).write.parquet(*copy.table(name).folders)
+    rows_per_file = max(math.ceil(rows.count() / files), 1)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(*copy.table(name).folders)
     return copy

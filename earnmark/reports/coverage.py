@@ -61,8 +61,8 @@ def without_standard_name(rows: DataFrame, operator_mapping: DataFrame) -> DataF
 
 def unmapped_operators(feed_rows: DataFrame, operator_mapping: DataFrame) -> DataFrame:
     """The spellings without a standard name, with the business behind each."""
-    return aggregate(
-        without_standard_name(feed_rows, operator_mapping),
+    operators = aggregate(
+        feed_rows,
         ["operator"],
         feed_rows="count(*)",
         sources="count(DISTINCT marketing_source)",
@@ -70,6 +70,7 @@ def unmapped_operators(feed_rows: DataFrame, operator_mapping: DataFrame) -> Dat
         last_date="max(date)",
         **sums("raw_earnings"),
     )
+    return without_standard_name(operators, operator_mapping)
 
 
 def click_attribution(clicks: DataFrame, brand_mapping: DataFrame, network: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from earnmark.operators.frames import aggregate, or_zero, stack, sums, sums_or_zero
+from earnmark.operators.frames import aggregate, lookup, or_zero, stack, sums, sums_or_zero
 from earnmark.operators.graphs import chain_ends, components, cycle_leaders
 from earnmark.operators.mappings import brand_links, standard_names
 from earnmark.session import checkpoint, concurrently
@@ -43,7 +43,7 @@ def earnings_by_owner(events: DataFrame, operator_mapping: DataFrame) -> DataFra
         "in_cycle IS TRUE AS in_cycle",
         "raw_earnings",
     )
-    groups = aggregate(owned, ["final_operator"], group_earnings="sum(raw_earnings)")
+    groups = lookup(owned, "final_operator", group_earnings="sum(raw_earnings)")
     return owned.join(groups, "final_operator").selectExpr(*owned.columns, "group_earnings")
 
 
@@ -54,7 +54,7 @@ def brand_clusters(brand_mapping: DataFrame, clicks: DataFrame) -> DataFrame:
     as linking every pair would.
     """
     links = checkpoint(brand_links(brand_mapping))
-    anchors = aggregate(links, ["voluum_brand"], name="min(marketing_source)")
+    anchors = lookup(links, "voluum_brand", name="min(marketing_source)")
     edges = links.join(anchors, "voluum_brand").selectExpr("marketing_source AS one", "name AS other")
     sources = checkpoint(components(links.selectExpr("marketing_source AS name").distinct(), edges))
 
@@ -65,7 +65,7 @@ def brand_clusters(brand_mapping: DataFrame, clicks: DataFrame) -> DataFrame:
         brands.selectExpr("component", "1 AS cluster_brands", "clicks AS cluster_clicks"),
     ]
     sizes = sums_or_zero("cluster_sources", "cluster_brands", "cluster_clicks")
-    clusters = checkpoint(aggregate(stack(members), ["component"], **sizes))
+    clusters = lookup(stack(members), "component", **sizes)
     return sources.join(clusters, "component").selectExpr(
         "name AS marketing_source", "component AS cluster", *sizes
     )

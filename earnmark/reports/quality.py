@@ -35,35 +35,25 @@ def column_profile(text_rows: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 
 def candidate_keys(rows: DataFrame, feeds: Sequence[Dataset]) -> DataFrame:
-    """For every ``dataset`` and subset of ``KEY_CANDIDATES``, how far it is from being a key."""
-    subsets = [
-        subset
-        for size in range(1, len(KEY_CANDIDATES) + 1)
-        for subset in combinations(KEY_CANDIDATES, size)
-    ]
-    projections = ", ".join(
-        ", ".join([f"'{','.join(subset)}'", *(c if c in subset else "NULL" for c in KEY_CANDIDATES)])
-        + f", {' OR '.join(f'{column} IS NULL' for column in subset)}"
-        for subset in subsets
-    )
-    key = ["key_columns", *KEY_CANDIDATES, "has_null"]
-    projected = aggregate(rows, ["dataset", *KEY_CANDIDATES], copies="count(*)").selectExpr(
-        "dataset", "copies", f"stack({len(subsets)}, {projections}) AS ({', '.join(key)})"
-    )
+    """For every ``dataset`` and subset of ``KEY_CANDIDATES``, how far it is from being a key.
+
+    The rows are counted once by all candidates, and the smaller subsets add up those counts.
+    """
+    sizes = range(1, len(KEY_CANDIDATES))
+    subsets = [subset for size in sizes for subset in combinations(KEY_CANDIDATES, size)]
+    counted = aggregate(rows, ["dataset", *KEY_CANDIDATES], copies="count(*)")
+    by_all, by_some = _under_subsets(counted, [KEY_CANDIDATES]), _under_subsets(counted, subsets)
+    by_some = aggregate(by_some, by_some.drop("copies").columns, **sums("copies"))
     measures = {
         "distinct_keys": "count(*)",
         "repeated_keys": "count_if(copies > 1)",
         "max_rows": "max(copies)",
         "null_rows": "sum(copies) FILTER (WHERE has_null)",
     }
-    found = aggregate(
-        aggregate(projected, ["dataset", *key], **sums("copies")),
-        ["dataset", "key_columns"],
-        **measures,
-    )
+    found = aggregate(stack([by_all, by_some]), ["dataset", "key_columns"], **measures)
     expected = with_columns(
-        rows.sparkSession.range(1).selectExpr(f"{_each([feed.name for feed in feeds])} AS dataset"),
-        key_columns=_each([",".join(subset) for subset in subsets]),
+        rows.sparkSession.sql(f"SELECT {_each([feed.name for feed in feeds])} AS dataset"),
+        key_columns=_each([",".join(subset) for subset in [*subsets, KEY_CANDIDATES]]),
     )
     complete = expected.join(found, expected.columns, "left")
     return with_columns(
@@ -132,5 +122,18 @@ def _profile(rows: DataFrame, feed: Dataset) -> DataFrame:
     )
 
 
+def _under_subsets(counted: DataFrame, subsets: Sequence[Sequence[str]]) -> DataFrame:
+    """Each row once per subset, with the candidates outside that subset blanked."""
+    cells = []
+    for subset in subsets:
+        cells.append(f"'{','.join(subset)}'")
+        cells.append(" OR ".join(f"{column} IS NULL" for column in subset))
+        cells.extend(column if column in subset else "NULL" for column in KEY_CANDIDATES)
+    names = ", ".join(["key_columns", "has_null", *KEY_CANDIDATES])
+    return counted.selectExpr(
+        "dataset", "copies", f"stack({len(subsets)}, {', '.join(cells)}) AS ({names})"
+    )
+
+
 def _each(values: Sequence[str]) -> str:
     return f"explode(array({', '.join(map(repr, values))}))"

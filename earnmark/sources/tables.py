@@ -20,7 +20,9 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows. The schema is given, which saves a job to infer it."""
-        return spark.read.schema(self.schema).parquet(*self.folders)
+        if self.folders:
+            return spark.read.schema(self.schema).parquet(*self.folders)
+        return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
 
     def plus(self, added: "Table") -> "Table":
         """This table with the rows of ``added`` appended."""

@@ -15,6 +15,7 @@ from earnmark.operators.cleanse import check_feed, clean_rows
 from earnmark.operators.copies import spell_out
 from earnmark.operators.frames import aggregate, stack, sums, with_columns
 from earnmark.operators.mappings import attribute_clicks
+from earnmark.operators.versions import of_datasets
 from earnmark.plans.models import Views
 from earnmark.plans.partitions import BY_MONTH, PartitionedTable
 from earnmark.session import checkpoint, concurrently
@@ -70,8 +71,9 @@ def maintain_reported_commission(
     commission = PartitionedTable(store, LIVE_COMMISSION, layout)
 
     def stage_totals(summed: DataFrame) -> dict[str, Table]:
-        feeds = [summed.where(f"date IS NOT NULL AND dataset = '{feed.name}'") for feed in _FEEDS]
-        parts = reported.activity_parts(*feeds, brand_mapping)
+        clean = {feed: summed.where(f"date IS NOT NULL AND {of_datasets([feed])}") for feed in _FEEDS}
+        events = reported.event_rows(clean[NETWORK], clean[MANUAL])
+        parts = reported.activity_parts(events, clean[CLICKS], brand_mapping)
         totals, touched = activity.merged(parts, reported.sum_activity)
         days = reported.merge_activity(totals.only(touched).read(store.spark))
         priced = commission.replaced(touched, reported.commission_per_source(days, deals))

@@ -10,7 +10,7 @@ from earnmark.operators.cleanse import clean_rows, rejected_rows
 from earnmark.operators.frames import aggregate, stack, sums
 from earnmark.operators.reported import EVENT_MEASURES, SOURCE_DAY
 from earnmark.operators.versions import current_versions, rows_of_versions
-from earnmark.plans.partitions import BY_MONTH, PartitionedTable
+from earnmark.plans.partitions import BY_MONTH, PartitionedTable, in_partitions, stage_summaries
 from earnmark.session import concurrently
 from earnmark.sources.store import Store
 from earnmark.streaming.batches import Changes, appending, write_to_store
@@ -30,7 +30,6 @@ def maintain_daily_earnings(
     Rows that come before their log entry wait for it. The others are summed per file version,
     so that a newer entry can withdraw exactly what the earlier versions had added.
     """
-    per_file = PartitionedTable(store, PER_FILE, layout)
     totals = PartitionedTable(store, LIVE_EARNINGS, layout)
 
     def stage_batch(batch: DataFrame, scratch: str) -> Changes:
@@ -52,13 +51,15 @@ def maintain_daily_earnings(
             {
                 WAITING: partial(store.stage, WAITING, waiting),
                 REJECTED: partial(appending, store, REJECTED, rejected_rows(rows, versions, NETWORK)),
-                PER_FILE: partial(per_file.stage, file_sums),
+                "added": partial(stage_summaries, store, PER_FILE, file_sums, layout),
                 "withdrawn": partial(_withdrawn_partitions, store, versions, layout),
             },
         )
-        touched = staged[PER_FILE].partitions | staged.pop("withdrawn")
-        staged[PER_FILE] = store.appended(PER_FILE, staged[PER_FILE])
-        counting = rows_of_versions(staged[PER_FILE].only(touched).read(store.spark), versions)
+        added, touched = staged.pop("added")
+        touched |= staged.pop("withdrawn")
+        staged[PER_FILE] = store.appended(PER_FILE, added)
+        nearby = in_partitions(staged[PER_FILE].read(store.spark), touched)
+        counting = rows_of_versions(nearby, versions)
         days = aggregate(counting, SOURCE_DAY, **sums("row_count", *EVENT_MEASURES))
         return Changes({**staged, ENTRIES: entries, LIVE_EARNINGS: totals.replaced(touched, days)})
 

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 from earnmark.datasets import DATASETS, FEEDS, LANDING_ARCHIVE, LOAD_LOG, SNAPSHOTS, Dataset
 
-ODD_NAMES = [None, "", "NULL", " a", "A", 'q"u,o\nte', "é", "é", "\U0001f600", "￿", "o'k\\"]
+ODD_NAMES = [None, "", "NULL", " a", "A", 'q"u,o\nte', "\u00e9", "e\u0301", "\U0001f600", "\uffff", "o'k\\"]
 SOURCES = ["a", "a", "a", "a", "b", "b", "c", "d", "Default", *ODD_NAMES]
 OPERATORS = ["x", "x", "x", "x", "y", "y", "z", "ring1", "tail", "self", None, "", "X", "\U0001f600"]
 BRANDS = ["p", "p", "q", "r", "s", "a", "lonely", None, ""]
@@ -34,11 +34,11 @@ FORMULAS = [
     "999999999999999999*raw_earnings/999999999999999999",
     "raw_earnings" + " + visits*2 - (visits)" * 20,
     *("", " ", "1.5*visits", "abs(visits)", "(visits", "visits)+(1", "1 2", "visits clicks", "()"),
-    *("1234567890123456789", "deposits", "visits\n", "visits; drop table x", "clicKs", "2**3"),
+    *("1234567890123456789", "deposits", "visits\n", "visits; drop table x", "clic\u212as", "2**3"),
 ]
 OPERATOR_LINKS = [
     *(("x", "X"), ("x", "X"), ("x", "Y"), ("y", None), ("y", "Y"), (None, "Z"), ("z", None)),
-    *(("X", "owner"), ("owner", "top"), ("self", "self"), ("", "￿"), ("", "\U0001f600")),
+    *(("X", "owner"), ("owner", "top"), ("self", "self"), ("", "\uffff"), ("", "\U0001f600")),
     *(("tail", "a tail"), ("a tail", "ring2"), ("ring1", "ring2"), ("ring2", "ring3"), ("ring3", "ring1")),
 ]
 
@@ -100,11 +100,11 @@ def _deliveries(names: list[str], chance: random.Random) -> dict[str, str]:
         return value if is_plain else '"' + value.replace('"', '""') + '"'
 
     def csv(dataset: Dataset) -> str:
-        lines = ["﻿any,header", *(",".join(map(field, row)) for row in _rows(dataset, chance))]
+        lines = ["\ufeffany,header", *(",".join(map(field, row)) for row in _rows(dataset, chance))]
         text = "\n".join(lines) + chance.choice(["", "\n"])
         return text.replace("\n", chance.choice(["\n", "\r\n", "\r"]))
 
-    files = {"routy.csv": "h\n", "other/a.csv": "h\n", "Deals.csv": "h\n", "notes": ""}
+    files = {"routy.csv": "h\n", "other/a.csv": "h\n", "Deals.csv": "h\n", "a:b/c:d": "", "e:f": ""}
     for feed in FEEDS:
         new_names = ["_2024-01-28.csv", "2024-01-29 [a]*%20:#é.csv", *chance.sample(names[:3], 2)]
         ignored = [".p1.2024-01-25.csv", ".csv", "old/2024-01-25.csv", "a.CSV", "a.csv.tmp"]

@@ -2,7 +2,8 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -44,6 +45,19 @@ def start_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def supplied(name: str) -> str:
     """The folder of the supplied tables of one size."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -80,6 +94,24 @@ def deliver(folder: Path, files: Mapping[str, str | bytes]) -> None:
         (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
 
 
+def read_by_character(text: str, width: int) -> list[list[str | None]] | None:
+    """A CSV file's records after the header, or nothing if it isn't well-formed."""
+    text = text.replace("\r\n", "\n").replace("\r", "\n")
+    records, fields, value, quoted, last = [], [], None, False, ""
+    for character in text if text.endswith("\n") else text + "\n":
+        if character == '"':
+            value = (value or "") + ('"' if last == '"' and not quoted else "")
+            quoted = not quoted
+        elif character in ",\n" and not quoted:
+            fields, value = [*fields, value], None
+            if character == "\n":
+                records, fields = [*records, fields], []
+        else:
+            value = (value or "") + character
+        last = character
+    return None if quoted or any(len(record) != width for record in records[1:]) else records[1:]
+
+
 def log_of(*files: str) -> list[tuple]:
     """Log entries with ids from 1, an hour apart, for paths such as ``routy/a.csv``."""
     start = datetime(2024, 1, 1)
