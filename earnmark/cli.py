@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+import earnmark
 from earnmark.datasets import FEEDS
 from earnmark.operators.calendar import Calendar
 from earnmark.plans import incremental, maintenance, publish
@@ -19,6 +20,8 @@ from earnmark.session import build_session
 from earnmark.sources.landing import LandingFolder
 from earnmark.sources.store import Store
 from earnmark.sources.tables import TableFolder
+from earnmark.streaming.batches import catch_up
+from earnmark.streaming.catalog import STREAMS
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _UPSERTS = {
@@ -70,6 +73,16 @@ def _upsert(store: Store, model: str, calendar: Calendar) -> None:
     incremental.apply_loads(store, _UPSERTS[model], calendar if model == "scraped" else None)
 
 
+def _stream(store: Store, name: str, tables: str, every: str | None) -> None:
+    """Keep a live table from the files that arrive in some tables; once, or at an interval."""
+    job, inputs = STREAMS[name]
+    writer = job(store, *map(TableFolder(store.spark, tables).stream, inputs))
+    if every:
+        writer.trigger(processingTime=every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
 def _statements(store: Store, calendar: Calendar) -> None:
     """Export the monthly payout statements as CSV and print each month's folder."""
     views = Views(store, calendar)
@@ -93,6 +106,11 @@ def _compact(store: Store, feed: str) -> None:
     maintenance.compact(store, _FEEDS[feed])
 
 
+def _consolidate(store: Store, table: str) -> None:
+    """Merge the folders of a table that gains one per load or batch."""
+    maintenance.consolidate(store, table)
+
+
 def _obsolete(store: Store) -> None:
     """Print the folders that no table uses any longer."""
     for folder in store.obsolete_folders():
@@ -119,7 +137,7 @@ def _calendar(text: str) -> Calendar:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="earnmark", description="Affiliate commission accounting.")
+    parser = argparse.ArgumentParser(prog="earnmark", description=earnmark.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command, **options: dict) -> None:
@@ -137,10 +155,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh, store=folder, tables=models, calendar=calendar)
     add(_publish, store=folder, calendar=calendar)
     add(_upsert, store=folder, model={"choices": _UPSERTS}, calendar={**calendar, "default": None})
+    add(_stream, store=folder, name={"choices": STREAMS}, tables=folder, every={"default": None})
     add(_statements, store=folder, calendar=calendar)
     add(_purge, store=folder, before=time)
     add(_rollback, store=folder, since=time)
     add(_compact, store=folder, feed={"choices": _FEEDS})
+    add(_consolidate, store=folder, table={})
     add(_obsolete, store=folder)
     add(_show, store=folder, table={})
     add(

@@ -48,7 +48,8 @@ def is_usable(formula: str) -> str:
     open_brackets = f"""aggregate(
         regexp_extract_all({formula}, '[()]', 0),
         0,
-        (depth, bracket) -> CASE WHEN bracket = '(' THEN depth + 1 WHEN depth > 0 THEN depth - 1 END)"""
+        (depth, bracket) ->
+            CASE WHEN bracket = '(' THEN depth + 1 WHEN depth > 0 THEN depth - 1 END)"""
     return f"({formula} RLIKE r'{_OPERANDS_AND_OPERATORS}' AND {open_brackets} = 0) IS TRUE"
 
 
@@ -109,7 +110,10 @@ def steps_of(formula: str) -> str:
         regexp_extract_all({_compact(formula)} || ';', '[^-+*/;]*+[-+*/;]', 0),
         cast(array() AS array<struct<operand string, operator string, rank int, depth int>>),
         (steps, piece) -> steps || array(named_struct(
-            'operand', {operand}, 'operator', right(piece, 1), 'rank', {rank}, 'depth', {depth})))"""
+            'operand', {operand},
+            'operator', right(piece, 1),
+            'rank', {rank},
+            'depth', {depth})))"""
 
 
 def steps_value(steps: str) -> str:

@@ -6,7 +6,7 @@ fragments then vote. As the model has one row per fragment, the work grows with
 spellings and examples, and not with their product.
 """
 
-import string
+import re
 import unicodedata
 
 from pyspark.sql import DataFrame
@@ -39,8 +39,8 @@ def suggest_with_holdout(operator_mapping: DataFrame, unknown: DataFrame) -> Dat
         .where(f"spellings >= {MIN_SPELLINGS_TO_HOLD_OUT}")
         .selectExpr("operator", "true AS held_out")
     )
-    asked = checkpoint(stack([held_out, unknown.selectExpr("operator", "false AS held_out")]).distinct())
-    return suggest(examples.join(held_out, "operator", "anti"), asked)
+    asked = stack([held_out, unknown.selectExpr("operator", "false AS held_out")]).distinct()
+    return suggest(examples.join(held_out, "operator", "anti"), checkpoint(asked))
 
 
 def suggest(examples: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -50,17 +50,12 @@ def suggest(examples: DataFrame, spellings: DataFrame) -> DataFrame:
     fragments that the spelling has in common with the suggested operator's examples, measured
     against the shorter side so that an added or omitted word costs little.
     """
-    seen = checkpoint(
-        aggregate(
-            _fragments(examples), ["fragment", "std_operator"], uses="count(*)", shortest="min(size)"
-        )
-    )
-    asked = _fragments(spellings.selectExpr("operator"))
-    votes = aggregate(
-        asked.join(_voting_model(seen), "fragment"), ["operator", "std_operator"], votes="sum(weight)"
-    )
-    winners = aggregate(votes, ["operator"], std_operator="min(struct(-votes, std_operator)).std_operator")
-    shared = _fragments(winners).join(seen, ["fragment", "std_operator"])
+    keys = ["fragment", "std_operator"]
+    seen = checkpoint(aggregate(_fragments(examples), keys, uses="count(*)", shortest="min(size)"))
+    ballots = _fragments(spellings.selectExpr("operator")).join(_voting_model(seen), "fragment")
+    votes = aggregate(ballots, ["operator", "std_operator"], votes="sum(weight)")
+    winners = aggregate(votes, ["operator"], std_operator=_operator_with_most("votes"))
+    shared = _fragments(winners).join(seen, keys)
     scored = aggregate(
         shared,
         ["operator", "std_operator AS suggestion"],
@@ -76,28 +71,35 @@ def _voting_model(seen: DataFrame) -> DataFrame:
     return lookup(
         seen,
         "fragment",
-        std_operator="min(struct(-uses, std_operator)).std_operator",
+        std_operator=_operator_with_most("uses"),
         weight=f"bigint(1e6 * max(length(fragment)) * {reliability})",
     )
 
 
+def _operator_with_most(measure: str) -> str:
+    """An aggregate that settles ties by name, unlike ``max_by``."""
+    return f"min(struct(-{measure}, std_operator)).std_operator"
+
+
 def _fragments(rows: DataFrame) -> DataFrame:
     """One row per distinct ``fragment`` of each ``operator``; ``size`` is how many it has."""
     accented, plain = _accents()
-    letters = rf"regexp_replace(translate(lower(operator), '{accented}', '{plain}'), r'[^\p{{L}}\p{{N}}]', '')"
+    unaccented = f"translate(lower(operator), '{accented}', '{plain}')"
+    letters = rf"regexp_replace({unaccented}, r'[^\p{{L}}\p{{N}}]', '')"
     pieces = f"""flatten(transform(array{FRAGMENT_LENGTHS}, n ->
         transform(sequence(1, greatest(length(text) - n + 1, 1)), i -> substring(text, i, n))))"""
-    cut = with_columns(
-        with_columns(rows, text=f"'^' || {letters} || '$'"), fragments=f"array_distinct(array(text) || {pieces})"
+    marked = with_columns(rows, text=f"'^' || {letters} || '$'")
+    cut = with_columns(marked, fragments=f"array_distinct(array(text) || {pieces})")
+    return cut.selectExpr(
+        *rows.columns, "size(fragments) AS size", "explode_outer(fragments) AS fragment"
     )
-    return cut.selectExpr(*rows.columns, "size(fragments) AS size", "explode_outer(fragments) AS fragment")
 
 
 def _accents() -> tuple[str, str]:
     """The small Latin letters with a mark or stroke, and the plain letter of each."""
-    prefixes = {f"LATIN SMALL LETTER {letter.upper()}": letter for letter in string.ascii_lowercase}
-    bases = {
-        letter: unicodedata.name(letter).partition(" WITH ")[0] for letter in map(chr, range(0xC0, 0x250))
+    pairs = {
+        letter: found[1].lower()
+        for letter in map(chr, range(0xC0, 0x250))
+        if (found := re.match("LATIN SMALL LETTER (.) WITH ", unicodedata.name(letter)))
     }
-    pairs = {letter: prefixes[base] for letter, base in bases.items() if base in prefixes}
     return "".join(pairs), "".join(pairs.values())

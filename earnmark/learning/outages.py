@@ -55,6 +55,7 @@ def estimate_outages(totals: DataFrame, click_totals: DataFrame, min_days: int =
     days = checkpoint(_days_between_readings(totals, click_totals))
     outages = with_columns(days.where(f"span > {min_days}"), weight=learn_day_weights(days).sql())
     share = f"weight / sum(weight) OVER ({BY_SERIES}, previous_date)"
+    estimate = f"if(rise >= 0, rise * {share}, coalesce(level, 0) * weight)"
     return outages.selectExpr(
         *SERIES,
         "date",
@@ -62,18 +63,16 @@ def estimate_outages(totals: DataFrame, click_totals: DataFrame, min_days: int =
         "span - 1 AS outage_days",
         "datediff(date, previous_date) = span AS is_observed",
         "clicks",
-        f"round(if(rise >= 0, rise * {share}, coalesce(level, 0) * weight), 4) AS estimated_earnings",
+        f"round({estimate}, 4) AS estimated_earnings",
         "if(rise >= 0, 'shared_out', 'history') AS method",
     )
 
 
 def learn_day_weights(days: DataFrame) -> DayWeights:
     """Least squares with one intercept per weekday, over the days that follow an observed day."""
-    known = with_columns(
-        days.where("span = 1 AND rise >= 0 AND level > 0"), ratio=f"least(rise / level, {MAX_RATIO}D)"
-    )
+    known = days.where("span = 1 AND rise >= 0 AND level > 0")
     weekdays = aggregate(
-        known,
+        with_columns(known, ratio=f"least(rise / level, {MAX_RATIO}D)"),
         ["weekday(date) AS weekday"],
         earnings="avg(ratio)",
         clicks="coalesce(avg(click_ratio), 1)",
@@ -97,7 +96,8 @@ def _days_between_readings(totals: DataFrame, click_totals: DataFrame) -> DataFr
         span="datediff(date, previous_date)",
         rise="bigint(total_earnings) - previous_total",
     )
-    earned, elapsed = (f"sum(if(rise >= 0, {c}, NULL)) OVER ({BY_SERIES})" for c in ("rise", "span"))
+    earned = f"sum(if(rise >= 0, rise, NULL)) OVER ({BY_SERIES})"
+    elapsed = f"sum(if(rise >= 0, span, NULL)) OVER ({BY_SERIES})"
     days = with_columns(spans, level=f"{earned} / {elapsed}").selectExpr(
         *SERIES,
         "previous_date",
@@ -108,6 +108,8 @@ def _days_between_readings(totals: DataFrame, click_totals: DataFrame) -> DataFr
     )
     usual = "avg(clicks) OVER (PARTITION BY marketing_source)"
     ratios = click_totals.where("clicks >= 0").selectExpr(
-        *SOURCE_DAY, "clicks", f"least(coalesce(try_divide(clicks, {usual}), 1), {MAX_RATIO}D) AS click_ratio"
+        *SOURCE_DAY,
+        "clicks",
+        f"least(coalesce(try_divide(clicks, {usual}), 1), {MAX_RATIO}D) AS click_ratio",
     )
     return days.join(ratios, SOURCE_DAY, "left")

@@ -65,7 +65,7 @@ def _solve_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _solve(n, v, s, e, vv, vs, ss, ve, se, ee) -> tuple[float, ...] | None:
-    """Cramer's rule on the sums of visits ``v``, signups ``s``, earnings ``e`` and their products."""
+    """Cramer's rule on the sums of visits (v), signups (s), earnings (e) and their products."""
     vv, vs, ss = n * vv - v * v, n * vs - v * s, n * ss - s * s
     ve, se, ee = n * ve - v * e, n * se - s * e, n * ee - e * e
     determinant = vv * ss - vs * vs

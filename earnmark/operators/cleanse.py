@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from earnmark.datasets import Dataset
 from earnmark.functions.text import date_of_file, read_date, read_integer
+from earnmark.operators.frames import broadcast_if_few
 
 # A rejected row keeps all its delivered fields, unchanged, in the struct ``original``.
 REJECTED_COLUMNS = ("file_id", "file_name", "original")
@@ -34,7 +35,7 @@ def check_feed(raw: DataFrame, versions: DataFrame, feed: Dataset) -> DataFrame:
     # The result's ``file_id`` is a copy of the join key. A later step on the key itself would
     # rely on the join's partitions, and Spark could then not split that of a very large file.
     details = [column for column in versions.columns if column not in ("id", "dataset")]
-    files = versions.selectExpr(
+    files = broadcast_if_few(versions).selectExpr(
         "id", "id AS file_id", *details, f"{date_of_file('file_name')} AS _file_date"
     )
     return typed.join(files, "id").selectExpr(

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from earnmark.functions import formulas
@@ -60,13 +60,11 @@ class DealBook:
         formula, deal = self._default_terms
         fallbacks = {"deal": "_deal", "formula": "_formula"}
         fallbacks.update((name, function("_formula")) for name, function in derived.items())
+        terms = [f"if(formula IS NULL, {sql}, {name}) AS {name}" for name, sql in fallbacks.items()]
         return (
             rows.join(own, "marketing_source", "left")
             .withColumns({"_deal": _text(deal), "_formula": _text(formula)})
-            .selectExpr(
-                *rows.columns,
-                *(f"if(formula IS NULL, {sql}, {name}) AS {name}" for name, sql in fallbacks.items()),
-            )
+            .selectExpr(*rows.columns, *terms)
         )
 
     def with_commission(self, days: DataFrame) -> DataFrame:
@@ -104,5 +102,5 @@ class DealBook:
         return ranked.take(COMPILED_SHAPES)
 
 
-def _text(value: str | None):
+def _text(value: str | None) -> Column:
     return F.lit(value).cast("string")

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 MONTH = "trunc(date, 'month') AS month"
 
+# The bounds of ``broadcast_if_few``. The first is Spark's default for its own broadcasts.
+BROADCAST_BYTES = 10 << 20
+BROADCAST_ROWS = 4_000_000
+
 
 def aggregate(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:
     """One row per value of ``keys``, with the named aggregates."""
@@ -54,11 +58,31 @@ def or_zero(*columns: str) -> list[str]:
     return [f"coalesce({column}, 0) AS {column}" for column in columns]
 
 
+def fingerprint(columns: Iterable[str]) -> str:
+    """An aggregate that is equal for equal rows in any order, and otherwise all but surely not."""
+    # Hashing skips nulls, so they are flagged.
+    values = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    return f"sum(cast(xxhash64({values}) AS decimal(28)))"
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few. Otherwise the join shuffles as usual.
+
+    This is for the join with a whole feed, where saving the shuffle is worth a larger broadcast
+    than Spark would choose. Rows whose estimated size is tiny aren't even counted.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    is_small = estimate <= BROADCAST_BYTES or rows.count() <= BROADCAST_ROWS
+    return F.broadcast(rows) if is_small else rows
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -33,7 +33,8 @@ def under_every_mapped_name(rows: DataFrame, operator_mapping: DataFrame) -> Dat
     ``matches`` says how many mapping rows give that name, so that repeats in the mapping weigh
     on a sum without multiplying rows.
     """
-    names = aggregate(operator_mapping, ["variants AS operator", "std_operator"], matches="count(*)")
+    keys = ["variants AS operator", "std_operator"]
+    names = aggregate(operator_mapping, keys, matches="count(*)")
     return with_columns(
         rows.join(names, "operator", "left"),
         operator="coalesce(std_operator, operator)",

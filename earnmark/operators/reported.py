@@ -16,7 +16,9 @@ from earnmark.operators.mappings import attribute_clicks, click_sums, under_ever
 SOURCE_DAY = ["date", "marketing_source"]
 EVENT_MEASURES = ("raw_earnings", "visits", "signups")
 
-_EVENT_SUMS = [f"{feed}_{name}" for feed in ("network", "manual") for name in ("rows", *EVENT_MEASURES)]
+_EVENT_SUMS = [
+    f"{feed}_{name}" for feed in ("network", "manual") for name in ("rows", *EVENT_MEASURES)
+]
 _ACTIVITY = [*_EVENT_SUMS, "click_rows", "clicks"]
 
 

@@ -28,7 +28,9 @@ class SegmentedWindow:
     def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``previous`` and ``next``: the adjacent rows' ``value``, which must not be null."""
         within = self._over(self.segment)
-        linked = with_columns(rows, previous=f"lag({value}) {within}", next=f"lead({value}) {within}")
+        linked = with_columns(
+            rows, previous=f"lag({value}) {within}", next=f"lead({value}) {within}"
+        )
         if self.segment is None:
             return linked
         across = self._over_only("previous IS NULL OR next IS NULL")
@@ -39,7 +41,7 @@ class SegmentedWindow:
         )
 
     def with_running_sum(self, rows: DataFrame, value: str) -> DataFrame:
-        """Add ``running_sum``: the sum of ``value`` over the key's rows up to and including each."""
+        """Add ``running_sum``: the sum of ``value`` from the key's first row to each row."""
         within = self._over(self.segment)
         summed = with_columns(
             rows, running_sum=f"sum({value}) {within}", _is_last=f"lead(1) {within} IS NULL"

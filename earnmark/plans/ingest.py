@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from earnmark.datasets import DATASETS, LOAD_LOG, Dataset
 from earnmark.operators.frames import aggregate, observed, stack, with_columns
 from earnmark.operators.records import BLOCK_CHECKS, parse_blocks, record_outputs
-from earnmark.operators.versions import FILE, of_datasets
+from earnmark.operators.versions import FILE
 from earnmark.session import checkpoint, concurrently, scratch_space
 from earnmark.sources.landing import Landing, Volume
 from earnmark.sources.store import Store
@@ -62,7 +62,8 @@ def plan_load(landing: Landing, log: DataFrame) -> DataFrame:
     """What a load would do with each file, and whether the file corrects a logged one."""
     logged = aggregate(log, FILE, versions="count(*)")
     is_correction = "if(action = 'ignore', NULL, versions IS NOT NULL) AS is_correction"
-    return landing.files().join(logged, FILE, "left").selectExpr("path", "action", *FILE, is_correction)
+    files = landing.files().join(logged, FILE, "left")
+    return files.selectExpr("path", "action", *FILE, is_correction)
 
 
 def load_files(store: Store, landing: Landing, datasets: Sequence[Dataset] = DATASETS) -> Load:
@@ -130,7 +131,7 @@ def _waiting_files(
     store: Store, landing: Landing, datasets: Sequence[Dataset], scratch: str
 ) -> tuple[DataFrame, Volume]:
     """Fix the list of files to load and number them; of one path, the later gets the higher id."""
-    waiting = _unprocessed(store, landing, landing.files().where(of_datasets(datasets)))
+    waiting = _unprocessed(store, landing, landing.files(datasets))
     in_order = waiting.sortWithinPartitions("modified_at", "path")
     row, partition = f"serial % {1 << _ROW_BITS}", f"shiftright(serial, {_ROW_BITS})"
     waiting, observation = observed(
@@ -157,7 +158,8 @@ def _unprocessed(store: Store, landing: Landing, files: DataFrame) -> DataFrame:
     loaded = store.read(RECEIPTS).where("status = 'loaded'")
     previous = aggregate(loaded, ["path"], previous=f"max_by({delivery}, file_id)")
     is_new = f"{delivery} {'>' if landing.may_hold_outdated_files else '!='} previous"
-    return files.join(previous, "path", "left").where(f"previous IS NULL OR {is_new}").drop("previous")
+    compared = files.join(previous, "path", "left")
+    return compared.where(f"previous IS NULL OR {is_new}").drop("previous")
 
 
 def _with_verdict(files: DataFrame, checks: DataFrame, log: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Housekeeping of the raw tables: purging old versions, undoing bad loads, and compaction."""
+"""Housekeeping of a store: purging old versions, undoing bad loads, and compaction."""
 
 import re
 from collections.abc import Collection, Sequence
@@ -9,7 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from earnmark.datasets import DATASETS, FEEDS, LOAD_LOG, Dataset
-from earnmark.operators.frames import aggregate, observed, stack, sums, with_columns
+from earnmark.operators.frames import (
+    aggregate,
+    broadcast_if_few,
+    fingerprint,
+    observed,
+    stack,
+    sums,
+    with_columns,
+)
 from earnmark.operators.versions import (
     FILE,
     current_versions,
@@ -18,6 +26,7 @@ from earnmark.operators.versions import (
     rows_of_versions,
 )
 from earnmark.plans.ingest import HIGHEST_ID, highest_id
+from earnmark.plans.partitions import PARTITION
 from earnmark.plans.refresh import refresh
 from earnmark.session import checkpoint, concurrently
 from earnmark.sources.store import Store
@@ -94,7 +103,8 @@ def delete_versions(store: Store, entries: DataFrame, datasets: Sequence[Dataset
             store.commit(done, marks)
 
     per_entry = aggregate(hits, ["file_id AS id"], rows_deleted="sum(row_count)")
-    return with_columns(doomed.join(per_entry, "id", "left"), rows_deleted="coalesce(rows_deleted, 0)")
+    deleted = doomed.join(per_entry, "id", "left")
+    return with_columns(deleted, rows_deleted="coalesce(rows_deleted, 0)")
 
 
 def compact(store: Store, dataset: Dataset) -> DataFrame:
@@ -111,7 +121,7 @@ def compact(store: Store, dataset: Dataset) -> DataFrame:
         )
         rows = (
             old.read(spark)
-            .join(months, "file_id", "left")
+            .join(broadcast_if_few(months), "file_id", "left")
             .selectExpr(*dataset.columns, "file_id", "load_month")
             .hint("rebalance", "load_month")
             .sortWithinPartitions("load_month", "file_id")
@@ -131,6 +141,18 @@ def compact(store: Store, dataset: Dataset) -> DataFrame:
     return spark.read.schema(f"{new.schema}, load_month date").parquet(new.version)
 
 
+def consolidate(store: Store, name: str) -> None:
+    """Merge the many folders of a table that gains one per load or batch, such as the log."""
+    with store.exclusive():
+        table = store.table(name)
+        if any(f"/{PARTITION}=" in folder for folder in table.folders):
+            raise ValueError(f"{name} has one folder per partition, which upserts rely on")
+        rows = table.read(store.spark).hint("rebalance")
+        if PARTITION in rows.columns:
+            rows = rows.sortWithinPartitions(PARTITION)
+        store.commit({name: replace(store.stage(name, rows), version=table.version)})
+
+
 def _rows_per_folder(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
     """How many rows each load has in each Parquet file, with the file's dataset and folder."""
 
@@ -161,6 +183,4 @@ def _without_rows(
 
 
 def _checksum(rows: DataFrame) -> Row:
-    """The number of rows and a sum of their hashes. Hashing skips nulls, so they are flagged."""
-    values = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)
-    return rows.selectExpr("count(*)", f"sum(cast(xxhash64({values}) AS decimal(28)))").first()
+    return rows.selectExpr("count(*)", fingerprint(rows.columns)).first()

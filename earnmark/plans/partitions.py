@@ -5,11 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from earnmark.operators.frames import join_with_nulls, observed, with_columns
+from earnmark.operators.frames import join_with_nulls, observed
 from earnmark.session import checkpoint
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Table
 
+# The column, or the folder name, that holds a row's partition.
+PARTITION = "part"
+
 # Layouts: SQL that assigns rows to folders. Finer ones rewrite less and make more files.
 BY_DAY = "string(date)"
 BY_MONTH = "string(trunc(date, 'month'))"
@@ -20,20 +23,22 @@ def by_hash(*columns: str, buckets: int = 16) -> str:
     return f"string(pmod(xxhash64({', '.join(columns)}), {buckets}))"
 
 
-def stage_summaries(store: Store, name: str, rows: DataFrame, layout: str) -> tuple[Table, set[str]]:
+def stage_summaries(
+    store: Store, name: str, rows: DataFrame, layout: str
+) -> tuple[Table, set[str]]:
     """Stage more rows for a table that only grows; also returns the partitions they belong to.
 
     Such a table needs no folder per partition, and so no shuffle. Each file is sorted by
-    ``part`` instead, which lets ``in_partitions`` skip the rest by Parquet's statistics.
+    partition instead, which lets ``in_partitions`` skip the rest by Parquet's statistics.
     """
-    placed = with_columns(rows, part=layout).sortWithinPartitions("part")
-    placed, observation = observed(placed, partitions="collect_set(part)")
+    placed = rows.selectExpr("*", f"{layout} AS {PARTITION}").sortWithinPartitions(PARTITION)
+    placed, observation = observed(placed, partitions=f"collect_set({PARTITION})")
     return store.stage(name, placed), set(observation.get["partitions"])
 
 
 def in_partitions(summaries: DataFrame, partitions: Collection[str]) -> DataFrame:
     """The rows of ``stage_summaries`` that belong to these partitions."""
-    return summaries.where(f"part IN ({', '.join(map(repr, ['', *partitions]))})")
+    return summaries.where(f"{PARTITION} IN ({', '.join(map(repr, ['', *partitions]))})")
 
 
 @dataclass(frozen=True)
@@ -54,8 +59,8 @@ class PartitionedTable:
 
     def stage(self, rows: DataFrame) -> Table:
         """A table of just these rows, in few files. Spark splits a partition that is too large."""
-        placed = with_columns(rows, part=self.layout).hint("rebalance", "part")
-        return self.store.stage(self.name, placed, partition_by="part")
+        placed = rows.selectExpr("*", f"{self.layout} AS {PARTITION}").hint("rebalance", PARTITION)
+        return self.store.stage(self.name, placed, partition_by=PARTITION)
 
     def replaced(self, partitions: Collection[str], rows: DataFrame) -> Table:
         """The table with ``rows`` in place of these partitions. One left without rows goes."""

@@ -74,7 +74,7 @@ def _verdicts(store: Store) -> DataFrame:
             WHEN marketing_source = '{DEFAULT_SOURCE}' THEN 'default_deals' END AS kind"""
     )
     kinds = [*(feed.name for feed in FEEDS), "bad_deals", "default_deals"]
-    counts = aggregate(stack([*rejected, deals]), [], **{k: f"count_if(kind = '{k}')" for k in kinds})
+    counts = stack([*rejected, deals]).selectExpr(*(f"count_if(kind = '{k}') {k}" for k in kinds))
     verdicts = counts.selectExpr(f"inline(array({', '.join(map(_verdict, GATED_MODELS))}))")
     return with_columns(verdicts, published="rejected_rows + bad_deals = 0 AND NOT default_missing")
 

@@ -15,7 +15,8 @@ from earnmark.datasets import (
 )
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.cleanse import bad_values
-from earnmark.operators.frames import stack
+from earnmark.operators.frames import broadcast_if_few, stack
+from earnmark.operators.versions import rows_of_versions
 from earnmark.plans.models import Views
 from earnmark.plans.refresh import refresh
 from earnmark.queries.inputs import CALENDAR, build_tables, current_rows, open_copy, open_views
@@ -47,6 +48,12 @@ def load_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return loads.lateness(views[LOAD_LOG], {feed: views[feed.table] for feed in FEEDS})
 
 
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The loads that repeat an earlier one row for row; under a new name, they count twice."""
+    views = open_views(spark, folder)
+    return loads.repeated_deliveries(views[LOAD_LOG], {feed: views[feed.table] for feed in FEEDS})
+
+
 def correction_row_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the latest correction of each network file added or withdrew."""
     views = open_views(spark, folder)
@@ -75,7 +82,8 @@ def duplicate_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, faults and value range of every feed column, to base tests on."""
     views = open_views(spark, folder)
-    return quality.column_profile({feed: current_rows(views, feed) for feed in FEEDS})
+    versions = broadcast_if_few(views["current_files"])
+    return quality.column_profile({f: rows_of_versions(views[f.table], versions) for f in FEEDS})
 
 
 def candidate_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +105,11 @@ def feed_calendar_coverage(
     return quality.calendar_coverage(open_views(spark, folder).clean(*FEEDS), FEEDS, days)
 
 
+def silent_sources(spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """The regular sources that a feed no longer reports, through churn or a broken export."""
+    return quality.silent_sources(open_views(spark, folder).clean(*EARNINGS_FEEDS), calendar)
+
+
 def deal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which sources are on default terms, have broken or conflicting deals, or never appear."""
     views = open_views(spark, folder)
@@ -120,7 +133,7 @@ def unmapped_operators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_attribution_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day, how many tracked clicks are credited to a source, lost, or counted more than once."""
+    """Per day, how many tracked clicks are credited to a source, lost, or counted twice."""
     views = open_views(spark, folder)
     return coverage.click_attribution(
         views["clean_voluum"], current_rows(views, BRAND_MAPPING), views["clean_routy"]

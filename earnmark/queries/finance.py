@@ -50,14 +50,15 @@ def source_vs_operator_totals(
 
 
 def commission_by_deal(spark: SparkSession, folder: str) -> DataFrame:
-    """What each kind of deal costs per month, and how often its formula is floored or has no value."""
+    """What each kind of deal costs per month, and how often its value is negative or null."""
     views = open_views(spark, folder)
     return commission.cost_by_deal(views["merged_daily_per_source"], views["deal_book"])
 
 
 def rolling_commission(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's reported commission over the last week, four weeks and the month so far."""
-    return commission.rolling_commission(open_views(spark, folder)["reported_commission_per_source"])
+    days = open_views(spark, folder)["reported_commission_per_source"]
+    return commission.rolling_commission(days)
 
 
 def commission_as_of(spark: SparkSession, folder: str, moment: datetime = LAST_CLOSE) -> DataFrame:
@@ -75,7 +76,8 @@ def commission_restatements(
     logs = {True: log_before(views[LOAD_LOG], closed_at, _REPORTED_FEEDS), False: views[LOAD_LOG]}
     # With the versions of both states in one table, a single pass over each feed serves both.
     versions = stack(
-        with_columns(current_versions(log), is_closed=str(is_closed)) for is_closed, log in logs.items()
+        with_columns(current_versions(log), is_closed=str(is_closed))
+        for is_closed, log in logs.items()
     )
     feeds = [
         clean_rows(views[feed.table], versions, feed).where(f"date < DATE'{closed_at.date()}'")
@@ -102,17 +104,28 @@ def deal_change_impact(spark: SparkSession, folder: str) -> DataFrame:
 def commission_without_click_fanout(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Total commission with a source's clicks summed first, so its brands don't multiply earnings."""
+    """Total commission with each source's clicks summed first, so brands don't multiply it."""
+    return _without_click_fanout(open_views(spark, folder, calendar))
+
+
+def click_fanout_overpayment(
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """How much more each source is paid per month because several click rows multiply its days."""
     views = open_views(spark, folder, calendar)
-    return commission.without_click_fanout(
-        reported.event_sums(views["clean_routy"], views["clean_manual"]),
-        views["scraper_daily_deltas"],
-        click_sums(views["clean_voluum"], brand_links(current_rows(views, BRAND_MAPPING))),
-        views["deal_book"],
-    )
+    return commission.overpayment(views["counted_total_commission"], _without_click_fanout(views))
 
 
 def commission_with_sql_formulas(spark: SparkSession, folder: str) -> DataFrame:
     """Daily reported commission where a deal may be SQL, with tiers, caps, decimals or dates."""
     views = open_views(spark, folder)
     return commission_by_sql(views["merged_daily_per_source"], views["current_deals"])
+
+
+def _without_click_fanout(views: Views) -> DataFrame:
+    return commission.without_click_fanout(
+        reported.event_sums(views["clean_routy"], views["clean_manual"]),
+        views["scraper_daily_deltas"],
+        click_sums(views["clean_voluum"], brand_links(current_rows(views, BRAND_MAPPING))),
+        views["deal_book"],
+    )

@@ -88,7 +88,7 @@ def approx_heavy_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def earnings_forecast(spark: SparkSession, folder: str, start: date = FORECAST_START) -> DataFrame:
-    """Each source's network earnings in the two weeks from ``start``: forecast, baseline, actual."""
+    """Each source's network earnings for two weeks from ``start``: forecast, baseline, actual."""
     return forecast_earnings(open_views(spark, folder)["clean_routy"], start).rows
 
 

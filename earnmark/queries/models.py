@@ -92,14 +92,14 @@ def reported_commission_per_operator(spark: SparkSession, folder: str) -> DataFr
 
 
 def scraper_gap_fill(spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The scraped totals on every day of the calendar, with single gaps filled by their neighbours."""
+    """The scraped totals on every calendar day, with single gaps filled from their neighbours."""
     return build_tables(spark, folder, "scraper_gap_fill", calendar=calendar)
 
 
 def scraper_daily_deltas(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Daily earnings and visits per source from the filled totals, before and after the floor of 0."""
+    """Daily earnings and visits per source from the filled totals, with the unfloored change."""
     return open_views(spark, folder, calendar)["scraper_daily_deltas"]
 
 
@@ -107,8 +107,8 @@ def scraped_commission_per_source(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Daily commission per source: its deal's formula over the rise of its scraped totals."""
-    tables = ("current_files", "clean_scrapers", "scraper_gap_fill", "scraped_commission_per_source")
-    return build_tables(spark, folder, *tables, calendar=calendar)
+    steps = ("current_files", "clean_scrapers", "clean_voluum", "scraper_gap_fill")
+    return build_tables(spark, folder, *steps, "scraped_commission_per_source", calendar=calendar)
 
 
 def scraped_commission_per_operator(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,8 @@ def total_commission_per_source(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Reported and scraped commission per day and source, side by side and added up."""
-    return build_tables(spark, folder, "current_files", *SOURCE_TABLES, calendar=calendar)
+    shared_inputs = ("current_files", "clean_voluum")
+    return build_tables(spark, folder, *shared_inputs, *SOURCE_TABLES, calendar=calendar)
 
 
 def total_commission_per_operator(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ expected AS (
 ),
 kinds AS (
     SELECT *,
-        column_name IN ('raw_earnings', 'total_earnings', 'visits', 'signups', 'clicks') AS is_number
+        column_name IN ('raw_earnings', 'total_earnings', 'visits', 'signups', 'clicks')
+            AS is_number
     FROM expected
     WHERE column_name != 'file_id'
 )

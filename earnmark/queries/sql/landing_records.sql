@@ -6,7 +6,9 @@ WITH texts AS (
         ) AS pieces
     FROM landing_files
 ),
-pieces AS (SELECT path, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM texts),
+pieces AS (
+    SELECT path, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM texts
+),
 cells AS (
     SELECT path, place,
         replace(regexp_replace(nullif(piece[:-2], ''), '"((?:[^"]|"")*)"', '\1', 'g'), '""', '"')

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT date_trunc('month', date)::DATE AS month, marketing_source, count(DISTINCT date) AS dates,
+    SELECT date_trunc('month', date)::DATE AS month, marketing_source,
+        count(DISTINCT date) AS dates,
         coalesce(sum(sol_1_commission), 0)::BIGINT AS reported_commission,
         coalesce(sum(sol_2_commission), 0)::BIGINT AS scraped_commission,
         sum(total_commission)::BIGINT AS total_commission

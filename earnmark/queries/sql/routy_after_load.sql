@@ -1,5 +1,7 @@
 SELECT * FROM raw_routy
-WHERE 'routy' NOT IN (SELECT dataset FROM picked_files WHERE is_sound AND action = 'replace')
+WHERE 'routy' NOT IN (
+    SELECT dataset FROM picked_files WHERE is_sound AND action = 'replace'
+)
 UNION ALL
 SELECT fields[1], fields[2], fields[3], fields[4], fields[5], fields[6], fields[7], fields[8],
     file_id

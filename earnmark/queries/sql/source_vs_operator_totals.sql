@@ -1,5 +1,6 @@
 WITH amounts AS (
-    SELECT date_trunc('month', date)::DATE AS month, true AS by_source, * FROM total_commission_per_source
+    SELECT date_trunc('month', date)::DATE AS month, true AS by_source, *
+    FROM total_commission_per_source
     UNION ALL BY NAME
     SELECT false AS by_source, * FROM total_commission_per_operator
 )

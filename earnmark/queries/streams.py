@@ -26,7 +26,7 @@ from earnmark.streaming.batches import catch_up
 
 
 def stream_landing_ingest(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
-    """Load the feeds' files as they arrive, and return each feed's clean rows per day afterwards."""
+    """Load the feeds' files as they arrive, and then count each feed's clean rows per day."""
     source = TableFolder(spark, folder)
     store = working_copy(source, FEEDS)
     last_stored_id = highest_id(store)

@@ -34,7 +34,8 @@ def compact_raw_feed(spark: SparkSession, folder: str) -> DataFrame:
     store = open_copy(spark, folder, [NETWORK])
     rewritten = maintenance.compact(store, NETWORK)
     loads = aggregate(rewritten, ["load_month", "file_id"], row_count="count(*)")
-    current = current_versions(store.read(LOAD_LOG)).selectExpr("id AS file_id", "true AS is_current")
+    versions = current_versions(store.read(LOAD_LOG))
+    current = versions.selectExpr("id AS file_id", "true AS is_current")
     return aggregate(
         loads.join(current, "file_id", "left"),
         ["load_month"],
@@ -76,7 +77,9 @@ def upsert_operator_commission(
     """Apply the loads from a time on to the stored monthly commission, rewriting touched months."""
     old, new = _before_and_after(spark, folder, incremental.OPERATOR_COMMISSION, since)
     kept = compare_by_key(old, new, ["month", "operator"]).where("NOT (action <=> 'delete')")
-    return kept.selectExpr(*new.columns, "old.commission AS old_commission", "old IS NULL AS is_new")
+    return kept.selectExpr(
+        *new.columns, "old.commission AS old_commission", "old IS NULL AS is_new"
+    )
 
 
 def _before_and_after(

@@ -28,7 +28,8 @@ def payout_statements(totals: DataFrame, deals: DealBook) -> DataFrame:
     # A bit per day of the month counts the distinct dates without a shuffle of its own.
     days = "bigint(bit_count(bit_or(shiftleft(1L, day(date)))))"
     months = aggregate(totals, [MONTH, "marketing_source"], days=days, **_amounts(totals, names))
-    return deals.with_deal(months).selectExpr("month", "marketing_source", "formula", "days", *names)
+    statements = deals.with_deal(months)
+    return statements.selectExpr("month", "marketing_source", "formula", "days", *names)
 
 
 def compare_views(per_source: DataFrame, per_operator: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def without_click_fanout(
 
     ``events`` are the ``event_sums`` and ``deltas`` the ``daily_deltas``. Null sources pair up.
     """
-    clicks = click_totals.selectExpr(*SOURCE_DAY, "clicks", "clicks AS click_total", "1 AS click_rows")
+    clicks = with_columns(click_totals, click_rows="1", click_total="clicks")
     sides = {
         SIDES[0]: reported.merge_activity(events.join(clicks, SOURCE_DAY, "left")),
         SIDES[1]: scraped_measures(deltas).join(clicks, SOURCE_DAY, "left"),
@@ -113,6 +114,16 @@ def without_click_fanout(
     ).selectExpr("*", TOTAL)
 
 
+def overpayment(paid: DataFrame, fair: DataFrame) -> DataFrame:
+    """The months of a source in which two tables of total commission come to different sums."""
+    amounts = stack(
+        totals.selectExpr(*SOURCE_DAY, f"total_commission * {copies_of(totals)} AS {name}")
+        for name, totals in (("paid", paid), ("fair", fair))
+    )
+    months = aggregate(amounts, [MONTH, "marketing_source"], **sums_or_zero("paid", "fair"))
+    return with_columns(months, overpaid="paid - fair").where("overpaid != 0")
+
+
 def rolling_commission(days: DataFrame) -> DataFrame:
     """Each day's commission with its source's sums over 7 days, 28 days and the month so far."""
 
@@ -135,5 +146,6 @@ def _amounts(totals: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """Sums of the reported, scraped and total commission under these names, with null as 0."""
     weight = copies_of(totals)
     return {
-        name: f"coalesce(sum({column} * {weight}), 0)" for name, column in zip(names, _AMOUNTS.values())
+        name: f"coalesce(sum({column} * {weight}), 0)"
+        for name, column in zip(names, _AMOUNTS.values())
     }

@@ -82,8 +82,9 @@ def click_attribution(clicks: DataFrame, brand_mapping: DataFrame, network: Data
         "voluum_brand", "stack(2, marketing_source, 1, NULL, 0) AS (marketing_source, matches)"
     )
     per_brand = aggregate(clicks, ["date", "voluum_brand"], **sums("clicks"))
+    matches = aggregate(targets, BRAND_AND_SOURCE, **sums("matches"))
     per_source = aggregate(
-        per_brand.join(aggregate(targets, BRAND_AND_SOURCE, **sums("matches")), "voluum_brand", "left"),
+        per_brand.join(matches, "voluum_brand", "left"),
         SOURCE_DAY,
         tracked_clicks="sum(clicks) FILTER (WHERE marketing_source IS NULL)",
         unmapped_clicks="sum(clicks) FILTER (WHERE matches IS NULL)",

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 
 from earnmark.datasets import Dataset
 from earnmark.operators.cleanse import clean_rows
-from earnmark.operators.frames import aggregate, stack, with_columns
+from earnmark.operators.frames import (
+    aggregate,
+    broadcast_if_few,
+    fingerprint,
+    lookup,
+    stack,
+    with_columns,
+)
 from earnmark.operators.reported import SOURCE_DAY
 from earnmark.operators.segmented import SegmentedWindow
 from earnmark.operators.versions import (
@@ -16,11 +23,15 @@ from earnmark.operators.versions import (
     latest_versions,
     of_datasets,
 )
+from earnmark.session import checkpoint
 
 
 def rows_per_load(raw_tables: Mapping[Dataset, DataFrame]) -> DataFrame:
     """How many rows each raw table stores under each ``file_id``."""
-    ids = stack(raw.selectExpr(f"'{d.name}' AS dataset", "file_id") for d, raw in raw_tables.items())
+    ids = stack(
+        raw.selectExpr(f"'{dataset.name}' AS dataset", "file_id")
+        for dataset, raw in raw_tables.items()
+    )
     return aggregate(ids, ["dataset", "file_id"], stored_rows="count(*)")
 
 
@@ -59,7 +70,43 @@ def lateness(log: DataFrame, raw_feeds: Mapping[Dataset, DataFrame]) -> DataFram
         corrected_rows="count_if(is_correction)",
     )
     so_far = "sum(row_count) OVER (PARTITION BY dataset ORDER BY days_late)"
-    return with_columns(counts, loaded_share=f"{so_far} / sum(row_count) OVER (PARTITION BY dataset)")
+    in_all = "sum(row_count) OVER (PARTITION BY dataset)"
+    return with_columns(counts, loaded_share=f"{so_far} / {in_all}")
+
+
+def repeated_deliveries(log: DataFrame, raw_feeds: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """The loads whose rows, in any order, are exactly those of an earlier load of their feed.
+
+    Each load is reduced to a fingerprint and pointed at the first with the same one, so no two
+    files are ever compared. ``counts_again`` marks a current load with an earlier current twin.
+    """
+    contents = stack(
+        aggregate(
+            raw,
+            ["file_id AS id"],
+            row_count="count(*)",
+            content=f"concat_ws(' ', '{feed.name}', count(*), {fingerprint(feed.columns)})",
+        )
+        for feed, raw in raw_feeds.items()
+    )
+    current = current_versions(log).selectExpr("id", "true AS is_current")
+    entries = checkpoint(contents.join(log, "id").join(current, "id", "left"))
+    firsts = lookup(
+        entries,
+        "content",
+        original_id="min(id)",
+        original_name="min_by(file_name, id)",
+        first_current_id="min(id) FILTER (WHERE is_current)",
+    )
+    repeats = entries.join(firsts, "content").where("id > original_id")
+    return repeats.selectExpr(
+        "id",
+        *FILE,
+        "row_count",
+        "original_id",
+        "original_name",
+        "(is_current AND id > first_current_id) IS TRUE AS counts_again",
+    )
 
 
 def correction_diff(log: DataFrame, raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -70,7 +117,7 @@ def correction_diff(log: DataFrame, raw: DataFrame, dataset: Dataset) -> DataFra
     )
     corrected = last_two.where("versions = 2").selectExpr("id AS file_id", "file_name", "age")
     return aggregate(
-        raw.join(corrected, "file_id"),
+        raw.join(broadcast_if_few(corrected), "file_id"),
         ["file_name", *dataset.columns],
         old_copies="count_if(age = 2)",
         new_copies="count_if(age = 1)",
@@ -87,7 +134,8 @@ def earnings_history(log: DataFrame, raw: DataFrame, feed: Dataset) -> DataFrame
     segment = id_segment(entries, "id")
     versions = SegmentedWindow(FILE, ["id"], segment).with_neighbours(entries, "id")
     postings = clean_rows(raw, versions, feed).selectExpr(
-        *SOURCE_DAY, "stack(2, file_id, bigint(raw_earnings), next, -bigint(raw_earnings)) AS (id, amount)"
+        *SOURCE_DAY,
+        "stack(2, file_id, bigint(raw_earnings), next, -bigint(raw_earnings)) AS (id, amount)",
     )
     changes = aggregate(
         postings.where("id IS NOT NULL AND amount != 0"),
@@ -95,7 +143,8 @@ def earnings_history(log: DataFrame, raw: DataFrame, feed: Dataset) -> DataFrame
         earnings_change="sum(amount)",
     ).where("earnings_change != 0")
     by_id = SegmentedWindow(SOURCE_DAY, ["id"], segment)
-    return by_id.with_neighbours(by_id.with_running_sum(changes, "earnings_change"), "id").selectExpr(
+    states = by_id.with_running_sum(changes, "earnings_change")
+    return by_id.with_neighbours(states, "id").selectExpr(
         *SOURCE_DAY,
         "id AS file_id",
         "running_sum AS raw_earnings",

@@ -22,7 +22,8 @@ def final_operators(operator_mapping: DataFrame) -> DataFrame:
             leaders.selectExpr("name", "name AS target", "0 AS hops"),
         ]
     )
-    return ends.join(leaders.selectExpr("name AS target", "true AS in_cycle"), "target", "left").selectExpr(
+    cycles = leaders.selectExpr("name AS target", "true AS in_cycle")
+    return ends.join(cycles, "target", "left").selectExpr(
         "name AS operator", "target AS final_operator", "hops", "in_cycle IS TRUE AS in_cycle"
     )
 
@@ -34,9 +35,13 @@ def earnings_by_owner(events: DataFrame, operator_mapping: DataFrame) -> DataFra
     )
     found = concurrently(
         events.sparkSession,
-        {"earnings": lambda: checkpoint(earnings), "owners": lambda: final_operators(operator_mapping)},
+        {
+            "earnings": lambda: checkpoint(earnings),
+            "owners": lambda: final_operators(operator_mapping),
+        },
     )
-    owned = found["earnings"].join(found["owners"], "operator", "left").selectExpr(
+    joined = found["earnings"].join(found["owners"], "operator", "left")
+    owned = joined.selectExpr(
         "operator",
         "coalesce(final_operator, operator) AS final_operator",
         *or_zero("hops"),
@@ -55,7 +60,8 @@ def brand_clusters(brand_mapping: DataFrame, clicks: DataFrame) -> DataFrame:
     """
     links = checkpoint(brand_links(brand_mapping))
     anchors = lookup(links, "voluum_brand", name="min(marketing_source)")
-    edges = links.join(anchors, "voluum_brand").selectExpr("marketing_source AS one", "name AS other")
+    anchored = links.join(anchors, "voluum_brand")
+    edges = anchored.selectExpr("marketing_source AS one", "name AS other")
     sources = checkpoint(components(links.selectExpr("marketing_source AS name").distinct(), edges))
 
     brand_clicks = aggregate(clicks, ["voluum_brand"], **sums("clicks"))

@@ -49,11 +49,11 @@ def top_sources(events: DataFrame, places: int = 10) -> DataFrame:
         **sums("raw_earnings"),
     ).where("raw_earnings > 0")
     order = "PARTITION BY month, operator ORDER BY raw_earnings DESC, marketing_source"
-    leaders = with_columns(earning, position=f"row_number() OVER ({order})")
-    return (
-        leaders.where(f"position <= {places}")
-        .join(aggregate(earning, group, total="sum(raw_earnings)"), group)
-        .selectExpr(*group, "position", "marketing_source", "raw_earnings", "raw_earnings / total AS share")
+    ranked = with_columns(earning, position=f"row_number() OVER ({order})")
+    totals = aggregate(earning, group, total="sum(raw_earnings)")
+    leaders = ranked.where(f"position <= {places}").join(totals, group)
+    return leaders.selectExpr(
+        *group, "position", "marketing_source", "raw_earnings", "raw_earnings / total AS share"
     )
 
 
@@ -86,10 +86,6 @@ def earnings_outliers(events: DataFrame, min_days: int = 14, spreads: float = 50
     levelled = with_columns(
         days, usual=f"median(raw_earnings) {by_source}", days=f"count(*) {by_source}"
     ).where(f"days >= {min_days}")
-    return (
-        with_columns(levelled, spread=f"median(abs(raw_earnings - usual)) {by_source}")
-        .where(f"spread > 0 AND abs(raw_earnings - usual) > {spreads} * spread")
-        .selectExpr(
-            *SOURCE_DAY, "raw_earnings", "usual", "spread", "(raw_earnings - usual) / spread AS score"
-        )
-    )
+    scaled = with_columns(levelled, spread=f"median(abs(raw_earnings - usual)) {by_source}")
+    unusual = scaled.where(f"spread > 0 AND abs(raw_earnings - usual) > {spreads} * spread")
+    return with_columns(unusual, score="(raw_earnings - usual) / spread").drop("days")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from earnmark.datasets import MANUAL, NETWORK, SCRAPERS, Dataset
 from earnmark.functions.text import read_date, read_integer
+from earnmark.operators.calendar import Calendar
 from earnmark.operators.frames import aggregate, or_zero, stack, sums, with_columns
 from earnmark.operators.mappings import under_standard_name
 
@@ -93,8 +94,29 @@ def calendar_coverage(rows: DataFrame, feeds: Sequence[Dataset], days: DataFrame
     )
 
 
+def silent_sources(rows: DataFrame, calendar: Calendar, min_days: int = 14) -> DataFrame:
+    """The sources that a ``dataset`` has stopped reporting by the end of the calendar.
+
+    A source needs ``min_days`` days with rows to have a rhythm. It is silent once it has been
+    missing for more than a week, and for more than twice its longest earlier pause.
+    """
+    source = ["dataset", "marketing_source"]
+    named = rows.where(f"marketing_source IS NOT NULL AND {calendar.covers()}")
+    previous = "lag(date) OVER (PARTITION BY dataset, marketing_source ORDER BY date)"
+    days = named.selectExpr(*source, "date").distinct()
+    return aggregate(
+        with_columns(days, pause=f"datediff(date, {previous})"),
+        source,
+        active_days="count(*)",
+        last_date="max(date)",
+        longest_pause="max(pause)",
+        silent_days=f"datediff(DATE'{calendar.last}', max(date))",
+    ).where(f"active_days >= {min_days} AND silent_days > greatest(7, 2 * longest_pause)")
+
+
 def _profile(rows: DataFrame, feed: Dataset) -> DataFrame:
-    cells = rows.selectExpr(f"posexplode(array({', '.join(feed.columns)})) AS (place, text)", "1 AS copies")
+    texts = f"array({', '.join(feed.columns)})"
+    cells = rows.selectExpr(f"posexplode({texts}) AS (place, text)", "1 AS copies")
     # A null that counts zero times gives every column a row, even if the feed is empty.
     placeholders = rows.sparkSession.range(0, len(feed.columns), numPartitions=1)
     cells = stack([cells, placeholders.selectExpr("int(id) AS place", "0 AS copies")])

@@ -30,7 +30,8 @@ def total_drops(totals: DataFrame) -> DataFrame:
 
     A series' days are searched in an array, which is at most as long as the calendar.
     """
-    series = aggregate(totals, SERIES, days="sort_array(collect_list(struct(date, total_earnings)))")
+    in_order = "sort_array(collect_list(struct(date, total_earnings)))"
+    series = aggregate(totals, SERIES, days=in_order)
     has_fallen = "get(days, i).total_earnings < get(days, i - 1).total_earnings"
     has_recovered = "later > i AND day.total_earnings >= days[i - 1].total_earnings"
     drop = f"""struct(
@@ -51,7 +52,8 @@ def linear_fill(totals: DataFrame) -> DataFrame:
         weighted = f"bigint(previous_total) * (span - {days}) + bigint(total_earnings) * {days}"
         return f"(({weighted}) div span)"
 
-    spans = with_columns(with_previous_total(totals), span="coalesce(datediff(date, previous_date), 1)")
+    readings = with_previous_total(totals)
+    spans = with_columns(readings, span="coalesce(datediff(date, previous_date), 1)")
     return with_columns(spans, step="explode(sequence(1, span))").selectExpr(
         *SERIES,
         "date_sub(date, span - step) AS date",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from earnmark.operators.frames import MONTH, aggregate, sums
+from earnmark.operators.frames import MONTH, aggregate, sums, with_columns
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six of them away.
 _REGISTER_BITS = 14
@@ -53,7 +53,7 @@ def heavy_pairs(rows: DataFrame, one_in: int = 1000) -> DataFrame:
     pair = "coalesce(hex(marketing_source), '-') || ',' || coalesce(hex(operator), '-')"
     counters = 10 * one_in
     groups = aggregate(
-        rows.selectExpr(f"{pair} AS pair", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"),
+        with_columns(rows, pair=pair, merge_group=f"spark_partition_id() % {_MERGE_GROUPS}"),
         ["merge_group"],
         sketch=f"approx_top_k_accumulate(pair, {counters})",
         total_rows="count(*)",
@@ -61,7 +61,8 @@ def heavy_pairs(rows: DataFrame, one_in: int = 1000) -> DataFrame:
     merged = aggregate(
         groups, ["true"], sketch=f"approx_top_k_combine(sketch, {counters})", **sums("total_rows")
     )
-    leaders = merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
+    items = f"inline(approx_top_k_estimate(sketch, {2 * one_in}))"
+    leaders = merged.selectExpr("total_rows", items)
     return leaders.where(f"count * {one_in} >= total_rows").selectExpr(
         "string(unhex(nullif(split_part(item, ',', 1), '-'))) AS marketing_source",
         "string(unhex(nullif(split_part(item, ',', 2), '-'))) AS operator",

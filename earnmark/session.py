@@ -16,8 +16,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these. The library gives no broadcast hints: Spark broadcasts a side only
-# when its size is under the threshold, and otherwise shuffles and splits skewed partitions.
+# No result depends on these. Adaptive execution is what splits the crowded partitions of a join.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -4,6 +4,7 @@ Spark's own file sources hide names that start with ``_``, treat ``[`` and ``*``
 and cannot split a file whose records may span lines. Deliveries do all of that.
 """
 
+import functools
 import posixpath
 import re
 import sys
@@ -23,11 +24,12 @@ _SCAN_BYTES = 1 << 16
 _BATCH_BYTES = 1 << 24
 
 
-def list_folders(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """List every file below each ``folder``. The empty name stands for the root's own files."""
+def list_folders(uri: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """List the files in each ``folder``. The empty name stands for the root's own files."""
     files, root = _open(uri)
     for row in _rows(batches):
-        selector = fs.FileSelector(posixpath.join(root, row["folder"]), recursive=bool(row["folder"]))
+        folder = posixpath.join(root, row["folder"])
+        selector = fs.FileSelector(folder, recursive=recursive and row["folder"] != "")
         found = [info for info in files.get_file_info(selector) if info.is_file]
         yield pa.record_batch(
             {
@@ -70,12 +72,13 @@ def read_blocks(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 def write_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` to its ``path``. A repeated task writes the same bytes again."""
     files, root = _open(uri)
+    make_folder = functools.cache(files.create_dir)
     for batch in batches:
         for row in batch.to_pylist():
             if {"", ".", ".."} & set(row["path"].split("/")):
                 raise ValueError(f"not a plain relative path: {row['path']!r}")
             target = posixpath.join(root, row["path"])
-            files.create_dir(posixpath.dirname(target))
+            make_folder(posixpath.dirname(target))
             with files.open_output_stream(target, compression=None) as file:
                 file.write(row["content"])
         yield batch.select(["path"])
@@ -100,7 +103,8 @@ def _whole_records(file: pa.NativeFile, span: dict) -> bytes:
 def _next_record(file: pa.NativeFile, position: int, quoted: bool, size: int) -> int:
     """Where the record after the first unquoted line end at or behind ``position`` starts."""
     for offset in range(position, size, _SCAN_BYTES):
-        for match in re.finditer(rb'["\r\n]', file.read_at(min(_SCAN_BYTES, size - offset), offset)):
+        chunk = file.read_at(min(_SCAN_BYTES, size - offset), offset)
+        for match in re.finditer(rb'["\r\n]', chunk):
             if match[0] == b'"':
                 quoted = not quoted
             elif not quoted:

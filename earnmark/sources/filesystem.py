@@ -29,10 +29,6 @@ class Folder:
         """Whether ``name`` exists and is a folder."""
         return self._fs.isDirectory(self._at(name))
 
-    def names(self, folder: str = ".") -> list[str]:
-        """The sorted names directly inside ``folder``; none if it is missing."""
-        return sorted(status.getPath().getName() for status in self._list(folder))
-
     def folder_names(self, folder: str = ".") -> list[str]:
         """The sorted names of the folders directly inside ``folder``."""
         return sorted(s.getPath().getName() for s in self._list(folder) if s.isDirectory())

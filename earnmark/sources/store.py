@@ -119,14 +119,17 @@ class Store:
 
     def reload(self) -> None:
         """Catch up with what other runs have committed."""
-        if self._commit_number and not self._folder.exists(_commit_file(self._commit_number + 1)):
-            return
-        commits = [name for name in self._folder.names(COMMITS) if name.endswith(".json")]
-        if commits:
-            state = json.loads(self._folder.read_text(f"{COMMITS}/{commits[-1]}"))
+        # Commits are numbered without gaps, so the latest is found without listing them all.
+        latest, stride = self._commit_number, 1
+        while stride:
+            if self._folder.exists(_commit_file(latest + stride)):
+                latest, stride = latest + stride, 2 * stride
+            else:
+                stride //= 2
+        if latest > self._commit_number:
+            state = json.loads(self._folder.read_text(_commit_file(latest)))
             self._tables = {name: Table(**table) for name, table in state["tables"].items()}
-            self._marks = state["marks"]
-            self._commit_number = int(commits[-1].removesuffix(".json"))
+            self._marks, self._commit_number = state["marks"], latest
 
     @contextmanager
     def exclusive(self, wait: float = 0) -> Iterator[None]:

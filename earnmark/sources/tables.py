@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from earnmark.datasets import SCHEMAS
 from earnmark.sources.filesystem import Folder
 
+# The most input that one batch of a stream takes on.
+BATCH_BYTES = 256 << 30
+
 
 @dataclass(frozen=True)
 class Table:
@@ -69,11 +72,14 @@ class TableFolder:
         """The rows of a table."""
         return self.table(name).read(self.spark)
 
-    def stream(self, name: str, batches: int = 3) -> DataFrame:
-        """A table's files as a stream, with those already there spread over ``batches``."""
-        files_per_batch = max(math.ceil(len(self.read(name).inputFiles()) / batches), 1)
+    def stream(self, name: str, batches: int | None = None) -> DataFrame:
+        """A table's files as a stream. Those already there may be spread over some ``batches``."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if batches:
+            files_per_batch = math.ceil(len(self.read(name).inputFiles()) / batches)
+            reader = reader.option("maxFilesPerTrigger", max(files_per_batch, 1))
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         if self._folder.is_folder(f"{name}.parquet"):
             # Without this, a stream ignores files that are a week older than the newest it saw.
             reader = reader.option("maxFileAge", "36500d")

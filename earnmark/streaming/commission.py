@@ -66,12 +66,14 @@ def maintain_reported_commission(
     earnings yet. The deal is applied to those totals, so a flat fee counts once.
     """
     views = Views(store)
-    versions, brand_mapping, deals = views["current_files"], views["brand_mapping"], views["deal_book"]
+    versions, brand_mapping = views["current_files"], views["brand_mapping"]
+    deals = views["deal_book"]
     activity = PartitionedTable(store, ACTIVITY, layout)
     commission = PartitionedTable(store, LIVE_COMMISSION, layout)
 
     def stage_totals(summed: DataFrame) -> dict[str, Table]:
-        clean = {feed: summed.where(f"date IS NOT NULL AND {of_datasets([feed])}") for feed in _FEEDS}
+        sound = summed.where("date IS NOT NULL")
+        clean = {feed: sound.where(of_datasets([feed])) for feed in _FEEDS}
         events = reported.event_rows(clean[NETWORK], clean[MANUAL])
         parts = reported.activity_parts(events, clean[CLICKS], brand_mapping)
         totals, touched = activity.merged(parts, reported.sum_activity)

@@ -10,7 +10,13 @@ from earnmark.operators.cleanse import clean_rows, rejected_rows
 from earnmark.operators.frames import aggregate, stack, sums
 from earnmark.operators.reported import EVENT_MEASURES, SOURCE_DAY
 from earnmark.operators.versions import current_versions, rows_of_versions
-from earnmark.plans.partitions import BY_MONTH, PartitionedTable, in_partitions, stage_summaries
+from earnmark.plans.partitions import (
+    BY_MONTH,
+    PARTITION,
+    PartitionedTable,
+    in_partitions,
+    stage_summaries,
+)
 from earnmark.session import concurrently
 from earnmark.sources.store import Store
 from earnmark.streaming.batches import Changes, appending, write_to_store
@@ -40,6 +46,7 @@ def maintain_daily_earnings(
         if WAITING in store:
             rows = rows.unionByName(store.read(WAITING))
         waiting = rows.join(known.selectExpr("id AS file_id"), "file_id", "anti")
+        rejected = rejected_rows(rows, versions, NETWORK)
         file_sums = aggregate(
             clean_rows(rows, versions, NETWORK),
             ["file_id", *SOURCE_DAY],
@@ -50,9 +57,9 @@ def maintain_daily_earnings(
             store.spark,
             {
                 WAITING: partial(store.stage, WAITING, waiting),
-                REJECTED: partial(appending, store, REJECTED, rejected_rows(rows, versions, NETWORK)),
+                REJECTED: partial(appending, store, REJECTED, rejected),
                 "added": partial(stage_summaries, store, PER_FILE, file_sums, layout),
-                "withdrawn": partial(_withdrawn_partitions, store, versions, layout),
+                "withdrawn": partial(_withdrawn_partitions, store, versions),
             },
         )
         added, touched = staged.pop("added")
@@ -66,10 +73,10 @@ def maintain_daily_earnings(
     return write_to_store(stack([network, log]), store, LIVE_EARNINGS, stage_batch, layout)
 
 
-def _withdrawn_partitions(store: Store, versions: DataFrame, layout: str) -> set[str]:
+def _withdrawn_partitions(store: Store, versions: DataFrame) -> set[str]:
     """The partitions with sums of versions that counted before this batch and no longer do."""
     if ENTRIES not in store:
         return set()
     superseded = current_versions(store.read(ENTRIES)).join(versions, "id", "anti")
-    partitions = rows_of_versions(store.read(PER_FILE), superseded).selectExpr(layout).distinct()
+    partitions = rows_of_versions(store.read(PER_FILE), superseded).selectExpr(PARTITION).distinct()
     return {row[0] for row in partitions.collect()}

@@ -6,11 +6,12 @@ Everything here, including the damaged files and the hostile formulas, is made u
 import random
 from datetime import date, datetime, timedelta
 
-from earnmark.datasets import DATASETS, FEEDS, LANDING_ARCHIVE, LOAD_LOG, SNAPSHOTS, Dataset
+from earnmark.datasets import CLICKS, DATASETS, FEEDS, LANDING_ARCHIVE, LOAD_LOG, SNAPSHOTS, Dataset
 
-ODD_NAMES = [None, "", "NULL", " a", "A", 'q"u,o\nte', "\u00e9", "e\u0301", "\U0001f600", "\uffff", "o'k\\"]
+UNICODE_NAMES = ["\u00e9", "e\u0301", "\U0001f600", "\uffff"]
+ODD_NAMES = [None, "", "NULL", " a", "A", 'q"u,o\nte', *UNICODE_NAMES, "o'k\\"]
 SOURCES = ["a", "a", "a", "a", "b", "b", "c", "d", "Default", *ODD_NAMES]
-OPERATORS = ["x", "x", "x", "x", "y", "y", "z", "ring1", "tail", "self", None, "", "X", "\U0001f600"]
+OPERATORS = [*"xxxxyyz", "ring1", "tail", "self", None, "", "X", "\U0001f600"]
 BRANDS = ["p", "p", "q", "r", "s", "a", "lonely", None, ""]
 
 DAYS = [
@@ -25,7 +26,8 @@ ODD_DATES = [
     *("\t2024-01-25", "2024-01-25\n", "2024-01-25x", "2024-01-255", "2024-01-25 \n/", "2024/1-25T"),
 ]
 ODD_NUMBERS = [
-    *(None, None, None, None, None, None, "", " ", "NULL", "1.0", "1e2", "+", "-", "1 2", "\t1", "1\n"),
+    *[None] * 6,
+    *("", " ", "NULL", "1.0", "1e2", "+", "-", "1 2", "\t1", "1\n"),
     *("４２", "2147483647", "-2147483648", "2147483648", "+7", " 7  ", "-0", "0000000000007"),
 ]
 FORMULAS = [
@@ -39,7 +41,8 @@ FORMULAS = [
 OPERATOR_LINKS = [
     *(("x", "X"), ("x", "X"), ("x", "Y"), ("y", None), ("y", "Y"), (None, "Z"), ("z", None)),
     *(("X", "owner"), ("owner", "top"), ("self", "self"), ("", "\uffff"), ("", "\U0001f600")),
-    *(("tail", "a tail"), ("a tail", "ring2"), ("ring1", "ring2"), ("ring2", "ring3"), ("ring3", "ring1")),
+    *(("tail", "a tail"), ("a tail", "ring2")),
+    *(("ring1", "ring2"), ("ring2", "ring3"), ("ring3", "ring1")),
 ]
 
 
@@ -62,6 +65,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         # Rows that were never logged, and rows under another feed's entry.
         for file_id in (next(ids), tables[LOAD_LOG][chance.randrange(60)][0]):
             tables[feed.table] += [(*row, file_id) for row in _rows(feed, chance)[:3]]
+    for name in ("sent again.csv", "sent again.csv", "and again.csv"):
+        file_id, clicks = next(ids), tables[CLICKS.table]
+        tables[LOAD_LOG].append((file_id, CLICKS.name, name, chance.choice(times)))
+        clicks += [(*row[:-1], file_id) for row in clicks if row[-1] == clicks[0][-1]]
     files = _deliveries(names, chance)
     tables[LANDING_ARCHIVE] = [(path, chance.choice(times), text) for path, text in files.items()]
     for rows in tables.values():
@@ -71,7 +78,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
 def _rows(dataset: Dataset, chance: random.Random) -> list[tuple]:
     if dataset.name == "central_mapping":
-        return [(*link, chance.choice([None, "US"])) for link in OPERATOR_LINKS if chance.random() < 0.95]
+        links = [link for link in OPERATOR_LINKS if chance.random() < 0.95]
+        return [(*link, chance.choice([None, "US"])) for link in links]
     count = 14 if dataset.name == "voluum_mapper" else 40
     rows = [tuple(_value(dataset, name, chance) for name in dataset.columns) for _ in range(count)]
     return rows + chance.choices(rows, k=count // 4)
@@ -113,5 +121,5 @@ def _deliveries(names: list[str], chance: random.Random) -> dict[str, str]:
         for number, damage in enumerate(["\n\n", '\n"open', "\nshort", "\n" + "," * 9]):
             files[f"{feed.name}/{'Late' if number == 0 else number}.csv"] = csv(feed) + damage
     for snapshot in SNAPSHOTS:
-        files[chance.choice([f"{snapshot.name}.csv"] * 2 + [f"{snapshot.name}/more.csv"])] = csv(snapshot)
+        files[snapshot.name + chance.choice([".csv", ".csv", "/more.csv"])] = csv(snapshot)
     return files

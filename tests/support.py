@@ -96,7 +96,6 @@ def deliver(folder: Path, files: Mapping[str, str | bytes]) -> None:
 
 def read_by_character(text: str, width: int) -> list[list[str | None]] | None:
     """A CSV file's records after the header, or nothing if it isn't well-formed."""
-    text = text.replace("\r\n", "\n").replace("\r", "\n")
     records, fields, value, quoted, last = [], [], None, False, ""
     for character in text if text.endswith("\n") else text + "\n":
         if character == '"':

@@ -13,8 +13,8 @@ from tests.support import bag, frame, log_of, session_settings, write_tables
 DAY = date(2024, 3, 8)
 GOOD_DATES = ["2024-03-08", "2024/3/8", "  2024/03-08", "2024-03-08T25:61", "2024-3-8 00:00:5\n"]
 BAD_DATES = [
-    *("", "NULL", "2024-03", "08.03.2024", "2023-02-29", "0000-01-01", "12024-03-08", "+2024-03-08"),
-    *("\t2024-03-08", "2024-03-08\n", "2024-03-081", "2024-03-08t00", "２０２４-03-08"),
+    *("", "NULL", "2024-03", "08.03.2024", "2023-02-29", "0000-01-01", "12024-03-08"),
+    *("+2024-03-08", "\t2024-03-08", "2024-03-08\n", "2024-03-081", "2024-03-08t00", "２０２４-03-08"),
 ]
 GOOD_INTEGERS = {"7": 7, " +7  ": 7, "-0": 0, "0" * 30 + "7": 7, "-2147483648": -(2**31)}
 BAD_INTEGERS = ["", " ", "-", "x", "NULL", "7.0", "1e3", "1 000", "\t7", "7\n", "４", "2147483648"]

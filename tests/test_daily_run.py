@@ -24,7 +24,9 @@ FIRST_DAY = {
     "central_mapping.csv": "variant,standard,country\nAcme UK,ACME,GB\nacme,ACME,GB\n",
     "voluum_mapper.csv": "brand,source\nblog brand,blog\n",
     "voluum/2024-05-01.csv": "h\n2024/05/01 00:00:7,blog brand,10\n2024-05-02,blog brand,3\n",
-    "routy/2024-05-01.csv": "h\n,blog,Acme UK,GB,NULL,40,2,1\n,blog,acme,GB,NULL,20,1,0\n,forum,Zed,,,7,1,0\n",
+    "routy/2024-05-01.csv": (
+        "h\n,blog,Acme UK,GB,NULL,40,2,1\n,blog,acme,GB,NULL,20,1,0\n,forum,Zed,,,7,1,0\n"
+    ),
     "manual/2024-05-02.csv": "h\n2024-05-02,blog,Zed,30,1,1\n2024-05-02,blog,Zed,n/a,1,1\n",
     "scrapers/2024-05-01.csv": "h\n,blog,acme,GB,100,10\n",
     "scrapers/2024-05-03.csv": "h\n,blog,acme,GB,151,20\n",
@@ -61,13 +63,15 @@ def test_corrections_and_new_deals_reach_past_days(store, inbox, landing):
 
     deliver(inbox, {"routy/2024-05-01.csv": "h\n,blog,acme,GB,NULL,11,1,0\n"})
     assert "scraper_gap_fill" in run_day(store, landing, CALENDAR).refresh.skipped
-    assert totals(store) == bag([(1, "blog", 5, 0, 5), (2, "blog", 15, 12, 27), (3, "blog", None, 13, 13)])
+    assert totals(store) == bag(
+        [(1, "blog", 5, 0, 5), (2, "blog", 15, 12, 27), (3, "blog", None, 13, 13)]
+    )
 
     longer = refresh(store, calendar=Calendar(CALENDAR.first, date(2024, 5, 4)))
     assert longer.rebuilt == ["calendar_days", "scraper_gap_fill", *SOURCE_TABLES[1:]]
 
 
-def test_a_run_that_fails_between_models_is_finished_by_the_next(spark, store, inbox, landing, monkeypatch):
+def test_the_next_run_finishes_one_that_failed(spark, store, inbox, landing, monkeypatch):
     deliver(inbox, FIRST_DAY)
     tables, stage = ["clean_voluum", "mapped_clicks"], store.stage
 

@@ -36,7 +36,10 @@ def outcomes(request, spark, awkward, tmp_path_factory):
         if item.function is test_query_returns_what_its_definition_states
     ]
     with ThreadPoolExecutor(6) as pool:
-        return {(tables, name): pool.submit(check, spark, folders[tables], name) for tables, name in cases}
+        return {
+            (tables, name): pool.submit(check, spark, folders[tables], name)
+            for tables, name in cases
+        }
 
 
 @pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])

@@ -47,11 +47,12 @@ def random_formula(chance, depth):
         return operator + text, 3, lambda day: apply(operator, 0, value(day))
     binds = 1 if operator in "+-" else 2
     (left_text, left), (right_text, right) = operand(binds), operand(binds + 1)
-    return f"{left_text} {operator}{right_text}", binds, lambda day: apply(operator, left(day), right(day))
+    text = f"{left_text} {operator}{right_text}"
+    return text, binds, lambda day: apply(operator, left(day), right(day))
 
 
 @pytest.mark.parametrize("compiled_shapes", [1, 120])
-def test_generated_code_and_the_fold_agree_with_direct_evaluation(spark, monkeypatch, compiled_shapes):
+def test_generated_code_and_the_fold_equal_direct_evaluation(spark, monkeypatch, compiled_shapes):
     monkeypatch.setattr(deals, "COMPILED_SHAPES", compiled_shapes)
     chance = random.Random(5)
     terms, expected = [], []
@@ -96,10 +97,10 @@ def test_the_deal_in_force_and_the_floor(spark):
         ("per click", "x", "visits / clicks"),
         (None, "nobody's", "99"),
     ]
-    sources = ["two", "broken", "fee", "per click", None]
-    days = frame(spark, DAYS, [(source, -1 if source == "per click" else 20, 3, 0, 0) for source in sources])
-    priced = book(spark, terms).with_commission(days).select("marketing_source", "deal", "commission")
-    assert bag(priced) == bag(
+    earnings = {"two": 20, "broken": 20, "fee": 20, "per click": -1, None: 20}
+    days = frame(spark, DAYS, [(source, amount, 3, 0, 0) for source, amount in earnings.items()])
+    priced = book(spark, terms).with_commission(days)
+    assert bag(priced.select("marketing_source", "deal", "commission")) == bag(
         [
             ("two", None, 10),
             ("broken", "fallback", 21),

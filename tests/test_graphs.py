@@ -33,7 +33,8 @@ def test_components_of_long_paths_need_few_passes(spark, monkeypatch):
     chance = random.Random(9)
     shuffled = [f"a{number:04}" for number in chance.sample(range(1000), 300)]
     ascending, star = ([f"{letter}{n:04}" for n in range(300)] for letter in "bc")
-    edges = [*zip(shuffled, shuffled[1:]), *zip(ascending, ascending[1:]), *((star[-1], n) for n in star)]
+    edges = [*zip(shuffled, shuffled[1:]), *zip(ascending, ascending[1:])]
+    edges += [(star[-1], name) for name in star]
     groups = [shuffled, ascending, star, ["alone"]]
     nodes = frame(spark, "name string", [(name,) for group in groups for name in group])
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 
@@ -19,7 +20,8 @@ def random_file(chance: random.Random) -> str:
     lines = [",".join(chance.choices(pieces, k=2)) for _ in range(chance.randint(0, 6))]
     text = "".join(line + chance.choice(["\n", "\r\n", "\r"]) for line in lines)
     place = chance.randint(0, len(text))
-    return chance.choice([text, text, text[:place], text[:place] + chance.choice('",\n') + text[place:]])
+    disturbed = text[:place] + chance.choice('",\n') + text[place:]
+    return chance.choice([text, text, text[:place], disturbed])
 
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 7, 1])
@@ -27,7 +29,9 @@ def test_files_read_the_same_however_they_are_cut_into_blocks(spark, store, inbo
     chance = random.Random(block_bytes)
     files = {f"{number}.csv": random_file(chance) for number in range(200)}
     deliver(inbox / BRAND_MAPPING.name, files)
-    sound = {n: rows for n, text in files.items() if (rows := read_by_character(text, 2)) is not None}
+    unix = {name: re.sub("\r\n?", "\n", text) for name, text in files.items()}
+    expected = {name: read_by_character(text, width=2) for name, text in unix.items()}
+    sound = {name: rows for name, rows in expected.items() if rows is not None}
 
     load = load_files(store, LandingFolder(spark, str(inbox), block_bytes))
 
@@ -79,7 +83,7 @@ def test_a_stopped_load_has_changed_nothing(spark, store, inbox, landing):
 
 def test_a_new_file_never_inherits_unlogged_rows(spark, tmp_path, inbox, landing):
     leftovers = [("2024-03-01", "leftover", "9", file_id) for file_id in range(2, 9)]
-    folder = write_tables(tmp_path / "tables", file_load_log=log_of("voluum/a.csv"), raw_voluum=leftovers)
+    folder = write_tables(tmp_path, file_load_log=log_of("voluum/a.csv"), raw_voluum=leftovers)
     store = open_copy(spark, folder)
     deliver(inbox, {"voluum/2024-03-01.csv": "h\n,new,1\n"})
     load_files(store, landing)

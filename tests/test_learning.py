@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -27,10 +28,12 @@ def test_the_forecast_beats_the_baseline(spark, size):
     query = """SELECT marketing_source,
             2 * coalesce(sum(raw_earnings) FILTER (date BETWEEN '2024-02-23' AND '2024-02-29'), 0),
             coalesce(sum(raw_earnings) FILTER (date BETWEEN '2024-03-01' AND '2024-03-14'), 0)
-        FROM defined WHERE marketing_source IS NOT NULL GROUP BY 1 HAVING min(date) < '2024-03-01'"""
+        FROM defined WHERE marketing_source IS NOT NULL
+        GROUP BY 1 HAVING min(date) < '2024-03-01'"""
     result = forecast_earnings(open_views(spark, supplied(size))["clean_routy"], FORECAST_START)
     rows = result.rows.collect()
-    assert bag(result.rows.drop("forecast")) == bag(defined_rows(supplied(size), "network_events", query))
+    expected = defined_rows(supplied(size), "network_events", query)
+    assert bag(result.rows.drop("forecast")) == bag(expected)
     assert result.forecast_error == sum(abs(row.forecast - row.actual) for row in rows)
     assert result.forecast_error <= 0.95 * result.baseline_error
 
@@ -38,8 +41,8 @@ def test_the_forecast_beats_the_baseline(spark, size):
 def test_the_forecast_sees_neither_the_future_nor_the_row_order(spark, awkward):
     network = open_views(spark, awkward)["clean_routy"]
     past = network.where(f"date < '{FORECAST_START}'").repartition(5)
-    whole, blind = (forecast_earnings(rows, FORECAST_START).rows.drop("actual") for rows in (network, past))
-    assert bag(whole) == bag(blind)
+    whole, blind = (forecast_earnings(rows, FORECAST_START).rows for rows in (network, past))
+    assert bag(whole.drop("actual")) == bag(blind.drop("actual"))
     assert all(row.forecast is not None for row in whole.collect())
 
 
@@ -68,13 +71,14 @@ def test_points_on_a_line_are_told_from_points_next_to_one(spark):
     assert fits == {"line": (30, None, None, None, None), "near": (31, -top, 1, 1, 0)}
 
 
-@pytest.mark.parametrize(("size", "seed_points"), [("sf0.001", 2048), ("sf0.01", 2048), ("sf0.01", 12)])
+@pytest.mark.parametrize("size, seed_points", [("sf0.001", 2048), ("sf0.01", 2048), ("sf0.01", 12)])
 def test_segments_are_tight_and_settled(spark, monkeypatch, size, seed_points):
     monkeypatch.setattr(segments, "SEED_POINTS", seed_points)
     rows = insights.source_segments(spark, supplied(size)).collect()
     query = """SELECT marketing_source, coalesce(sum(visits), 0), coalesce(sum(signups), 0),
         coalesce(sum(raw_earnings), 0) FROM defined WHERE marketing_source IS NOT NULL GROUP BY 1"""
-    assert bag(row[:4] for row in rows) == bag(defined_rows(supplied(size), "network_events", query))
+    expected = defined_rows(supplied(size), "network_events", query)
+    assert bag(row[:4] for row in rows) == bag(expected)
 
     points = np.log1p(np.maximum([row[1:4] for row in rows], 0))
     labels = np.array([row.segment for row in rows])
@@ -82,7 +86,7 @@ def test_segments_are_tight_and_settled(spark, monkeypatch, size, seed_points):
     centres = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == labels).mean() >= 0.98
-    assert ((points - centres[labels]) ** 2).sum() <= 0.2 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[labels]) ** 2).sum() <= 0.2 * len(points) * points.var(axis=0).sum()
 
 
 def test_segments_do_not_depend_on_the_layout_of_the_rows(spark):
@@ -94,8 +98,8 @@ def test_segments_do_not_depend_on_the_layout_of_the_rows(spark):
 
 def test_equal_points_share_a_segment(spark):
     rows = [("a", 0, 0, -5), ("b", None, 0, 0), ("c", 9, 9, 9), (None, 1, 1, 1)]
-    found = segments.segment_sources(frame(spark, SOURCES, rows)).select("marketing_source", "segment")
-    assert dict(found.collect()) == {"a": 0, "b": 0, "c": 1}
+    found = segments.segment_sources(frame(spark, SOURCES, rows))
+    assert dict(found.select("marketing_source", "segment").collect()) == {"a": 0, "b": 0, "c": 1}
 
 
 def test_held_out_spellings_get_their_operator(spark):
@@ -108,15 +112,23 @@ def test_held_out_spellings_get_their_operator(spark):
 
     rows = insights.operator_name_matching(spark, folder).collect()
 
-    assert bag(row[:2] for row in rows) == bag((name, name in held_out) for name in [*held_out, *unmapped])
+    expected = [(name, name in held_out) for name in [*held_out, *unmapped]]
+    assert bag(row[:2] for row in rows) == bag(expected)
     for row in rows:
-        assert (0 < row.confidence <= 1 and spellings[row.suggestion] - held_out) or row[2:] == (None, 0)
+        if row.suggestion is None:
+            assert row.confidence == 0
+        else:
+            assert 0 < row.confidence <= 1 and spellings[row.suggestion] - held_out
     hits = sum(row.operator in spellings[row.suggestion] for row in rows if row.held_out)
     assert hits >= 0.9 * len(held_out)
 
 
 def test_suggestions_survive_typing_errors_and_leave_strangers_alone(spark):
-    examples = [("Northwind Bets DE", "NORTH_DE"), ("Northwind Bets FR", "NORTH_FR"), ("Sunpeak Bets DE", "SUN")]
+    examples = [
+        ("Northwind Bets DE", "NORTH_DE"),
+        ("Northwind Bets FR", "NORTH_FR"),
+        ("Sunpeak Bets DE", "SUN"),
+    ]
     # Made-up misspellings.
     expected = {
         "NÖRTHWIND\xa0bets (fr)": "NORTH_FR",
@@ -157,11 +169,12 @@ def test_hidden_days_are_estimated_better_than_by_a_straight_line(spark):
 def test_an_outage_with_a_reset_is_estimated_from_history_and_clicks(spark):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(90)]
     clicks = {day: 30 if n % 3 == 0 else 10 for n, day in enumerate(days)}
-    totals = [("s", "x", day, sum(clicks[d] for d in days[: n + 1])) for n, day in enumerate(days[:85])]
+    totals = [("s", "x", day, total) for day, total in zip(days[:85], accumulate(clicks.values()))]
     estimates = estimate_outages(
         frame(spark, TOTALS, [*totals, ("s", "x", days[-1], 0)]),
         frame(spark, CLICKS, [(day, "s", count) for day, count in clicks.items()]),
     ).collect()
-    assert sorted((row.date, row.method) for row in estimates) == [(day, "history") for day in days[85:]]
+    assert sorted(row.date for row in estimates) == days[85:]
     for row in estimates:
+        assert row.method == "history"
         assert row.estimated_earnings == pytest.approx(clicks[row.date], rel=0.1)

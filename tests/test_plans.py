@@ -5,6 +5,7 @@ import re
 import pytest
 
 from earnmark.datasets import CLICKS
+from earnmark.operators import frames
 from earnmark.operators.cleanse import clean_rows
 from earnmark.operators.mappings import under_standard_name
 from earnmark.operators.reconcile import reconcile_repeated
@@ -34,8 +35,19 @@ def test_models_stay_in_the_jvm_and_need_no_broadcast_or_single_task(spark, plan
     views = open_views(spark, supplied("sf0.001"), CALENDAR)
     with session_settings(spark, NOTHING_FITS_A_BROADCAST):
         for name in ALL_TABLES:
-            found = re.findall("Broadcast|Cartesian|SinglePartition|Python|InArrow", plan_of(views[name]))
-            assert not found, name
+            plan = plan_of(views[name])
+            assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|InArrow", plan), name
+
+
+@pytest.mark.parametrize("limit, is_broadcast", [(1000, True), (999, False)])
+def test_a_broadcast_beyond_the_usual_size_needs_a_count(
+    spark, plan_of, monkeypatch, limit, is_broadcast
+):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 1)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", limit)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        joined = spark.range(5000).join(frames.broadcast_if_few(spark.range(1000)), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
 def test_each_value_is_parsed_once_and_unused_columns_are_not_read(spark, plan_of):
@@ -51,7 +63,9 @@ def test_rankings_are_cut_before_the_shuffle(spark, plan_of, query):
 
 
 def crowded_file(rows, keys):
-    raw = rows.selectExpr("'2024-01-01' date", "string(id) voluum_brand", "'1' clicks", "key file_id")
+    raw = rows.selectExpr(
+        "'2024-01-01' AS date", "string(id) AS voluum_brand", "'1' AS clicks", "key AS file_id"
+    )
     versions = keys.selectExpr("key AS id", "string(key) AS file_name")
     return clean_rows(raw, versions, CLICKS).groupBy("file_id").agg({"voluum_brand": "max"})
 
@@ -68,7 +82,8 @@ def crowded_day(rows, keys):
 
 @pytest.mark.parametrize("join", [crowded_file, crowded_operator, crowded_day])
 def test_a_key_with_half_of_all_rows_is_split(spark, plan_of, join):
-    rows = spark.range(0, 20_000, numPartitions=6).selectExpr("id", "if(id % 2 = 0, 0, id % 999) AS key")
+    ids = spark.range(0, 20_000, numPartitions=6)
+    rows = ids.selectExpr("id", "if(id % 2 = 0, 0, id % 999) AS key")
     with session_settings(spark, {**NOTHING_FITS_A_BROADCAST, **TINY_PARTITIONS}):
         joined = join(rows, spark.range(999).selectExpr("id", "id AS key"))
         joined.collect()

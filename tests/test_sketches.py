@@ -28,7 +28,8 @@ def assert_heavy(found, counts: Counter) -> None:
 
 def test_active_sources_are_within_five_percent(spark, folder):
     groups = defaultdict(list)
-    named = f"SELECT {MONTH}, operator, marketing_source FROM defined WHERE marketing_source NOTNULL"
+    named = f"""SELECT {MONTH}, operator, marketing_source
+        FROM defined WHERE marketing_source IS NOT NULL"""
     for month, operator, source in defined_rows(folder, "standardised_earnings_rows", named):
         groups[month, operator].append(source)
         groups[None, operator].append(source)

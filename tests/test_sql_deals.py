@@ -39,8 +39,9 @@ PAID = {
 
 # Made-up hostile and broken formulas, which leave their sources on the default deal.
 REFUSED = [
-    *("reflect('java.lang.System', 'nanoTime')", "(select 1)", "1; select 2", "rand()", "sum(visits)"),
-    *("1.5 -- 2", "1 /* 2 */", "(visits", "1) + (2", "1, 2", "visits clicks", "visits > 1", "date", "*", ""),
+    *("reflect('java.lang.System', 'nanoTime')", "(select 1)", "1; select 2", "rand()"),
+    *("sum(visits)", "1.5 -- 2", "1 /* 2 */", "(visits", "1) + (2", "1, 2", "visits clicks"),
+    *("visits > 1", "date", "*", ""),
     *("(" * 3000 + "1.5" + ")" * 3000, None),
 ]
 

@@ -1,61 +1,54 @@
 """The streams, fed in shuffled pieces with stops in between, against the batch definitions."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from earnmark.datasets import CLICKS, LANDING_ARCHIVE, LOAD_LOG, MANUAL, NETWORK, SCHEMAS, SCRAPERS
+from earnmark.datasets import LANDING_ARCHIVE, LOAD_LOG, NETWORK, SCHEMAS, SCRAPERS
 from earnmark.plans.ingest import RECEIPTS
 from earnmark.plans.models import Views
 from earnmark.plans.partitions import BY_DAY
 from earnmark.queries.inputs import open_copy
+from earnmark.session import concurrently
 from earnmark.sources.store import Store
 from earnmark.sources.tables import TableFolder
 from earnmark.streaming import commission, deltas, earnings, loads
 from earnmark.streaming.batches import catch_up
+from earnmark.streaming.catalog import STREAMS
 from tests.support import arrow_table, assert_as_defined, bag
 
-STREAMS = {
-    "stream_current_files": (loads.maintain_current_files, loads.LIVE_FILES, [LOAD_LOG]),
-    "stream_daily_earnings": (
-        earnings.maintain_daily_earnings,
-        earnings.LIVE_EARNINGS,
-        [NETWORK.table, LOAD_LOG],
-    ),
-    "stream_source_clicks": (
-        commission.maintain_weekly_clicks,
-        commission.LIVE_CLICKS,
-        [CLICKS.table],
-    ),
-    "stream_scraper_deltas": (deltas.maintain_scraper_deltas, deltas.LIVE_DELTAS, [SCRAPERS.table]),
-    "stream_reported_commission": (
-        commission.maintain_reported_commission,
-        commission.LIVE_COMMISSION,
-        [NETWORK.table, MANUAL.table, CLICKS.table],
-    ),
+DEFINITIONS = {
+    loads.LIVE_FILES: "stream_current_files",
+    earnings.LIVE_EARNINGS: "stream_daily_earnings",
+    deltas.LIVE_DELTAS: "stream_scraper_deltas",
+    commission.LIVE_CLICKS: "stream_source_clicks",
+    commission.LIVE_COMMISSION: "stream_reported_commission",
 }
 
 
 class Feeder:
     """Adds files to tables, and runs a stream over them from what its store holds."""
 
-    def __init__(self, store: Store, folder: Path, job, tables: list[str]):
-        self.store, self._folder, self._job, self._tables = store, folder, job, tables
-        for table in tables:
+    def __init__(self, store: Store, folder: Path, stream: str):
+        self.store, self._folder = store, folder
+        self._job, self.tables = STREAMS[stream]
+        for table in self.tables:
             (folder / f"{table}.parquet").mkdir(parents=True)
 
     def add(self, table: str, rows) -> None:
         folder = self._folder / f"{table}.parquet"
-        pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        number = len(list(folder.iterdir()))
+        pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{number}.parquet")
 
     def run(self, stop: str | None = None) -> Store:
         """With ``stop``, fail ``before`` or ``after`` the first batch's commit."""
         store = Store(self.store.spark, self.store.root)
         source, commit = TableFolder(store.spark, str(self._folder)), store.commit
-        writer = self._job(store, *(source.stream(table, batches=1) for table in self._tables))
+        writer = self._job(store, *map(source.stream, self.tables))
         if stop is None:
             catch_up(writer)
             return store
@@ -71,44 +64,46 @@ class Feeder:
         return store
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_order_batches_and_restarts_do_not_matter(spark, awkward, tmp_path, name):
-    job, result, tables = STREAMS[name]
-    feeder = Feeder(open_copy(spark, awkward), tmp_path, job, tables)
-    rows = {table: TableFolder(spark, awkward).read(table).collect() for table in tables}
-    for piece, stop in enumerate(["after", "before", None]):
-        for table in tables:
-            feeder.add(table, rows[table][piece::3])
-        store = feeder.run(stop)
-    assert store.mark(f"stream:{result}") == 2
-    assert_as_defined(store.read(result), awkward, name)
+def test_order_batches_and_restarts_do_not_matter(spark, awkward, tmp_path):
+    def check(name: str) -> None:
+        feeder = Feeder(open_copy(spark, awkward), tmp_path / name, name)
+        rows = {table: TableFolder(spark, awkward).read(table).collect() for table in feeder.tables}
+        for piece, stop in enumerate(["after", "before", None]):
+            for table in feeder.tables:
+                feeder.add(table, rows[table][piece::3])
+            store = feeder.run(stop)
+        assert store.mark(f"stream:{name}") == 2, name
+        assert_as_defined(store.read(name), awkward, DEFINITIONS[name])
+
+    concurrently(spark, {name: partial(check, name) for name in DEFINITIONS})
 
 
 def test_rows_wait_for_their_entry_and_an_empty_correction_withdraws_them(store, tmp_path):
-    feeder = Feeder(store, tmp_path, earnings.maintain_daily_earnings, [NETWORK.table, LOAD_LOG])
+    feeder = Feeder(store, tmp_path, earnings.LIVE_EARNINGS)
     feeder.add(NETWORK.table, [(None, "s", "x", None, None, "7", None, "1", 1)])
     assert feeder.run().read(earnings.LIVE_EARNINGS).count() == 0
 
     feeder.add(NETWORK.table, [(None, "s", "x", None, None, "seven", None, "1", 1)])
     feeder.add(LOAD_LOG, [(1, "routy", "2024-03-01.csv", datetime(2024, 3, 2))])
-    assert bag(feeder.run().read(earnings.LIVE_EARNINGS)) == bag([(date(2024, 3, 1), "s", 1, 7, None, 1)])
+    totals = feeder.run().read(earnings.LIVE_EARNINGS)
+    assert bag(totals) == bag([(date(2024, 3, 1), "s", 1, 7, None, 1)])
 
     feeder.add(LOAD_LOG, [(2, "routy", "2024-03-01.csv", datetime(2024, 3, 3))])
     store = feeder.run()
     assert store.read(earnings.LIVE_EARNINGS).count() == store.read(earnings.WAITING).count() == 0
-    assert [row.original.raw_earnings for row in store.read(earnings.REJECTED).collect()] == ["seven"]
+    assert bag(store.read(earnings.REJECTED).select("original.raw_earnings")) == {("seven",): 1}
 
 
 def test_arriving_files_are_loaded_once_and_the_latest_delivery_counts(store, tmp_path):
     def delivery(day: int, content: str, path: str = "voluum/2024-03-01.csv"):
         return path, datetime(2024, 3, day), content
 
-    feeder = Feeder(store, tmp_path, loads.ingest_arrivals, [LANDING_ARCHIVE])
+    feeder = Feeder(store, tmp_path, RECEIPTS)
     feeder.add(LANDING_ARCHIVE, [delivery(4, "h\n,b,4\n"), delivery(3, "h\n,b,3\n")])
     feeder.run(stop="after")
     # Made up: an outdated delivery, a damaged one, and a root file.
-    late = [delivery(2, "h\n,b,2\n"), delivery(5, 'h\n"', "voluum/cut.csv"), delivery(5, "h\n", "manual.csv")]
-    feeder.add(LANDING_ARCHIVE, late)
+    damaged, ignored = delivery(5, 'h\n"', "voluum/cut.csv"), delivery(5, "h\n", "manual.csv")
+    feeder.add(LANDING_ARCHIVE, [delivery(2, "h\n,b,2\n"), damaged, ignored])
     store = feeder.run()
 
     assert [row.clicks for row in Views(store)["clean_voluum"].collect()] == [4]
@@ -116,7 +111,7 @@ def test_arriving_files_are_loaded_once_and_the_latest_delivery_counts(store, tm
 
 
 def test_a_stream_cannot_change_its_layout(spark, store, tmp_path):
-    feeder = Feeder(store, tmp_path, deltas.maintain_scraper_deltas, [SCRAPERS.table])
+    feeder = Feeder(store, tmp_path, deltas.LIVE_DELTAS)
     feeder.add(SCRAPERS.table, [("2024-03-01", "s", "x", None, "1", "1", 1)])
     readings = TableFolder(spark, str(tmp_path)).stream(SCRAPERS.table)
     with pytest.raises(ValueError, match="cannot change layout"):

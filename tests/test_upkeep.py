@@ -1,6 +1,7 @@
 """Upserts, purges, rollbacks, compaction and publishing. All deliveries are made up."""
 
 from datetime import date, datetime, timezone
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,10 @@ from earnmark.operators.calendar import Calendar
 from earnmark.plans import incremental, maintenance, publish
 from earnmark.plans.ingest import load_files
 from earnmark.plans.models import Views
+from earnmark.plans.partitions import PartitionedTable
 from earnmark.plans.refresh import refresh
 from earnmark.queries.inputs import CALENDAR, open_copy
+from earnmark.session import concurrently
 from earnmark.sources.store import Store
 from tests.support import assert_as_defined, bag, deliver, frame, read_by_character
 
@@ -30,21 +33,24 @@ def stop(*arguments):
     raise KeyboardInterrupt
 
 
-@pytest.mark.parametrize("name", UPSERTS)
-def test_upserts_back_and_forth_in_time_equal_a_rebuild(spark, awkward, name):
-    store, model = open_copy(spark, awkward), UPSERTS[name]
-    for before in (datetime(2024, 3, 1), datetime(2024, 1, 16), None):
-        rows = incremental.apply_loads(store, model, CALENDAR, before)
-    assert_as_defined(rows, awkward, name)
+def test_upserts_back_and_forth_in_time_equal_a_rebuild(spark, awkward):
+    def check(name: str) -> None:
+        store, model = open_copy(spark, awkward), UPSERTS[name]
+        for before in (datetime(2024, 3, 1), datetime(2024, 1, 16), None):
+            rows = incremental.apply_loads(store, model, CALENDAR, before)
+        assert_as_defined(rows, awkward, name)
 
-    applied = store.table(model.name)
-    incremental.apply_loads(store, model, CALENDAR)
-    assert store.table(model.name) == applied
+        applied = store.table(model.name)
+        incremental.apply_loads(store, model, CALENDAR)
+        assert store.table(model.name) == applied, name
 
+    concurrently(spark, {name: partial(check, name) for name in UPSERTS})
 
-def test_an_upsert_rewrites_touched_months_and_removes_emptied_ones(spark, store, inbox, landing, monkeypatch):
+
+def test_an_upsert_rewrites_only_the_touched_months(spark, store, inbox, landing, monkeypatch):
     model = incremental.OPERATOR_COMMISSION
-    deliver(inbox, {"manual/a.csv": "h\n2024-01-05,s,x,1,,\n", "manual/b.csv": "h\n2024-02-05,s,x,2,,\n"})
+    deliver(inbox, {"manual/a.csv": "h\n2024-01-05,s,x,1,,\n"})
+    deliver(inbox, {"manual/b.csv": "h\n2024-02-05,s,x,2,,\n"})
     load_files(store, landing)
     incremental.apply_loads(store, model)
     january = store.table(model.name).only(["2024-01-01"]).folders
@@ -103,16 +109,36 @@ def test_compaction_keeps_every_row(spark, awkward):
     for _ in range(2):
         maintenance.compact(store, NETWORK)
         assert bag(store.read(NETWORK.table)) == rows
-    assert len(store.read(NETWORK.table).inputFiles()) == len(store.table(NETWORK.table).folders) == 4
+    months = store.table(NETWORK.table).partitions
+    assert len(store.read(NETWORK.table).inputFiles()) == len(months) == 4
 
     deleted = {row.id for row in maintenance.purge_superseded(store, now()).collect()}
-    assert bag(store.read(NETWORK.table)) == {row: n for row, n in rows.items() if row[-1] not in deleted}
+    remaining = [row for row in rows.elements() if row[-1] not in deleted]
+    assert bag(store.read(NETWORK.table)) == bag(remaining)
+
+
+def test_consolidation_merges_folders_but_not_those_of_partitions(spark, store):
+    for _ in range(3):
+        store.commit({"numbers": store.appended("numbers", store.stage("numbers", spark.range(2)))})
+    before = store.table("numbers")
+    maintenance.consolidate(store, "numbers")
+    after = store.table("numbers")
+    assert (len(after.folders), after.version) == (1, before.version)
+    assert bag(after.read(spark)) == bag(before.read(spark))
+
+    store.commit({"numbers": PartitionedTable(store, "numbers", "id").stage(spark.range(2))})
+    with pytest.raises(ValueError, match="one folder per partition"):
+        maintenance.consolidate(store, "numbers")
 
 
 def test_a_compaction_that_changes_rows_is_not_committed(spark, awkward, monkeypatch):
     store = open_copy(spark, awkward)
     before, stage = store.table(NETWORK.table), store.stage
-    monkeypatch.setattr(store, "stage", lambda name, rows, **how: stage(name, rows.fillna(""), **how))
+
+    def stage_without_nulls(name, rows, **options):
+        return stage(name, rows.fillna(""), **options)
+
+    monkeypatch.setattr(store, "stage", stage_without_nulls)
     with pytest.raises(RuntimeError, match="would change its rows"):
         maintenance.compact(store, NETWORK)
     assert store.table(NETWORK.table) == before
@@ -120,11 +146,13 @@ def test_a_compaction_that_changes_rows_is_not_committed(spark, awkward, monkeyp
 
 def test_the_strict_gate_keeps_a_blocked_models_earlier_table(store, inbox, landing):
     calendar = Calendar(date(2024, 3, 1), date(2024, 3, 1))
-    deliver(inbox, {"deals.csv": "h\nDefault,,raw_earnings\n", "manual/2024-03-01.csv": "h\n,s,x,4,,\n"})
+    deliver(inbox, {"deals.csv": "h\nDefault,,raw_earnings\n"})
+    deliver(inbox, {"manual/2024-03-01.csv": "h\n,s,x,4,,\n"})
     load_files(store, landing)
     assert all(row.published for row in publish.publish_strictly(store, calendar).collect())
 
-    deliver(inbox, {"manual/2024-03-01.csv": "h\n,s,x,90,,\n", "voluum/2024-03-01.csv": "h\n,b,many\n"})
+    deliver(inbox, {"manual/2024-03-01.csv": "h\n,s,x,90,,\n"})
+    deliver(inbox, {"voluum/2024-03-01.csv": "h\n,b,many\n"})
     load_files(store, landing)
     verdicts = publish.publish_strictly(store, calendar).collect()
 
@@ -136,7 +164,8 @@ def test_the_strict_gate_keeps_a_blocked_models_earlier_table(store, inbox, land
 
 def test_statements_read_back_exactly_and_replace_the_last_export(spark, store):
     schema = "month date, marketing_source string, formula string"
-    names = [None, "", " padded ", 'a "b", c', "two\nlines", "back\\slash\\", "#é\U0001f600", '""', '"']
+    names = [None, "", " padded ", 'a "b", c', "two\nlines", "c\rr", "cr\r\nlf"]
+    names += ["back\\slash\\", "#é\U0001f600", '""', '"']
     publish.export_statements(store, frame(spark, schema, [(date(2024, 1, 1), "old", None)]))
     rows = [(date(2024, month, 1), name, name) for month in (1, 2) for name in names]
     folders = publish.export_statements(store, frame(spark, schema, rows))
@@ -145,6 +174,6 @@ def test_statements_read_back_exactly_and_replace_the_last_export(spark, store):
         (month, *record)
         for month, folder in folders.items()
         for file in Path(folder.removeprefix("file:")).glob("*.csv")
-        for record in read_by_character(file.read_bytes().decode(), 3)
+        for record in read_by_character(file.read_bytes().decode(), width=3)
     ]
     assert bag(exported) == bag((str(month), str(month), *values) for month, *values in rows)

@@ -26,7 +26,8 @@ def test_segments_do_not_change_what_a_window_gives(spark, segment):
         expected += [(key, *values) for values in zip(*columns)]
     rows = frame(spark, "key string, place int, amount int", [row[:3] for row in expected])
     window = SegmentedWindow(["key"], ["place"], segment)
-    assert bag(window.with_neighbours(window.with_running_sum(rows, "amount"), "amount")) == bag(expected)
+    summed = window.with_running_sum(rows, "amount")
+    assert bag(window.with_neighbours(summed, "amount")) == bag(expected)
 
 
 @pytest.mark.parametrize("query", [audits.load_audit, audits.daily_earnings_history])
@@ -66,7 +67,7 @@ def test_gap_fill_equals_a_full_grid(spark, monkeypatch, days):
     chance, first = random.Random(days), date(2024, 2, 26)
     values = [None, None, -7, 0, 2, 3, 70_000, 2**31 - 1, -(2**31)]
     readings = [
-        (first + timedelta(chance.randint(-2, 8)), "x", source, chance.choice(values), chance.choice(values))
+        (first + timedelta(chance.randint(-2, 8)), "x", source, *chance.choices(values, k=2))
         for source in [None, *map(str, range(120))]
         for _ in range(chance.choice([1, 6, 10, 40]))
     ]
