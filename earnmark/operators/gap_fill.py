@@ -9,27 +9,37 @@ from earnmark.operators.segmented import SegmentedWindow
 
 SERIES = ["marketing_source", "operator"]
 
+# Up to this many readings of one series are sorted by a single task.
+READINGS_PER_TASK = 250_000
+
+_READING = ["date", "total_earnings", "visits"]
+
 # A segment holds one day's readings whose totals agree in their upper 16 bits.
-_ALONG_SERIES = SegmentedWindow(
-    keys=SERIES,
-    order=["date", "total_earnings", "visits", "lot"],
-    segment="struct(date, shiftright(total_earnings, 16))",
-)
+_SEGMENT = "struct(date, shiftright(total_earnings, 16))"
+
+
+def has_crowded_series(scrapers: DataFrame) -> bool:
+    """Whether any series has too many rows for one task. Raw rows will do, and need no parsing."""
+    sizes = aggregate(scrapers, SERIES, readings="count(*)")
+    return not sizes.where(f"readings > {READINGS_PER_TASK}").isEmpty()
 
 
-def fill_gaps(scrapers: DataFrame, calendar: Calendar) -> DataFrame:
+def fill_gaps(scrapers: DataFrame, calendar: Calendar, crowded: bool = True) -> DataFrame:
     """Every series on every day: its readings, repeats included, or else one row of nulls.
 
     A missing value becomes the truncated mean of the adjacent rows' observed values, in the
     order of date, total and visits. Longer gaps and the calendar's ends stay null.
 
-    No grid of series and days is built and joined. Equal readings are counted, each distinct
-    one learns its neighbours, and then yields its own copies and the empty days next to it.
+    No grid of series and days is built and joined: each reading learns its neighbours, and then
+    yields itself and the empty days next to it. That takes one shuffle. If a series may be
+    ``crowded``, two more first count its equal readings and cut it into segments.
     """
-    readings = _ALONG_SERIES.with_neighbours(
-        split_into_lots(_counted_readings(scrapers, calendar)),
-        "struct(date, total_earnings, visits)",
-    )
+    readings = _readings(scrapers, calendar)
+    if crowded:
+        copies = f"if({calendar.covers()}, count(*), 1)"
+        readings = split_into_lots(aggregate(readings, [*SERIES, *_READING], copies=copies))
+    window = SegmentedWindow(SERIES, [*_READING, "lot"], _SEGMENT if crowded else None)
+    readings = window.with_neighbours(readings, f"struct({', '.join(_READING)})")
     first, last = f"DATE'{calendar.first}'", f"DATE'{calendar.last}'"
     empty_before = f"if(previous IS NULL, greatest(datediff(date, {first}), 0), 0)"
     empty_after = f"greatest(coalesce(datediff(next.date, date) - 1, datediff({last}, date)), 0)"
@@ -46,20 +56,21 @@ def fill_gaps(scrapers: DataFrame, calendar: Calendar) -> DataFrame:
     ).where(calendar.covers())
 
 
-def _counted_readings(scrapers: DataFrame, calendar: Calendar) -> DataFrame:
-    """Count equal readings.
+def _readings(scrapers: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each row as a lot of one copy.
 
     A row outside the calendar, or of a series with a null name, matches no day but still makes
-    its series appear. Such rows become one empty reading on the eve of the calendar.
+    its series appear. It becomes an empty reading on the eve of the calendar.
     """
     matches = f"{calendar.covers()} AND marketing_source IS NOT NULL AND operator IS NOT NULL"
-    reading = [
+    return scrapers.selectExpr(
+        *SERIES,
         f"if({matches}, date, date_sub(DATE'{calendar.first}', 1)) AS date",
         f"if({matches}, total_earnings, NULL) AS total_earnings",
         f"if({matches}, visits, NULL) AS visits",
-    ]
-    counted = aggregate(scrapers, [*SERIES, *reading], copies="count(*)")
-    return with_columns(counted, copies=f"if({calendar.covers()}, copies, 1)")
+        "1 AS copies",
+        "0 AS lot",
+    )
 
 
 def _observed_and_filled(value: str) -> list[str]:

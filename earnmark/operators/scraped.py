@@ -16,19 +16,29 @@ BY_SERIES = "PARTITION BY marketing_source, operator"
 
 
 def daily_deltas(filled: DataFrame) -> DataFrame:
-    """A source's earnings and visits per day: the rise of its summed totals, never below 0."""
-    by_day = "OVER (PARTITION BY marketing_source ORDER BY date)"
-    totals = aggregate(
-        filled, SOURCE_DAY, total_earnings="sum(total_earnings)", total_visits="sum(visits)"
+    """A source's earnings and visits per day: the rise of its summed totals, never below 0.
+
+    Each row is summed into its own day and, as the total before, into the next. That takes one
+    shuffle where a sum and a window take two, and leaves the days partitioned for the next join.
+    """
+    postings = with_columns(filled, is_own_day="stack(2, true, false)")
+    days = aggregate(
+        postings,
+        ["if(is_own_day, date, date_add(date, 1)) AS date", "marketing_source"],
+        has_rows="max(is_own_day)",
+        total_earnings="sum(total_earnings) FILTER (WHERE is_own_day)",
+        total_visits="sum(visits) FILTER (WHERE is_own_day)",
+        earnings_before="sum(total_earnings) FILTER (WHERE NOT is_own_day)",
+        visits_before="sum(visits) FILTER (WHERE NOT is_own_day)",
     )
-    changes = with_columns(
-        totals,
-        earnings_change=f"total_earnings - lag(total_earnings) {by_day}",
-        visits_change=f"total_visits - lag(total_visits) {by_day}",
+    return days.where("has_rows").selectExpr(
+        *SOURCE_DAY,
+        "total_earnings",
+        "total_visits",
+        "total_earnings - earnings_before AS earnings_change",
+        "greatest(total_earnings - earnings_before, 0) AS raw_earnings",
+        "greatest(total_visits - visits_before, 0) AS visits",
     )
-    return with_columns(
-        changes, raw_earnings="greatest(earnings_change, 0)", visits="greatest(visits_change, 0)"
-    ).drop("visits_change")
 
 
 def scraped_measures(deltas: DataFrame) -> DataFrame:

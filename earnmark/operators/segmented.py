@@ -15,7 +15,7 @@ from earnmark.operators.frames import with_columns
 
 @dataclass(frozen=True)
 class SegmentedWindow:
-    """Rows per ``keys`` in ascending ``order``, which must leave no ties.
+    """Rows per ``keys`` in ascending ``order``, which must leave no ties if there are segments.
 
     ``segment`` is SQL for a value that is never null and never falls along that order, such as
     the hour of a time. It may be ``None`` where every key is known to fit in one task.

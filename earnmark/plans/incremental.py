@@ -175,7 +175,8 @@ def _readings_and_clicks(views: Views) -> DataFrame:
 
 
 def _scraped_commission(rows: DataFrame, views: Views) -> DataFrame:
-    deltas = scraped.daily_deltas(fill_gaps(rows.where("copies IS NULL"), views[CALENDAR]))
+    filled = fill_gaps(rows.where("copies IS NULL"), views[CALENDAR], views["has_crowded_series"])
+    deltas = scraped.daily_deltas(filled)
     clicks = rows.where("copies IS NOT NULL").selectExpr(*reported.SOURCE_DAY, "clicks", "copies")
     return spell_out(scraped.counted_commission(deltas, clicks, views["deal_book"]))
 

@@ -11,7 +11,7 @@ from earnmark.operators import cleanse, deals, mappings, reported, scraped, vers
 from earnmark.operators.calendar import Calendar, calendar_days
 from earnmark.operators.copies import spell_out
 from earnmark.operators.frames import stack, with_columns
-from earnmark.operators.gap_fill import fill_gaps
+from earnmark.operators.gap_fill import fill_gaps, has_crowded_series
 from earnmark.operators.reconcile import reconcile, reconcile_repeated
 from earnmark.sources.store import Store, Tables
 
@@ -58,7 +58,8 @@ MODELS = {
     "reported_commission_per_operator": Model(
         reported.commission_per_operator, ["clean_routy", "clean_manual", "operator_mapping"]
     ),
-    "scraper_gap_fill": Model(fill_gaps, ["clean_scrapers", CALENDAR]),
+    "has_crowded_series": Model(has_crowded_series, ["raw_scrapers"], stored=False),
+    "scraper_gap_fill": Model(fill_gaps, ["clean_scrapers", CALENDAR, "has_crowded_series"]),
     "scraper_daily_deltas": Model(scraped.daily_deltas, ["scraper_gap_fill"], stored=False),
     "counted_clicks": Model(
         mappings.counted_clicks, ["clean_voluum", "brand_mapping"], stored=False

@@ -109,7 +109,8 @@ def _stage_feed(store: Store, feed: Dataset) -> dict[str, Table]:
         feed.clean_table: [*feed.columns, "file_id", "loaded_at"],
         feed.rejected_table: REJECTED_COLUMNS,
     }
-    return store.stage_split(feed.clean_table, with_columns(checked, output=output), columns)
+    rows = with_columns(checked, output=output, file_name="if(date IS NULL, file_name, NULL)")
+    return store.stage_split(feed.clean_table, rows, columns)
 
 
 def _rebuild(store: Store, stage: Callable[[], dict[str, Table]], calendar: Calendar | None):

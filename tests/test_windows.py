@@ -6,11 +6,11 @@ from itertools import accumulate
 
 import pytest
 
-from earnmark.operators import copies, versions
+from earnmark.operators import copies, gap_fill, versions
 from earnmark.operators.calendar import Calendar
-from earnmark.operators.gap_fill import fill_gaps
 from earnmark.operators.segmented import SegmentedWindow
 from earnmark.queries import audits
+from earnmark.queries.inputs import CALENDAR, open_views
 from tests.support import assert_as_defined, bag, frame
 
 READINGS = "date date, operator string, marketing_source string, total_earnings int, visits int"
@@ -61,8 +61,9 @@ def fill_by_brute_force(readings, calendar):
             yield (*row[:4], filled(totals, n), row[4], filled(visits, n))
 
 
+@pytest.mark.parametrize("crowded", [False, True])
 @pytest.mark.parametrize("days", [1, 7])
-def test_gap_fill_equals_a_full_grid(spark, monkeypatch, days):
+def test_gap_fill_equals_a_full_grid(spark, monkeypatch, days, crowded):
     monkeypatch.setattr(copies, "LOT_SIZE", 2)
     chance, first = random.Random(days), date(2024, 2, 26)
     values = [None, None, -7, 0, 2, 3, 70_000, 2**31 - 1, -(2**31)]
@@ -73,10 +74,20 @@ def test_gap_fill_equals_a_full_grid(spark, monkeypatch, days):
     ]
     readings += chance.sample(readings, 80) + 4 * chance.sample(readings, 30)
     calendar = Calendar(first, first + timedelta(days - 1))
-    filled = fill_gaps(frame(spark, READINGS, readings), calendar)
+    filled = gap_fill.fill_gaps(frame(spark, READINGS, readings), calendar, crowded)
     assert bag(filled) == bag(fill_by_brute_force(readings, calendar))
 
 
+def test_commission_on_crowded_series_gives_the_same_rows(spark, awkward, monkeypatch):
+    assert not open_views(spark, awkward)["has_crowded_series"]
+    monkeypatch.setattr(gap_fill, "READINGS_PER_TASK", 10)
+    monkeypatch.setattr(copies, "LOT_SIZE", 1)
+    views = open_views(spark, awkward, CALENDAR)
+    assert views["has_crowded_series"]
+    for name in ("scraper_gap_fill", "scraped_commission_per_source"):
+        assert_as_defined(views[name], awkward, name)
+
+
 def test_a_calendar_cannot_run_backwards():
     with pytest.raises(ValueError, match="before it starts"):
         Calendar(date(2024, 3, 2), date(2024, 3, 1))
