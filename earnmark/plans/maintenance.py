@@ -1,10 +1,11 @@
 """Housekeeping of a store: purging old versions, undoing bad loads, and compaction."""
 
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
 
@@ -32,9 +33,6 @@ from earnmark.session import checkpoint, concurrently
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Table
 
-# The part of a path that tells the folders of a store apart. Adopted plain tables have none.
-_FOLDER_KEY = r".*/([0-9a-f]{32}(?:/[a-z_]+=[^/]+)?)"
-
 
 def purge_superseded(store: Store, before: datetime) -> DataFrame:
     """Delete the versions loaded before a time that no longer count, along with their rows.
@@ -82,19 +80,19 @@ def delete_versions(store: Store, entries: DataFrame, datasets: Sequence[Dataset
         )
         doomed = checkpoint(entries)
         hits, found = observed(
-            rows_of_versions(_rows_per_folder(store, datasets), doomed),
-            places="collect_set(array(dataset, folder))",
+            rows_of_versions(_rows_per_place(store, datasets), doomed),
+            places="collect_set(array(dataset, place))",
         )
         hits = checkpoint(hits)
 
         if logged.get["entries"]:
-            folders = {name: set() for name in logged.get["datasets"]}
-            for name, folder in found.get["places"]:
-                folders.setdefault(name, set()).add(folder)
+            places = {name: set() for name in logged.get["datasets"]}
+            for name, place in found.get["places"]:
+                places.setdefault(name, set()).add(PurePosixPath(unquote(place)))
             jobs = {
-                dataset.table: partial(_without_rows, store, dataset, folders[dataset.name], doomed)
+                dataset.table: partial(_without_rows, store, dataset, places[dataset.name], doomed)
                 for dataset in datasets
-                if dataset.name in folders
+                if dataset.name in places
             }
             remaining = store.read(LOAD_LOG).join(doomed, "id", "anti")
             jobs[LOAD_LOG] = partial(store.stage, LOAD_LOG, remaining)
@@ -153,8 +151,8 @@ def consolidate(store: Store, name: str) -> None:
         store.commit({name: replace(store.stage(name, rows), version=table.version)})
 
 
-def _rows_per_folder(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
-    """How many rows each load has in each Parquet file, with the file's dataset and folder."""
+def _rows_per_place(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
+    """How many rows each load has in each ``place``: a folder that Spark wrote, or else a file."""
 
     def located(dataset: Dataset) -> DataFrame:
         path = "_metadata.file_path" if store.table(dataset.table).folders else "'' AS file_path"
@@ -162,20 +160,18 @@ def _rows_per_folder(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
 
     keys = ["dataset", "file_path", "file_id"]
     counted = aggregate(stack(map(located, datasets)), keys, row_count="count(*)")
-    folder = f"regexp_extract(file_path, r'{_FOLDER_KEY}', 1)"
-    return with_columns(counted, folder=folder).drop("file_path")
+    place = "regexp_replace(file_path, '/part-[^/]*$', '')"
+    return with_columns(counted, place=place).drop("file_path")
 
 
 def _without_rows(
-    store: Store, dataset: Dataset, folder_keys: Collection[str], doomed: DataFrame
+    store: Store, dataset: Dataset, places: Collection[PurePosixPath], doomed: DataFrame
 ) -> Table:
-    def is_hit(folder: str) -> bool:
-        key = re.match(_FOLDER_KEY, folder)
-        return (key[1] if key else "") in folder_keys
-
+    """Losing even an empty version can make another count again, so the version always changes."""
     table = store.table(dataset.table)
-    hit = replace(table, folders=[folder for folder in table.folders if is_hit(folder)])
-    spared = replace(table, folders=[folder for folder in table.folders if not is_hit(folder)])
+    affected = {path for place in places for path in (place, *place.parents)}
+    hit = replace(table, folders=[f for f in table.folders if PurePosixPath(f) in affected])
+    spared = replace(table, folders=[f for f in table.folders if PurePosixPath(f) not in affected])
     if not hit.folders:
         return replace(table, version=store.new_folder(dataset.table))
     rest = hit.read(store.spark).join(doomed.selectExpr("id AS file_id"), "file_id", "anti")

@@ -9,19 +9,33 @@ import posixpath
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from earnmark.functions.csv import OPEN_QUOTE
+
 # Tasks carry these functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+CHANGED = "the file changed after it was listed"
+
 _ARROW_SCHEMES = {"s3a": "s3"}
 _SCAN_BYTES = 1 << 16
-_BATCH_BYTES = 1 << 24
+_BATCH_BYTES = 1 << 21
+_BLOCK = pa.schema(
+    {
+        "file_id": "int64",
+        "dataset": "string",
+        "has_header": "bool",
+        "content": "binary",
+        "fault": "string",
+    }
+)
 
 
 def list_folders(uri: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -43,30 +57,41 @@ def list_folders(uri: str, recursive: bool, batches: Batches) -> Iterator[pa.Rec
 def count_quotes(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Add the number of quote characters in each byte range."""
     files, root = _open(uri)
+
+    def quotes_in(span: dict) -> int:
+        with _as_listed(files, root, span) as file:
+            length = span["stop"] - span["start"]
+            return 0 if file is None else file.read_at(length, span["start"]).count(b'"')
+
     for batch in batches:
-        counts = []
-        for span in batch.to_pylist():
-            with files.open_input_file(posixpath.join(root, span["path"])) as file:
-                counts.append(file.read_at(span["stop"] - span["start"], span["start"]).count(b'"'))
-        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
+        counts = pa.array([quotes_in(span) for span in batch.to_pylist()], pa.int64())
+        yield batch.append_column("quotes", counts)
 
 
-def read_blocks(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Add the ``content`` of each byte range, with both ends moved on to where a record starts.
+def read_blocks(uri: str, block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The records that start in each byte range, in blocks of about ``block_bytes``.
 
-    The content is null for a file that is already known to end inside quoting.
+    Every range gives at least one block, which is empty if the file has a known ``fault``.
     """
     files, root = _open(uri)
-    for batch in batches:
-        contents, pending_bytes = [], 0
-        for done, span in enumerate(batch.to_pylist(), start=1):
-            with files.open_input_file(posixpath.join(root, span["path"])) as file:
-                contents.append(None if span["quoted_at_eof"] else _whole_records(file, span))
-            pending_bytes += span["stop"] - span["start"]
-            if pending_bytes >= _BATCH_BYTES or done == len(batch):
-                spans = batch.take(list(range(done - len(contents), done)))
-                yield spans.append_column("content", pa.array(contents, pa.binary()))
-                contents, pending_bytes = [], 0
+    pending, pending_bytes = [], 0
+    for span in _rows(batches):
+        content, fault = b"", None
+        with _as_listed(files, root, span) as file:
+            if file is None:
+                fault = CHANGED
+            elif span["quoted_at_eof"]:
+                fault = OPEN_QUOTE
+            else:
+                content = _whole_records(file, span)
+        for place, block in enumerate(_cut(content, block_bytes) if content else [content]):
+            has_header = span["start"] == place == 0
+            pending.append({**span, "has_header": has_header, "content": block, "fault": fault})
+            pending_bytes += len(block)
+            if pending_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, _BLOCK)
+                pending, pending_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(pending, _BLOCK)
 
 
 def write_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -93,13 +118,34 @@ def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
+@contextmanager
+def _as_listed(files: fs.FileSystem, root: str, span: dict) -> Iterator[pa.NativeFile | None]:
+    """The open file, or nothing if it has since gone or changed its size, as during an upload."""
+    try:
+        file = files.open_input_file(posixpath.join(root, span["path"]))
+    except FileNotFoundError:
+        yield None
+        return
+    with file:
+        yield file if file.size() == span["size"] else None
+
+
 def _whole_records(file: pa.NativeFile, span: dict) -> bytes:
-    size = min(span["size"], file.size())
+    size = span["size"]
     start = span["start"] and _next_record(file, span["start"], span["quoted_at_start"], size)
     end = _next_record(file, span["stop"], span["quoted_at_end"], size)
     return file.read_at(end - start, start) if end > start else b""
 
 
+def _cut(records: bytes, block_bytes: int) -> Iterator[bytes]:
+    buffer, start = pa.BufferReader(records), 0
+    while start < len(records):
+        quoted = records.count(b'"', start, start + block_bytes) % 2 == 1
+        stop = _next_record(buffer, start + block_bytes, quoted, len(records))
+        yield records[start:stop]
+        start = stop
+
+
 def _next_record(file: pa.NativeFile, position: int, quoted: bool, size: int) -> int:
     """Where the record after the first unquoted line end at or behind ``position`` starts."""
     for offset in range(position, size, _SCAN_BYTES):

@@ -99,10 +99,13 @@ class Store:
         """Table ``name`` as it will be with the staged rows added. It need not exist yet."""
         return self.table(name).plus(added) if name in self else added
 
-    def commit(self, tables: Mapping[str, Table], marks: Mapping[str, object] | None = None):
-        """Replace these tables and marks in one step, leaving all others as they are."""
+    def commit(
+        self, tables: Mapping[str, Table | None], marks: Mapping[str, object] | None = None
+    ) -> None:
+        """Replace these tables and marks in one step. ``None`` drops a table."""
         with self._committing:
-            all_tables = {**self._tables, **tables}
+            merged = {**self._tables, **tables}
+            all_tables = {name: table for name, table in merged.items() if table is not None}
             all_marks = {**self._marks, **(marks or {})}
             described = {name: asdict(table) for name, table in all_tables.items()}
             text = json.dumps({"tables": described, "marks": all_marks}, indent=1)

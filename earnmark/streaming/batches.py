@@ -5,13 +5,14 @@ state store. The streams therefore keep no state of their own: the stored tables
 and each batch is folded into just the partitions that it touches.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from earnmark.session import scratch_space
+from earnmark.sources.lease import StoreBusyError
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Table
 
@@ -32,27 +33,42 @@ def write_to_store(
     store: Store,
     name: str,
     stage_batch: Callable[[DataFrame, str], Changes],
-    layout: str | None = None,
+    tables: Sequence[str] = (),
+    basis: Sequence[str] = (),
 ) -> DataStreamWriter:
     """A writer that commits what ``stage_batch(batch, scratch folder)`` stages. Start it to run.
 
     The batch's number is committed with its tables. After a stop, Spark replays the last batch
     from the checkpoint in the store, and the number shows whether it has been applied already.
+
+    ``basis`` is what the stream takes as fixed, such as its layout and its static inputs. If that
+    has changed since the last start, its ``tables`` are dropped and it reads its sources afresh.
     """
-    progress, laid_out = f"stream:{name}", f"layout:{name}"
-    if store.mark(laid_out, layout) != layout:
-        raise ValueError(f"{name} is laid out by {store.mark(laid_out)} and cannot change layout")
+    mark, fresh = f"stream:{name}", {"basis": list(basis), "generation": 0, "batch": -1}
+    with store.exclusive(WAIT_SECONDS):
+        state = store.mark(mark, fresh)
+        if state["basis"] != fresh["basis"]:
+            state = {**fresh, "generation": state["generation"] + 1}
+            store.commit(dict.fromkeys(tables), {mark: state})
 
     def apply(batch: DataFrame, number: int) -> None:
         with store.exclusive(WAIT_SECONDS), scratch_space(store.spark) as scratch:
-            if number > store.mark(progress, -1):
+            applied = store.mark(mark, state)
+            if applied["generation"] != state["generation"]:
+                raise StoreBusyError(f"another run has started {name} afresh")
+            if number > applied["batch"]:
                 changes = stage_batch(batch, scratch)
-                store.commit(changes.tables, {**changes.marks, progress: number, laid_out: layout})
+                store.commit(changes.tables, {**changes.marks, mark: {**state, "batch": number}})
 
-    location = f"{store.root}/_streams/{name}"
+    location = f"{store.root}/_streams/{name}/{state['generation']}"
     return rows.writeStream.option("checkpointLocation", location).foreachBatch(apply)
 
 
+def versions_of(store: Store, *tables: str) -> list[str]:
+    """The versions of a stream's static inputs, for its basis."""
+    return [store.table(table).version for table in tables]
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived so far, then stop."""
     query = writer.trigger(availableNow=True).start()

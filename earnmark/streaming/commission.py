@@ -1,6 +1,7 @@
 """Live clicks and reported commission, from streams of raw rows.
 
-The log, the brand mapping and the deals are those that the store holds when a stream starts.
+The store's log, brand mapping and deals are static inputs. A stream that is started after one of
+them has changed begins afresh.
 """
 
 from functools import partial
@@ -8,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from earnmark.datasets import CLICKS, MANUAL, NETWORK, Dataset
+from earnmark.datasets import BRAND_MAPPING, CLICKS, DEALS, LOAD_LOG, MANUAL, NETWORK, Dataset
 from earnmark.functions.formulas import MEASURES
 from earnmark.operators import reported
 from earnmark.operators.cleanse import check_feed, clean_rows
@@ -21,7 +22,7 @@ from earnmark.plans.partitions import BY_MONTH, PartitionedTable
 from earnmark.session import checkpoint, concurrently
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Table
-from earnmark.streaming.batches import Changes, appending, write_to_store
+from earnmark.streaming.batches import Changes, appending, versions_of, write_to_store
 
 LIVE_CLICKS = "live_weekly_clicks"
 LIVE_COMMISSION = "live_reported_commission"
@@ -54,7 +55,8 @@ def maintain_weekly_clicks(
         merged, _ = table.merged(parts, combine)
         return Changes({LIVE_CLICKS: merged})
 
-    return write_to_store(clicks, store, LIVE_CLICKS, stage_batch, layout)
+    basis = [layout, *versions_of(store, LOAD_LOG, BRAND_MAPPING.table)]
+    return write_to_store(clicks, store, LIVE_CLICKS, stage_batch, [LIVE_CLICKS], basis)
 
 
 def maintain_reported_commission(
@@ -95,7 +97,9 @@ def maintain_reported_commission(
 
     streams = zip(_FEEDS, (network, manual, clicks))
     rows = stack(with_columns(stream, dataset=f"'{feed.name}'") for feed, stream in streams)
-    return write_to_store(rows, store, LIVE_COMMISSION, stage_batch, layout)
+    tables = [LIVE_COMMISSION, ACTIVITY, REJECTED]
+    basis = [layout, *versions_of(store, LOAD_LOG, BRAND_MAPPING.table, DEALS.table)]
+    return write_to_store(rows, store, LIVE_COMMISSION, stage_batch, tables, basis)
 
 
 def _summed(checked: DataFrame) -> DataFrame:

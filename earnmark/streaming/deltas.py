@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from earnmark.datasets import SCRAPERS
+from earnmark.datasets import LOAD_LOG, SCRAPERS
 from earnmark.operators.cleanse import clean_rows
 from earnmark.operators.frames import aggregate, stack, with_columns
 from earnmark.operators.gap_fill import SERIES
@@ -12,7 +12,7 @@ from earnmark.plans.models import Views
 from earnmark.plans.partitions import BY_MONTH, PartitionedTable
 from earnmark.session import checkpoint
 from earnmark.sources.store import Store
-from earnmark.streaming.batches import Changes, write_to_store
+from earnmark.streaming.batches import Changes, versions_of, write_to_store
 
 LIVE_DELTAS = "live_scraper_deltas"
 
@@ -26,8 +26,8 @@ def maintain_scraper_deltas(
     """Keep ``live_scraper_deltas``: each series' rise since its previous observed day.
 
     A late reading also changes the row after it, however far off that is. So the series in a
-    batch are recomputed, and only the rows that come out different are written. The log is the
-    one that the store holds when the stream starts.
+    batch are recomputed, and only the rows that come out different are written. The store's
+    log is a static input: started with a changed one, the stream begins afresh.
     """
     versions = Views(store)["current_files"]
     table = PartitionedTable(store, LIVE_DELTAS, layout)
@@ -40,7 +40,8 @@ def maintain_scraper_deltas(
         revised, partitions = table.locate(revised, scratch)
         return Changes({LIVE_DELTAS: table.upserted(partitions, revised, revised, on=_KEY)})
 
-    return write_to_store(scrapers, store, LIVE_DELTAS, stage_batch, layout)
+    basis = [layout, *versions_of(store, LOAD_LOG)]
+    return write_to_store(scrapers, store, LIVE_DELTAS, stage_batch, [LIVE_DELTAS], basis)
 
 
 def _with_rise(totals: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def maintain_daily_earnings(
         days = aggregate(counting, SOURCE_DAY, **sums("row_count", *EVENT_MEASURES))
         return Changes({**staged, ENTRIES: entries, LIVE_EARNINGS: totals.replaced(touched, days)})
 
-    return write_to_store(stack([network, log]), store, LIVE_EARNINGS, stage_batch, layout)
+    arrivals, tables = stack([network, log]), [LIVE_EARNINGS, ENTRIES, PER_FILE, WAITING, REJECTED]
+    return write_to_store(arrivals, store, LIVE_EARNINGS, stage_batch, tables, basis=[layout])
 
 
 def _withdrawn_partitions(store: Store, versions: DataFrame) -> set[str]:

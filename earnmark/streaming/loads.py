@@ -41,7 +41,7 @@ def maintain_current_files(store: Store, log: DataFrame, layout: str = BY_FILE)
         merged, _ = table.merged(entries, _combine_versions)
         return Changes({LIVE_FILES: merged})
 
-    return write_to_store(log, store, LIVE_FILES, stage_batch, layout)
+    return write_to_store(log, store, LIVE_FILES, stage_batch, [LIVE_FILES], basis=[layout])
 
 
 def _combine_versions(parts: DataFrame) -> DataFrame:

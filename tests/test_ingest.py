@@ -10,7 +10,7 @@ from earnmark.datasets import BRAND_MAPPING, CLICKS, DEALS, LOAD_LOG
 from earnmark.plans.ingest import load_files, stage_load
 from earnmark.plans.models import Views
 from earnmark.queries.inputs import open_copy
-from earnmark.sources.landing import BLOCK_BYTES, LandingArchive, LandingFolder
+from earnmark.sources.landing import BLOCK_BYTES, SPAN_BYTES, LandingArchive, LandingFolder
 from earnmark.sources.store import Store
 from tests.support import bag, deliver, frame, log_of, read_by_character, write_tables
 
@@ -24,16 +24,16 @@ def random_file(chance: random.Random) -> str:
     return chance.choice([text, text, text[:place], disturbed])
 
 
-@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 7, 1])
-def test_files_read_the_same_however_they_are_cut_into_blocks(spark, store, inbox, block_bytes):
-    chance = random.Random(block_bytes)
+@pytest.mark.parametrize("sizes", [(SPAN_BYTES, BLOCK_BYTES), (SPAN_BYTES, 1), (7, 3), (1, 1)])
+def test_files_read_the_same_however_they_are_cut_into_blocks(spark, store, inbox, sizes):
+    chance = random.Random(sum(sizes))
     files = {f"{number}.csv": random_file(chance) for number in range(200)}
     deliver(inbox / BRAND_MAPPING.name, files)
     unix = {name: re.sub("\r\n?", "\n", text) for name, text in files.items()}
     expected = {name: read_by_character(text, width=2) for name, text in unix.items()}
     sound = {name: rows for name, rows in expected.items() if rows is not None}
 
-    load = load_files(store, LandingFolder(spark, str(inbox), block_bytes))
+    load = load_files(store, LandingFolder(spark, str(inbox), *sizes))
 
     names = dict(store.read(LOAD_LOG).select("id", "file_name").collect())
     stored = [(names[row.file_id], *row[:2]) for row in store.read(BRAND_MAPPING.table).collect()]
@@ -72,6 +72,22 @@ def test_a_snapshot_replaces_its_table_unless_it_is_refused(store, inbox, landin
     assert store.table(CLICKS.table) == untouched
 
 
+def test_files_that_change_after_listing_wait_for_the_next_load(store, inbox, landing, monkeypatch):
+    deliver(inbox, {f"voluum/{name}.csv": "h\n,a,1\n" for name in ("growing", "gone", "steady")})
+    blocks = landing.blocks
+
+    def blocks_after_changes(*arguments):
+        deliver(inbox, {"voluum/growing.csv": "h\n,a,1\n,b,2\n"})
+        (inbox / "voluum/gone.csv").unlink()
+        return blocks(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(landing, "blocks", blocks_after_changes)
+        load = load_files(store, landing)
+    assert (load.loaded_files, load.refused_files) == ({"voluum": 1}, 2)
+    assert load_files(store, landing).receipts.first().rows_loaded == 2
+
+
 def test_a_stopped_load_has_changed_nothing(spark, store, inbox, landing):
     deliver(inbox, {"voluum/2024-03-01.csv": "h\n,a,1\n"})
     stage_load(store, landing)

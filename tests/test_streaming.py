@@ -19,7 +19,7 @@ from earnmark.sources.tables import TableFolder
 from earnmark.streaming import commission, deltas, earnings, loads
 from earnmark.streaming.batches import catch_up
 from earnmark.streaming.catalog import STREAMS
-from tests.support import arrow_table, assert_as_defined, bag
+from tests.support import arrow_table, assert_as_defined, bag, frame, log_of
 
 DEFINITIONS = {
     loads.LIVE_FILES: "stream_current_files",
@@ -72,7 +72,7 @@ def test_order_batches_and_restarts_do_not_matter(spark, awkward, tmp_path):
             for table in feeder.tables:
                 feeder.add(table, rows[table][piece::3])
             store = feeder.run(stop)
-        assert store.mark(f"stream:{name}") == 2, name
+        assert store.mark(f"stream:{name}")["batch"] == 2, name
         assert_as_defined(store.read(name), awkward, DEFINITIONS[name])
 
     concurrently(spark, {name: partial(check, name) for name in DEFINITIONS})
@@ -110,9 +110,15 @@ def test_arriving_files_are_loaded_once_and_the_latest_delivery_counts(store, tm
     assert bag(store.read(RECEIPTS).select("status")) == {("loaded",): 2, ("refused",): 1}
 
 
-def test_a_stream_cannot_change_its_layout(spark, store, tmp_path):
+def test_a_stream_begins_afresh_when_its_log_or_layout_has_changed(spark, store, tmp_path):
     feeder = Feeder(store, tmp_path, deltas.LIVE_DELTAS)
-    feeder.add(SCRAPERS.table, [("2024-03-01", "s", "x", None, "1", "1", 1)])
+    feeder.add(SCRAPERS.table, [("2024-03-05", "s", "x", None, "90", "1", 1)])
+    feeder.add(SCRAPERS.table, [("2024-03-05", "s", "x", None, "9", "1", 2)])
+    for versions, total in ((1, 90), (2, 9)):
+        entries = log_of(*["scrapers/a.csv"] * versions)
+        store.write(LOAD_LOG, frame(spark, SCHEMAS[LOAD_LOG], entries))
+        assert bag(feeder.run().read(deltas.LIVE_DELTAS).select("total_earnings")) == {(total,): 1}
+
     readings = TableFolder(spark, str(tmp_path)).stream(SCRAPERS.table)
-    with pytest.raises(ValueError, match="cannot change layout"):
-        deltas.maintain_scraper_deltas(feeder.run(), readings, layout=BY_DAY)
+    catch_up(deltas.maintain_scraper_deltas(store, readings, layout=BY_DAY))
+    assert store.table(deltas.LIVE_DELTAS).partitions == {"2024-03-05"}

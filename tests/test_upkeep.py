@@ -1,9 +1,11 @@
 """Upserts, purges, rollbacks, compaction and publishing. All deliveries are made up."""
 
+import uuid
 from datetime import date, datetime, timezone
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from earnmark.datasets import CLICKS, LOAD_LOG, MANUAL, NETWORK
@@ -16,7 +18,17 @@ from earnmark.plans.refresh import refresh
 from earnmark.queries.inputs import CALENDAR, open_copy
 from earnmark.session import concurrently
 from earnmark.sources.store import Store
-from tests.support import assert_as_defined, bag, deliver, frame, read_by_character
+from earnmark.sources.tables import Table
+from tests.support import (
+    arrow_table,
+    assert_as_defined,
+    bag,
+    deliver,
+    frame,
+    log_of,
+    read_by_character,
+    write_tables,
+)
 
 UPSERTS = {
     "reported_commission_per_source": incremental.REPORTED_COMMISSION,
@@ -84,6 +96,19 @@ def test_a_purge_deletes_only_superseded_rows_and_only_once(spark, awkward):
     assert maintenance.purge_superseded(store, now()).count() == 0
 
 
+def test_a_purge_reaches_adopted_files_of_any_name(spark, tmp_path):
+    folder = write_tables(tmp_path / "old tables", file_load_log=log_of(*["voluum/a.csv"] * 2))
+    clicks, schema = tmp_path / "100% clicks", CLICKS.schema
+    clicks.mkdir()
+    for file_id in (1, 2):
+        rows = arrow_table(schema, [(None, "a", "1", file_id)])
+        pq.write_table(rows, clicks / f"{uuid.uuid4().hex}-0.parquet")
+    store = open_copy(spark, folder)
+    store.commit({CLICKS.table: Table(schema, [f"file:{clicks}"])})
+    maintenance.purge_superseded(store, now())
+    assert [row.file_id for row in store.read(CLICKS.table).collect()] == [2]
+
+
 def test_a_rollback_restores_the_earlier_version_and_spares_other_folders(store, inbox, landing):
     deliver(inbox, {"voluum/2024-03-01.csv": "h\n,a,1\n", "manual/2024-03-01.csv": "h\n,s,x,1,,\n"})
     load_files(store, landing)
