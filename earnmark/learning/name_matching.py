@@ -1,9 +1,10 @@
 """Suggesting a standard operator for spellings that the mapping doesn't know.
 
-Spellings are reduced to plain letters and digits and cut into overlapping fragments. Training
-finds the operator that each fragment most often stands for, and how reliably. A new spelling's
-fragments then vote. As the model has one row per fragment, the work grows with the number of
-spellings and examples, and not with their product.
+Spellings are reduced to plain letters and digits. Their features are their overlapping fragments,
+and their *near forms*: the whole text, and the text without any one letter, which two spellings
+share if they are a typing error apart. Training finds the operator that each feature most often
+stands for, and how reliably. A new spelling's features then vote. As the model has one row per
+feature, the work grows with the number of spellings and examples, and not with their product.
 """
 
 import re
@@ -16,12 +17,17 @@ from earnmark.session import checkpoint
 
 FRAGMENT_LENGTHS = (3, 5, 8, 12)
 
-# How steeply a fragment's vote falls with the share of its uses that belong to other operators.
+# Sharing a near form outweighs any few fragments. Longer texts have fragments enough.
+NEAR_FORM_STRENGTH = 200
+NEAR_FORM_CONFIDENCE = 0.9
+NEAR_FORM_LENGTH = 64
+
+# How steeply a feature's vote falls with the share of its uses that belong to other operators.
 # One brand in two countries shares most fragments, and those must not outvote the few that differ.
 RELIABILITY_POWER = 12
 
 # Below this confidence, a spelling more likely names an operator that isn't mapped at all.
-MIN_CONFIDENCE = 0.3
+MIN_CONFIDENCE = 0.5
 
 # An operator lends a spelling for testing if it has at least this many.
 MIN_SPELLINGS_TO_HOLD_OUT = 3
@@ -48,31 +54,34 @@ def suggest(examples: DataFrame, spellings: DataFrame) -> DataFrame:
 
     ``examples`` pairs an ``operator`` with its ``std_operator``. The confidence is the share of
     fragments that the spelling has in common with the suggested operator's examples, measured
-    against the shorter side so that an added or omitted word costs little.
+    against the shorter side so that an added word costs little. A shared near form raises it.
     """
-    keys = ["fragment", "std_operator"]
-    seen = checkpoint(aggregate(_fragments(examples), keys, uses="count(*)", shortest="min(size)"))
-    ballots = _fragments(spellings.selectExpr("operator")).join(_voting_model(seen), "fragment")
+    keys = ["feature", "std_operator"]
+    seen = aggregate(
+        _features(examples), keys, uses="count(*)", shortest="min(size)", worth="max(strength)"
+    )
+    seen = checkpoint(seen)
+    ballots = _features(spellings.selectExpr("operator")).join(_voting_model(seen), "feature")
     votes = aggregate(ballots, ["operator", "std_operator"], votes="sum(weight)")
     winners = aggregate(votes, ["operator"], std_operator=_operator_with_most("votes"))
-    shared = _fragments(winners).join(seen, keys)
+    share = "least(count_if(NOT is_near_form) / least(min(size), min(shortest)), 1D)"
     scored = aggregate(
-        shared,
+        _features(winners).join(seen, keys),
         ["operator", "std_operator AS suggestion"],
-        confidence="least(count(*) / least(min(size), min(shortest)), 1D)",
+        confidence=f"greatest({share}, if(any(is_near_form), {NEAR_FORM_CONFIDENCE}D, 0D))",
     )
     answered = spellings.join(scored.where(f"confidence >= {MIN_CONFIDENCE}"), "operator", "left")
     return with_columns(answered, confidence="coalesce(confidence, 0D)")
 
 
 def _voting_model(seen: DataFrame) -> DataFrame:
-    """Each fragment's usual operator. Weights are whole numbers, so votes add up in any order."""
+    """Each feature's usual operator. Weights are whole numbers, so votes add up in any order."""
     reliability = f"pow(max(uses) / sum(uses), {RELIABILITY_POWER})"
     return lookup(
         seen,
-        "fragment",
+        "feature",
         std_operator=_operator_with_most("uses"),
-        weight=f"bigint(1e6 * max(length(fragment)) * {reliability})",
+        weight=f"bigint(1e6 * max(worth) * {reliability})",
     )
 
 
@@ -81,18 +90,27 @@ def _operator_with_most(measure: str) -> str:
     return f"min(struct(-{measure}, std_operator)).std_operator"
 
 
-def _fragments(rows: DataFrame) -> DataFrame:
-    """One row per distinct ``fragment`` of each ``operator``; ``size`` is how many it has."""
+def _features(rows: DataFrame) -> DataFrame:
+    """One row per distinct ``feature`` of each ``operator``; ``size`` counts its fragments."""
     accented, plain = _accents()
     unaccented = f"translate(lower(operator), '{accented}', '{plain}')"
     letters = rf"regexp_replace({unaccented}, r'[^\p{{L}}\p{{N}}]', '')"
-    pieces = f"""flatten(transform(array{FRAGMENT_LENGTHS}, n ->
+    fragments = f"""flatten(transform(array{FRAGMENT_LENGTHS}, n ->
         transform(sequence(1, greatest(length(text) - n + 1, 1)), i -> substring(text, i, n))))"""
-    marked = with_columns(rows, text=f"'^' || {letters} || '$'")
-    cut = with_columns(marked, fragments=f"array_distinct(array(text) || {pieces})")
-    return cut.selectExpr(
-        *rows.columns, "size(fragments) AS size", "explode_outer(fragments) AS fragment"
+    omissions = f"""if(
+        length(text) BETWEEN 5 AND {NEAR_FORM_LENGTH},
+        transform(sequence(2, length(text) - 1), i -> overlay(text, '', i, 1)),
+        array())"""
+    cut = with_columns(
+        with_columns(rows, text=f"'^' || {letters} || '$'"),
+        fragments=f"array_distinct({fragments})",
+        near_forms=f"array_distinct(transform(array(text) || {omissions}, form -> '=' || form))",
+    )
+    features = cut.selectExpr(
+        *rows.columns, "size(fragments) AS size", "explode(fragments || near_forms) AS feature"
     )
+    flagged = with_columns(features, is_near_form="startswith(feature, '=')")
+    return with_columns(flagged, strength=f"if(is_near_form, {NEAR_FORM_STRENGTH}, len(feature))")
 
 
 def _accents() -> tuple[str, str]:

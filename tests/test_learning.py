@@ -46,6 +46,16 @@ def test_the_forecast_sees_neither_the_future_nor_the_row_order(spark, awkward):
     assert all(row.forecast is not None for row in whole.collect())
 
 
+def test_the_forecast_ignores_spikes_and_follows_newcomers_and_leavers(spark):
+    days = [FORECAST_START - timedelta(n) for n in range(1, 141)]
+    rows = [("steady", day, 1000 if n == 3 else 10) for n, day in enumerate(days)]
+    rows += [("left", day, 10) for day in days[40:]] + [("new", day, 10) for day in days[:7]]
+    rows += [("blank", days[0], None), ("future", FORECAST_START, 5), (None, days[0], 5)]
+    network = frame(spark, "marketing_source string, date date, raw_earnings int", rows)
+    found = forecast_earnings(network, FORECAST_START).rows.select("marketing_source", "forecast")
+    assert dict(found.collect()) == {"steady": 140, "left": 0, "new": 140, "blank": 0}
+
+
 def test_rates_equal_least_squares_on_the_rows(spark):
     folder, points = supplied("sf0.001"), defaultdict(list)
     query = "SELECT operator, 1, visits, signups, raw_earnings FROM defined"
@@ -123,6 +133,26 @@ def test_held_out_spellings_get_their_operator(spark):
     assert hits >= 0.9 * len(held_out)
 
 
+def test_a_dropped_letter_is_forgiven_and_an_unmapped_operator_mostly_left_alone(spark):
+    chance = random.Random(4)
+    query = "SELECT variants, std_operator FROM defined WHERE variants LIKE '% % %' ORDER BY ALL"
+    pairs = [row for row in defined_rows(supplied("sf0.01"), "operator_mapping", query) if row[1]]
+    unmapped = set(chance.sample(sorted({standard for _, standard in pairs}), 40))
+    typos = {}
+    for name, standard in pairs:
+        place = chance.randrange(5)
+        typos[name[:place] + name[place + 1 :]] = standard
+    examples = [pair for pair in pairs if pair[1] not in unmapped]
+    found = suggest(
+        frame(spark, "operator string, std_operator string", examples),
+        frame(spark, "operator string", [(name,) for name in typos]),
+    ).collect()
+    known = [row for row in found if typos[row.operator] not in unmapped]
+    strangers = [row for row in found if typos[row.operator] in unmapped]
+    assert np.mean([row.suggestion == typos[row.operator] for row in known]) >= 0.95
+    assert np.mean([row.suggestion is None for row in strangers]) >= 0.5
+
+
 def test_suggestions_survive_typing_errors_and_leave_strangers_alone(spark):
     examples = [
         ("Northwind Bets DE", "NORTH_DE"),
