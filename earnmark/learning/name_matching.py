@@ -79,7 +79,7 @@ def _voting_model(seen: DataFrame) -> DataFrame:
     reliability = f"pow(max(uses) / sum(uses), {RELIABILITY_POWER})"
     return lookup(
         seen,
-        "feature",
+        ["feature"],
         std_operator=_operator_with_most("uses"),
         weight=f"bigint(1e6 * max(worth) * {reliability})",
     )

@@ -18,13 +18,15 @@ def aggregate(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataF
     return rows.groupBy(*map(F.expr, keys)).agg(*named(measures))
 
 
-def lookup(rows: DataFrame, key: str, /, **measures: str) -> DataFrame:
-    """Like ``aggregate`` by one column, for joining to rows of which one key may be crowded.
+def lookup(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """Like ``aggregate``, for joining the result to rows of which one key may be crowded.
 
     Spark splits a crowded partition only if both sides are shuffled for the join itself. Giving
-    the key as an aggregate hides that these rows are already partitioned by it.
+    the keys as aggregates hides that these rows are already partitioned by them.
     """
-    return aggregate(rows, [f"{key} AS _key"], **{key: f"min({key})"}, **measures).drop("_key")
+    hidden = [f"{key} AS _{key}" for key in keys]
+    found = aggregate(rows, hidden, **{key: f"min({key})" for key in keys}, **measures)
+    return found.selectExpr(*keys, *measures)
 
 
 def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:

@@ -14,8 +14,9 @@ READINGS_PER_TASK = 250_000
 
 _READING = ["date", "total_earnings", "visits"]
 
-# A segment holds one day's readings whose totals agree in their upper 16 bits.
-_SEGMENT = "struct(date, shiftright(total_earnings, 16))"
+# A segment holds one day's readings whose totals lie within a thousandth of each other. On this
+# logarithmic scale a day has at most 43,000 segments, however large its totals are.
+_SEGMENT = "struct(date, int(1000 * sign(total_earnings) * log1p(abs(double(total_earnings)))))"
 
 
 def has_crowded_series(scrapers: DataFrame) -> bool:
@@ -40,6 +41,9 @@ def fill_gaps(scrapers: DataFrame, calendar: Calendar, crowded: bool = True) ->
         readings = split_into_lots(aggregate(readings, [*SERIES, *_READING], copies=copies))
     window = SegmentedWindow(SERIES, [*_READING, "lot"], _SEGMENT if crowded else None)
     readings = window.with_neighbours(readings, f"struct({', '.join(_READING)})")
+
+    # A reading's slots below 0 are the empty days before it, the next ``copies`` are the reading
+    # itself, and the rest are the empty days after it.
     first, last = f"DATE'{calendar.first}'", f"DATE'{calendar.last}'"
     empty_before = f"if(previous IS NULL, greatest(datediff(date, {first}), 0), 0)"
     empty_after = f"greatest(coalesce(datediff(next.date, date) - 1, datediff({last}, date)), 0)"

@@ -17,7 +17,7 @@ BRAND_AND_SOURCE = ["voluum_brand", "marketing_source"]
 def standard_names(operator_mapping: DataFrame) -> DataFrame:
     """One ``standard_name`` per mapped ``operator``: the least of those that the mapping gives."""
     complete = operator_mapping.where("variants IS NOT NULL AND std_operator IS NOT NULL")
-    names = lookup(complete, "variants", standard_name="min(std_operator)")
+    names = lookup(complete, ["variants"], standard_name="min(std_operator)")
     return names.withColumnRenamed("variants", "operator")
 
 

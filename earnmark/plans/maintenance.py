@@ -1,6 +1,6 @@
 """Housekeeping of a store: purging old versions, undoing bad loads, and compaction."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -14,18 +14,13 @@ from earnmark.operators.frames import (
     aggregate,
     broadcast_if_few,
     fingerprint,
+    lookup,
     observed,
     stack,
     sums,
     with_columns,
 )
-from earnmark.operators.versions import (
-    FILE,
-    current_versions,
-    loaded_since,
-    of_datasets,
-    rows_of_versions,
-)
+from earnmark.operators.versions import FILE, loaded_since, of_datasets, rows_of_versions
 from earnmark.plans.ingest import HIGHEST_ID, highest_id
 from earnmark.plans.partitions import PARTITION
 from earnmark.plans.refresh import refresh
@@ -41,7 +36,7 @@ def purge_superseded(store: Store, before: datetime) -> DataFrame:
     """
     with store.exclusive():
         log = store.read(LOAD_LOG)
-        current = current_versions(log).selectExpr(*FILE, "id AS current_id")
+        current = lookup(log, FILE, current_id="max(id)")
         old = log.where(f"loaded_at < TIMESTAMP_NTZ'{before}'")
         deleted = delete_versions(store, old.join(current, FILE).where("id < current_id"), DATASETS)
     return deleted.selectExpr("id", *FILE, "rows_deleted", "current_id")
@@ -73,11 +68,8 @@ def delete_versions(store: Store, entries: DataFrame, datasets: Sequence[Dataset
     Only the folders that hold such rows are rewritten.
     """
     with store.exclusive():
-        entries, logged = observed(
-            entries,
-            entries="count(*)",
-            datasets=f"collect_set(if({of_datasets(datasets)}, dataset, NULL))",
-        )
+        dataset = f"if({of_datasets(datasets)}, dataset, 'other')"
+        entries, logged = observed(entries, datasets=f"collect_set({dataset})")
         doomed = checkpoint(entries)
         hits, found = observed(
             rows_of_versions(_rows_per_place(store, datasets), doomed),
@@ -85,20 +77,12 @@ def delete_versions(store: Store, entries: DataFrame, datasets: Sequence[Dataset
         )
         hits = checkpoint(hits)
 
-        if logged.get["entries"]:
-            places = {name: set() for name in logged.get["datasets"]}
-            for name, place in found.get["places"]:
-                places.setdefault(name, set()).add(PurePosixPath(unquote(place)))
-            jobs = {
-                dataset.table: partial(_without_rows, store, dataset, places[dataset.name], doomed)
-                for dataset in datasets
-                if dataset.name in places
-            }
-            remaining = store.read(LOAD_LOG).join(doomed, "id", "anti")
-            jobs[LOAD_LOG] = partial(store.stage, LOAD_LOG, remaining)
-            done = concurrently(store.spark, {**jobs, HIGHEST_ID: partial(highest_id, store)})
-            marks = {HIGHEST_ID: done.pop(HIGHEST_ID)}
-            store.commit(done, marks)
+        places = {name: set() for name in logged.get["datasets"]}
+        for name, place in found.get["places"]:
+            places.setdefault(name, set()).add(PurePosixPath(unquote(place)))
+        if places:
+            affected = {d: places[d.name] for d in datasets if d.name in places}
+            _commit_without(store, doomed, affected)
 
     per_entry = aggregate(hits, ["file_id AS id"], rows_deleted="sum(row_count)")
     deleted = doomed.join(per_entry, "id", "left")
@@ -164,6 +148,22 @@ def _rows_per_place(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
     return with_columns(counted, place=place).drop("file_path")
 
 
+def _commit_without(
+    store: Store, doomed: DataFrame, affected: Mapping[Dataset, Collection[PurePosixPath]]
+) -> None:
+    """The highest id is recorded too, so that no later file gets the id of a deleted one."""
+    remaining = store.read(LOAD_LOG).join(doomed, "id", "anti")
+    jobs = {
+        dataset.table: partial(_without_rows, store, dataset, places, doomed)
+        for dataset, places in affected.items()
+    }
+    jobs[LOAD_LOG] = partial(store.stage, LOAD_LOG, remaining)
+    jobs[HIGHEST_ID] = partial(highest_id, store)
+    tables = concurrently(store.spark, jobs)
+    marks = {HIGHEST_ID: tables.pop(HIGHEST_ID)}
+    store.commit(tables, marks)
+
+
 def _without_rows(
     store: Store, dataset: Dataset, places: Collection[PurePosixPath], doomed: DataFrame
 ) -> Table:
@@ -174,7 +174,8 @@ def _without_rows(
     spared = replace(table, folders=[f for f in table.folders if PurePosixPath(f) not in affected])
     if not hit.folders:
         return replace(table, version=store.new_folder(dataset.table))
-    rest = hit.read(store.spark).join(doomed.selectExpr("id AS file_id"), "file_id", "anti")
+    ids = broadcast_if_few(doomed.selectExpr("id AS file_id"))
+    rest = hit.read(store.spark).join(ids, "file_id", "anti")
     return spared.plus(store.stage(dataset.table, rest.selectExpr(*dataset.columns, "file_id")))
 
 

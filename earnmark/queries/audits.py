@@ -22,6 +22,7 @@ from earnmark.plans.refresh import refresh
 from earnmark.queries.inputs import CALENDAR, build_tables, current_rows, open_copy, open_views
 from earnmark.reports import coverage, loads, quality
 from earnmark.session import checkpoint
+from earnmark.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -30,9 +31,10 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every load: its stored rows, its version number and the change from the last."""
     views = open_views(spark, folder)
     log, stored = views[LOAD_LOG], checkpoint(_rows_per_load(views))
-    ids, rows = loads.unlogged_loads(log, stored).selectExpr("count(*)", "sum(stored_rows)").first()
-    if ids:
-        logger.warning("%d raw rows of %d loads are not logged; see unlogged_raw_rows", rows, ids)
+    store = Store.temporary(spark)
+    unlogged = store.write("unlogged_loads", loads.unlogged_loads(log, stored))
+    if rows := unlogged.selectExpr("sum(stored_rows)").first()[0]:
+        logger.warning("%d raw rows have no log entry; see unlogged_loads in %s", rows, store.root)
     return loads.audit_loads(log, stored)
 
 

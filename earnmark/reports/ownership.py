@@ -48,7 +48,7 @@ def earnings_by_owner(events: DataFrame, operator_mapping: DataFrame) -> DataFra
         "in_cycle IS TRUE AS in_cycle",
         "raw_earnings",
     )
-    groups = lookup(owned, "final_operator", group_earnings="sum(raw_earnings)")
+    groups = lookup(owned, ["final_operator"], group_earnings="sum(raw_earnings)")
     return owned.join(groups, "final_operator").selectExpr(*owned.columns, "group_earnings")
 
 
@@ -59,7 +59,7 @@ def brand_clusters(brand_mapping: DataFrame, clicks: DataFrame) -> DataFrame:
     as linking every pair would.
     """
     links = checkpoint(brand_links(brand_mapping))
-    anchors = lookup(links, "voluum_brand", name="min(marketing_source)")
+    anchors = lookup(links, ["voluum_brand"], name="min(marketing_source)")
     anchored = links.join(anchors, "voluum_brand")
     edges = anchored.selectExpr("marketing_source AS one", "name AS other")
     sources = checkpoint(components(links.selectExpr("marketing_source AS name").distinct(), edges))
@@ -71,7 +71,7 @@ def brand_clusters(brand_mapping: DataFrame, clicks: DataFrame) -> DataFrame:
         brands.selectExpr("component", "1 AS cluster_brands", "clicks AS cluster_clicks"),
     ]
     sizes = sums_or_zero("cluster_sources", "cluster_brands", "cluster_clicks")
-    clusters = lookup(stack(members), "component", **sizes)
+    clusters = lookup(stack(members), ["component"], **sizes)
     return sources.join(clusters, "component").selectExpr(
         "name AS marketing_source", "component AS cluster", *sizes
     )

@@ -25,9 +25,10 @@ def maintain_scraper_deltas(
 ) -> DataStreamWriter:
     """Keep ``live_scraper_deltas``: each series' rise since its previous observed day.
 
-    A late reading also changes the row after it, however far off that is. So the series in a
-    batch are recomputed, and only the rows that come out different are written. The store's
-    log is a static input: started with a changed one, the stream begins afresh.
+    A late reading also changes the row after it, however far off that is. So each series in a
+    batch is recomputed from its earliest new day on, and the rows that differ are written.
+
+    The store's log is a static input: started with a changed one, the stream begins afresh.
     """
     versions = Views(store)["current_files"]
     table = PartitionedTable(store, LIVE_DELTAS, layout)
@@ -50,14 +51,20 @@ def _with_rise(totals: DataFrame) -> DataFrame:
 
 
 def _revised_rows(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    history = stored.join(totals.selectExpr(*SERIES).distinct(), SERIES, "semi").selectExpr(
-        *_KEY, "total_earnings", *(f"{value} AS stored_{value}" for value in _VALUES)
+    """Of a series' days before its first new one only the last matters, so they shrink to that."""
+    history = stored.join(aggregate(totals, SERIES, since="min(date)"), SERIES).selectExpr(
+        *_KEY,
+        "total_earnings",
+        "date < since AS is_earlier",
+        *(f"{value} AS stored_{value}" for value in _VALUES),
     )
-    highest = aggregate(
+    days = aggregate(
         stack([history, totals]),
-        _KEY,
-        total_earnings="max(total_earnings)",
+        [*SERIES, "if(is_earlier, NULL, date) AS open_day"],
+        date="max(date)",
+        total_earnings="if(any(is_earlier), max_by(total_earnings, date), max(total_earnings))",
         **{f"stored_{value}": f"max(stored_{value})" for value in _VALUES},
     )
     is_same = " AND ".join(f"{value} <=> stored_{value}" for value in _VALUES)
-    return _with_rise(highest).where(f"NOT ({is_same})").selectExpr(*_KEY, *_VALUES)
+    revised = _with_rise(days).where(f"open_day IS NOT NULL AND NOT ({is_same})")
+    return revised.selectExpr(*_KEY, *_VALUES)

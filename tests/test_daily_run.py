@@ -4,33 +4,16 @@ from datetime import date
 
 import pytest
 
-from earnmark.cli import main
 from earnmark.operators.calendar import Calendar
 from earnmark.plans.daily import run_day
 from earnmark.plans.models import ALL_TABLES, MODELS, SOURCE_TABLES, Views
 from earnmark.plans.refresh import refresh
 from earnmark.sources.lease import StoreBusyError
 from earnmark.sources.store import Store
+from tests.sample_day import FIRST_DAY
 from tests.support import bag, deliver
 
 CALENDAR = Calendar(date(2024, 5, 1), date(2024, 5, 3))
-FIRST_DAY = {
-    "deals.csv": (
-        "source,deal,comments\n"
-        "blog,per click,total commision= raw_earnings + clicks*2\n"
-        "forum,odd,half of it\n"
-        "Default,flat fee,total commision= raw_earnings + 5\n"
-    ),
-    "central_mapping.csv": "variant,standard,country\nAcme UK,ACME,GB\nacme,ACME,GB\n",
-    "voluum_mapper.csv": "brand,source\nblog brand,blog\n",
-    "voluum/2024-05-01.csv": "h\n2024/05/01 00:00:7,blog brand,10\n2024-05-02,blog brand,3\n",
-    "routy/2024-05-01.csv": (
-        "h\n,blog,Acme UK,GB,NULL,40,2,1\n,blog,acme,GB,NULL,20,1,0\n,forum,Zed,,,7,1,0\n"
-    ),
-    "manual/2024-05-02.csv": "h\n2024-05-02,blog,Zed,30,1,1\n2024-05-02,blog,Zed,n/a,1,1\n",
-    "scrapers/2024-05-01.csv": "h\n,blog,acme,GB,100,10\n",
-    "scrapers/2024-05-03.csv": "h\n,blog,acme,GB,151,20\n",
-}
 
 
 def totals(store: Store):
@@ -107,21 +90,3 @@ def test_every_model_is_listed_after_its_inputs():
 def test_an_unknown_table_is_an_error(store):
     with pytest.raises(ValueError, match="not a model table: totals"):
         refresh(store, ["totals"])
-
-
-def test_the_command_line_runs_a_day_and_reports_on_it(spark, tmp_path, inbox, capsys):
-    deliver(inbox, FIRST_DAY)
-    root, output = str(tmp_path / "store"), str(tmp_path / "report")
-    options = ["--store", root, "--calendar", "2024-05-01..2024-05-03"]
-    main(["run", "--landing", str(inbox), *options])
-
-    main(["statements", *options])
-    month, folder = capsys.readouterr().out.split()
-    statements = spark.read.csv(folder, header=True).select("marketing_source", "total_commission")
-    assert (month, dict(statements.collect())) == ("2024-05-01", {"blog": "187", "forum": "12"})
-
-    main(["query", "--name", "unmapped_operators", "--tables", root, "--output", output])
-    assert [row.operator for row in spark.read.parquet(output).collect()] == ["Zed"]
-
-    with pytest.raises(SystemExit, match="1"):
-        main(["publish", *options])
