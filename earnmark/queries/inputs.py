@@ -10,7 +10,7 @@ from earnmark.operators.calendar import Calendar
 from earnmark.operators.versions import rows_of_versions
 from earnmark.plans.models import Views
 from earnmark.plans.refresh import refresh
-from earnmark.sources.landing import LandingArchive, LandingFolder
+from earnmark.sources.landing import Landing, LandingArchive
 from earnmark.sources.store import Store, open_tables, working_copy
 from earnmark.sources.tables import TableFolder
 
@@ -47,7 +47,7 @@ def open_archive(spark: SparkSession, folder: str) -> LandingArchive:
 
 def lay_out_landing(
     spark: SparkSession, folder: str, datasets: Sequence[Dataset] | None = None
-) -> LandingFolder:
+) -> Landing:
     """The waiting deliveries, or those of some datasets, as real files in a new landing folder."""
     return open_archive(spark, folder).unpack(datasets)
 

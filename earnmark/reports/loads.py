@@ -93,7 +93,7 @@ def repeated_deliveries(log: DataFrame, raw_feeds: Mapping[Dataset, DataFrame])
     entries = checkpoint(contents.join(log, "id").join(current, "id", "left"))
     firsts = lookup(
         entries,
-        "content",
+        ["content"],
         original_id="min(id)",
         original_name="min_by(file_name, id)",
         first_current_id="min(id) FILTER (WHERE is_current)",

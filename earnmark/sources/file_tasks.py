@@ -38,6 +38,15 @@ _BLOCK = pa.schema(
 )
 
 
+def can_reach(uri: str) -> bool:
+    """Whether pyarrow has a file system for this address. It knows fewer than Hadoop does."""
+    try:
+        _open(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def list_folders(uri: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
     """List the files in each ``folder``. The empty name stands for the root's own files."""
     files, root = _open(uri)

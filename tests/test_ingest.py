@@ -9,10 +9,20 @@ import pytest
 from earnmark.datasets import BRAND_MAPPING, CLICKS, DEALS, LOAD_LOG
 from earnmark.plans.ingest import load_files, stage_load
 from earnmark.plans.models import Views
+from earnmark.queries import loading
 from earnmark.queries.inputs import open_copy
+from earnmark.sources import file_tasks
 from earnmark.sources.landing import BLOCK_BYTES, SPAN_BYTES, LandingArchive, LandingFolder
 from earnmark.sources.store import Store
-from tests.support import bag, deliver, frame, log_of, read_by_character, write_tables
+from tests.support import (
+    assert_as_defined,
+    bag,
+    deliver,
+    frame,
+    log_of,
+    read_by_character,
+    write_tables,
+)
 
 
 def random_file(chance: random.Random) -> str:
@@ -112,6 +122,13 @@ def test_an_archive_cannot_write_outside_its_folder(spark):
         LandingArchive(archive).unpack()
 
 
+def test_an_archive_is_read_in_place_where_it_cannot_be_laid_out(spark, awkward, monkeypatch):
+    assert not file_tasks.can_reach("unknown://bucket/folder")
+    monkeypatch.setattr(file_tasks, "can_reach", lambda uri: False)
+    for query in (loading.discover_landing_files, loading.load_snapshot_files):
+        assert_as_defined(query(spark, awkward), awkward, query.__name__)
+
+
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         LandingFolder(spark, str(tmp_path / "mistyped"))
