@@ -26,6 +26,11 @@ class Dataset:
         """Name of the table of a feed's current rows that could not be typed."""
         return f"rejected_{self.name}"
 
+    @property
+    def monthly_table(self) -> str:
+        """Name of the table of an earnings feed's amounts per month and operator."""
+        return f"monthly_{self.name}"
+
     @property
     def schema(self) -> str:
         """The raw table's columns: every field as text, then the load that brought the row."""

@@ -1,4 +1,4 @@
-"""Commission from the two feeds that report single events: the network's and the hand-kept one.
+"""Daily commission from the feeds that report single events: the network's and the hand-kept one.
 
 Where a function takes ``by``, it keeps rows apart by these further columns, such as the file
 that they came from.
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from earnmark.functions.formulas import MEASURES
 from earnmark.operators.deals import DealBook
-from earnmark.operators.frames import MONTH, aggregate, stack, sums
-from earnmark.operators.mappings import attribute_clicks, click_sums, under_every_mapped_name
+from earnmark.operators.frames import aggregate, stack, sums
+from earnmark.operators.mappings import attribute_clicks, click_sums
 
 SOURCE_DAY = ["date", "marketing_source"]
 EVENT_MEASURES = ("raw_earnings", "visits", "signups")
@@ -90,21 +90,3 @@ def merged_daily(
 def commission_per_source(merged: DataFrame, deals: DealBook) -> DataFrame:
     """The merged days with the commission that each source's deal gives."""
     return deals.with_commission(merged).selectExpr(*SOURCE_DAY, *MEASURES, "commission")
-
-
-def monthly_earnings(network: DataFrame, manual: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The earnings of both feeds per month and operator, as the feeds spell it."""
-    return aggregate(stack([network, manual]), [*by, MONTH, "operator"], **sums("raw_earnings"))
-
-
-def standardise_monthly_earnings(earnings: DataFrame, operator_mapping: DataFrame) -> DataFrame:
-    """Sum ``monthly_earnings`` per mapped operator, once for every mapping row that matches."""
-    mapped = under_every_mapped_name(earnings, operator_mapping)
-    return aggregate(mapped, ["month", "operator"], commission="sum(raw_earnings * matches)")
-
-
-def commission_per_operator(
-    network: DataFrame, manual: DataFrame, operator_mapping: DataFrame
-) -> DataFrame:
-    """Monthly commission per mapped operator. It equals the earnings, as deals are per source."""
-    return standardise_monthly_earnings(monthly_earnings(network, manual), operator_mapping)

@@ -1,15 +1,10 @@
-"""Commission from the running totals that are scraped off the operators' sites.
-
-Every window here runs over rows that are already one per day or month, so its size follows the
-length of the history and not the number of readings.
-"""
+"""Daily commission from the running totals that are scraped off the operators' sites."""
 
 from pyspark.sql import DataFrame
 
 from earnmark.operators.deals import DealBook
-from earnmark.operators.frames import MONTH, aggregate, with_columns
+from earnmark.operators.frames import aggregate, with_columns
 from earnmark.operators.gap_fill import SERIES
-from earnmark.operators.mappings import under_every_mapped_name
 from earnmark.operators.reported import SOURCE_DAY
 
 BY_SERIES = "PARTITION BY marketing_source, operator"
@@ -62,17 +57,11 @@ def counted_commission(deltas: DataFrame, counted_clicks: DataFrame, deals: Deal
     )
 
 
-def commission_per_operator(scrapers: DataFrame, operator_mapping: DataFrame) -> DataFrame:
-    """The rise of a mapped operator's highest total since its previous month with readings."""
-    spelled = aggregate(scrapers, [MONTH, "operator"], peak="max(total_earnings)")
-    mapped = under_every_mapped_name(spelled, operator_mapping)
-    peaks = aggregate(mapped, ["month", "operator"], peak="bigint(max(peak))")
-    previous_peak = "lag(peak) OVER (PARTITION BY operator ORDER BY month)"
-    return peaks.selectExpr("month", "operator", f"peak - coalesce({previous_peak}, 0) commission")
-
-
 def daily_totals(scrapers: DataFrame) -> DataFrame:
-    """The greatest total of each fully named series on each day that it was observed."""
+    """The greatest total of each fully named series on each day that it was observed.
+
+    With one row per day, a window over a series is bounded by the length of the history.
+    """
     complete = scrapers.where(
         "marketing_source IS NOT NULL AND operator IS NOT NULL AND total_earnings IS NOT NULL"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from earnmark import datasets
 from earnmark.datasets import LOAD_LOG, Dataset
-from earnmark.operators import reported, scraped
+from earnmark.operators import monthly, reported, scraped
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.copies import spell_out
 from earnmark.operators.frames import join_with_nulls, observed, stack
@@ -182,11 +182,12 @@ def _scraped_commission(rows: DataFrame, views: Views) -> DataFrame:
 
 
 def _earnings_per_file(views: Views) -> DataFrame:
-    return reported.monthly_earnings(views["clean_routy"], views["clean_manual"], ["file_id"])
+    feeds = (datasets.NETWORK, datasets.MANUAL)
+    return stack(monthly.monthly_amounts(views[f.clean_table], f, ["file_id"]) for f in feeds)
 
 
 def _operator_commission(earnings: DataFrame, views: Views) -> DataFrame:
-    return reported.standardise_monthly_earnings(earnings, views["operator_mapping"])
+    return monthly.reported_per_operator(views["operator_mapping"], earnings)
 
 
 REPORTED_COMMISSION = IncrementalModel(

@@ -6,8 +6,8 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
-from earnmark.datasets import FEEDS, LOAD_LOG, Dataset
-from earnmark.operators import cleanse, deals, mappings, reported, scraped, versions
+from earnmark.datasets import EARNINGS_FEEDS, FEEDS, LOAD_LOG, Dataset
+from earnmark.operators import cleanse, deals, mappings, monthly, reported, scraped, versions
 from earnmark.operators.calendar import Calendar, calendar_days
 from earnmark.operators.copies import spell_out
 from earnmark.operators.frames import stack, with_columns
@@ -42,6 +42,10 @@ MODELS = {
             (feed.rejected_table, cleanse.rejected_rows),
         )
     },
+    **{
+        feed.monthly_table: Model(partial(monthly.monthly_amounts, feed=feed), [feed.clean_table])
+        for feed in EARNINGS_FEEDS
+    },
     "operator_mapping": Model(
         versions.rows_with_load_time, ["raw_central_mapping", "current_files"]
     ),
@@ -56,7 +60,7 @@ MODELS = {
         reported.commission_per_source, ["merged_daily_per_source", "deal_book"]
     ),
     "reported_commission_per_operator": Model(
-        reported.commission_per_operator, ["clean_routy", "clean_manual", "operator_mapping"]
+        monthly.reported_per_operator, ["operator_mapping", "monthly_routy", "monthly_manual"]
     ),
     "has_crowded_series": Model(has_crowded_series, ["raw_scrapers"], stored=False),
     "scraper_gap_fill": Model(fill_gaps, ["clean_scrapers", CALENDAR, "has_crowded_series"]),
@@ -71,7 +75,7 @@ MODELS = {
     ),
     "scraped_commission_per_source": Model(spell_out, ["counted_scraped_commission"]),
     "scraped_commission_per_operator": Model(
-        scraped.commission_per_operator, ["clean_scrapers", "operator_mapping"]
+        monthly.scraped_per_operator, ["operator_mapping", "monthly_scrapers"]
     ),
     "counted_total_commission": Model(
         partial(reconcile, keys=reported.SOURCE_DAY),
@@ -83,7 +87,7 @@ MODELS = {
         ["reported_commission_per_source", "scraped_commission_per_source"],
     ),
     "total_commission_per_operator": Model(
-        partial(reconcile, keys=["month", "operator"]),
+        partial(reconcile, keys=monthly.OPERATOR_MONTH),
         ["reported_commission_per_operator", "scraped_commission_per_operator"],
     ),
 }

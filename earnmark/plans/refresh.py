@@ -9,7 +9,9 @@ from functools import partial
 from earnmark.datasets import FEEDS, Dataset
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.cleanse import REJECTED_COLUMNS, check_feed
+from earnmark.operators.copies import spell_out
 from earnmark.operators.frames import with_columns
+from earnmark.operators.monthly import OPERATOR_MONTH, monthly_amounts
 from earnmark.plans.models import ALL_TABLES, Views, ancestors, basis, basis_mark, is_up_to_date
 from earnmark.session import submit
 from earnmark.sources.store import Store
@@ -43,7 +45,7 @@ def refresh(
     those, rather than being told what was just loaded, also catches up after a run that stopped
     between loading and rebuilding. Independent tables are built side by side.
     """
-    wanted = _with_findings(tables)
+    wanted = _with_companions(tables)
     with store.exclusive(), ThreadPoolExecutor(2 * len(ALL_TABLES)) as pool:
         stale = [name for name in wanted if not is_up_to_date(store, name, calendar)]
         builds: dict[str, Future] = {}
@@ -74,43 +76,49 @@ def refresh(
     return report
 
 
-def _with_findings(tables: Collection[str]) -> list[str]:
-    """The tables and those that hold the faults of their inputs, in dependency order."""
+def _with_companions(tables: Collection[str]) -> list[str]:
+    """The tables, with the monthly amounts and the faults behind them, in dependency order."""
     if unknown := set(tables).difference(ALL_TABLES):
         raise ValueError(f"not a model table: {', '.join(sorted(unknown))}")
     used = set(tables).union(*map(ancestors, tables))
-    findings = {feed.rejected_table for feed in FEEDS if feed.clean_table in used}
-    wanted = findings.union(tables, used & FINDINGS.keys())
+    wanted = used & {*tables, *FINDINGS, *(feed.monthly_table for feed in FEEDS)}
+    wanted.update(feed.rejected_table for feed in FEEDS if feed.clean_table in used)
     return [name for name in ALL_TABLES if name in wanted]
 
 
 def _writes(
     store: Store, stale: list[str], calendar: Calendar | None
 ) -> Iterable[tuple[list[str], Callable[[], dict[str, Table]]]]:
-    """One write per table, except that a feed's clean and rejected rows share a pass."""
-    whole_feeds = [f for f in FEEDS if f.clean_table in stale and f.rejected_table in stale]
-    feed_of = {table: f for f in whole_feeds for table in (f.clean_table, f.rejected_table)}
-    for name in stale:
-        feed = feed_of.get(name)
-        if feed is None:
-            yield [name], partial(_stage_model, store, name, calendar)
-        elif name == feed.clean_table:
-            yield [name, feed.rejected_table], partial(_stage_feed, store, feed)
+    """One write per table. Rejected rows come from the pass that cleans or sums their feed."""
+    writes = {name: ([name], partial(_stage_model, store, name, calendar)) for name in stale}
+    for feed in FEEDS:
+        for name in (feed.clean_table, feed.monthly_table):
+            if name in writes and writes.pop(feed.rejected_table, None):
+                writes[name] = [name, feed.rejected_table], partial(_stage_feed, store, feed, name)
+    return writes.values()
 
 
 def _stage_model(store: Store, name: str, calendar: Calendar | None) -> dict[str, Table]:
     return {name: store.stage(name, Views(store, calendar)[name])}
 
 
-def _stage_feed(store: Store, feed: Dataset) -> dict[str, Table]:
-    checked = check_feed(store.read(feed.table), Views(store)["current_files"], feed)
-    output = f"if(date IS NULL, '{feed.rejected_table}', '{feed.clean_table}')"
-    columns = {
-        feed.clean_table: [*feed.columns, "file_id", "loaded_at"],
-        feed.rejected_table: REJECTED_COLUMNS,
-    }
-    rows = with_columns(checked, output=output, file_name="if(date IS NULL, file_name, NULL)")
-    return store.stage_split(feed.clean_table, rows, columns)
+def _stage_feed(store: Store, feed: Dataset, name: str) -> dict[str, Table]:
+    """Stage a feed's clean or monthly table together with its rejected rows."""
+    rows = check_feed(store.read(feed.table), Views(store)["current_files"], feed)
+    rows = with_columns(
+        rows,
+        output=f"if(date IS NULL, '{feed.rejected_table}', '{name}')",
+        file_name="if(date IS NULL, file_name, NULL)",
+    )
+    if name == feed.clean_table:
+        columns = [*feed.columns, "file_id", "loaded_at"]
+    else:
+        # Grouped by all their values, the rejected rows pass through the sum merely counted.
+        whole = [f"if(date IS NULL, {column}, NULL) AS {column}" for column in REJECTED_COLUMNS]
+        summed = monthly_amounts(rows, feed, by=["output", *whole])
+        rows = spell_out(with_columns(summed, copies="if(month IS NULL, row_count, 1)"))
+        columns = [*OPERATOR_MONTH, "amount", "row_count"]
+    return store.stage_split(name, rows, {name: columns, feed.rejected_table: REJECTED_COLUMNS})
 
 
 def _rebuild(store: Store, stage: Callable[[], dict[str, Table]], calendar: Calendar | None):

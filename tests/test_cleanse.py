@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from earnmark.datasets import CLICKS
+from earnmark.datasets import MANUAL
 from earnmark.functions.text import date_of_file, read_date, read_integer
 from earnmark.plans.refresh import refresh
 from earnmark.queries.inputs import open_copy
@@ -39,14 +39,18 @@ def test_a_file_name_gives_its_day(spark):
     assert read_all(spark, date_of_file, names) == names
 
 
-@pytest.mark.parametrize("table", [CLICKS.clean_table, CLICKS.rejected_table])
-def test_a_rejected_row_is_kept_once_and_unchanged(spark, tmp_path, table):
-    faulty = [("soon", "b", " 1.5", 2), ("2024-03-08", None, "", 2), (None, "b", "1", 2)]
+@pytest.mark.parametrize("table", [MANUAL.clean_table, MANUAL.monthly_table, MANUAL.rejected_table])
+def test_each_rejected_row_is_kept_once_and_unchanged(spark, tmp_path, table):
+    two_faults = ("soon", "s", "x", " 1.5", None, "1", 2)
+    empty_number = ("2024-03-08", None, "x", "1", "", "1", 2)
+    undated = (None, "s", "x", "1", "1", "1", 2)
+    faulty = [two_faults, two_faults, empty_number, undated]
+    sound = ("2024-03-08", "s", "x", None, "1", "1", 2)
     folder = write_tables(
         tmp_path,
-        file_load_log=log_of("voluum/march.csv", "voluum/march.csv"),
-        raw_voluum=[("superseded", "b", "x", 1), ("2024-03-08", "b", None, 2), *faulty],
+        file_load_log=log_of("manual/march.csv", "manual/march.csv"),
+        raw_manual=[(*two_faults[:-1], 1), sound, *faulty],
     )
     store = open_copy(spark, folder)
-    assert refresh(store, [table]).rejected_rows == {"voluum": 3}
-    assert bag(store.read(CLICKS.rejected_table).select("original.*", "file_id")) == bag(faulty)
+    assert refresh(store, [table]).rejected_rows == {"manual": 4}
+    assert bag(store.read(MANUAL.rejected_table).select("original.*", "file_id")) == bag(faulty)

@@ -6,7 +6,7 @@ import pytest
 
 from earnmark.operators.calendar import Calendar
 from earnmark.plans.daily import run_day
-from earnmark.plans.models import ALL_TABLES, MODELS, SOURCE_TABLES, Views
+from earnmark.plans.models import ALL_TABLES, MODELS, OPERATOR_TABLES, SOURCE_TABLES, Views
 from earnmark.plans.refresh import refresh
 from earnmark.sources.lease import StoreBusyError
 from earnmark.sources.store import Store
@@ -50,6 +50,12 @@ def test_corrections_and_new_deals_reach_past_days(store, inbox, landing):
         [(1, "blog", 5, 0, 5), (2, "blog", 15, 12, 27), (3, "blog", None, 13, 13)]
     )
 
+    deliver(inbox, {"central_mapping.csv": "h\nZed,acme,\n"})
+    rebuilt = run_day(store, landing, CALENDAR).refresh.rebuilt
+    assert rebuilt == ["current_files", "file_history", "operator_mapping", *OPERATOR_TABLES]
+    per_operator = store.read("total_commission_per_operator").drop("month")
+    assert bag(per_operator) == bag([("acme", 11 + 30, 151, 192)])
+
     longer = refresh(store, calendar=Calendar(CALENDAR.first, date(2024, 5, 4)))
     assert longer.rebuilt == ["calendar_days", "scraper_gap_fill", *SOURCE_TABLES[1:]]
 
