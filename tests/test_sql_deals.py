@@ -41,13 +41,13 @@ PAID = {
 REFUSED = [
     *("reflect('java.lang.System', 'nanoTime')", "(select 1)", "1; select 2", "rand()"),
     *("sum(visits)", "1.5 -- 2", "1 /* 2 */", "(visits", "1) + (2", "1, 2", "visits clicks"),
-    *("visits > 1", "date", "*", ""),
+    *("visits > 1", "date", "*", "", "if(marketing_source LIKE 'a\\', 1, 2)"),
     *("(" * 3000 + "1.5" + ")" * 3000, None),
 ]
 
 
 @pytest.mark.parametrize("templates_per_page", [100, 9])
-def test_sql_formulas_are_checked_and_evaluated(spark, monkeypatch, templates_per_page):
+def test_sql_formulas_are_checked_and_evaluated(spark, monkeypatch, caplog, templates_per_page):
     monkeypatch.setattr(sql_deals, "TEMPLATES_PER_PAGE", templates_per_page)
     expected = {**PAID, **dict.fromkeys(REFUSED, "1.25")}
     sources = {f"source {n}": formula for n, formula in enumerate(expected)}
@@ -61,6 +61,7 @@ def test_sql_formulas_are_checked_and_evaluated(spark, monkeypatch, templates_pe
     assert len(priced) == len(sources)
     paid = {sources[row.marketing_source]: row.commission for row in priced}
     assert paid == {formula: Decimal(amount) for formula, amount in expected.items()}
+    assert f"{len(REFUSED)} deals are neither" in caplog.text
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
