@@ -1,8 +1,8 @@
 """Commission formulas: whole-number arithmetic over a day's measures, kept as text in the deals.
 
 Formulas compute in 64 bits and ``/`` truncates toward zero. A null operand, a division by zero
-or an overflow gives null, so one bad deal never fails the run. That, and the fact that ``--``
-starts a comment in SQL, is why the text is not simply handed to ``expr``.
+or an overflow gives null rather than an error. That, and the fact that ``--`` starts a comment in
+SQL, is why the text is not simply handed to ``expr``.
 
 There are as many formulas as sources, but they differ mostly in their numbers. With the numbers
 taken out, a handful of *shapes* remain, such as ``raw_earnings+clicks*#``. The common shapes

@@ -28,7 +28,11 @@ logger = logging.getLogger(__name__)
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every load: its stored rows, its version number and the change from the last."""
+    """Account for every load: its stored rows, its version number and the change from the last.
+
+    A correction that is much shorter than its predecessor shows in ``row_change``. Raw rows
+    without a log entry are reported separately.
+    """
     views = open_views(spark, folder)
     log, stored = views[LOAD_LOG], checkpoint(_rows_per_load(views))
     store = Store.temporary(spark)
@@ -45,56 +49,88 @@ def unlogged_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """How many days after their date the rows of each feed are loaded, to time a period's close."""
+    """How many days after their date the rows of each feed are loaded, to time a period's close.
+
+    One row per feed and delay. ``loaded_share`` is the part of the feed that has arrived by then,
+    and ``corrected_rows`` came in a file that was sent again.
+    """
     views = open_views(spark, folder)
     return loads.lateness(views[LOAD_LOG], {feed: views[feed.table] for feed in FEEDS})
 
 
 def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The loads that repeat an earlier one row for row; under a new name, they count twice."""
+    """The loads that repeat an earlier one row for row; under a new name, they count twice.
+
+    One row per repeat, with the first load of the same rows. ``counts_again`` is true if an
+    earlier twin is still current too.
+    """
     views = open_views(spark, folder)
     return loads.repeated_deliveries(views[LOAD_LOG], {feed: views[feed.table] for feed in FEEDS})
 
 
 def correction_row_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that the latest correction of each network file added or withdrew."""
+    """The rows that the latest correction of each network file added or withdrew.
+
+    Rows are compared as text and with their number of copies, so an edited row shows as one
+    withdrawn and one added.
+    """
     views = open_views(spark, folder)
     return loads.correction_diff(views[LOAD_LOG], views[NETWORK.table], NETWORK)
 
 
 def daily_earnings_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every value that a source's daily network earnings have had, and the load that caused it."""
+    """Every value that a source's daily network earnings have had, and the load that caused it.
+
+    A value holds from load ``file_id`` until load ``next_file_id``, which is null for today's.
+    """
     store = open_copy(spark, folder, [NETWORK])
     history = loads.earnings_history(store.read(LOAD_LOG), store.read(NETWORK.table), NETWORK)
     return store.write("daily_earnings_history", history)
 
 
 def rejected_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the unreadable rows, and name the file, column and value of each fault."""
+    """Quarantine the unreadable rows, and name the file, column and value of each fault.
+
+    One row per unreadable value. ``bad_value`` is null for a missing date that the file name
+    cannot supply.
+    """
     store = open_copy(spark, folder, FEEDS)
     refresh(store, ["current_files", *(feed.rejected_table for feed in FEEDS)])
     return stack(bad_values(store.read(feed.rejected_table), feed) for feed in FEEDS)
 
 
 def duplicate_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The network events that were reported more than once, within a file or across files."""
+    """The network events that were reported more than once, within a file or across files.
+
+    Events are compared after typing. ``excess_earnings`` is what all copies but one add.
+    """
     return quality.duplicate_rows(open_views(spark, folder)["clean_routy"])
 
 
 def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, distinct values, faults and value range of every feed column, to base tests on."""
+    """Nulls, distinct values, faults and value range of every feed column, to base tests on.
+
+    The profile covers all current rows as text, rejected ones included. ``bad_rows`` applies to
+    dates and integers, and the range to integers only.
+    """
     views = open_views(spark, folder)
     versions = broadcast_if_few(views["current_files"])
     return quality.column_profile({f: rows_of_versions(views[f.table], versions) for f in FEEDS})
 
 
 def candidate_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Which combinations of date, source and operator could be a key of each earnings feed."""
+    """Which combinations of date, source and operator could be a key of each earnings feed.
+
+    A combination ``is_key`` if none of its values is repeated or has a null in it.
+    """
     return quality.candidate_keys(open_views(spark, folder).clean(*EARNINGS_FEEDS), EARNINGS_FEEDS)
 
 
 def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which several feeds report one source and operator, who may be paid twice."""
+    """The days on which several feeds report one source and operator, who may be paid twice.
+
+    Operators are compared by standard name. Each feed's rows and reported earnings are given.
+    """
     views = open_views(spark, folder)
     return quality.feed_overlap(views.clean(*EARNINGS_FEEDS), current_rows(views, OPERATOR_MAPPING))
 
@@ -102,24 +138,38 @@ def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def feed_calendar_coverage(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Every feed on every day of the calendar, to spot missing and thin deliveries."""
+    """Every feed on every day of the calendar, to spot missing and thin deliveries.
+
+    ``names`` counts sources, or brands for the tracker. ``week_change`` compares the number of
+    rows with the same weekday a week earlier.
+    """
     days = build_tables(spark, folder, "calendar_days", calendar=calendar)
     return quality.calendar_coverage(open_views(spark, folder).clean(*FEEDS), FEEDS, days)
 
 
 def silent_sources(spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The regular sources that a feed no longer reports, through churn or a broken export."""
+    """The regular sources that a feed no longer reports, through churn or a broken export.
+
+    One row per feed and source, with its days of silence and its longest earlier pause.
+    """
     return quality.silent_sources(open_views(spark, folder).clean(*EARNINGS_FEEDS), calendar)
 
 
 def deal_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Which sources are on default terms, have broken or conflicting deals, or never appear."""
+    """Which sources are on default terms, have broken or conflicting deals, or never appear.
+
+    ``status`` is unused, default, broken, conflict or own, and ``formula`` is the one in force.
+    """
     views = open_views(spark, folder)
     return coverage.deal_coverage(views.clean(*EARNINGS_FEEDS), views["current_deals"])
 
 
 def mapping_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The mapping keys that occur more than once, and so multiply earnings or clicks."""
+    """The mapping keys that occur more than once, and so multiply earnings or clicks.
+
+    ``kind`` says whether the key is an operator spelling, a brand or a source. With one of
+    ``targets`` the rows are mere repeats; with more they disagree.
+    """
     views = open_views(spark, folder)
     return coverage.mapping_conflicts(
         current_rows(views, OPERATOR_MAPPING), current_rows(views, BRAND_MAPPING)
@@ -135,7 +185,11 @@ def unmapped_operators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_attribution_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day, how many tracked clicks are credited to a source, lost, or counted twice."""
+    """Per day, how many tracked clicks are credited to a source, lost, or counted twice.
+
+    Attributed clicks found a source, and credited ones also a day with network events.
+    ``extra_clicks`` come from brands with several mapping rows.
+    """
     views = open_views(spark, folder)
     return coverage.click_attribution(
         views["clean_voluum"], current_rows(views, BRAND_MAPPING), views["clean_routy"]

@@ -29,7 +29,10 @@ _REPORTED_FEEDS = (NETWORK, MANUAL, CLICKS)
 def monthly_payout_statement(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Each source's commission per month, also exported as CSV with one folder per month."""
+    """Each source's commission per month, also exported as CSV with one folder per month.
+
+    The amounts are the monthly sums of ``total_commission_per_source``, with the formula in force.
+    """
     views = open_views(spark, folder, calendar)
     statements = checkpoint(
         commission.payout_statements(views["counted_total_commission"], views["deal_book"])
@@ -42,7 +45,10 @@ def monthly_payout_statement(
 def source_vs_operator_totals(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """A month-end control: the commission of the source view against that of the operator view."""
+    """A month-end control: the commission of the source view against that of the operator view.
+
+    A ``difference`` is expected, since only the source view knows deals, clicks and filled days.
+    """
     views = open_views(spark, folder, calendar)
     return commission.compare_views(
         views["counted_total_commission"], views["total_commission_per_operator"]
@@ -50,19 +56,29 @@ def source_vs_operator_totals(
 
 
 def commission_by_deal(spark: SparkSession, folder: str) -> DataFrame:
-    """What each kind of deal costs per month, and how often its value is negative or null."""
+    """What each kind of deal costs per month, and how often its value is negative or null.
+
+    One row per month and deal label. ``clamped_amount`` is what the floor at 0 has cost, and
+    ``fallback_days`` were paid their raw earnings.
+    """
     views = open_views(spark, folder)
     return commission.cost_by_deal(views["merged_daily_per_source"], views["deal_book"])
 
 
 def rolling_commission(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's reported commission over the last week, four weeks and the month so far."""
+    """Each source's reported commission over the last week, four weeks and the month so far.
+
+    The spans are calendar days and end on the row's date. Days without events have no row.
+    """
     days = open_views(spark, folder)["reported_commission_per_source"]
     return commission.rolling_commission(days)
 
 
 def commission_as_of(spark: SparkSession, folder: str, moment: datetime = LAST_CLOSE) -> DataFrame:
-    """Reported commission from the feed files as they stood at a past moment, on today's deals."""
+    """Reported commission from the feed files as they stood at a past moment, on today's deals.
+
+    Versions that have been superseded since count again, provided that they haven't been purged.
+    """
     source = open_tables(spark, folder)
     earlier_log = log_before(source.read(LOAD_LOG), moment, _REPORTED_FEEDS)
     return Views(source, **{LOAD_LOG: earlier_log})["reported_commission_per_source"]
@@ -71,7 +87,11 @@ def commission_as_of(spark: SparkSession, folder: str, moment: datetime = LAST_C
 def commission_restatements(
     spark: SparkSession, folder: str, closed_at: datetime = LAST_CLOSE
 ) -> DataFrame:
-    """The sources whose commission for closed months has changed by corrections and late files."""
+    """The sources whose commission for closed months has changed by corrections and late files.
+
+    One row per month and source whose sum differs. ``adjustment`` is what is still owed, or is to
+    be clawed back if negative.
+    """
     views = open_views(spark, folder)
     logs = {True: log_before(views[LOAD_LOG], closed_at, _REPORTED_FEEDS), False: views[LOAD_LOG]}
     # With the versions of both states in one table, a single pass over each feed serves both.
@@ -104,20 +124,30 @@ def deal_change_impact(spark: SparkSession, folder: str) -> DataFrame:
 def commission_without_click_fanout(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Total commission with each source's clicks summed first, so brands don't multiply it."""
+    """Total commission with each source's clicks summed first, so brands don't multiply it.
+
+    Exactly one row per day and source; here null sources pair with each other.
+    """
     return _without_click_fanout(open_views(spark, folder, calendar))
 
 
 def click_fanout_overpayment(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """How much more each source is paid per month because several click rows multiply its days."""
+    """How much more each source is paid per month because several click rows multiply its days.
+
+    ``paid`` is the usual total and ``fair`` that of ``commission_without_click_fanout``.
+    """
     views = open_views(spark, folder, calendar)
     return commission.overpayment(views["counted_total_commission"], _without_click_fanout(views))
 
 
 def commission_with_sql_formulas(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily reported commission where a deal may be SQL, with tiers, caps, decimals or dates."""
+    """Daily reported commission where a deal may be SQL, with tiers, caps, decimals or dates.
+
+    For example ``least(raw_earnings * 0.35, 500)``. Commission has two decimals, and deals that
+    are plain whole-number arithmetic pay exactly what they do without this.
+    """
     views = open_views(spark, folder)
     return commission_by_sql(views["merged_daily_per_source"], views["current_deals"])
 

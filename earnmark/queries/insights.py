@@ -26,7 +26,10 @@ from earnmark.sources.store import Store
 
 
 def earnings_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Network earnings by month, country and standard operator, with subtotals for dashboards."""
+    """Network earnings by month, country and standard operator, with subtotals for dashboards.
+
+    ``level`` counts the columns grouped by, which tells a subtotal from a real null.
+    """
     return performance.earnings_rollup(_standardised(open_views(spark, folder), NETWORK))
 
 
@@ -36,7 +39,10 @@ def top_sources_per_operator(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's monthly way from clicks to visits, signups and earnings, with the rates."""
+    """Each source's monthly way from clicks to visits, signups and earnings, with the rates.
+
+    Each click counts once per source here, whether or not its day has earnings.
+    """
     views = open_views(spark, folder)
     return performance.source_funnel(
         views.clean(NETWORK, MANUAL), views["clean_voluum"], current_rows(views, BRAND_MAPPING)
@@ -44,12 +50,19 @@ def source_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def earnings_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which a source earned far from its usual level, to catch typing errors."""
+    """The days on which a source earned far from its usual level, to catch typing errors.
+
+    ``usual`` is the source's median day, ``spread`` the median deviation from it, and ``score``
+    the day's distance in spreads.
+    """
     return performance.earnings_outliers(open_views(spark, folder).clean(NETWORK, MANUAL))
 
 
 def operator_alias_closure(spark: SparkSession, folder: str) -> DataFrame:
-    """Each operator's final owner after all renames and takeovers, and the earnings of both."""
+    """Each operator's final owner after all renames and takeovers, and the earnings of both.
+
+    ``hops`` counts the lookups on the way. Mappings that go in a circle end at its least name.
+    """
     views = open_views(spark, folder)
     return ownership.earnings_by_owner(
         views.clean(NETWORK, MANUAL), current_rows(views, OPERATOR_MAPPING)
@@ -57,7 +70,10 @@ def operator_alias_closure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_brand_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of sources that share tracker brands, and so are paid for the same clicks."""
+    """The groups of sources that share tracker brands, and so are paid for the same clicks.
+
+    One row per mapped source. A cluster is named after its least source.
+    """
     views = open_views(spark, folder)
     return ownership.brand_clusters(current_rows(views, BRAND_MAPPING), views["clean_voluum"])
 
@@ -83,17 +99,26 @@ def approx_earnings_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of source and operator that have a thousandth or more of the network's rows."""
+    """The pairs of source and operator that have a thousandth or more of the network's rows.
+
+    These are the keys to watch for skew. A count may be too high by half a thousandth of all rows.
+    """
     return sketches.heavy_pairs(open_views(spark, folder)["clean_routy"])
 
 
 def earnings_forecast(spark: SparkSession, folder: str, start: date = FORECAST_START) -> DataFrame:
-    """Each source's network earnings for two weeks from ``start``: forecast, baseline, actual."""
+    """Each source's network earnings for two weeks from ``start``: forecast, baseline, actual.
+
+    Only earlier rows are learned from. The summed errors of forecast and baseline are logged.
+    """
     return forecast_earnings(open_views(spark, folder)["clean_routy"], start).rows
 
 
 def earnings_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """What a visit and a signup are worth at each standard operator, to set deal rates by."""
+    """What a visit and a signup are worth at each standard operator, to set deal rates by.
+
+    A least-squares fit for operators with at least 30 complete rows; null where it isn't unique.
+    """
     return fit_rates(_standardised(open_views(spark, folder), NETWORK))
 
 
@@ -103,7 +128,11 @@ def source_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operator_name_matching(spark: SparkSession, folder: str) -> DataFrame:
-    """A suggested standard operator for each unmapped spelling, and for held-out known ones."""
+    """A suggested standard operator for each unmapped spelling, and for held-out known ones.
+
+    Rows marked ``held_out`` were hidden from the model and show its accuracy. ``suggestion`` is
+    null where nothing is similar enough.
+    """
     views = open_views(spark, folder)
     mapping = current_rows(views, OPERATOR_MAPPING)
     spellings = views.clean(*EARNINGS_FEEDS).selectExpr("operator").distinct()

@@ -13,12 +13,19 @@ from earnmark.queries.inputs import CALENDAR, build_tables, open_copy, open_view
 
 
 def current_file_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The version of each delivered file that counts: the one with the highest id."""
+    """The version of each delivered file that counts: the one with the highest id.
+
+    Load times can tie or run backwards, so they have no say.
+    """
     return build_tables(spark, folder, "current_files")
 
 
 def file_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every loaded version, with the time at which the next load of its file overwrote it."""
+    """Every loaded version, with the time at which the next load of its file overwrote it.
+
+    Here load time sets the order, and the id only breaks ties. Each file's last version has a null
+    ``overwritten_at``.
+    """
     return build_tables(spark, folder, "file_history")
 
 
@@ -43,7 +50,10 @@ def clean_click_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_deals(spark: SparkSession, folder: str) -> DataFrame:
-    """The current deals, each with its commission formula and whether that can be evaluated."""
+    """The current deals, each with its commission formula and whether that can be evaluated.
+
+    Every row is kept, even a repeated or unusable one, so that someone can correct the file.
+    """
     return build_tables(spark, folder, "current_deals")
 
 
@@ -63,17 +73,29 @@ def current_mappings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mapped_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """The tracker's click rows under the marketing sources that their brands are mapped to."""
+    """The tracker's click rows under the marketing sources that their brands are mapped to.
+
+    Nothing is summed. A click row appears once per mapping row of its brand, or else once with a
+    null source.
+    """
     return build_tables(spark, folder, "clean_voluum", "brand_mapping", "mapped_clicks")
 
 
 def merged_daily_per_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Earnings, visits, signups and clicks per day and source, from three feeds."""
+    """Earnings, visits, signups and clicks per day and source, from three feeds.
+
+    A day needs network or manual events to have a row. Its clicks count only if it has network
+    events, whose sums then count once per click row.
+    """
     return build_tables(spark, folder, "current_files", "merged_daily_per_source")
 
 
 def reported_commission_per_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily commission per source: its deal's formula over the day's reported events and clicks."""
+    """Daily commission per source: its deal's formula over the day's reported events and clicks.
+
+    One row per row of ``merged_daily_per_source``. A negative value pays 0, and a formula without
+    a value pays the raw earnings.
+    """
     return build_tables(
         spark,
         folder,
@@ -87,43 +109,68 @@ def reported_commission_per_source(spark: SparkSession, folder: str) -> DataFram
 
 
 def reported_commission_per_operator(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly commission per mapped operator: the sum of its reported earnings."""
+    """Monthly commission per mapped operator: the sum of its reported earnings.
+
+    Earnings count once per matching mapping row, so a repeated row doubles them. No deal applies.
+    """
     return build_tables(spark, folder, "reported_commission_per_operator")
 
 
 def scraper_gap_fill(spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The scraped totals on every calendar day, with single gaps filled from their neighbours."""
+    """The scraped totals on every calendar day, with single gaps filled from their neighbours.
+
+    The ``raw_`` columns hold what was observed, and the other two the same with fills. A day with
+    several readings has several rows.
+    """
     return build_tables(spark, folder, "scraper_gap_fill", calendar=calendar)
 
 
 def scraper_daily_deltas(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Daily earnings and visits per source from the filled totals, with the unfloored change."""
+    """Daily earnings and visits per source from the filled totals, with the unfloored change.
+
+    ``earnings_change`` may be negative or null, where ``raw_earnings`` is 0. Comparing the two
+    shows what resets and outages cost.
+    """
     return open_views(spark, folder, calendar)["scraper_daily_deltas"]
 
 
 def scraped_commission_per_source(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Daily commission per source: its deal's formula over the rise of its scraped totals."""
+    """Daily commission per source: its deal's formula over the rise of its scraped totals.
+
+    Every scraped source has every calendar day, once per click row of that day. So a flat fee is
+    paid on days without earnings too.
+    """
     steps = ("current_files", "clean_scrapers", "clean_voluum", "scraper_gap_fill")
     return build_tables(spark, folder, *steps, "scraped_commission_per_source", calendar=calendar)
 
 
 def scraped_commission_per_operator(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly commission per mapped operator: the rise of its highest scraped total."""
+    """Monthly commission per mapped operator: the rise of its highest scraped total.
+
+    The first month earns the whole total, and a fall stays negative. No calendar or deal applies.
+    """
     return build_tables(spark, folder, "scraped_commission_per_operator")
 
 
 def total_commission_per_source(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Reported and scraped commission per day and source, side by side and added up."""
+    """Reported and scraped commission per day and source, side by side and added up.
+
+    ``sol_1_commission`` is the reported side and ``sol_2_commission`` the scraped one. A day with
+    several scraped rows repeats its reported commission in each.
+    """
     shared_inputs = ("current_files", "clean_voluum")
     return build_tables(spark, folder, *shared_inputs, *SOURCE_TABLES, calendar=calendar)
 
 
 def total_commission_per_operator(spark: SparkSession, folder: str) -> DataFrame:
-    """Reported and scraped commission per month and operator, side by side and added up."""
+    """Reported and scraped commission per month and operator, side by side and added up.
+
+    ``sol_1_commission`` is the reported side and ``sol_2_commission`` the scraped one.
+    """
     return build_tables(spark, folder, "current_files", *OPERATOR_TABLES)

@@ -13,33 +13,50 @@ from earnmark.reports import series
 
 
 def scraper_gap_runs(spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Every outage of a scraped series, with its length and the earnings that accrued unseen."""
+    """Every outage of a scraped series, with its length and the earnings that accrued unseen.
+
+    A series is a source and an operator. Only gaps between two of its readings count.
+    """
     return series.gap_runs(_totals(open_views(spark, folder), calendar))
 
 
 def scraper_total_drops(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """The days on which a running total fell, by reset or clawback, and when it recovered."""
+    """The days on which a running total fell, by reset or clawback, and when it recovered.
+
+    ``recovered_on`` is the first later day that reaches the earlier total again, if any does.
+    """
     return series.total_drops(_totals(open_views(spark, folder), calendar))
 
 
 def scraper_linear_fill(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Each series on every day of its life, with gaps of any length filled along a line."""
+    """Each series on every day of its life, with gaps of any length filled along a line.
+
+    Unlike ``scraper_gap_fill`` this loses nothing: a series' daily earnings add up to its last
+    total minus its first.
+    """
     return series.linear_fill(_totals(open_views(spark, folder), calendar))
 
 
 def learned_gap_fill(spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Daily earnings inside long outages, estimated from weekday, clicks and the series' level."""
+    """Daily earnings inside long outages, estimated from weekday, clicks and the series' level.
+
+    One row per day of an outage and for the reading that ends it. Unless the total was reset, an
+    outage's estimates add up to the rise across it.
+    """
     views = open_views(spark, folder)
     clicks = click_sums(views["clean_voluum"], brand_links(current_rows(views, BRAND_MAPPING)))
     return estimate_outages(_totals(views, calendar), clicks.where(calendar.covers()))
 
 
 def scraped_operator_earnings_by_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly scraped earnings per operator, summed over all its series instead of its highest."""
+    """Monthly scraped earnings per operator, summed over all its series instead of its highest.
+
+    ``falling_series`` counts the series whose peak was below that of their previous month.
+    """
     views = open_views(spark, folder)
     return series.operator_earnings(views["clean_scrapers"], current_rows(views, OPERATOR_MAPPING))
 

@@ -18,19 +18,28 @@ from earnmark.reports.changes import compare_by_key, flag_changed_keys
 def purge_superseded_versions(
     spark: SparkSession, folder: str, before: datetime = PURGE_BEFORE
 ) -> DataFrame:
-    """Delete old versions that no longer count, with their rows, and list what was deleted."""
+    """Delete old versions that no longer count, with their rows, and list what was deleted.
+
+    Current versions are never touched, so no commission changes.
+    """
     return maintenance.purge_superseded(open_copy(spark, folder), before)
 
 
 def rollback_file_versions(
     spark: SparkSession, folder: str, since: datetime = ROLL_BACK_SINCE
 ) -> DataFrame:
-    """Undo the feeds' loads from a time on, and list which version of each file counts again."""
+    """Undo the feeds' loads from a time on, and list which version of each file counts again.
+
+    One row per affected file. ``restored_id`` is null if the file had no earlier version.
+    """
     return maintenance.roll_back(open_copy(spark, folder, FEEDS), since)
 
 
 def compact_raw_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the network's raw table into one folder per load month, and describe each folder."""
+    """Rewrite the network's raw table into one folder per load month, and describe each folder.
+
+    Daily loads leave many small files. Superseded and unreadable rows are carried over as well.
+    """
     store = open_copy(spark, folder, [NETWORK])
     rewritten = maintenance.compact(store, NETWORK)
     loads = aggregate(rewritten, ["load_month", "file_id"], row_count="count(*)")
@@ -50,14 +59,22 @@ def compact_raw_feed(spark: SparkSession, folder: str) -> DataFrame:
 def strict_publish_gate(
     spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Publish only the commission tables with faultless inputs, and say what blocks the others."""
+    """Publish only the commission tables with faultless inputs, and say what blocks the others.
+
+    One row per commission table. Any rejected row blocks the tables that read its feed; an
+    unusable deal or a missing default blocks those per source.
+    """
     return publish_strictly(open_copy(spark, folder), calendar)
 
 
 def upsert_reported_commission(
     spark: SparkSession, folder: str, since: datetime = LAST_CLOSE
 ) -> DataFrame:
-    """Apply the loads from a time on to the stored daily commission, and list the net changes."""
+    """Apply the loads from a time on to the stored daily commission, and list the net changes.
+
+    One row per day and source that was inserted, updated or deleted, with its new values and its
+    ``old_commission``.
+    """
     old, new = _before_and_after(spark, folder, incremental.REPORTED_COMMISSION, since)
     changes = compare_by_key(old, new, SOURCE_DAY).where("action IS NOT NULL")
     return with_columns(changes, old_commission="old.commission").drop("old")
@@ -66,7 +83,11 @@ def upsert_reported_commission(
 def upsert_scraped_commission(
     spark: SparkSession, folder: str, since: datetime = LAST_CLOSE, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Apply the loads from a time on to the stored scraped commission, and flag what changed."""
+    """Apply the loads from a time on to the stored scraped commission, and flag what changed.
+
+    Returns the whole table. ``changed`` covers all rows of a day and source that differ in any way
+    from the earlier state.
+    """
     old, new = _before_and_after(spark, folder, incremental.SCRAPED_COMMISSION, since, calendar)
     return flag_changed_keys(old, new, SOURCE_DAY)
 
@@ -74,7 +95,10 @@ def upsert_scraped_commission(
 def upsert_operator_commission(
     spark: SparkSession, folder: str, since: datetime = LAST_CLOSE
 ) -> DataFrame:
-    """Apply the loads from a time on to the stored monthly commission, rewriting touched months."""
+    """Apply the loads from a time on to the stored monthly commission, rewriting touched months.
+
+    Returns the whole table, each row with its earlier commission or else marked ``is_new``.
+    """
     old, new = _before_and_after(spark, folder, incremental.OPERATOR_COMMISSION, since)
     kept = compare_by_key(old, new, ["month", "operator"]).where("NOT (action <=> 'delete')")
     return kept.selectExpr(

@@ -106,6 +106,15 @@ def test_segments_do_not_depend_on_the_layout_of_the_rows(spark):
     assert bag(segments.segment_sources(one)) == bag(segments.segment_sources(other))
 
 
+def test_a_segment_that_starts_without_sources_is_given_some(spark, monkeypatch):
+    start = np.array([[0.0] * 3, [90.0] * 3, [99.0] * 3])
+    monkeypatch.setattr(segments, "_starting_centres", lambda points, count: start)
+    rows = [(f"{size}{copy}", size, size, size) for size in (0, 50, 9000) for copy in "ab"]
+    found = segments.segment_sources(frame(spark, SOURCES, rows), segments=3).collect()
+    assert len({(row.visits, row.segment) for row in found}) == 3
+    assert {row.segment for row in found} == {0, 1, 2}
+
+
 def test_equal_points_share_a_segment(spark):
     rows = [("a", 0, 0, -5), ("b", None, 0, 0), ("c", 9, 9, 9), (None, 1, 1, 1)]
     found = segments.segment_sources(frame(spark, SOURCES, rows))

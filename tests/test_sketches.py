@@ -6,7 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from earnmark.queries import insights
-from earnmark.reports.sketches import estimate_sources, heavy_pairs, source_sketches
+from earnmark.reports.sketches import (
+    earnings_quantiles,
+    estimate_sources,
+    heavy_pairs,
+    source_sketches,
+)
 from tests.support import defined_rows, supplied
 
 MONTH = "date_trunc('month', date)::DATE"
@@ -65,6 +70,14 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     assert not groups
 
 
+def test_quantiles_keep_their_bound_when_many_sorted_partitions_are_merged(spark):
+    events = spark.range(0, 200_000, numPartitions=40).selectExpr(
+        "DATE'2024-01-01' AS date", "string(NULL) AS operator", "int(id) AS raw_earnings"
+    )
+    (row,) = earnings_quantiles(events).collect()
+    assert [row.p50, row.p90, row.p99] == pytest.approx([100_000, 180_000, 198_000], abs=1000)
+
+
 def test_heavy_pairs_are_all_found(spark, folder):
     pairs = defined_rows(folder, "network_events", "SELECT marketing_source, operator FROM defined")
     assert_heavy(insights.approx_heavy_pairs(spark, folder).collect(), Counter(pairs))
