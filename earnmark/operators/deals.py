@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from earnmark.functions import formulas
@@ -57,15 +57,10 @@ class DealBook:
             "terms.*",
             *(f"{function('terms.formula')} AS {name}" for name, function in derived.items()),
         )
-        formula, deal = self._default_terms
-        fallbacks = {"deal": "_deal", "formula": "_formula"}
-        fallbacks.update((name, function("_formula")) for name, function in derived.items())
-        terms = [f"if(formula IS NULL, {sql}, {name}) AS {name}" for name, sql in fallbacks.items()]
-        return (
-            rows.join(own, "marketing_source", "left")
-            .withColumns({"_deal": _text(deal), "_formula": _text(formula)})
-            .selectExpr(*rows.columns, *terms)
-        )
+        default = {"deal": self._default("deal"), "formula": self._default("formula")}
+        default.update({name: function(default["formula"]) for name, function in derived.items()})
+        terms = [f"if(formula IS NULL, {sql}, {name}) AS {name}" for name, sql in default.items()]
+        return rows.join(own, "marketing_source", "left").selectExpr(*rows.columns, *terms)
 
     def with_commission(self, days: DataFrame) -> DataFrame:
         """Add ``deal``, ``formula``, ``formula_value`` and ``commission`` to bigint measures."""
@@ -74,8 +69,11 @@ class DealBook:
         branches = " ".join(f"WHEN '{s}' THEN {formulas.shape_value(s, 'numbers')}" for s in shapes)
 
         def steps_if_needed(formula: str) -> str:
-            is_compiled = f"{formulas.shape_of(formula)} IN ({listed})"
-            return f"if({is_compiled}, NULL, {formulas.steps_of(formula)})"
+            steps = formulas.steps_of(formula)
+            if formula == self._default("formula"):
+                # Spark cannot fold this constant, but it evaluates a subquery only once.
+                steps = f"(SELECT {steps} FROM range(1))"
+            return f"if({formulas.shape_of(formula)} NOT IN ({listed}), {steps}, NULL)"
 
         terms = self.with_deal(
             days, shape=formulas.shape_of, numbers=formulas.numbers_of, steps=steps_if_needed
@@ -84,10 +82,11 @@ class DealBook:
         valued = terms.selectExpr(*days.columns, "deal", "formula", f"{value} AS formula_value")
         return with_columns(valued, commission=COMMISSION)
 
-    @property
-    def _default_terms(self) -> tuple[str | None, str | None]:
-        found = [row.default_terms for row in self._common_shapes if row.default_terms]
-        return tuple(found[0]) if found else (None, None)
+    def _default(self, field: str) -> str:
+        """A field of the default deal as a SQL constant, in hex so that no text needs escaping."""
+        found = [row.default_terms[field] for row in self._common_shapes if row.default_terms]
+        has_text = found and found[0] is not None
+        return f"string(X'{found[0].encode().hex()}')" if has_text else "string(NULL)"
 
     @cached_property
     def _common_shapes(self) -> list[Row]:
@@ -100,7 +99,3 @@ class DealBook:
             deals="count(*)",
         ).orderBy(F.asc_nulls_last("default_terms"), F.desc("deals"), "shape")
         return ranked.take(COMPILED_SHAPES)
-
-
-def _text(value: str | None) -> Column:
-    return F.lit(value).cast("string")
