@@ -38,10 +38,16 @@ _BLOCK = pa.schema(
 )
 
 
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The pyarrow file system behind a Hadoop address, and the path within it."""
+    scheme, _, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
 def can_reach(uri: str) -> bool:
     """Whether pyarrow has a file system for this address. It knows fewer than Hadoop does."""
     try:
-        _open(uri)
+        open_file_system(uri)
     except (pa.ArrowException, OSError):
         return False
     return True
@@ -49,7 +55,7 @@ def can_reach(uri: str) -> bool:
 
 def list_folders(uri: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
     """List the files in each ``folder``. The empty name stands for the root's own files."""
-    files, root = _open(uri)
+    files, root = open_file_system(uri)
     for row in _rows(batches):
         folder = posixpath.join(root, row["folder"])
         selector = fs.FileSelector(folder, recursive=recursive and row["folder"] != "")
@@ -65,7 +71,7 @@ def list_folders(uri: str, recursive: bool, batches: Batches) -> Iterator[pa.Rec
 
 def count_quotes(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Add the number of quote characters in each byte range."""
-    files, root = _open(uri)
+    files, root = open_file_system(uri)
 
     def quotes_in(span: dict) -> int:
         with _as_listed(files, root, span) as file:
@@ -82,7 +88,7 @@ def read_blocks(uri: str, block_bytes: int, batches: Batches) -> Iterator[pa.Rec
 
     Every range gives at least one block, which is empty if the file has a known ``fault``.
     """
-    files, root = _open(uri)
+    files, root = open_file_system(uri)
     pending, pending_bytes = [], 0
     for span in _rows(batches):
         content, fault = b"", None
@@ -105,7 +111,7 @@ def read_blocks(uri: str, block_bytes: int, batches: Batches) -> Iterator[pa.Rec
 
 def write_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` to its ``path``. A repeated task writes the same bytes again."""
-    files, root = _open(uri)
+    files, root = open_file_system(uri)
     make_folder = functools.cache(files.create_dir)
     for batch in batches:
         for row in batch.to_pylist():
@@ -118,11 +124,6 @@ def write_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch.select(["path"])
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-
-
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
