@@ -259,8 +259,9 @@ def _chances(counts: Counter, smoothing: float) -> list[float]:
 
 
 def _identifier() -> Column:
-    """Three of the ``words`` as one name or path, sometimes with a number, chosen by ``seed``."""
+    """Three of the ``words`` as one name or path, sometimes with numbers, chosen by ``seed``."""
     parts = [_pick(F.col("words"), place) for place in range(3)]
+    parts[1] = F.concat_ws("", parts[1], F.when(_draw(6, 8) == 0, _draw(7, 100).cast("string")))
     capitals = [F.initcap(part) for part in parts]
     number = F.when(_draw(3, 5) == 0, _draw(4, 2100).cast("string"))
     styles = F.array(
