@@ -60,7 +60,13 @@ def test_copies_with_all_allowed_edits_reach_the_target_recall():
     found = index_of(items).matches(Texts.of(pa.array(texts)))
     hits = [[match["item_id"] for match in matches] for matches in found]
     assert all(hit in ([], [item]) for hit, item in zip(hits, planted))
-    assert sum(map(bool, hits)) >= 0.95 * len(planted)
+    # Deleting a whole short word also merges two spaces, which takes some copies out of reach.
+    in_reach = [
+        substring_distance(items[item], " ".join(text.split())) <= len(items[item]) // 10
+        for item, text in zip(planted, texts)
+    ]
+    assert all(near for hit, near in zip(hits, in_reach) if hit)
+    assert sum(map(bool, hits)) >= 0.97 * sum(in_reach) > 500
     for text, item, matches in list(zip(texts, planted, found))[:20]:
         plain = distance_by_table(items[item], " ".join(text.split()))
         assert [match["edits"] for match in matches] in ([], [plain])
