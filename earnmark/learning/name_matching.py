@@ -17,10 +17,9 @@ from earnmark.session import checkpoint
 
 FRAGMENT_LENGTHS = (3, 5, 8, 12)
 
-# Sharing a near form outweighs any few fragments. Longer texts have fragments enough.
+# Sharing a near form outweighs any few fragments.
 NEAR_FORM_STRENGTH = 200
 NEAR_FORM_CONFIDENCE = 0.9
-NEAR_FORM_LENGTH = 64
 
 # How steeply a feature's vote falls with the share of its uses that belong to other operators.
 # One brand in two countries shares most fragments, and those must not outvote the few that differ.
@@ -97,14 +96,16 @@ def _features(rows: DataFrame) -> DataFrame:
     letters = rf"regexp_replace({unaccented}, r'[^\p{{L}}\p{{N}}]', '')"
     fragments = f"""flatten(transform(array{FRAGMENT_LENGTHS}, n ->
         transform(sequence(1, greatest(length(text) - n + 1, 1)), i -> substring(text, i, n))))"""
-    omissions = f"""if(
-        length(text) BETWEEN 5 AND {NEAR_FORM_LENGTH},
-        transform(sequence(2, length(text) - 1), i -> overlay(text, '', i, 1)),
+    # Near forms are hashed, so that those of a long spelling take no more room than its fragments.
+    omissions = """if(
+        length(text) >= 5,
+        transform(sequence(2, length(text) - 1), i -> xxhash64(overlay(text, '', i, 1))),
         array())"""
+    forms = f"array(xxhash64(text)) || {omissions}"
     cut = with_columns(
         with_columns(rows, text=f"'^' || {letters} || '$'"),
         fragments=f"array_distinct({fragments})",
-        near_forms=f"array_distinct(transform(array(text) || {omissions}, form -> '=' || form))",
+        near_forms=f"array_distinct(transform({forms}, form -> '=' || form))",
     )
     features = cut.selectExpr(
         *rows.columns, "size(fragments) AS size", "explode(fragments || near_forms) AS feature"

@@ -1,10 +1,11 @@
 """Grouping similar marketing sources by k-means on their logarithmic totals.
 
 MLlib's k-means draws its start per partition, so its segments change with the layout of the
-input. Here the start comes from the distinct points with the least hashes, which depends on the
-data alone. Lloyd's passes then run on all sources until hardly any of them move.
+input. Here k-means++ draws from all sources by hashes of their names, which depend on the data
+alone. Lloyd's passes then run until hardly any source moves. Only centres are ever collected.
 """
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,12 +16,10 @@ from earnmark.operators.frames import aggregate, sums_or_zero, with_columns
 from earnmark.session import checkpoint
 
 TOTALS = ("visits", "signups", "raw_earnings")
-SEED_POINTS = 2048
 SEED_ATTEMPTS = 8
 
 # The passes end when at most this share of the sources is nearer to another centre.
 SETTLED_SHARE = 0.005
-MAX_PASSES = 100
 
 _AXES = [f"log_{total}" for total in TOTALS]
 
@@ -37,9 +36,12 @@ def segment_sources(network: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Run Lloyd's passes, and return centres whose segments are settled around their own means."""
+    """Run Lloyd's passes, and return centres whose segments are settled around their own means.
+
+    Every pass that moves a source lowers the squared distances, so the passes always end.
+    """
     previous = None
-    for _ in range(MAX_PASSES if len(centres) else 0):
+    while len(centres):
         moved = "true" if previous is None else f"segment != {_nearest(previous)}"
         # Decimal sums are exact, so the means don't depend on the order of the rows.
         found = aggregate(
@@ -69,36 +71,27 @@ def _with_farthest_points(points: DataFrame, centres: np.ndarray, wanted: int) -
 
 
 def _starting_centres(points: DataFrame, segments: int) -> np.ndarray:
-    """The best of a few k-means++ runs on a sample of bounded size, smallest centre first."""
-    distinct = aggregate(points, _AXES, sources="count(*)")
-    sample = np.array(distinct.orderBy(F.xxhash64(*_AXES), *_AXES).take(SEED_POINTS), dtype=float)
-    if not len(sample):
-        return sample
-    places, weights = sample[:, :-1], sample[:, -1]
-    random, count = np.random.default_rng(0), min(segments, len(places))
-    attempts = [_cluster_sample(places, weights, count, random) for _ in range(SEED_ATTEMPTS)]
-    best = min(attempts, key=lambda centres: weights @ _squares(places, centres).min(axis=1))
+    """The best of a few k-means++ starts, drawn side by side, with the smallest centre first."""
+    starts = np.zeros((SEED_ATTEMPTS, 0, len(_AXES)))
+    while starts.shape[1] < segments:
+        drawn = points.selectExpr(*itertools.starmap(_drawn_point, enumerate(starts))).first()
+        if drawn[0] is None:
+            break
+        starts = np.concatenate([starts, np.array(drawn)[:, None, 1:]], axis=1)
+    costs = (f"sum(cast(array_min({_distances(start)}) AS decimal(20, 12)))" for start in starts)
+    best = starts[np.argmin([cost or 0 for cost in points.selectExpr(*costs).first()])]
     return best[best.sum(axis=1).argsort()]
 
 
-def _cluster_sample(
-    places: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    centres, odds = places[:0], weights
-    while len(centres) < count:
-        centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
-        odds = weights * _squares(places, centres).min(axis=1)
-    for _ in range(MAX_PASSES):
-        members = (_squares(places, centres).argmin(axis=1) == np.arange(count)[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        if not sizes.all() or np.allclose(members @ places / sizes, centres):
-            break
-        centres = members @ places / sizes
-    return centres
-
+def _drawn_point(attempt: int, centres: np.ndarray) -> str:
+    """An aggregate that draws a point with odds of its squared distance from the centres.
 
-def _squares(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((places[:, None, :] - centres) ** 2).sum(axis=2)
+    Each source waits an exponential time at the rate of its odds, and the first one wins.
+    """
+    odds = f"nvl(array_min({_distances(centres)}), 1)"
+    bits = f"shiftrightunsigned(xxhash64(marketing_source, {attempt}, {len(centres)}), 12)"
+    wait = f"-ln(({bits} + 0.5D) / {1 << 52}) / {odds}"
+    return f"min(if({odds} > 0, struct({wait}, {', '.join(_AXES)}), NULL)) AS start_{attempt}"
 
 
 def _distances(centres: Sequence[Sequence[float]]) -> str:

@@ -81,15 +81,36 @@ def test_points_on_a_line_are_told_from_points_next_to_one(spark):
     assert fits == {"line": (30, None, None, None, None), "near": (31, -top, 1, 1, 0)}
 
 
-@pytest.mark.parametrize("size, seed_points", [("sf0.001", 2048), ("sf0.01", 2048), ("sf0.01", 12)])
-def test_segments_are_tight_and_settled(spark, monkeypatch, size, seed_points):
-    monkeypatch.setattr(segments, "SEED_POINTS", seed_points)
+@pytest.mark.parametrize("size", SIZES)
+def test_segments_are_tight_and_settled(spark, size):
     rows = insights.source_segments(spark, supplied(size)).collect()
     query = """SELECT marketing_source, coalesce(sum(visits), 0), coalesce(sum(signups), 0),
         coalesce(sum(raw_earnings), 0) FROM defined WHERE marketing_source IS NOT NULL GROUP BY 1"""
     expected = defined_rows(supplied(size), "network_events", query)
     assert bag(row[:4] for row in rows) == bag(expected)
+    assert_tight_and_settled(rows)
+
+
+def test_segments_of_many_points_include_a_tiny_far_group(spark):
+    size = "if(id < 3, 1e15, pow(30, id % 4 + 2))"
+    totals = [f"bigint({size} * (1 + pmod(hash(id, {n}), 999) / 9999))" for n in range(3)]
+    sources = spark.range(20_000).selectExpr("string(id)", *totals)
+    rows = segments.segment_sources(sources.toDF("marketing_source", *segments.TOTALS)).collect()
+    assert_tight_and_settled(rows)
+    assert min(bag(row[-1:] for row in rows).values()) == 3
+
+
+def test_a_typo_counts_the_same_in_a_long_name_as_in_a_short_one(spark):
+    long_name = "".join(random.Random(1).choices("abcdefgh", k=100))
+    for name in (long_name[:30], long_name):
+        typo = f"{name[:15]}x{name[16:]}"
+        examples = [(name, "right"), (f"{typo}group", "lookalike")]
+        examples = frame(spark, "operator string, std_operator string", examples)
+        found = suggest(examples, frame(spark, "operator string", [(typo,)])).first()
+        assert found.suggestion == "right" and found.confidence >= 0.9
+
 
+def assert_tight_and_settled(rows):
     points = np.log1p(np.maximum([row[1:4] for row in rows], 0))
     labels = np.array([row.segment for row in rows])
     assert set(labels) == set(range(5))
