@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 import earnmark
 from earnmark.datasets import FEEDS
 from earnmark.operators.calendar import Calendar
-from earnmark.plans import incremental, maintenance, publish
+from earnmark.plans import incremental, maintenance, publish, sql_commission
 from earnmark.plans.daily import run_day
 from earnmark.plans.models import ALL_TABLES, Views
 from earnmark.plans.refresh import refresh
@@ -57,7 +57,7 @@ def _adopt(store: Store, tables: str) -> None:
 
 def _refresh(store: Store, tables: Sequence[str], calendar: Calendar) -> None:
     """Rebuild the models that are out of date."""
-    refresh(store, tables, calendar)
+    refresh(store, tables, calendar, by_month=True)
 
 
 def _publish(store: Store, calendar: Calendar) -> None:
@@ -83,14 +83,19 @@ def _stream(store: Store, name: str, tables: str, every: str | None) -> None:
         catch_up(writer)
 
 
-def _statements(store: Store, calendar: Calendar) -> None:
+def _statements(store: Store, calendar: Calendar, export: str) -> None:
     """Export the monthly payout statements as CSV and print each month's folder."""
     views = Views(store, calendar)
     statements = payout_statements(views["total_commission_per_source"], views["deal_book"])
-    for month, folder in publish.export_statements(store, statements).items():
+    for month, folder in publish.export_statements(statements, export).items():
         print(month, folder)
 
 
+def _price(store: Store, deals: str, calendar: Calendar) -> None:
+    """Build both sides and the total commission under the SQL deals in a Parquet table."""
+    sql_commission.build_sql_commission(store, store.spark.read.parquet(deals), calendar)
+
+
 def _purge(store: Store, before: datetime) -> None:
     """Delete superseded file versions that were loaded before a time."""
     print(maintenance.purge_superseded(store, before).count(), "versions deleted")
@@ -156,7 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_publish, store=folder, calendar=calendar)
     add(_upsert, store=folder, model={"choices": _UPSERTS}, calendar={**calendar, "default": None})
     add(_stream, store=folder, name={"choices": STREAMS}, tables=folder, every={"default": None})
-    add(_statements, store=folder, calendar=calendar)
+    add(_statements, store=folder, calendar=calendar, export=folder)
+    add(_price, store=folder, deals=folder, calendar=calendar)
     add(_purge, store=folder, before=time)
     add(_rollback, store=folder, since=time)
     add(_compact, store=folder, feed={"choices": _FEEDS})

@@ -31,6 +31,11 @@ class Dataset:
         """Name of the table of an earnings feed's amounts per month and operator."""
         return f"monthly_{self.name}"
 
+    @property
+    def events_table(self) -> str:
+        """Name of an event feed's rows for the daily models, which need only their sums."""
+        return f"events_{self.name}"
+
     @property
     def schema(self) -> str:
         """The raw table's columns: every field as text, then the load that brought the row."""
@@ -68,15 +73,18 @@ DEALS = Dataset("deals", ("marketing_source", "deal", "comments"))
 BRAND_MAPPING = Dataset("voluum_mapper", ("voluum_brand", "marketing_source"))
 
 FEEDS = (NETWORK, MANUAL, SCRAPERS, CLICKS)
-EARNINGS_FEEDS = (NETWORK, MANUAL, SCRAPERS)
+EVENT_FEEDS = (NETWORK, MANUAL)
+EARNINGS_FEEDS = (*EVENT_FEEDS, SCRAPERS)
 SNAPSHOTS = (OPERATOR_MAPPING, DEALS, BRAND_MAPPING)
 DATASETS = FEEDS + SNAPSHOTS
 
 LOAD_LOG = "file_load_log"
 LANDING_ARCHIVE = "landing_files"
+SQL_DEALS = "sql_deals"
 
 SCHEMAS = {
     LOAD_LOG: "id bigint, dataset string, file_name string, loaded_at timestamp_ntz",
     LANDING_ARCHIVE: "path string, modified_at timestamp_ntz, content string",
+    SQL_DEALS: "deal_id bigint, marketing_source string, deal string, comments string",
     **{dataset.table: dataset.schema for dataset in DATASETS},
 }

@@ -1,5 +1,7 @@
 """The reporting calendar, on which cumulative feeds are laid out."""
 
+from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,11 +22,39 @@ class Calendar:
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
+    @classmethod
+    def month_of(cls, day: date) -> "Calendar":
+        """The whole month around a day."""
+        return cls(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
+
+    def widened(self, days: int) -> "Calendar":
+        """The calendar with so many more days at each end, as far as dates go."""
+        first, last = self.first.toordinal() - days, self.last.toordinal() + days
+        return Calendar(*map(date.fromordinal, (max(first, 1), min(last, date.max.toordinal()))))
+
+    def within(self, other: "Calendar") -> "Calendar":
+        """The days that both calendars have. There must be some."""
+        return Calendar(max(self.first, other.first), min(self.last, other.last))
+
+    def months(self) -> list[str]:
+        """The first day of each month that the calendar touches, as text."""
+        first, last = (12 * day.year + day.month - 1 for day in (self.first, self.last))
+        return [str(date(month // 12, month % 12 + 1, 1)) for month in range(first, last + 1)]
+
     def covers(self, day: str = "date") -> str:
         """SQL for whether a day is in the calendar."""
         return f"{day} BETWEEN DATE'{self.first}' AND DATE'{self.last}'"
 
 
+def stretches(days: Iterable[date], max_gap: int = 31) -> list[Calendar]:
+    """The shortest calendars that hold these days and lie more than ``max_gap`` days apart."""
+    found: list[Calendar] = []
+    for day in sorted(days):
+        goes_on = found and (day - found[-1].last).days <= max_gap
+        found.append(Calendar(found.pop().first if goes_on else day, day))
+    return found
+
+
 def calendar_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per ``date`` of the calendar."""
     offsets = spark.range(0, len(calendar), numPartitions=1)

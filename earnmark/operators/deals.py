@@ -75,10 +75,13 @@ class DealBook:
                 steps = f"(SELECT {steps} FROM range(1))"
             return f"if({formulas.shape_of(formula)} NOT IN ({listed}), {steps}, NULL)"
 
-        terms = self.with_deal(
-            days, shape=formulas.shape_of, numbers=formulas.numbers_of, steps=steps_if_needed
-        )
-        value = f"CASE shape WHEN '' THEN NULL {branches} ELSE {formulas.steps_value('steps')} END"
+        derived = {"shape": formulas.shape_of, "numbers": formulas.numbers_of}
+        # The fold keeps the whole step out of generated code, so it is there only when needed.
+        if len(shapes) < len(self._common_shapes) or len(shapes) == COMPILED_SHAPES:
+            derived["steps"] = steps_if_needed
+            branches += f" ELSE {formulas.steps_value('steps')}"
+        terms = self.with_deal(days, **derived)
+        value = f"CASE shape WHEN '' THEN bigint(NULL) {branches} END"
         valued = terms.selectExpr(*days.columns, "deal", "formula", f"{value} AS formula_value")
         return with_columns(valued, commission=COMMISSION)
 

@@ -1,7 +1,9 @@
 """Shorthands for DataFrame steps whose expressions are SQL text."""
 
+import threading
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +12,10 @@ MONTH = "trunc(date, 'month') AS month"
 
 # The bounds of ``broadcast_if_few``. The first is Spark's default for its own broadcasts.
 BROADCAST_BYTES = 10 << 20
-BROADCAST_ROWS = 4_000_000
+MEASURED_BYTES = 64 << 20
+
+_fits_broadcast: WeakKeyDictionary[DataFrame, bool] = WeakKeyDictionary()
+_measuring = threading.Lock()
 
 
 def aggregate(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:
@@ -73,16 +78,19 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few. Otherwise the join shuffles as usual.
+    """Mark flat rows for broadcast if their bytes are few. Otherwise the join shuffles as usual.
 
     This is for the join with a whole feed, where saving the shuffle is worth a larger broadcast
-    than Spark would choose. Rows whose estimated size is tiny aren't even counted.
+    than Spark would choose. Rows whose estimated size is tiny aren't even measured, and the others
+    are measured once.
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return rows
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    is_small = estimate <= BROADCAST_BYTES or rows.count() <= BROADCAST_ROWS
-    return F.broadcast(rows) if is_small else rows
+    with _measuring:
+        if rows not in _fits_broadcast:
+            estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+            _fits_broadcast[rows] = estimate <= BROADCAST_BYTES or _bytes(rows) <= MEASURED_BYTES
+    return F.broadcast(rows) if _fits_broadcast[rows] else rows
 
 
 def join_with_nulls(
@@ -96,3 +104,10 @@ def join_with_nulls(
         merged = {key: f"coalesce({key}, {twin})" for key, twin in twins.items()}
         joined = with_columns(joined, **merged)
     return joined.drop(*twins.values())
+
+
+def _bytes(rows: DataFrame) -> int:
+    """The rows' size in memory: a word per column and per row, and the texts."""
+    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    size = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+    return rows.selectExpr(f"nvl(sum({size}), 0)").first()[0]

@@ -1,10 +1,12 @@
 """Laying the scraped running totals on the calendar and filling single missing values."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.copies import split_into_lots
-from earnmark.operators.frames import aggregate, with_columns
+from earnmark.operators.frames import MONTH, aggregate, fingerprint, with_columns
 from earnmark.operators.segmented import SegmentedWindow
 
 SERIES = ["marketing_source", "operator"]
@@ -19,10 +21,24 @@ _READING = ["date", "total_earnings", "visits"]
 _SEGMENT = "struct(date, int(1000 * sign(total_earnings) * log1p(abs(double(total_earnings)))))"
 
 
-def has_crowded_series(scrapers: DataFrame) -> bool:
-    """Whether any series has too many rows for one task. Raw rows will do, and need no parsing."""
-    sizes = aggregate(scrapers, SERIES, readings="count(*)")
-    return not sizes.where(f"readings > {READINGS_PER_TASK}").isEmpty()
+@dataclass(frozen=True)
+class SeriesProfile:
+    """Whether any series may have too many rows for one task, and a hash of the set of series."""
+
+    crowded: bool = True
+    fingerprint: str | None = None
+
+
+def monthly_series(scrapers: DataFrame) -> DataFrame:
+    """The number of ``readings`` of each series in each month."""
+    return aggregate(scrapers, [MONTH, *SERIES], readings="count(*)")
+
+
+def profile_series(series: DataFrame) -> SeriesProfile:
+    """Sum up the ``monthly_series``."""
+    sizes = aggregate(series, SERIES, readings="sum(readings)")
+    crowded = f"max(readings) > {READINGS_PER_TASK} IS TRUE"
+    return SeriesProfile(*sizes.selectExpr(crowded, f"string({fingerprint(SERIES)})").first())
 
 
 def fill_gaps(scrapers: DataFrame, calendar: Calendar, crowded: bool = True) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from earnmark.operators.frames import stack
 
 SIDES = ("sol_1_commission", "sol_2_commission")
-TOTAL = "coalesce(sol_1_commission, 0) + coalesce(sol_2_commission, 0) AS total_commission"
 
 
 def reconcile(reported: DataFrame, scraped: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,17 +18,29 @@ def reconcile(reported: DataFrame, scraped: DataFrame, keys: Sequence[str]) -> D
     counted = ["coalesce(copies, 1) AS copies"] if "copies" in scraped.columns else []
     left = reported.selectExpr(*keys, "commission AS sol_1_commission")
     right = scraped.selectExpr(*keys, "commission AS sol_2_commission", *counted)
-    return left.join(right, list(keys), "full").selectExpr(*keys, *SIDES, TOTAL, *counted)
+    paired = left.join(right, list(keys), "full")
+    return paired.selectExpr(*keys, *SIDES, total_of_sides(keys), *counted)
 
 
-def reconcile_repeated(reported: DataFrame, scraped: DataFrame, keys: Sequence[str]) -> DataFrame:
+def reconcile_repeated(
+    reported: DataFrame, scraped: DataFrame, keys: Sequence[str], shared: Sequence[str] = ()
+) -> DataFrame:
     """Pair two stored sides, of which the scraped one may have any number of rows per key.
 
     Spark cannot split a crowded key of a full join, but it can in a left join. The reported rows
-    that this leaves out are added separately.
+    that this leaves out are added separately. ``shared`` columns agree on both sides, and are kept.
     """
-    left = reported.selectExpr(*keys, "commission AS sol_1_commission")
-    right = scraped.selectExpr(*keys, "commission AS sol_2_commission")
-    paired = right.join(left, list(keys), "left")
+    left = reported.selectExpr(*keys, *shared, "commission AS sol_1_commission")
+    right = scraped.selectExpr(*keys, *shared, "commission AS sol_2_commission")
+    paired = right.join(left.drop(*shared), list(keys), "left")
     unpaired = left.join(right.selectExpr(*keys).distinct(), list(keys), "anti")
-    return stack([paired, unpaired]).selectExpr(*keys, *SIDES, TOTAL)
+    return stack([paired, unpaired]).selectExpr(*keys, *shared, *SIDES, total_of_sides(keys))
+
+
+def total_of_sides(keys: Sequence[str]) -> str:
+    """SQL for ``total_commission``. A sum beyond 64 bits stops the job, naming its keys."""
+    total = "try_add(coalesce(sol_1_commission, 0), coalesce(sol_2_commission, 0))"
+    row = ", ".join(f"{name} %s" for name in [*keys, *SIDES])
+    values = ", ".join(f"string({name})" for name in [*keys, *SIDES])
+    message = f"the total commission overflows for {row}; correct the deal in force"
+    return f"coalesce({total}, raise_error(printf('{message}', {values}))) AS total_commission"

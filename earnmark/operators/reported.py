@@ -22,6 +22,11 @@ _EVENT_SUMS = [
 _ACTIVITY = [*_EVENT_SUMS, "click_rows", "clicks"]
 
 
+def event_measures(rows: DataFrame) -> DataFrame:
+    """What the daily models use of an event feed. Partial sums of such rows serve just as well."""
+    return rows.selectExpr(*SOURCE_DAY, *EVENT_MEASURES)
+
+
 def event_rows(network: DataFrame, manual: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows of both feeds, with each feed's values in columns of its own."""
     return stack(

@@ -41,19 +41,19 @@ def scraped_measures(deltas: DataFrame) -> DataFrame:
     return deltas.selectExpr(*SOURCE_DAY, "raw_earnings", "visits", "bigint(NULL) AS signups")
 
 
-def counted_commission(deltas: DataFrame, counted_clicks: DataFrame, deals: DealBook) -> DataFrame:
-    """Commission on the daily deltas, once per click row of the day or once without clicks.
+def counted_days(deltas: DataFrame, counted_clicks: DataFrame) -> DataFrame:
+    """The measures of each day, once per click row of the day or once without clicks.
 
     Equal rows are counted in ``copies``.
     """
     joined = scraped_measures(deltas).join(counted_clicks, SOURCE_DAY, "left")
-    return deals.with_commission(with_columns(joined, clicks="bigint(clicks)")).selectExpr(
-        *SOURCE_DAY,
-        "raw_earnings",
-        "visits",
-        "int(clicks) AS clicks",
-        "commission",
-        "coalesce(copies, 1) AS copies",
+    return with_columns(joined, clicks="bigint(clicks)", copies="coalesce(copies, 1)")
+
+
+def counted_commission(deltas: DataFrame, counted_clicks: DataFrame, deals: DealBook) -> DataFrame:
+    """The ``counted_days`` with their commission."""
+    return deals.with_commission(counted_days(deltas, counted_clicks)).selectExpr(
+        *SOURCE_DAY, "raw_earnings", "visits", "int(clicks) AS clicks", "commission", "copies"
     )
 
 

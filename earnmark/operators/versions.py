@@ -1,11 +1,11 @@
 """File versions. A file delivered again under the same name corrects the earlier delivery."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from earnmark.datasets import Dataset
+from earnmark.datasets import DATASETS, Dataset
 from earnmark.operators.frames import aggregate, with_columns
 from earnmark.operators.segmented import SegmentedWindow
 
@@ -15,6 +15,13 @@ FILE = ["dataset", "file_name"]
 ENTRIES_PER_TASK = 1_000_000
 ID_RANGES = 4096
 
+# Aggregates over log entries for ``within_bounds``: the least and greatest id of each dataset.
+_KIND = f"array_position(array{tuple(dataset.name for dataset in DATASETS)}, dataset)"
+ID_BOUNDS = {
+    f"ids_{n}": f"array(min(if({_KIND} = {n}, id, NULL)), max(if({_KIND} = {n}, id, NULL)))"
+    for n in range(len(DATASETS) + 1)
+}
+
 
 def current_versions(log: DataFrame, **measures: str) -> DataFrame:
     """The log entry that counts for each file: the one with the highest id.
@@ -30,6 +37,15 @@ def rows_of_versions(raw: DataFrame, versions: DataFrame) -> DataFrame:
     return raw.join(versions.selectExpr("id AS file_id"), "file_id", "semi")
 
 
+def within_bounds(found: Mapping[str, list]) -> str:
+    """SQL for the rows that some entries may have brought, given their ``ID_BOUNDS``.
+
+    Ids rise with time, so this lets Parquet skip the files of all other loads.
+    """
+    spans = [found[name] for name in ID_BOUNDS if found[name][0] is not None]
+    return " OR ".join(f"file_id BETWEEN {low} AND {high}" for low, high in spans) or "false"
+
+
 def rows_with_load_time(raw: DataFrame, versions: DataFrame) -> DataFrame:
     """The rows that these log entries brought, each with its entry's ``loaded_at``."""
     times = versions.selectExpr("id AS file_id", "loaded_at")

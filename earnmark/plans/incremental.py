@@ -7,44 +7,59 @@ versions that began or ceased to count, and rewrites only the folders that hold
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from earnmark import datasets
 from earnmark.datasets import LOAD_LOG, Dataset
 from earnmark.operators import monthly, reported, scraped
-from earnmark.operators.calendar import Calendar
+from earnmark.operators.calendar import Calendar, stretches
 from earnmark.operators.copies import spell_out
-from earnmark.operators.frames import join_with_nulls, observed, stack
+from earnmark.operators.frames import aggregate, join_with_nulls, observed, stack, with_columns
 from earnmark.operators.gap_fill import fill_gaps
 from earnmark.operators.mappings import counted_clicks
+from earnmark.operators.reported import SOURCE_DAY
 from earnmark.operators.versions import FILE, current_versions, log_before, rows_of_versions
+from earnmark.plans.ingest import bookmark, rows_after
 from earnmark.plans.models import CALENDAR, Views, basis_mark
-from earnmark.plans.partitions import (
-    BY_MONTH,
-    PartitionedTable,
-    by_hash,
-    in_partitions,
-    stage_summaries,
-)
-from earnmark.session import scratch_space
+from earnmark.plans.partitions import BY_MONTH, PartitionedTable, in_partitions, stage_summaries
+from earnmark.session import checkpoint, scratch_space
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Table
 
+_SOURCE = ["marketing_source"]
+
+
+@dataclass(frozen=True)
+class Update:
+    """What an update works from.
+
+    ``summaries`` are those that count now, and ``changed`` those that began or ceased to, which
+    ``counts`` tells apart. ``stored`` is the table so far, whose calendar ended on ``last_day``.
+    """
+
+    views: Views
+    summaries: DataFrame
+    changed: DataFrame
+    stored: DataFrame
+    last_day: date | None
+    scratch: str
+
 
 @dataclass(frozen=True)
 class IncrementalModel:
     """A table that can be computed from per-file summaries, one value of ``scope`` at a time.
 
-    ``summarise`` returns rows with a ``file_id`` and the scope's columns. ``finish`` turns all
-    counting summaries of some scopes into the table's rows for them. ``layout`` assigns scopes
-    to folders.
+    ``summarise`` returns rows with a ``file_id`` and the scope's columns, from the ``feeds`` and
+    the ``mappings``. ``finish`` turns all counting summaries of some scopes into the table's rows
+    for them, and may use the ``terms``. ``layout`` assigns scopes to folders.
     """
 
     name: str
     feeds: Sequence[Dataset]
-    snapshots: Sequence[Dataset]
+    mappings: Sequence[Dataset]
+    terms: Sequence[Dataset]
     scope: Sequence[str]
     layout: str
     summarise: Callable[[Views], DataFrame]
@@ -60,6 +75,15 @@ class IncrementalModel:
         """Name of the table of applied loads, which says of each whether it still counts."""
         return f"{self.name}_loads"
 
+    def touched(self, update: Update) -> DataFrame:
+        """The distinct scopes whose rows may have changed."""
+        return update.changed.selectExpr(*self.scope).distinct()
+
+    def recomputed(self, update: Update, touched: DataFrame, partitions: list[str]) -> DataFrame:
+        """The table's rows for the touched scopes, which lie in these partitions."""
+        nearby = in_partitions(update.summaries, partitions)
+        return self.finish(join_with_nulls(nearby, touched, self.scope, "semi"), update.views)
+
 
 def apply_loads(
     store: Store,
@@ -70,13 +94,21 @@ def apply_loads(
     """Bring the model's table up to date with the feeds' loads, or with those ``before`` a time.
 
     The table and the record of applied loads change in one commit, so running again, after a
-    stop or after success, applies nothing twice. A new snapshot, calendar or layout may change
-    any row, so it starts the table afresh. Returns the stored rows.
+    stop or after success, applies nothing twice. A calendar that ends on another day changes just
+    the days at its end. New terms or another first day may change any row, so the table is then
+    rebuilt from the summaries. Only a new mapping or layout goes back to the raw rows. Returns the
+    stored rows.
     """
     with store.exclusive():
-        snapshots = [store.table(snapshot.table).version for snapshot in model.snapshots]
-        basis = [model.layout, str(calendar), *snapshots]
-        resumes = store.mark(basis_mark(model.name)) == basis
+        mappings = [store.table(dataset.table).version for dataset in model.mappings]
+        terms = [store.table(dataset.table).version for dataset in model.terms]
+        basis = {
+            "summaries": [model.layout, *mappings],
+            "table": [calendar and str(calendar.first), *terms],
+            "last_day": calendar and str(calendar.last),
+        }
+        built = store.mark(basis_mark(model.summaries), {})
+        resumes = built.get("summaries") == basis["summaries"]
         versions = current_versions(log_before(store.read(LOAD_LOG), before, model.feeds))
         loads, observation = observed(
             _next_ledger(versions, store.read(model.ledger) if resumes else None),
@@ -84,14 +116,22 @@ def apply_loads(
             first_new="min(if(is_new, id, NULL))",
         )
         ledger = store.stage(model.ledger, loads)
-        loads, lowest_ids = ledger.read(store.spark), observation.get
-        if not resumes:
-            tables = _start(store, model, calendar, loads)
-        elif lowest_ids["first_changed"] is not None:
-            tables = _update(store, model, calendar, loads, **lowest_ids)
-        else:
+        loads, found = ledger.read(store.spark), observation.get
+        if built == basis and found["first_changed"] is None:
             return store.read(model.name)
-        store.commit({**tables, model.ledger: ledger}, {basis_mark(model.name): basis})
+
+        views = Views(store, calendar, current_files=_counting(loads))
+        summaries = _summaries(store, model, loads, found["first_new"], resumes)
+        marks = {_read_mark(model, feed): bookmark(store, feed) for feed in model.feeds}
+        rows = summaries.read(store.spark)
+        if resumes and built["table"] == basis["table"]:
+            table = _updated(model, views, rows, loads, found["first_changed"], built["last_day"])
+        else:
+            rows = rows_of_versions(rows, _counting(loads)) if resumes else rows
+            rows = model.finish(rows, views)
+            table = PartitionedTable(store, model.name, model.layout).stage(rows)
+        tables = {model.summaries: summaries, model.ledger: ledger, model.name: table}
+        store.commit(tables, {**marks, basis_mark(model.summaries): basis})
         return store.read(model.name)
 
 
@@ -110,51 +150,118 @@ def _counting(loads: DataFrame) -> DataFrame:
     return loads.where("counts").selectExpr("id", *FILE, "loaded_at")
 
 
-def _start(
-    store: Store, model: IncrementalModel, calendar: Calendar | None, loads: DataFrame
-) -> dict[str, Table]:
-    views = Views(store, calendar, current_files=_counting(loads))
-    summaries, _ = stage_summaries(store, model.summaries, model.summarise(views), model.layout)
-    rows = model.finish(summaries.read(store.spark), views)
-    table = PartitionedTable(store, model.name, model.layout).stage(rows)
-    return {model.summaries: summaries, model.name: table}
+def _read_mark(model: IncrementalModel, feed: Dataset) -> str:
+    return f"read:{model.name}:{feed.name}"
 
 
-def _update(
-    store: Store,
+def _from_id(rows: DataFrame, lowest: int | None) -> DataFrame:
+    """Ids rise with time, so a lower bound lets Parquet skip the files of earlier loads."""
+    return rows.where("false" if lowest is None else f"file_id >= {lowest}")
+
+
+def _summaries(
+    store: Store, model: IncrementalModel, loads: DataFrame, first_new: int | None, resumes: bool
+) -> Table:
+    """The summaries, with those of the new loads added."""
+    if resumes and first_new is None:
+        return store.table(model.summaries)
+    new_rows = {}
+    for feed in model.feeds if resumes else ():
+        recent = rows_after(store, feed, store.mark(_read_mark(model, feed)), first_new)
+        new_rows[feed.table] = rows_of_versions(recent, loads.where("is_new"))
+    fresh = model.summarise(Views(store, current_files=_counting(loads), **new_rows))
+    added, _ = stage_summaries(store, model.summaries, fresh, model.layout)
+    return store.table(model.summaries).plus(added) if resumes else added
+
+
+def _updated(
     model: IncrementalModel,
-    calendar: Calendar | None,
+    views: Views,
+    summaries: DataFrame,
     loads: DataFrame,
-    first_changed: int,
-    first_new: int | None,
-) -> dict[str, Table]:
-    """Ids rise with time, so the two lower bounds let Parquet skip the files of earlier loads."""
-    spark, counting = store.spark, _counting(loads)
-    summaries = store.table(model.summaries)
-    if first_new is not None:
-        new_rows = {
-            feed.table: rows_of_versions(
-                store.read(feed.table).where(f"file_id >= {first_new}"), loads.where("is_new")
-            )
-            for feed in model.feeds
-        }
-        fresh = model.summarise(Views(store, calendar, current_files=counting, **new_rows))
-        added, _ = stage_summaries(store, model.summaries, fresh, model.layout)
-        summaries = summaries.plus(added)
-
+    first_changed: int | None,
+    last_day: str | None,
+) -> Table:
+    store = views.source
     table = PartitionedTable(store, model.name, model.layout)
-    changed = rows_of_versions(
-        summaries.read(spark).where(f"file_id >= {first_changed}"), loads.where("has_changed")
-    )
-    with scratch_space(spark) as scratch:
-        touched, partitions = table.locate(changed.selectExpr(*model.scope).distinct(), scratch)
-        nearby = rows_of_versions(in_partitions(summaries.read(spark), partitions), counting)
-        rows = model.finish(
-            join_with_nulls(nearby, touched, model.scope, "semi"),
-            Views(store, calendar, current_files=counting),
+    changed_loads = loads.where("has_changed").selectExpr("id AS file_id", "counts")
+    with scratch_space(store.spark) as scratch:
+        update = Update(
+            views,
+            summaries=rows_of_versions(summaries, _counting(loads)),
+            changed=_from_id(summaries, first_changed).join(changed_loads, "file_id"),
+            stored=store.read(model.name),
+            last_day=last_day and date.fromisoformat(last_day),
+            scratch=scratch,
+        )
+        touched, partitions = table.locate(model.touched(update), scratch)
+        if not partitions:
+            return store.table(model.name)
+        rows = model.recomputed(update, touched, partitions)
+        return table.upserted(partitions, touched, rows, on=model.scope)
+
+
+class _OnCalendar(IncrementalModel):
+    """Scraped commission, where every source has every day and readings affect nearby days.
+
+    A reading takes part in the fills of the days beside it, and a day's total in the next day's
+    rise. So it touches the days from one before it to two after.
+    """
+
+    def touched(self, update: Update) -> DataFrame:
+        """Beside those days: the calendar's new end, and all days of sources that come or go."""
+        calendar = update.views[CALENDAR]
+        earlier_end, later_end = (f"DATE'{d}'" for d in sorted([update.last_day, calendar.last]))
+        sources = checkpoint(_sources(update), update.scratch)
+        since = f"if(existed AND exists, {earlier_end}, DATE'{calendar.first}')"
+        all_days = with_columns(
+            sources.where("existed != exists" if earlier_end == later_end else "true"),
+            date=f"explode(sequence({since}, {later_end}))",
         )
-        upserted = table.upserted(partitions, touched, rows, on=model.scope)
-    return {model.summaries: summaries, model.name: upserted}
+        around = "if(copies IS NULL, sequence(date - 1, date + 2), array(date))"
+        near_changes = update.changed.where(calendar.covers()).selectExpr(
+            f"explode({around}) AS date", *_SOURCE
+        )
+        days = stack([all_days, near_changes]).select(SOURCE_DAY).distinct()
+        return join_with_nulls(days, sources, _SOURCE).select(*SOURCE_DAY, "exists")
+
+    def recomputed(self, update: Update, touched: DataFrame, partitions: list[str]) -> DataFrame:
+        """Each stretch of touched days is laid on a short calendar of its own."""
+        calendar = update.views[CALENDAR]
+        wanted = touched.where(f"exists AND {calendar.covers()}")
+        sources = wanted.select(_SOURCE).distinct()
+        parts = [update.stored.limit(0)]
+        for stretch in stretches(row.date for row in wanted.select("date").distinct().collect()):
+            days = stretch.widened(2).within(calendar)
+            nearby = update.summaries.where(days.covers())
+            nearby = join_with_nulls(nearby, sources, _SOURCE, "semi")
+            rows = _scraped_commission(stack([nearby, sources]), update.views, days)
+            parts.append(rows.where(stretch.covers()))
+        return join_with_nulls(stack(parts), wanted.select(SOURCE_DAY), SOURCE_DAY, "semi")
+
+
+def _sources(update: Update) -> DataFrame:
+    """Whether each source ``existed`` in the table, and ``exists`` by the readings that count now.
+
+    The earlier readings are searched only if a source has lost some and gained none.
+    """
+    stored = update.stored.where(f"date = DATE'{update.last_day}'")
+    readings = update.changed.where("copies IS NULL").select(*_SOURCE, "counts")
+    sources, observation = observed(
+        aggregate(
+            stack([stored.selectExpr(*_SOURCE, "true AS existed"), readings]),
+            _SOURCE,
+            existed="count(existed) > 0",
+            exists="max(counts) IS NOT FALSE",
+        ),
+        in_doubt="count_if(NOT exists)",
+    )
+    sources = checkpoint(sources, update.scratch)
+    if not observation.get["in_doubt"]:
+        return sources
+    remaining = aggregate(update.summaries.where("copies IS NULL"), _SOURCE, remains="true")
+    found = join_with_nulls(sources, remaining, _SOURCE, "left")
+    return found.selectExpr(*_SOURCE, "existed", "remains IS TRUE AS exists")
 
 
 def _activity_per_file(views: Views) -> DataFrame:
@@ -174,10 +281,9 @@ def _readings_and_clicks(views: Views) -> DataFrame:
     return stack([views["clean_scrapers"].drop("country", "loaded_at"), clicks])
 
 
-def _scraped_commission(rows: DataFrame, views: Views) -> DataFrame:
-    filled = fill_gaps(rows.where("copies IS NULL"), views[CALENDAR], views["has_crowded_series"])
-    deltas = scraped.daily_deltas(filled)
-    clicks = rows.where("copies IS NOT NULL").selectExpr(*reported.SOURCE_DAY, "clicks", "copies")
+def _scraped_commission(rows: DataFrame, views: Views, days: Calendar | None = None) -> DataFrame:
+    deltas = scraped.daily_deltas(fill_gaps(rows.where("copies IS NULL"), days or views[CALENDAR]))
+    clicks = rows.where("copies IS NOT NULL").selectExpr(*SOURCE_DAY, "clicks", "copies")
     return spell_out(scraped.counted_commission(deltas, clicks, views["deal_book"]))
 
 
@@ -193,20 +299,21 @@ def _operator_commission(earnings: DataFrame, views: Views) -> DataFrame:
 REPORTED_COMMISSION = IncrementalModel(
     name="upserted_reported_commission",
     feeds=(datasets.NETWORK, datasets.MANUAL, datasets.CLICKS),
-    snapshots=(datasets.BRAND_MAPPING, datasets.DEALS),
-    scope=reported.SOURCE_DAY,
+    mappings=(datasets.BRAND_MAPPING,),
+    terms=(datasets.DEALS,),
+    scope=SOURCE_DAY,
     layout=BY_MONTH,
     summarise=_activity_per_file,
     finish=_reported_commission,
 )
 
-# A reading changes the fills and differences around it, so a source is recomputed as a whole.
-SCRAPED_COMMISSION = IncrementalModel(
+SCRAPED_COMMISSION = _OnCalendar(
     name="upserted_scraped_commission",
     feeds=(datasets.SCRAPERS, datasets.CLICKS),
-    snapshots=(datasets.BRAND_MAPPING, datasets.DEALS),
-    scope=["marketing_source"],
-    layout=by_hash("marketing_source"),
+    mappings=(datasets.BRAND_MAPPING,),
+    terms=(datasets.DEALS,),
+    scope=SOURCE_DAY,
+    layout=BY_MONTH,
     summarise=_readings_and_clicks,
     finish=_scraped_commission,
 )
@@ -214,7 +321,8 @@ SCRAPED_COMMISSION = IncrementalModel(
 OPERATOR_COMMISSION = IncrementalModel(
     name="upserted_operator_commission",
     feeds=(datasets.NETWORK, datasets.MANUAL),
-    snapshots=(datasets.OPERATOR_MAPPING,),
+    mappings=(),
+    terms=(datasets.OPERATOR_MAPPING,),
     scope=["month"],
     layout="string(month)",
     summarise=_earnings_per_file,

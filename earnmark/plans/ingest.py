@@ -7,7 +7,7 @@ nothing. The receipts are what marks a file as processed; the file itself is lef
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -18,6 +18,7 @@ from earnmark.operators.frames import aggregate, observed, stack, with_columns
 from earnmark.operators.records import BLOCK_CHECKS, parse_blocks, record_outputs
 from earnmark.operators.versions import FILE
 from earnmark.session import checkpoint, concurrently, scratch_space
+from earnmark.sources.file_tasks import CHANGED
 from earnmark.sources.landing import Landing, Volume
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Table
@@ -69,7 +70,8 @@ def plan_load(landing: Landing, log: DataFrame) -> DataFrame:
 def load_files(store: Store, landing: Landing, datasets: Sequence[Dataset] = DATASETS) -> Load:
     """Load the waiting files of these datasets. Datasets without any are left untouched.
 
-    A file that isn't well-formed is refused whole and stops no other.
+    A file that isn't well-formed is refused whole and stops no other. Until it changes, later
+    loads report it from its stored receipt without reading it again.
     """
     with store.exclusive():
         load = stage_load(store, landing, datasets)
@@ -82,9 +84,14 @@ def stage_load(store: Store, landing: Landing, datasets: Sequence[Dataset] = DAT
     """Do all the writing of a load, short of the commit that makes it count."""
     spark = store.spark
     with scratch_space(spark) as scratch:
-        files, volume = _waiting_files(store, landing, datasets, scratch)
+        files, volume, refused_before = _waiting_files(store, landing, datasets, scratch)
+        standing = _NO_RECEIPTS.read(spark)
+        if refused_before:
+            standing = checkpoint(files.where("refusal IS NOT NULL").select("refusal.*"))
+            _log_refusals(standing, refused_before)
         if not volume.files:
-            return Load(_NO_RECEIPTS.read(spark))
+            return Load(standing, refused_files=refused_before)
+        files = files.where("refusal IS NULL")
         records = parse_blocks(landing.blocks(files, volume), datasets)
         rows = store.stage_split("deliveries", records, record_outputs(datasets))
         verdicts = _with_verdict(files, rows[BLOCK_CHECKS].read(spark), store.read(LOAD_LOG))
@@ -105,9 +112,9 @@ def stage_load(store: Store, landing: Landing, datasets: Sequence[Dataset] = DAT
     if outcome["refused"]:
         _log_refusals(receipts, outcome["refused"])
     return Load(
-        receipts,
+        receipts.unionByName(standing),
         loaded_files={dataset.name: outcome[dataset.name] for dataset in loaded},
-        refused_files=outcome["refused"],
+        refused_files=outcome["refused"] + refused_before,
         tables=tables,
         marks={HIGHEST_ID: outcome["highest_id"]},
     )
@@ -127,18 +134,40 @@ def highest_id(store: Store) -> int:
     return stack(ids).selectExpr("greatest(max(file_id), 0)").first()[0]
 
 
+def bookmark(store: Store, dataset: Dataset) -> list:
+    """How far a raw table goes at present, for ``rows_after``."""
+    return [store.mark(HIGHEST_ID), *store.table(dataset.table).folders[-1:]]
+
+
+def rows_after(store: Store, dataset: Dataset, mark: list, lowest_id: int | None) -> DataFrame:
+    """A raw table's rows from an id on; none without an id.
+
+    If that id is later than the ``bookmark``, the folders up to there aren't even opened.
+    """
+    table, (highest, *last) = store.table(dataset.table), mark
+    if lowest_id is None:
+        return replace(table, folders=[]).read(store.spark)
+    if highest is not None and lowest_id > highest and last and last[0] in table.folders:
+        table = replace(table, folders=table.folders[table.folders.index(last[0]) + 1 :])
+    return table.read(store.spark).where(f"file_id >= {lowest_id}")
+
+
 def _waiting_files(
     store: Store, landing: Landing, datasets: Sequence[Dataset], scratch: str
-) -> tuple[DataFrame, Volume]:
-    """Fix the list of files to load and number them; of one path, the later gets the higher id."""
+) -> tuple[DataFrame, Volume, int]:
+    """Fix the list of files to load and number them; of one path, the later gets the higher id.
+
+    Files with a ``refusal`` are not part of the volume, and are counted apart.
+    """
     waiting = _unprocessed(store, landing, landing.files(datasets))
     in_order = waiting.sortWithinPartitions("modified_at", "path")
     row, partition = f"serial % {1 << _ROW_BITS}", f"shiftright(serial, {_ROW_BITS})"
     waiting, observation = observed(
         with_columns(in_order, serial="monotonically_increasing_id()"),
-        files="count(*)",
-        total_bytes="coalesce(sum(size), 0)",
-        largest_bytes="coalesce(max(size), 0)",
+        refused_before="count(refusal)",
+        files="count_if(refusal IS NULL)",
+        total_bytes="coalesce(sum(if(refusal IS NULL, size, 0)), 0)",
+        largest_bytes="coalesce(max(if(refusal IS NULL, size, 0)), 0)",
         ids_per_partition=f"coalesce(max({row}), 0) + 1",
     )
     found = concurrently(
@@ -147,18 +176,25 @@ def _waiting_files(
     )
     volume = dict(observation.get)
     file_id = f"{found['highest'] + 1} + {partition} * {volume.pop('ids_per_partition')} + {row}"
-    return with_columns(found["files"], file_id=file_id), Volume(**volume)
+    refused_before = volume.pop("refused_before")
+    return with_columns(found["files"], file_id=file_id), Volume(**volume), refused_before
 
 
 def _unprocessed(store: Store, landing: Landing, files: DataFrame) -> DataFrame:
-    """The files that differ from the delivery last loaded from their path."""
+    """The files that differ from the delivery last loaded from their path.
+
+    ``refusal`` is the stored receipt of a file that has been refused just as it is now.
+    """
     if RECEIPTS not in store:
-        return files
+        return with_columns(files, refusal=f"cast(NULL AS struct<{_NO_RECEIPTS.schema}>)")
+    same_file = ["path", "modified_at", "size"]
+    refused = store.read(RECEIPTS).where(f"status = 'refused' AND problem != '{CHANGED}'")
+    refusals = aggregate(refused, same_file, refusal=f"max(struct({', '.join(_RECEIPT_TYPES)}))")
     delivery = "struct(modified_at, size)"
     loaded = store.read(RECEIPTS).where("status = 'loaded'")
     previous = aggregate(loaded, ["path"], previous=f"max_by({delivery}, file_id)")
     is_new = f"{delivery} {'>' if landing.may_hold_outdated_files else '!='} previous"
-    compared = files.join(previous, "path", "left")
+    compared = files.join(refusals, same_file, "left").join(previous, "path", "left")
     return compared.where(f"previous IS NULL OR {is_new}").drop("previous")
 
 

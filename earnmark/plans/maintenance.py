@@ -1,5 +1,6 @@
 """Housekeeping of a store: purging old versions, undoing bad loads, and compaction."""
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -20,14 +21,24 @@ from earnmark.operators.frames import (
     sums,
     with_columns,
 )
-from earnmark.operators.versions import FILE, loaded_since, of_datasets, rows_of_versions
+from earnmark.operators.versions import (
+    FILE,
+    ID_BOUNDS,
+    loaded_since,
+    of_datasets,
+    rows_of_versions,
+    within_bounds,
+)
 from earnmark.plans.ingest import HIGHEST_ID, highest_id
 from earnmark.plans.partitions import PARTITION
 from earnmark.plans.refresh import refresh
 from earnmark.session import checkpoint, concurrently
+from earnmark.sources.filesystem import Folder
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 def purge_superseded(store: Store, before: datetime) -> DataFrame:
     """Delete the versions loaded before a time that no longer count, along with their rows.
@@ -53,42 +64,65 @@ def roll_back(store: Store, since: datetime, feeds: Sequence[Dataset] = FEEDS) -
         deleted = delete_versions(store, undone, feeds)
         refresh(store, ["current_files"])
     files = aggregate(deleted, FILE, versions_deleted="count(*)", **sums("rows_deleted"))
-    restored = store.read("current_files").selectExpr(*FILE, "id AS restored_id")
-    ids = stack(store.read(feed.table).selectExpr("file_id AS restored_id") for feed in feeds)
-    return (
-        files.join(restored, FILE, "left")
-        .join(aggregate(ids, ["restored_id"], rows_restored="count(*)"), "restored_id", "left")
-        .selectExpr(*files.columns, "restored_id", "coalesce(rows_restored, 0) AS rows_restored")
+    restored = store.read("current_files").selectExpr(*FILE, "id")
+    files, bounds = observed(files.join(restored, FILE, "left"), **ID_BOUNDS)
+    files = checkpoint(files).withColumnRenamed("id", "restored_id")
+    ids = stack(store.read(feed.table).select("file_id") for feed in feeds)
+    nearby = ids.where(within_bounds(bounds.get))
+    counts = aggregate(nearby, ["file_id AS restored_id"], rows_restored="count(*)")
+    return files.join(counts, "restored_id", "left").selectExpr(
+        *files.columns, "coalesce(rows_restored, 0) AS rows_restored"
     )
 
 
 def delete_versions(store: Store, entries: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """Delete log entries and their rows in one commit; returns them with ``rows_deleted``.
 
-    Only the folders that hold such rows are rewritten.
+    Only the entries' range of ids is scanned, and only the files that hold their rows are
+    rewritten, each within its ``load_month``. The size of those files is logged; ``Store.reclaim``
+    or the retention job behind ``Store.obsolete_folders`` then gives their space back.
     """
     with store.exclusive():
         dataset = f"if({of_datasets(datasets)}, dataset, 'other')"
-        entries, logged = observed(entries, datasets=f"collect_set({dataset})")
+        entries, logged = observed(entries, datasets=f"collect_set({dataset})", **ID_BOUNDS)
         doomed = checkpoint(entries)
         hits, found = observed(
-            rows_of_versions(_rows_per_place(store, datasets), doomed),
-            places="collect_set(array(dataset, place))",
+            rows_of_versions(_rows_per_file(store, datasets, within_bounds(logged.get)), doomed),
+            files="collect_set(array(dataset, file_path))",
         )
         hits = checkpoint(hits)
 
-        places = {name: set() for name in logged.get["datasets"]}
-        for name, place in found.get["places"]:
-            places.setdefault(name, set()).add(PurePosixPath(unquote(place)))
-        if places:
-            affected = {d: places[d.name] for d in datasets if d.name in places}
-            _commit_without(store, doomed, affected)
+        if files := {name: set() for name in logged.get["datasets"]}:
+            for name, path in found.get["files"]:
+                files.setdefault(name, set()).add(PurePosixPath(unquote(path)))
+            _commit_without(store, doomed, {d: files[d.name] for d in datasets if d.name in files})
 
     per_entry = aggregate(hits, ["file_id AS id"], rows_deleted="sum(row_count)")
     deleted = doomed.join(per_entry, "id", "left")
     return with_columns(deleted, rows_deleted="coalesce(rows_deleted, 0)")
 
 
+def reclaim_space(store: Store, tables: Sequence[str]) -> DataFrame:
+    """Remove the replaced files that this run wrote, of all tables, and account for some.
+
+    Each of ``tables`` gets its ``row_count``, the ``live_bytes`` that it uses, its ``freed_bytes``,
+    and the ``stale_bytes`` that are left because an earlier run wrote them or they are in progress.
+    """
+    with store.exclusive():
+        freed, stale = store.reclaim(), store.bytes_by_table(store.obsolete_folders())
+        logger.info("%d bytes were freed, and %d are left unused", freed.total(), stale.total())
+        return stack(
+            store.read(name).selectExpr(
+                f"'{name}' AS table_name",
+                "count(*) AS row_count",
+                f"{store.bytes_of(store.table(name).folders)}L AS live_bytes",
+                f"{freed[name]}L AS freed_bytes",
+                f"{stale[name]}L AS stale_bytes",
+            )
+            for name in tables
+        )
+
+
 def compact(store: Store, dataset: Dataset) -> DataFrame:
     """Rewrite a raw table into few large files, in one folder per month of loading.
 
@@ -119,7 +153,7 @@ def compact(store: Store, dataset: Dataset) -> DataFrame:
         if _checksum(new.read(spark)) != done["expected"]:
             raise RuntimeError(f"compacting {dataset.table} would change its rows")
         # The rows are the same, so the models built from them stay up to date.
-        store.commit({dataset.table: replace(new, version=old.version)})
+        store.commit({dataset.table: replace(old, folders=new.folders)})
     return spark.read.schema(f"{new.schema}, load_month date").parquet(new.version)
 
 
@@ -132,20 +166,19 @@ def consolidate(store: Store, name: str) -> None:
         rows = table.read(store.spark).hint("rebalance")
         if PARTITION in rows.columns:
             rows = rows.sortWithinPartitions(PARTITION)
-        store.commit({name: replace(store.stage(name, rows), version=table.version)})
+        store.commit({name: replace(table, folders=store.stage(name, rows).folders)})
 
 
-def _rows_per_place(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
-    """How many rows each load has in each ``place``: a folder that Spark wrote, or else a file."""
+def _rows_per_file(store: Store, datasets: Sequence[Dataset], in_range: str) -> DataFrame:
+    """How many rows each load in a range of ids has in each ``file_path``."""
 
     def located(dataset: Dataset) -> DataFrame:
         path = "_metadata.file_path" if store.table(dataset.table).folders else "'' AS file_path"
-        return store.read(dataset.table).selectExpr(f"'{dataset.name}' AS dataset", path, "file_id")
+        rows = store.read(dataset.table).where(in_range)
+        return rows.selectExpr(f"'{dataset.name}' AS dataset", path, "file_id")
 
     keys = ["dataset", "file_path", "file_id"]
-    counted = aggregate(stack(map(located, datasets)), keys, row_count="count(*)")
-    place = "regexp_replace(file_path, '/part-[^/]*$', '')"
-    return with_columns(counted, place=place).drop("file_path")
+    return aggregate(stack(map(located, datasets)), keys, row_count="count(*)")
 
 
 def _commit_without(
@@ -154,8 +187,8 @@ def _commit_without(
     """The highest id is recorded too, so that no later file gets the id of a deleted one."""
     remaining = store.read(LOAD_LOG).join(doomed, "id", "anti")
     jobs = {
-        dataset.table: partial(_without_rows, store, dataset, places, doomed)
-        for dataset, places in affected.items()
+        dataset.table: partial(_without_rows, store, dataset, files, doomed)
+        for dataset, files in affected.items()
     }
     jobs[LOAD_LOG] = partial(store.stage, LOAD_LOG, remaining)
     jobs[HIGHEST_ID] = partial(highest_id, store)
@@ -165,18 +198,28 @@ def _commit_without(
 
 
 def _without_rows(
-    store: Store, dataset: Dataset, places: Collection[PurePosixPath], doomed: DataFrame
+    store: Store, dataset: Dataset, files: Collection[PurePosixPath], doomed: DataFrame
 ) -> Table:
     """Losing even an empty version can make another count again, so the version always changes."""
     table = store.table(dataset.table)
-    affected = {path for place in places for path in (place, *place.parents)}
-    hit = replace(table, folders=[f for f in table.folders if PurePosixPath(f) in affected])
-    spared = replace(table, folders=[f for f in table.folders if PurePosixPath(f) not in affected])
-    if not hit.folders:
-        return replace(table, version=store.new_folder(dataset.table))
+    if not files:
+        return table.plus(Table(table.schema, version=store.new_folder(dataset.table)))
+    affected = {path for file in files for path in (file, *file.parents)}
+    hit, spared = [], []
+    for folder in table.folders:
+        is_affected = PurePosixPath(folder) in affected
+        for path in Folder(store.spark, folder).data_files(folder) if is_affected else [folder]:
+            (hit if PurePosixPath(path) in files else spared).append(path)
+    logger.info("replacing %d files of %s: %d bytes", len(hit), dataset.table, store.bytes_of(hit))
+    month = "nullif(regexp_extract(_metadata.file_path, '/load_month=([^/]*)/'), '') AS load_month"
+    rows = replace(table, folders=hit).read(store.spark).selectExpr("*", month)
     ids = broadcast_if_few(doomed.selectExpr("id AS file_id"))
-    rest = hit.read(store.spark).join(ids, "file_id", "anti")
-    return spared.plus(store.stage(dataset.table, rest.selectExpr(*dataset.columns, "file_id")))
+    rest = rows.join(ids, "file_id", "anti").select(rows.columns)
+    if any("/load_month=" in path for path in hit):
+        rewritten = store.stage(dataset.table, rest, partition_by="load_month")
+    else:
+        rewritten = store.stage(dataset.table, rest.drop("load_month"))
+    return replace(table, folders=spared).plus(rewritten)
 
 
 def _checksum(rows: DataFrame) -> Row:

@@ -6,12 +6,12 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
-from earnmark.datasets import EARNINGS_FEEDS, FEEDS, LOAD_LOG, Dataset
+from earnmark.datasets import EARNINGS_FEEDS, EVENT_FEEDS, FEEDS, LOAD_LOG, SCRAPERS, Dataset
 from earnmark.operators import cleanse, deals, mappings, monthly, reported, scraped, versions
 from earnmark.operators.calendar import Calendar, calendar_days
 from earnmark.operators.copies import spell_out
 from earnmark.operators.frames import stack, with_columns
-from earnmark.operators.gap_fill import fill_gaps, has_crowded_series
+from earnmark.operators.gap_fill import SeriesProfile, fill_gaps, monthly_series, profile_series
 from earnmark.operators.reconcile import reconcile, reconcile_repeated
 from earnmark.sources.store import Store, Tables
 
@@ -19,14 +19,24 @@ from earnmark.sources.store import Store, Tables
 SESSION = "session"
 CALENDAR = "calendar"
 
+SERIES_PROFILE = "series_profile"
+
+# The mark of a store that keeps its dated models in one folder per month.
+KEPT_BY_MONTH = "kept_by_month"
+
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the ``inputs`` in order. A model that isn't ``stored`` is only a step."""
+    """``build`` takes the ``inputs`` in order. A model that isn't ``stored`` is only a step.
+
+    A model with a ``reach`` is *dated*: of its dated inputs, a row depends only on the rows that
+    lie at most so many days outside its own month.
+    """
 
     build: Callable
     inputs: Sequence[str]
     stored: bool = True
+    reach: int | None = None
 
 
 # Every model comes after those it reads.
@@ -35,15 +45,21 @@ MODELS = {
     "file_history": Model(versions.version_history, [LOAD_LOG]),
     "calendar_days": Model(calendar_days, [SESSION, CALENDAR]),
     **{
-        table: Model(partial(rows, feed=feed), [feed.table, "current_files"])
+        table: Model(partial(rows, feed=feed), [feed.table, "current_files"], reach=reach)
         for feed in FEEDS
-        for table, rows in (
-            (feed.clean_table, cleanse.clean_rows),
-            (feed.rejected_table, cleanse.rejected_rows),
+        for table, rows, reach in (
+            (feed.clean_table, cleanse.clean_rows, 0),
+            (feed.rejected_table, cleanse.rejected_rows, None),
         )
     },
     **{
-        feed.monthly_table: Model(partial(monthly.monthly_amounts, feed=feed), [feed.clean_table])
+        feed.events_table: Model(reported.event_measures, [feed.clean_table], stored=False)
+        for feed in EVENT_FEEDS
+    },
+    **{
+        feed.monthly_table: Model(
+            partial(monthly.monthly_amounts, feed=feed), [feed.clean_table], reach=0
+        )
         for feed in EARNINGS_FEEDS
     },
     "operator_mapping": Model(
@@ -52,18 +68,25 @@ MODELS = {
     "brand_mapping": Model(versions.rows_with_load_time, ["raw_voluum_mapper", "current_files"]),
     "current_deals": Model(deals.current_deals, ["raw_deals", "current_files"]),
     "deal_book": Model(deals.DealBook, ["current_deals"], stored=False),
-    "mapped_clicks": Model(mappings.map_clicks, ["clean_voluum", "brand_mapping"]),
+    "mapped_clicks": Model(mappings.map_clicks, ["clean_voluum", "brand_mapping"], reach=0),
     "merged_daily_per_source": Model(
-        reported.merged_daily, ["clean_routy", "clean_manual", "clean_voluum", "brand_mapping"]
+        reported.merged_daily,
+        ["events_routy", "events_manual", "clean_voluum", "brand_mapping"],
+        reach=0,
     ),
     "reported_commission_per_source": Model(
-        reported.commission_per_source, ["merged_daily_per_source", "deal_book"]
+        reported.commission_per_source, ["merged_daily_per_source", "deal_book"], reach=0
     ),
     "reported_commission_per_operator": Model(
         monthly.reported_per_operator, ["operator_mapping", "monthly_routy", "monthly_manual"]
     ),
-    "has_crowded_series": Model(has_crowded_series, ["raw_scrapers"], stored=False),
-    "scraper_gap_fill": Model(fill_gaps, ["clean_scrapers", CALENDAR, "has_crowded_series"]),
+    "scraper_series": Model(monthly_series, ["clean_scrapers"], reach=0),
+    SERIES_PROFILE: Model(profile_series, ["scraper_series"], stored=False),
+    "scraper_gap_fill": Model(
+        lambda readings, calendar, series: fill_gaps(readings, calendar, series.crowded),
+        ["clean_scrapers", CALENDAR, SERIES_PROFILE],
+        reach=1,
+    ),
     "scraper_daily_deltas": Model(scraped.daily_deltas, ["scraper_gap_fill"], stored=False),
     "counted_clicks": Model(
         mappings.counted_clicks, ["clean_voluum", "brand_mapping"], stored=False
@@ -73,7 +96,7 @@ MODELS = {
         ["scraper_daily_deltas", "counted_clicks", "deal_book"],
         stored=False,
     ),
-    "scraped_commission_per_source": Model(spell_out, ["counted_scraped_commission"]),
+    "scraped_commission_per_source": Model(spell_out, ["counted_scraped_commission"], reach=1),
     "scraped_commission_per_operator": Model(
         monthly.scraped_per_operator, ["operator_mapping", "monthly_scrapers"]
     ),
@@ -85,6 +108,7 @@ MODELS = {
     "total_commission_per_source": Model(
         partial(reconcile_repeated, keys=reported.SOURCE_DAY),
         ["reported_commission_per_source", "scraped_commission_per_source"],
+        reach=0,
     ),
     "total_commission_per_operator": Model(
         partial(reconcile, keys=monthly.OPERATOR_MONTH),
@@ -113,6 +137,8 @@ def basis(store: Store, name: str, calendar: Calendar | None) -> dict[str, str]:
     sources = ancestors(name)
     raw_tables = [table for table in sources if table.startswith("raw_")]
     found = {table: store.table(table).version for table in raw_tables or sources & {LOAD_LOG}}
+    if store.mark(KEPT_BY_MONTH):
+        found["layout"] = KEPT_BY_MONTH
     return {**found, CALENDAR: str(calendar)} if CALENDAR in sources else found
 
 
@@ -156,11 +182,14 @@ class Views:
             return self.calendar
         if name not in MODELS or self._is_stored(name):
             return self.source.read(name)
+        if name == SERIES_PROFILE and not self._is_stored(SCRAPERS.clean_table):
+            # Typing the feed once more would cost more than the plan for crowded series does.
+            return SeriesProfile()
         return MODELS[name].build(*(self[table] for table in MODELS[name].inputs))
 
     def _is_stored(self, name: str) -> bool:
         return (
             isinstance(self.source, Store)
-            and self._replaced.isdisjoint(ancestors(name))
+            and self._replaced.isdisjoint({name, *ancestors(name)})
             and is_up_to_date(self.source, name, self.calendar)
         )

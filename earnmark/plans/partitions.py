@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from earnmark.operators.frames import join_with_nulls, observed
 from earnmark.session import checkpoint
 from earnmark.sources.store import Store
-from earnmark.sources.tables import Table
+from earnmark.sources.tables import Table, schema_of
 
 # The column, or the folder name, that holds a row's partition.
 PARTITION = "part"
@@ -23,6 +23,11 @@ def by_hash(*columns: str, buckets: int = 16) -> str:
     return f"string(pmod(xxhash64({', '.join(columns)}), {buckets}))"
 
 
+# Files are named after their day, so a day's files fall together. Other names are hashed.
+BY_MONTH_OF_NAME = f"""coalesce(
+    regexp_substr(file_name, '^[0-9]{{4}}-[0-9]{{2}}'), 'other-' || {by_hash("file_name")})"""
+
+
 def stage_summaries(
     store: Store, name: str, rows: DataFrame, layout: str
 ) -> tuple[Table, set[str]]:
@@ -52,6 +57,11 @@ class PartitionedTable:
     name: str
     layout: str
 
+    def read(self, partitions: Collection[str], like: DataFrame) -> DataFrame:
+        """The rows of these partitions, with the columns of ``like``. No other folder is opened."""
+        table = self.store.table(self.name) if self.name in self.store else Table(schema_of(like))
+        return table.only(partitions).read(self.store.spark)
+
     def locate(self, rows: DataFrame, scratch: str) -> tuple[DataFrame, list[str]]:
         """Checkpoint some changed rows or keys, and find the partitions they belong to."""
         watched, observation = observed(rows, partitions=f"collect_set({self.layout})")
@@ -76,8 +86,7 @@ class PartitionedTable:
 
         A key without a new row is deleted.
         """
-        stored = self.store.table(self.name).only(partitions).read(self.store.spark)
-        kept = join_with_nulls(stored, keys.selectExpr(*on), on, "anti")
+        kept = join_with_nulls(self.read(partitions, like=rows), keys.selectExpr(*on), on, "anti")
         return self.replaced(partitions, kept.unionByName(rows))
 
     def merged(

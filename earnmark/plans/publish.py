@@ -1,6 +1,8 @@
 """Publishing: a gate that holds back models with faulty inputs, and the statements for payment."""
 
+import itertools
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +14,15 @@ from earnmark.operators.frames import aggregate, stack, with_columns
 from earnmark.plans.models import OPERATOR_TABLES, SOURCE_TABLES, ancestors
 from earnmark.plans.refresh import FINDINGS, refresh
 from earnmark.session import concurrently
+from earnmark.sources.filesystem import Folder
 from earnmark.sources.store import Store
-from earnmark.sources.tables import Table, partition_of, schema_of
+from earnmark.sources.tables import partition_of
 
 logger = logging.getLogger(__name__)
 
 GATED_MODELS = SOURCE_TABLES + OPERATOR_TABLES
 VERDICTS = "publish_verdicts"
 BLOCKERS = "publish_blockers"
-STATEMENTS = "payout_statements"
 
 # Quotes are doubled and spaces kept. Null is an empty field, and empty text a quoted one.
 _CSV_OPTIONS = {
@@ -35,7 +37,8 @@ def publish_strictly(store: Store, calendar: Calendar) -> DataFrame:
     """Rebuild only the commission tables none of whose inputs holds a malformed value.
 
     A blocked model keeps its earlier table, and table ``publish_blockers`` names the files and
-    columns to correct. Returns the verdict on each model.
+    columns to correct; a missing default deal is listed under ``marketing_source``. Returns the
+    verdict on each model.
     """
     with store.exclusive():
         refresh(store, ["current_files", *FINDINGS])
@@ -53,18 +56,31 @@ def publish_strictly(store: Store, calendar: Calendar) -> DataFrame:
     return verdicts
 
 
-def export_statements(store: Store, statements: DataFrame) -> dict[str, str]:
-    """Write statements as CSV files, one folder per month, in place of the last export.
+def export_statements(statements: DataFrame, folder: str) -> dict[str, str]:
+    """Write statements as CSV files, one sub-folder per month, in place of the last export there.
 
-    Returns the folder of each month.
+    The files have fixed names, so a rerun gives them new content and deletes nothing. Those that
+    it has no rows for keep just their header. Returns the folder of each month that has rows.
     """
-    with store.exclusive():
-        path = store.new_folder(STATEMENTS)
-        placed = with_columns(statements, period="string(month)").hint("rebalance", "period")
-        placed.write.partitionBy("period").csv(path, **_CSV_OPTIONS)
-        export = Table(schema_of(statements), store.partition_folders(path), version=path)
-        store.commit({STATEMENTS: export})
-    return {partition_of(folder): folder for folder in export.folders}
+    export, draft = Folder(statements.sparkSession, folder), f"_draft-{uuid.uuid4().hex}"
+    placed = with_columns(statements, period="string(month)").hint("rebalance", "period")
+    try:
+        placed.write.partitionBy("period").csv(f"{export.path}/{draft}", **_CSV_OPTIONS)
+        months = export.folder_names(draft)
+        earlier = [name for name in export.folder_names() if name.startswith("period=")]
+        for month in {*months, *earlier}:
+            parts = list(export.data_files(f"{draft}/{month}"))
+            for number in itertools.count():
+                name = f"{month}/statements-{number:05}.csv"
+                if number < len(parts):
+                    export.put(parts[number], name)
+                elif export.exists(name):
+                    export.write_text(name, ",".join(statements.columns) + "\n")
+                else:
+                    break
+    finally:
+        export.remove(draft)
+    return {partition_of(month): f"{export.path}/{month}" for month in months}
 
 
 def _verdicts(store: Store) -> DataFrame:
@@ -92,6 +108,11 @@ def _verdict(model: str) -> str:
 def _blockers(store: Store) -> DataFrame:
     values = [bad_values(store.read(feed.rejected_table), feed) for feed in FEEDS]
     files = store.read("current_files").selectExpr("id AS file_id", "dataset", "file_name")
-    deals = store.read("current_deals").where("NOT usable").join(files, "file_id")
-    values.append(deals.selectExpr("dataset", "file_name", "'comments' AS column_name"))
+    deals = store.read("current_deals")
+    unusable = deals.where("NOT usable").join(files, "file_id")
+    values.append(unusable.selectExpr("dataset", "file_name", "'comments' AS column_name"))
+    if deals.where(f"usable AND marketing_source = '{DEFAULT_SOURCE}'").isEmpty():
+        newest_file = f"coalesce(max_by(file_name, file_id), '{DEALS.name}.csv') AS file_name"
+        missing = [f"'{DEALS.name}' AS dataset", newest_file, "'marketing_source' AS column_name"]
+        values.append(files.where(f"dataset = '{DEALS.name}'").selectExpr(*missing))
     return aggregate(stack(values), ["dataset", "file_name", "column_name"], bad_values="count(*)")

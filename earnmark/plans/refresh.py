@@ -10,12 +10,22 @@ from earnmark.datasets import FEEDS, Dataset
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.cleanse import REJECTED_COLUMNS, check_feed
 from earnmark.operators.copies import spell_out
-from earnmark.operators.frames import with_columns
+from earnmark.operators.frames import aggregate, sums, with_columns
 from earnmark.operators.monthly import OPERATOR_MONTH, monthly_amounts
-from earnmark.plans.models import ALL_TABLES, Views, ancestors, basis, basis_mark, is_up_to_date
+from earnmark.operators.reported import EVENT_MEASURES, SOURCE_DAY
+from earnmark.plans import months
+from earnmark.plans.models import (
+    ALL_TABLES,
+    KEPT_BY_MONTH,
+    MODELS,
+    Views,
+    ancestors,
+    basis,
+    basis_mark,
+    is_up_to_date,
+)
 from earnmark.session import submit
-from earnmark.sources.store import Store
-from earnmark.sources.tables import Table
+from earnmark.sources.store import Changes, Store
 
 logger = logging.getLogger(__name__)
 
@@ -34,19 +44,28 @@ class RefreshReport:
 
 
 def refresh(
-    store: Store, tables: Collection[str] = ALL_TABLES, calendar: Calendar | None = None
+    store: Store,
+    tables: Collection[str] = ALL_TABLES,
+    calendar: Calendar | None = None,
+    by_month: bool = False,
 ) -> RefreshReport:
     """Rebuild those of ``tables`` whose datasets have changed, each replacing its last version.
 
-    Models in between that aren't asked for are computed on the fly. The rejected rows and the
-    deals behind the tables are always stored and counted, so nothing is left out unnoticed.
+    Models in between that aren't asked for are computed on the fly, and each raw feed is read
+    once. The rejected rows and the deals behind the tables are always stored and counted, so
+    nothing is left out unnoticed.
+
+    ``by_month`` is for a store that is refreshed again and again, and holds from then on: all
+    models in between are stored too, and of the dated ones only the changed months are rebuilt.
 
     Each table is committed with the versions of the raw tables it was derived from. Comparing
     those, rather than being told what was just loaded, also catches up after a run that stopped
     between loading and rebuilding. Independent tables are built side by side.
     """
-    wanted = _with_companions(tables)
     with store.exclusive(), ThreadPoolExecutor(2 * len(ALL_TABLES)) as pool:
+        if by_month and not store.mark(KEPT_BY_MONTH):
+            store.commit({}, {KEPT_BY_MONTH: True})
+        wanted = _with_companions(tables, store.mark(KEPT_BY_MONTH, False))
         stale = [name for name in wanted if not is_up_to_date(store, name, calendar)]
         builds: dict[str, Future] = {}
 
@@ -76,54 +95,72 @@ def refresh(
     return report
 
 
-def _with_companions(tables: Collection[str]) -> list[str]:
-    """The tables, with the monthly amounts and the faults behind them, in dependency order."""
+def _with_companions(tables: Collection[str], all_stored: bool) -> list[str]:
+    """The tables, with the first product of each feed and the faults, in dependency order."""
     if unknown := set(tables).difference(ALL_TABLES):
         raise ValueError(f"not a model table: {', '.join(sorted(unknown))}")
     used = set(tables).union(*map(ancestors, tables))
-    wanted = used & {*tables, *FINDINGS, *(feed.monthly_table for feed in FEEDS)}
-    wanted.update(feed.rejected_table for feed in FEEDS if feed.clean_table in used)
-    return [name for name in ALL_TABLES if name in wanted]
+    kept = ALL_TABLES if all_stored else [*tables, *FINDINGS, *(f.monthly_table for f in FEEDS)]
+    wanted = used.intersection(kept)
+    for feed in (feed for feed in FEEDS if feed.table in used):
+        readers = {name for name in used & MODELS.keys() if feed.clean_table in MODELS[name].inputs}
+        only_sums = readers <= {feed.monthly_table} or readers <= {feed.events_table}
+        wanted |= readers if only_sums and not all_stored else {feed.clean_table}
+        wanted.add(feed.rejected_table)
+        if feed.clean_table in wanted:
+            wanted.discard(feed.events_table)
+    return [name for name in MODELS if name in wanted]
 
 
 def _writes(
     store: Store, stale: list[str], calendar: Calendar | None
-) -> Iterable[tuple[list[str], Callable[[], dict[str, Table]]]]:
+) -> Iterable[tuple[list[str], Callable[[], Changes]]]:
     """One write per table. Rejected rows come from the pass that cleans or sums their feed."""
-    writes = {name: ([name], partial(_stage_model, store, name, calendar)) for name in stale}
+    in_months, writes = store.mark(KEPT_BY_MONTH), {}
+    for name in stale:
+        is_partitioned = in_months and MODELS[name].reach is not None
+        stage = months.stage_model if is_partitioned else _stage_model
+        writes[name] = [name], partial(stage, store, name, calendar)
     for feed in FEEDS:
-        for name in (feed.clean_table, feed.monthly_table):
+        for name in (feed.clean_table, feed.events_table, feed.monthly_table):
             if name in writes and writes.pop(feed.rejected_table, None):
-                writes[name] = [name, feed.rejected_table], partial(_stage_feed, store, feed, name)
+                stage = months.stage_feed if in_months else partial(_stage_feed, name=name)
+                writes[name] = [name, feed.rejected_table], partial(stage, store, feed)
     return writes.values()
 
 
-def _stage_model(store: Store, name: str, calendar: Calendar | None) -> dict[str, Table]:
-    return {name: store.stage(name, Views(store, calendar)[name])}
+def _stage_model(store: Store, name: str, calendar: Calendar | None) -> Changes:
+    return Changes({name: store.stage(name, Views(store, calendar)[name])})
 
 
-def _stage_feed(store: Store, feed: Dataset, name: str) -> dict[str, Table]:
-    """Stage a feed's clean or monthly table together with its rejected rows."""
+def _stage_feed(store: Store, feed: Dataset, name: str) -> Changes:
+    """Stage a feed's clean rows, or their daily or monthly sums, with its rejected rows."""
     rows = check_feed(store.read(feed.table), Views(store)["current_files"], feed)
     rows = with_columns(
         rows,
         output=f"if(date IS NULL, '{feed.rejected_table}', '{name}')",
         file_name="if(date IS NULL, file_name, NULL)",
     )
-    if name == feed.clean_table:
-        columns = [*feed.columns, "file_id", "loaded_at"]
-    else:
+    columns = [*feed.columns, "file_id", "loaded_at"]
+    if name != feed.clean_table:
         # Grouped by all their values, the rejected rows pass through the sum merely counted.
-        whole = [f"if(date IS NULL, {column}, NULL) AS {column}" for column in REJECTED_COLUMNS]
-        summed = monthly_amounts(rows, feed, by=["output", *whole])
-        rows = spell_out(with_columns(summed, copies="if(month IS NULL, row_count, 1)"))
-        columns = [*OPERATOR_MONTH, "amount", "row_count"]
-    return store.stage_split(name, rows, {name: columns, feed.rejected_table: REJECTED_COLUMNS})
-
-
-def _rebuild(store: Store, stage: Callable[[], dict[str, Table]], calendar: Calendar | None):
+        by = ["output", *(f"if(date IS NULL, {c}, NULL) AS {c}" for c in REJECTED_COLUMNS)]
+        if name == feed.monthly_table:
+            columns = [*OPERATOR_MONTH, "amount", "row_count"]
+            rows = monthly_amounts(rows, feed, by)
+        else:
+            columns = [*SOURCE_DAY, *EVENT_MEASURES]
+            rows = aggregate(rows, by + SOURCE_DAY, row_count="count(*)", **sums(*EVENT_MEASURES))
+        rows = spell_out(with_columns(rows, copies=f"if(output = '{name}', 1, row_count)"))
+    outputs = {name: columns, feed.rejected_table: REJECTED_COLUMNS}
+    return Changes(store.stage_split(name, rows, outputs))
+
+
+def _rebuild(store: Store, stage: Callable[[], Changes], calendar: Calendar | None):
     staged = stage()
-    store.commit(staged, {basis_mark(name): basis(store, name, calendar) for name in staged})
+    models = MODELS.keys() & staged.tables
+    built = {basis_mark(name): basis(store, name, calendar) for name in models}
+    store.commit(staged.tables, {**staged.marks, **built})
 
 
 def _run_after(upstream: list[Future], job: Callable):

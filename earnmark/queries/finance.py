@@ -2,23 +2,25 @@
 
 import logging
 from datetime import datetime
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnmark.datasets import BRAND_MAPPING, CLICKS, DEALS, LOAD_LOG, MANUAL, NETWORK
+from earnmark.datasets import BRAND_MAPPING, CLICKS, DEALS, LOAD_LOG, MANUAL, NETWORK, SQL_DEALS
 from earnmark.operators import reported
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.cleanse import clean_rows
 from earnmark.operators.frames import stack, with_columns
 from earnmark.operators.mappings import brand_links, click_sums
-from earnmark.operators.sql_deals import commission_by_sql
+from earnmark.operators.sql_deals import numbered_deals
 from earnmark.operators.versions import current_versions, log_before
+from earnmark.plans import sql_commission
 from earnmark.plans.ingest import stage_load
 from earnmark.plans.models import Views
 from earnmark.plans.publish import export_statements
 from earnmark.queries.inputs import CALENDAR, LAST_CLOSE, current_rows, open_archive, open_views
 from earnmark.reports import commission
-from earnmark.session import checkpoint
+from earnmark.session import checkpoint, shared_folder
 from earnmark.sources.store import Store, open_tables, working_copy
 
 logger = logging.getLogger(__name__)
@@ -27,17 +29,20 @@ _REPORTED_FEEDS = (NETWORK, MANUAL, CLICKS)
 
 
 def monthly_payout_statement(
-    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR, export: str | None = None
 ) -> DataFrame:
     """Each source's commission per month, also exported as CSV with one folder per month.
 
     The amounts are the monthly sums of ``total_commission_per_source``, with the formula in force.
+    A rerun replaces the files in ``export``. By default that is a place in the cluster's shared
+    folder, always the same for the same ``folder``.
     """
     views = open_views(spark, folder, calendar)
     statements = checkpoint(
         commission.payout_statements(views["counted_total_commission"], views["deal_book"])
     )
-    for month, path in export_statements(Store.temporary(spark), statements).items():
+    export = export or f"{shared_folder(spark)}/payout_statements/{uuid5(NAMESPACE_URL, folder)}"
+    for month, path in export_statements(statements, export).items():
         logger.info("the statements of %s are in %s", month, path)
     return statements
 
@@ -145,11 +150,33 @@ def click_fanout_overpayment(
 def commission_with_sql_formulas(spark: SparkSession, folder: str) -> DataFrame:
     """Daily reported commission where a deal may be SQL, with tiers, caps, decimals or dates.
 
-    For example ``least(raw_earnings * 0.35, 500)``. Commission has two decimals, and deals that
-    are plain whole-number arithmetic pay exactly what they do without this.
+    For example ``least(raw_earnings * 0.35, 500)``. The deals are those of table ``sql_deals``,
+    or of the current deals file if there is no such table. One row per merged day, with the
+    ``deal_id`` that priced it and the unrounded ``commission``. ``deal_refused`` marks a source
+    that is on the default deal because none of its own is valid. To a division, only ``clicks``
+    is an integer here.
     """
+    return _priced_by_sql(spark, folder).read(sql_commission.REPORTED_SIDE)
+
+
+def total_commission_with_sql_formulas(
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Reported and scraped commission under SQL deals, side by side and added up.
+
+    The rows pair up as in ``total_commission_per_source``. On the scraped side all measures are
+    integers, so ``raw_earnings / 8`` truncates there.
+    """
+    return _priced_by_sql(spark, folder, calendar).read(sql_commission.TOTAL)
+
+
+def _priced_by_sql(spark: SparkSession, folder: str, calendar: Calendar | None = None) -> Store:
     views = open_views(spark, folder)
-    return commission_by_sql(views["merged_daily_per_source"], views["current_deals"])
+    has_own_table = SQL_DEALS in views.source
+    deals = views[SQL_DEALS] if has_own_table else numbered_deals(views["current_deals"])
+    store = working_copy(views.source)
+    sql_commission.build_sql_commission(store, deals, calendar)
+    return store
 
 
 def _without_click_fanout(views: Views) -> DataFrame:

@@ -15,6 +15,7 @@ from earnmark.sources.store import Store, open_tables, working_copy
 from earnmark.sources.tables import TableFolder
 
 CALENDAR = Calendar(date(2023, 10, 1), date(2024, 3, 28))
+RUN_DATES = (date(2024, 3, 26), date(2024, 3, 27), date(2024, 3, 28))
 LAST_CLOSE = datetime(2024, 2, 1)
 PURGE_BEFORE = datetime(2024, 3, 1)
 ROLL_BACK_SINCE = datetime(2024, 3, 15)

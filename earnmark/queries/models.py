@@ -4,6 +4,7 @@ Each query writes its table, along with the rejected rows and the checked deals
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.frames import stack
@@ -24,9 +25,10 @@ def file_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every loaded version, with the time at which the next load of its file overwrote it.
 
     Here load time sets the order, and the id only breaks ties. Each file's last version has a null
-    ``overwritten_at``.
+    ``overwritten_at``. The rows are listed by file, with the newest load first.
     """
-    return build_tables(spark, folder, "file_history")
+    history = build_tables(spark, folder, "file_history")
+    return history.orderBy("dataset", "file_name", F.desc("loaded_at"), F.desc("id"))
 
 
 def clean_routy_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,8 +166,7 @@ def total_commission_per_source(
     ``sol_1_commission`` is the reported side and ``sol_2_commission`` the scraped one. A day with
     several scraped rows repeats its reported commission in each.
     """
-    shared_inputs = ("current_files", "clean_voluum")
-    return build_tables(spark, folder, *shared_inputs, *SOURCE_TABLES, calendar=calendar)
+    return build_tables(spark, folder, "current_files", *SOURCE_TABLES, calendar=calendar)
 
 
 def total_commission_per_operator(spark: SparkSession, folder: str) -> DataFrame:

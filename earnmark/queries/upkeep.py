@@ -4,14 +4,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnmark.datasets import FEEDS, LOAD_LOG, NETWORK
+from earnmark.datasets import DATASETS, FEEDS, LOAD_LOG, NETWORK
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.frames import aggregate, sums, with_columns
 from earnmark.operators.reported import SOURCE_DAY
 from earnmark.operators.versions import current_versions
 from earnmark.plans import incremental, maintenance
-from earnmark.plans.publish import publish_strictly
-from earnmark.queries.inputs import CALENDAR, LAST_CLOSE, PURGE_BEFORE, ROLL_BACK_SINCE, open_copy
+from earnmark.plans.daily import run_day
+from earnmark.plans.publish import GATED_MODELS, publish_strictly
+from earnmark.plans.refresh import refresh
+from earnmark.queries.inputs import (
+    CALENDAR,
+    LAST_CLOSE,
+    PURGE_BEFORE,
+    ROLL_BACK_SINCE,
+    lay_out_landing,
+    open_copy,
+)
 from earnmark.reports.changes import compare_by_key, flag_changed_keys
 
 
@@ -20,11 +29,27 @@ def purge_superseded_versions(
 ) -> DataFrame:
     """Delete old versions that no longer count, with their rows, and list what was deleted.
 
-    Current versions are never touched, so no commission changes.
+    Current versions are never touched, so no commission changes. The size of the files that this
+    replaces is logged; here those are the folder's own, which a working copy never removes.
     """
     return maintenance.purge_superseded(open_copy(spark, folder), before)
 
 
+def reclaim_replaced_tables(
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Build all models, run a day over them, and give back the space of all that it replaced.
+
+    One row for the log, each raw table and each commission table: its rows as read back, and its
+    bytes in use, freed, and still lying unused on disk.
+    """
+    store = open_copy(spark, folder)
+    refresh(store, calendar=calendar, by_month=True)
+    run_day(store, lay_out_landing(spark, folder), calendar)
+    tables = [LOAD_LOG, *(dataset.table for dataset in DATASETS), *GATED_MODELS]
+    return maintenance.reclaim_space(store, tables)
+
+
 def rollback_file_versions(
     spark: SparkSession, folder: str, since: datetime = ROLL_BACK_SINCE
 ) -> DataFrame:
@@ -113,6 +138,6 @@ def _before_and_after(
     since: datetime,
     calendar: Calendar | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    store = open_copy(spark, folder, [*model.feeds, *model.snapshots])
+    store = open_copy(spark, folder, [*model.feeds, *model.mappings, *model.terms])
     first_state = incremental.apply_loads(store, model, calendar, before=since)
     return first_state, incremental.apply_loads(store, model, calendar)

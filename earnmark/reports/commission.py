@@ -15,7 +15,7 @@ from earnmark.operators.frames import (
     sums_or_zero,
     with_columns,
 )
-from earnmark.operators.reconcile import SIDES, TOTAL
+from earnmark.operators.reconcile import SIDES, total_of_sides
 from earnmark.operators.reported import SOURCE_DAY
 from earnmark.operators.scraped import scraped_measures
 
@@ -111,7 +111,7 @@ def without_click_fanout(
         SOURCE_DAY,
         clicks="max(click_total)",
         **{side: f"max(commission) FILTER (WHERE side = '{side}')" for side in sides},
-    ).selectExpr("*", TOTAL)
+    ).selectExpr("*", total_of_sides(SOURCE_DAY))
 
 
 def overpayment(paid: DataFrame, fair: DataFrame) -> DataFrame:

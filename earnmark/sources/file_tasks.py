@@ -5,6 +5,8 @@ and cannot split a file whose records may span lines. Deliveries do all of that.
 """
 
 import functools
+import itertools
+import os
 import posixpath
 import re
 import sys
@@ -23,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterable[pa.RecordBatch]
 
 CHANGED = "the file changed after it was listed"
+FILES_PER_BATCH = 10_000
 
 _ARROW_SCHEMES = {"s3a": "s3"}
 _SCAN_BYTES = 1 << 16
@@ -54,19 +57,24 @@ def can_reach(uri: str) -> bool:
 
 
 def list_folders(uri: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """List the files in each ``folder``. The empty name stands for the root's own files."""
+    """List the files in each ``folder``, in bounded batches. The empty name stands for the root."""
     files, root = open_file_system(uri)
     for row in _rows(batches):
         folder = posixpath.join(root, row["folder"])
-        selector = fs.FileSelector(folder, recursive=recursive and row["folder"] != "")
-        found = [info for info in files.get_file_info(selector) if info.is_file]
-        yield pa.record_batch(
-            {
-                "path": pa.array([f.path[len(root) :].lstrip("/") for f in found], pa.string()),
-                "size": pa.array([f.size for f in found], pa.int64()),
-                "modified_at": pa.array([f.mtime_ns // 1000 for f in found], pa.timestamp("us")),
-            }
-        )
+        listing = _files_in(files, folder, recursive and row["folder"] != "")
+        for found in itertools.batched(listing, FILES_PER_BATCH):
+            yield pa.record_batch(
+                {
+                    "path": [file.path[len(root) :].lstrip("/") for file in found],
+                    "size": [file.size for file in found],
+                    "modified_at": pa.array([f.mtime_ns // 1000 for f in found], "timestamp[us]"),
+                }
+            )
+
+
+def cut_contents(block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Like ``read_blocks``, for files that come with their ``content``."""
+    return _in_blocks(({**file, "start": 0} for file in _rows(batches)), block_bytes)
 
 
 def count_quotes(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -89,24 +97,14 @@ def read_blocks(uri: str, block_bytes: int, batches: Batches) -> Iterator[pa.Rec
     Every range gives at least one block, which is empty if the file has a known ``fault``.
     """
     files, root = open_file_system(uri)
-    pending, pending_bytes = [], 0
-    for span in _rows(batches):
-        content, fault = b"", None
+
+    def with_content(span: dict) -> dict:
         with _as_listed(files, root, span) as file:
-            if file is None:
-                fault = CHANGED
-            elif span["quoted_at_eof"]:
-                fault = OPEN_QUOTE
-            else:
-                content = _whole_records(file, span)
-        for place, block in enumerate(_cut(content, block_bytes) if content else [content]):
-            has_header = span["start"] == place == 0
-            pending.append({**span, "has_header": has_header, "content": block, "fault": fault})
-            pending_bytes += len(block)
-            if pending_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, _BLOCK)
-                pending, pending_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(pending, _BLOCK)
+            if file is None or span["quoted_at_eof"]:
+                return {**span, "content": b"", "fault": CHANGED if file is None else OPEN_QUOTE}
+            return {**span, "content": _whole_records(file, span)}
+
+    return _in_blocks(map(with_content, _rows(batches)), block_bytes)
 
 
 def write_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -124,6 +122,32 @@ def write_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch.select(["path"])
 
 
+def _files_in(files: fs.FileSystem, folder: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    """A mounted folder is streamed. Of a remote one, pyarrow can only fetch a level at a time."""
+    if isinstance(files, fs.LocalFileSystem):
+        entries = (files.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        entries = files.get_file_info(fs.FileSelector(folder))
+    for entry in entries:
+        if entry.is_file:
+            yield entry
+        elif recursive and entry.type == fs.FileType.Directory:
+            yield from _files_in(files, entry.path, recursive)
+
+
+def _in_blocks(spans: Iterable[dict], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    pending, pending_bytes = [], 0
+    for span in spans:
+        content = span["content"]
+        for place, block in enumerate(_cut(content, block_bytes) if content else [content]):
+            pending.append({**span, "has_header": span["start"] == place == 0, "content": block})
+            pending_bytes += len(block)
+            if pending_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, _BLOCK)
+                pending, pending_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(pending, _BLOCK)
+
+
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 

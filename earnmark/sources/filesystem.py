@@ -33,6 +33,15 @@ class Folder:
         """The sorted names of the folders directly inside ``folder``."""
         return sorted(s.getPath().getName() for s in self._list(folder) if s.isDirectory())
 
+    def data_files(self, path: str) -> dict[str, int]:
+        """The size of each file at or below ``path``, except the hidden ones that Spark skips."""
+        sizes = {}
+        for status in self._list(path):
+            found = status.getPath().toString()
+            if not found.rpartition("/")[2].startswith(("_", ".")):
+                sizes |= {found: status.getLen()} if status.isFile() else self.data_files(found)
+        return sizes
+
     def modification_times(self, folder: str) -> dict[str, float]:
         """When each entry of ``folder`` last changed, in seconds by the file system's clock."""
         return {
@@ -65,6 +74,14 @@ class Folder:
         self.remove(draft)
         return False
 
+    def put(self, draft: str, name: str) -> None:
+        """Make the finished file ``draft`` the content of ``name``, which may or may not exist."""
+        self._fs.mkdirs(self._at(name).getParent())
+        if not self._fs.rename(self._at(draft), self._at(name)):
+            # Some file systems don't rename onto a file. There it is rewritten instead.
+            copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+            copy(self._fs, self._at(draft), self._fs, self._at(name), False, self._fs.getConf())
+
     def make_temporary(self, name: str) -> str:
         """Make a new sub-folder that is removed when the application ends; returns its path."""
         if self.exists(name):

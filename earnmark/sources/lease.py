@@ -1,47 +1,73 @@
 """Mutual exclusion between runs that share nothing but a folder."""
 
+import logging
 import random
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from earnmark.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 CLAIMS = "_claims"
 EXPIRY_SECONDS = 120.0
 
+# The holder gives up earlier than others may take over, which leaves a commit time to finish.
+_SAFE_SHARE = 0.75
+
 
 class StoreBusyError(RuntimeError):
     """Another run is writing to the store."""
 
 
 @contextmanager
-def lease(folder: Folder, wait: float = 0, expiry: float = EXPIRY_SECONDS) -> Iterator[None]:
+def lease(
+    folder: Folder, wait: float = 0, expiry: float = EXPIRY_SECONDS
+) -> Iterator[Callable[[], None]]:
     """Hold ``folder`` for this run, or raise ``StoreBusyError`` after ``wait`` seconds.
 
     A run writes a claim of its own and then looks for others, which needs no atomic file
     operation and so also works on object stores. The holder keeps renewing its claim; that of
     a run that was killed stops counting after ``expiry`` seconds.
+
+    Yields a check to call before publishing anything. It raises ``StoreBusyError`` once the claim
+    has lapsed, since another run may have taken over in that time.
     """
     claim = uuid.uuid4().hex
-    deadline = time.monotonic() + wait
+    deadline = (renewed := time.monotonic()) + wait
     while not _try_claim(folder, claim, expiry):
         if time.monotonic() >= deadline:
             raise StoreBusyError(f"another run is writing to {folder.path}")
         time.sleep(random.uniform(0.2, 1.0))
+        renewed = time.monotonic()
 
     released = threading.Event()
 
+    def is_held() -> bool:
+        return time.monotonic() - renewed < _SAFE_SHARE * expiry
+
+    def check() -> None:
+        if not is_held():
+            raise StoreBusyError(f"this run could not renew its claim on {folder.path} in time")
+
     def renew() -> None:
-        while not released.wait(expiry / 4):
-            folder.write_text(f"{CLAIMS}/{claim}", claim)
+        nonlocal renewed
+        while not released.wait(expiry / 8) and is_held():
+            began = time.monotonic()
+            try:
+                folder.write_text(f"{CLAIMS}/{claim}", claim)
+            except Exception as error:
+                logger.warning("renewing the claim on %s failed, retrying: %s", folder.path, error)
+            else:
+                renewed = began if is_held() else renewed
 
     renewal = threading.Thread(target=renew, daemon=True)
     renewal.start()
     try:
-        yield
+        yield check
     finally:
         released.set()
         renewal.join()

@@ -6,12 +6,14 @@ file then says which folders make up each table (``commit``). Until that file ap
 and restarted runs see the previous state.
 """
 
+import itertools
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +21,19 @@ from earnmark.datasets import DATASETS, LOAD_LOG, SCHEMAS, Dataset
 from earnmark.session import scratch_folder
 from earnmark.sources.filesystem import Folder
 from earnmark.sources.lease import StoreBusyError, lease
-from earnmark.sources.tables import Table, TableFolder, schema_of
+from earnmark.sources.tables import Table, TableFolder, partition_of, schema_of
 
 COMMITS = "_commits"
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What a step has staged for one commit."""
+
+    tables: Mapping[str, Table]
+    marks: Mapping[str, object] = field(default_factory=dict)
+
+
 class Store:
     """The tables under ``root``, and *marks*: small values that jobs commit along with them."""
 
@@ -36,6 +46,10 @@ class Store:
         self._marks: dict[str, object] = {}
         self._committing = threading.Lock()
         self._holder: int | None = None
+        self._check_lease: Callable[[], None] | None = None
+        self._frames: dict[str, tuple[Table, DataFrame]] = {}
+        # The folders that this object has had written, and whether each write is over.
+        self._own_writes: dict[str, bool] = {}
         self.reload()
 
     @classmethod
@@ -54,7 +68,10 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a committed table. Later commits don't change the DataFrame."""
-        return self.table(name).read(self.spark)
+        table, (known, rows) = self.table(name), self._frames.get(name, (None, None))
+        if table != known:
+            self._frames[name] = table, (rows := table.read(self.spark))
+        return rows
 
     def mark(self, key: str, default=None):
         """The value last committed under ``key``."""
@@ -89,7 +106,9 @@ class Store:
 
     def new_folder(self, name: str) -> str:
         """A path for the next files of table ``name`` that nothing else will ever write to."""
-        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        self._own_writes[path] = False
+        return path
 
     def partition_folders(self, path: str) -> list[str]:
         """The partition folders that a write made at ``path``."""
@@ -109,10 +128,14 @@ class Store:
             all_marks = {**self._marks, **(marks or {})}
             described = {name: asdict(table) for name, table in all_tables.items()}
             text = json.dumps({"tables": described, "marks": all_marks}, indent=1)
+            if self._check_lease:
+                self._check_lease()
             if not self._folder.publish_text(_commit_file(self._commit_number + 1), text):
                 raise StoreBusyError(f"another run has changed {self.root} in the meantime")
             self._commit_number += 1
             self._tables, self._marks = all_tables, all_marks
+            folders = (folder for table in tables.values() if table for folder in table.folders)
+            self._end_writes(path for folder in folders for path in _with_parents(folder))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return its stored rows."""
@@ -140,13 +163,15 @@ class Store:
         if self._holder == threading.get_ident():
             yield
             return
-        with lease(self._folder, wait):
-            self._holder = threading.get_ident()
+        with lease(self._folder, wait) as check:
+            self._holder, self._check_lease = threading.get_ident(), check
+            earlier_writes = set(self._own_writes)
             try:
                 self.reload()
                 yield
             finally:
-                self._holder = None
+                self._holder = self._check_lease = None
+                self._end_writes(self._own_writes.keys() - earlier_writes)
 
     def create_missing(self, datasets: Iterable[Dataset] = DATASETS) -> None:
         """Create the load log and the raw tables, empty, unless they exist."""
@@ -165,26 +190,60 @@ class Store:
         self.commit({name: source.table(name) for name in _input_tables(datasets)})
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of replaced tables and of stopped runs.
+        """The folders, or single files, of replaced tables and of stopped runs.
 
         The library never removes what an earlier run wrote, since someone may still be reading
         it. Hand this list to the storage's retention job.
         """
         with self.exclusive():
-            in_use = {folder for table in self._tables.values() for folder in table.folders}
-            partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
-            writes = [
+            return self._unused(
                 f"{self.root}/{name}/{version}"
                 for name in self._folder.folder_names()
                 if not name.startswith(("_", "."))
                 for version in self._folder.folder_names(name)
-            ]
-            return [
-                folder
-                for write in writes
-                for folder in (self.partition_folders(write) if write in partly_in_use else [write])
-                if folder not in in_use
-            ]
+            )
+
+    def reclaim(self) -> Counter[str]:
+        """Remove what this very object wrote and no table uses; returns the bytes by table.
+
+        Writes that may yet be committed are spared. After a failure, call it again. DataFrames of
+        tables that have since been replaced can no longer be read.
+        """
+        with self.exclusive():
+            unused = self._unused(path for path, is_over in self._own_writes.items() if is_over)
+            freed = self.bytes_by_table(unused)
+            for path in unused:
+                self._folder.remove(path)
+        return freed
+
+    def bytes_of(self, paths: Iterable[str]) -> int:
+        """The size of the data files at these paths, as found on disk."""
+        return sum(sum(Folder(self.spark, path).data_files(path).values()) for path in paths)
+
+    def bytes_by_table(self, paths: Iterable[str]) -> Counter[str]:
+        """The size of some of the store's folders or files, by the table that they were for."""
+        sizes = Counter()
+        for path in paths:
+            for file, size in self._folder.data_files(path).items():
+                name = file.removeprefix(f"{self.root}/")
+                is_other_table = partition_of(name) in self or partition_of(name) in SCHEMAS
+                sizes[partition_of(name) if is_other_table else name.partition("/")[0]] += size
+        return sizes
+
+    def _unused(self, writes: Iterable[str]) -> list[str]:
+        in_use = {folder for table in self._tables.values() for folder in table.folders}
+        partly_in_use = {path for folder in in_use for path in _with_parents(folder)}
+        unused, pending = [], list(writes)
+        while pending:
+            path = pending.pop()
+            if path not in partly_in_use:
+                unused.append(path)
+            elif path not in in_use:
+                pending += self.partition_folders(path) or self._folder.data_files(path)
+        return sorted(unused)
+
+    def _end_writes(self, paths: Iterable[str]) -> None:
+        self._own_writes.update({path: True for path in paths if path in self._own_writes})
 
 
 Tables = Store | TableFolder
@@ -207,5 +266,9 @@ def _input_tables(datasets: Iterable[Dataset]) -> list[str]:
     return [LOAD_LOG, *(dataset.table for dataset in datasets)]
 
 
+def _with_parents(path: str) -> Iterator[str]:
+    return itertools.accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}")
+
+
 def _commit_file(number: int) -> str:
     return f"{COMMITS}/{number:012d}.json"

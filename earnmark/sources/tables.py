@@ -15,11 +15,20 @@ BATCH_BYTES = 256 << 30
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema and folders. ``version`` changes whenever its rows may have."""
+    """A table's schema and folders. ``version`` changes whenever its rows may have.
+
+    Where only some files of a folder belong to the table, those are listed in its place.
+    """
 
     schema: str
     folders: Sequence[str] = ()
     version: str = ""
+    origin: str = ""
+
+    @property
+    def lineage(self) -> str:
+        """Unlike the version, this survives ``plus``. It changes when the table is replaced."""
+        return self.origin or self.version
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows. The schema is given, which saves a job to infer it."""
@@ -29,7 +38,7 @@ class Table:
 
     def plus(self, added: "Table") -> "Table":
         """This table with the rows of ``added`` appended."""
-        return replace(added, folders=[*self.folders, *added.folders])
+        return replace(added, folders=[*self.folders, *added.folders], origin=self.lineage)
 
     def only(self, partitions: Collection[str]) -> "Table":
         """The part of a partitioned table that has one of these partition values."""
@@ -47,7 +56,7 @@ class Table:
 
 def partition_of(folder: str) -> str:
     """The value in a partition folder's name, such as ``2024-01-01`` for ``part=2024-01-01``."""
-    return folder.rpartition("=")[2]
+    return folder.rpartition("=")[2].partition("/")[0]
 
 
 def schema_of(rows: DataFrame, columns: Sequence[str] | None = None) -> str:
@@ -63,6 +72,9 @@ class TableFolder:
         self.spark = spark
         self._folder = Folder(spark, path)
 
+    def __contains__(self, name: str) -> bool:
+        return self._folder.exists(f"{name}.parquet")
+
     def table(self, name: str) -> Table:
         """Where a table's files are."""
         path = f"{self._folder.path}/{name}.parquet"

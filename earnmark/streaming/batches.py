@@ -5,29 +5,20 @@ state store. The streams therefore keep no state of their own: the stored tables
 and each batch is folded into just the partitions that it touches.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from earnmark.session import scratch_space
 from earnmark.sources.lease import StoreBusyError
-from earnmark.sources.store import Store
+from earnmark.sources.store import Changes, Store
 from earnmark.sources.tables import Table
 
 # How long a batch waits for another writer, such as the daily run, to finish.
 WAIT_SECONDS = 6 * 3600
 
 
-@dataclass(frozen=True)
-class Changes:
-    """What a batch has staged."""
-
-    tables: Mapping[str, Table]
-    marks: Mapping[str, object] = field(default_factory=dict)
-
-
 def write_to_store(
     rows: DataFrame,
     store: Store,

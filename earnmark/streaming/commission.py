@@ -20,9 +20,9 @@ from earnmark.operators.versions import of_datasets
 from earnmark.plans.models import Views
 from earnmark.plans.partitions import BY_MONTH, PartitionedTable
 from earnmark.session import checkpoint, concurrently
-from earnmark.sources.store import Store
+from earnmark.sources.store import Changes, Store
 from earnmark.sources.tables import Table
-from earnmark.streaming.batches import Changes, appending, versions_of, write_to_store
+from earnmark.streaming.batches import appending, versions_of, write_to_store
 
 LIVE_CLICKS = "live_weekly_clicks"
 LIVE_COMMISSION = "live_reported_commission"

@@ -1,5 +1,7 @@
 """Live earnings between successive readings of the scraped running totals."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,10 +13,11 @@ from earnmark.operators.scraped import daily_totals, with_previous_total
 from earnmark.plans.models import Views
 from earnmark.plans.partitions import BY_MONTH, PartitionedTable
 from earnmark.session import checkpoint
-from earnmark.sources.store import Store
-from earnmark.streaming.batches import Changes, versions_of, write_to_store
+from earnmark.sources.store import Changes, Store
+from earnmark.streaming.batches import versions_of, write_to_store
 
 LIVE_DELTAS = "live_scraper_deltas"
+LATEST = f"{LIVE_DELTAS}_latest"
 
 _KEY = [*SERIES, "date"]
 _VALUES = ["total_earnings", "previous_date", "raw_earnings"]
@@ -28,21 +31,49 @@ def maintain_scraper_deltas(
     A late reading also changes the row after it, however far off that is. So each series in a
     batch is recomputed from its earliest new day on, and the rows that differ are written.
 
+    Each series' last reading is kept apart, so the stored days are read only for late readings, and
+    only from there on. For that, the ``layout`` must name each folder after its first day.
+
     The store's log is a static input: started with a changed one, the stream begins afresh.
     """
     versions = Views(store)["current_files"]
     table = PartitionedTable(store, LIVE_DELTAS, layout)
 
     def stage_batch(batch: DataFrame, scratch: str) -> Changes:
-        totals = daily_totals(clean_rows(batch, versions, SCRAPERS))
-        if LIVE_DELTAS not in store:
-            return Changes({LIVE_DELTAS: table.stage(_with_rise(totals))})
-        revised = _revised_rows(store.read(LIVE_DELTAS), checkpoint(totals, scratch))
-        revised, partitions = table.locate(revised, scratch)
-        return Changes({LIVE_DELTAS: table.upserted(partitions, revised, revised, on=_KEY)})
-
-    basis = [layout, *versions_of(store, LOAD_LOG)]
-    return write_to_store(scrapers, store, LIVE_DELTAS, stage_batch, [LIVE_DELTAS], basis)
+        totals = checkpoint(daily_totals(clean_rows(batch, versions, SCRAPERS)), scratch)
+        if LIVE_DELTAS in store:
+            revised = _revised_rows(_history(store, totals, scratch), totals)
+            revised, partitions = table.locate(revised, scratch)
+            deltas = table.upserted(partitions, revised, revised, on=_KEY)
+            totals = totals.unionByName(store.read(LATEST))
+        else:
+            deltas = table.stage(_with_rise(totals))
+        latest = aggregate(totals, SERIES, last="max(struct(date, total_earnings))")
+        latest = store.stage(LATEST, latest.select(*SERIES, "last.*"))
+        return Changes({LIVE_DELTAS: deltas, LATEST: latest})
+
+    basis = [layout, LATEST, *versions_of(store, LOAD_LOG)]
+    return write_to_store(scrapers, store, LIVE_DELTAS, stage_batch, [LIVE_DELTAS, LATEST], basis)
+
+
+def _history(store: Store, totals: DataFrame, scratch: str) -> DataFrame:
+    """Stored rows that include each series' last day before its new totals, and all after that."""
+    latest, table = store.read(LATEST), store.table(LIVE_DELTAS)
+    firsts = aggregate(totals, SERIES, since="min(date)")
+    late = firsts.join(latest, SERIES).where("since <= date").select(*SERIES, "since")
+    late = checkpoint(late, scratch)
+    since = late.selectExpr("min(since)").first()[0]
+    if since is None:
+        return stack([table.only([]).read(store.spark), latest])
+
+    def stored_from(day: date) -> DataFrame:
+        first = max((name for name in table.partitions if name <= str(day)), default="")
+        rows = table.only([name for name in table.partitions if name >= first]).read(store.spark)
+        return rows.join(late, SERIES)
+
+    following = stored_from(since).where("date >= since")
+    earliest = following.selectExpr("min(coalesce(previous_date, date))").first()[0]
+    return stack([stored_from(earliest).drop("since"), latest])
 
 
 def _with_rise(totals: DataFrame) -> DataFrame:

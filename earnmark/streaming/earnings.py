@@ -7,19 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from earnmark.datasets import NETWORK
 from earnmark.operators.cleanse import clean_rows, rejected_rows
-from earnmark.operators.frames import aggregate, stack, sums
+from earnmark.operators.frames import aggregate, observed, stack, sums, with_columns
 from earnmark.operators.reported import EVENT_MEASURES, SOURCE_DAY
-from earnmark.operators.versions import current_versions, rows_of_versions
-from earnmark.plans.partitions import (
-    BY_MONTH,
-    PARTITION,
-    PartitionedTable,
-    in_partitions,
-    stage_summaries,
-)
-from earnmark.session import concurrently
-from earnmark.sources.store import Store
-from earnmark.streaming.batches import Changes, appending, write_to_store
+from earnmark.operators.versions import FILE, current_versions
+from earnmark.plans.partitions import BY_MONTH, BY_MONTH_OF_NAME, PartitionedTable
+from earnmark.session import checkpoint, concurrently
+from earnmark.sources.store import Changes, Store
+from earnmark.streaming.batches import appending, write_to_store
 
 LIVE_EARNINGS = "live_daily_earnings"
 ENTRIES = f"{LIVE_EARNINGS}_loads"
@@ -27,57 +21,86 @@ PER_FILE = f"{LIVE_EARNINGS}_per_file"
 WAITING = f"{LIVE_EARNINGS}_waiting"
 REJECTED = f"{LIVE_EARNINGS}_rejected"
 
+_NOWHERE = "cast(array() AS array<string>)"
+
 
 def maintain_daily_earnings(
     store: Store, network: DataFrame, log: DataFrame, layout: str = BY_MONTH
 ) -> DataStreamWriter:
     """Keep ``live_daily_earnings``: the sums of the clean rows per day and source.
 
-    Rows that come before their log entry wait for it. The others are summed per file version,
-    so that a newer entry can withdraw exactly what the earlier versions had added.
+    Rows that come before their log entry wait for it. The others are summed per file version, and
+    each entry is stored with the ``partitions`` that hold its sums. A newer entry can thus withdraw
+    exactly what the earlier versions had added, and a batch works only on its own files.
     """
+    entries = PartitionedTable(store, ENTRIES, BY_MONTH_OF_NAME)
+    per_file = PartitionedTable(store, PER_FILE, layout)
     totals = PartitionedTable(store, LIVE_EARNINGS, layout)
 
-    def stage_batch(batch: DataFrame, scratch: str) -> Changes:
-        entries = appending(store, ENTRIES, batch.where("id IS NOT NULL").selectExpr(*log.columns))
-        known = entries.read(store.spark)
+    def stage_sums(rows: DataFrame, known: DataFrame, folders: list[str], scratch: str) -> dict:
         versions = current_versions(known)
+        measures = {"row_count": "count(*)", **sums(*EVENT_MEASURES)}
+        added = aggregate(clean_rows(rows, versions, NETWORK), ["file_id", *SOURCE_DAY], **measures)
+        added, touched = per_file.locate(added, scratch)
+        superseded = known.join(versions, "id", "anti").selectExpr("id AS file_id", "partitions")
+        emptied = superseded.selectExpr("explode(partitions)").distinct().collect()
+        touched = {*touched, *(row[0] for row in emptied)}
+        kept = per_file.read(touched, like=added).join(superseded, "file_id", "anti")
+        counting = per_file.replaced(touched, kept.unionByName(added))
+        days = aggregate(counting.only(touched).read(store.spark), SOURCE_DAY, **sums(*measures))
+        located = _with_partitions(known, versions, added, layout)
+        return {
+            PER_FILE: counting,
+            LIVE_EARNINGS: totals.replaced(touched, days),
+            ENTRIES: entries.upserted(folders, known, located, on=["id"]),
+        }
+
+    def stage_batch(batch: DataFrame, scratch: str) -> Changes:
         rows = batch.where("id IS NULL").selectExpr(*network.columns)
-        if WAITING in store:
+        known = batch.where("id IS NOT NULL").selectExpr(*log.columns, f"{_NOWHERE} AS partitions")
+        if ENTRIES in store:
+            known = known.unionByName(_earlier_entries(entries, known, rows, scratch))
             rows = rows.unionByName(store.read(WAITING))
+        known, folders = entries.locate(known, scratch)
         waiting = rows.join(known.selectExpr("id AS file_id"), "file_id", "anti")
-        rejected = rejected_rows(rows, versions, NETWORK)
-        file_sums = aggregate(
-            clean_rows(rows, versions, NETWORK),
-            ["file_id", *SOURCE_DAY],
-            row_count="count(*)",
-            **sums(*EVENT_MEASURES),
-        )
+        rejected = rejected_rows(rows, current_versions(known), NETWORK)
         staged = concurrently(
             store.spark,
             {
                 WAITING: partial(store.stage, WAITING, waiting),
                 REJECTED: partial(appending, store, REJECTED, rejected),
-                "added": partial(stage_summaries, store, PER_FILE, file_sums, layout),
-                "withdrawn": partial(_withdrawn_partitions, store, versions),
+                "sums": partial(stage_sums, rows, known, folders, scratch),
             },
         )
-        added, touched = staged.pop("added")
-        touched |= staged.pop("withdrawn")
-        staged[PER_FILE] = store.appended(PER_FILE, added)
-        nearby = in_partitions(staged[PER_FILE].read(store.spark), touched)
-        counting = rows_of_versions(nearby, versions)
-        days = aggregate(counting, SOURCE_DAY, **sums("row_count", *EVENT_MEASURES))
-        return Changes({**staged, ENTRIES: entries, LIVE_EARNINGS: totals.replaced(touched, days)})
+        return Changes({**staged.pop("sums"), **staged})
 
     arrivals, tables = stack([network, log]), [LIVE_EARNINGS, ENTRIES, PER_FILE, WAITING, REJECTED]
-    return write_to_store(arrivals, store, LIVE_EARNINGS, stage_batch, tables, basis=[layout])
+    basis = [layout, entries.layout]
+    return write_to_store(arrivals, store, LIVE_EARNINGS, stage_batch, tables, basis)
+
+
+def _earlier_entries(
+    entries: PartitionedTable, new: DataFrame, rows: DataFrame, scratch: str
+) -> DataFrame:
+    """The stored entries of the files that a batch's entries or rows belong to."""
+    ids = rows.selectExpr("file_id AS id").distinct().join(new, "id", "anti")
+    ids, bounds = observed(ids, low="coalesce(min(id), 1)", high="coalesce(max(id), 0)")
+    ids = checkpoint(ids, scratch)
+    files = new.select(FILE)
+    if bounds.get["low"] <= bounds.get["high"]:
+        in_range = f"id BETWEEN {bounds.get['low']} AND {bounds.get['high']}"
+        nearby = entries.store.read(ENTRIES).where(in_range)
+        files = files.union(nearby.join(ids, "id", "semi").select(FILE))
+    files, folders = entries.locate(files.distinct(), scratch)
+    return entries.read(folders, like=new).join(files, FILE, "semi")
 
 
-def _withdrawn_partitions(store: Store, versions: DataFrame) -> set[str]:
-    """The partitions with sums of versions that counted before this batch and no longer do."""
-    if ENTRIES not in store:
-        return set()
-    superseded = current_versions(store.read(ENTRIES)).join(versions, "id", "anti")
-    partitions = rows_of_versions(store.read(PER_FILE), superseded).selectExpr(PARTITION).distinct()
-    return {row[0] for row in partitions.collect()}
+def _with_partitions(
+    known: DataFrame, versions: DataFrame, added: DataFrame, layout: str
+) -> DataFrame:
+    """The entries with the partitions that hold their sums, once ``added`` is among them."""
+    gained = aggregate(added, ["file_id AS id"], gained=f"collect_set({layout})")
+    counting = versions.selectExpr("id", "true AS counts")
+    partitions = f"if(counts, array_union(partitions, coalesce(gained, array())), {_NOWHERE})"
+    located = known.join(counting, "id", "left").join(gained, "id", "left")
+    return with_columns(located, partitions=partitions).select(known.columns)

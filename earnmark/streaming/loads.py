@@ -7,13 +7,12 @@ from earnmark.datasets import FEEDS
 from earnmark.operators.frames import aggregate, with_columns
 from earnmark.operators.versions import FILE, current_versions, latest_versions
 from earnmark.plans.ingest import stage_load
-from earnmark.plans.partitions import PartitionedTable, by_hash
+from earnmark.plans.partitions import BY_MONTH_OF_NAME, PartitionedTable
 from earnmark.sources.landing import LandingArchive
-from earnmark.sources.store import Store
-from earnmark.streaming.batches import Changes, write_to_store
+from earnmark.sources.store import Changes, Store
+from earnmark.streaming.batches import write_to_store
 
 LIVE_FILES = "live_current_files"
-BY_FILE = by_hash(*FILE)
 
 
 def ingest_arrivals(store: Store, arrivals: DataFrame) -> DataStreamWriter:
@@ -30,7 +29,9 @@ def ingest_arrivals(store: Store, arrivals: DataFrame) -> DataStreamWriter:
     return write_to_store(arrivals, store, "arrivals", stage_batch)
 
 
-def maintain_current_files(store: Store, log: DataFrame, layout: str = BY_FILE) -> DataStreamWriter:
+def maintain_current_files(
+    store: Store, log: DataFrame, layout: str = BY_MONTH_OF_NAME
+) -> DataStreamWriter:
     """Keep ``live_current_files``: each file's two highest ids and its number of versions."""
     table = PartitionedTable(store, LIVE_FILES, layout)
 

@@ -73,6 +73,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     tables[LANDING_ARCHIVE] = [(path, chance.choice(times), text) for path, text in files.items()]
     for rows in tables.values():
         chance.shuffle(rows)
+    tables["sql_deals"] = [(n << 33, *row[:3]) for n, row in enumerate(tables["raw_deals"])]
     return tables
 
 

@@ -58,8 +58,40 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that on leaving holds the physical plan of everything that ran in the meantime."""
+
+    def executions(newest: int) -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(newest)
+        return [found.apply(place) for place in range(found.size())]
+
+    last, plans = max((run.executionId() for run in executions(1)), default=-1), []
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield plans
+    plans += [run.physicalPlanDescription() for run in executions(200) if run.executionId() > last]
+
+
+@contextmanager
+def unreadable(paths: Iterable[str]) -> Iterator[None]:
+    """Garble the Parquet files in these folders for a while, so that any read of them fails."""
+    files = [file for path in paths for file in Path(path.removeprefix("file:")).glob("*.parquet")]
+    assert files
+    contents = {file: file.read_bytes() for file in files}
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def supplied(name: str) -> str:
     """The folder of the supplied tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -14,7 +14,7 @@ def test_running_a_day_and_reporting_on_it(spark, tmp_path, inbox, capsys):
     options = ["--store", root, "--calendar", "2024-05-01..2024-05-03"]
     main(["run", "--landing", str(inbox), *options])
 
-    main(["statements", *options])
+    main(["statements", "--export", str(tmp_path / "statements"), *options])
     month, folder = capsys.readouterr().out.split()
     statements = spark.read.csv(folder, header=True).select("marketing_source", "total_commission")
     assert (month, dict(statements.collect())) == ("2024-05-01", {"blog": "187", "forum": "12"})

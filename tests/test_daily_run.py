@@ -4,14 +4,27 @@ from datetime import date
 
 import pytest
 
+from earnmark.datasets import FEEDS
 from earnmark.operators.calendar import Calendar
+from earnmark.plans import months
 from earnmark.plans.daily import run_day
 from earnmark.plans.models import ALL_TABLES, MODELS, OPERATOR_TABLES, SOURCE_TABLES, Views
 from earnmark.plans.refresh import refresh
+from earnmark.queries.definitions import definition
+from earnmark.queries.loading import consecutive_daily_runs
 from earnmark.sources.lease import StoreBusyError
-from earnmark.sources.store import Store
+from earnmark.sources.store import Store, working_copy
+from earnmark.sources.tables import partition_of
+from tests.awkward import awkward_tables
 from tests.sample_day import FIRST_DAY
-from tests.support import bag, deliver
+from tests.support import (
+    bag,
+    connect,
+    defined_rows,
+    deliver,
+    unreadable,
+    write_tables,
+)
 
 CALENDAR = Calendar(date(2024, 5, 1), date(2024, 5, 3))
 
@@ -60,6 +73,67 @@ def test_corrections_and_new_deals_reach_past_days(store, inbox, landing):
     assert longer.rebuilt == ["calendar_days", "scraper_gap_fill", *SOURCE_TABLES[1:]]
 
 
+def assert_as_rebuilt(store: Store, calendar: Calendar) -> None:
+    fresh = working_copy(store)
+    refresh(fresh, calendar=calendar)
+    for name in ALL_TABLES:
+        assert bag(store.read(name)) == bag(fresh.read(name)), name
+
+
+def test_a_run_types_only_new_files_and_rebuilds_only_the_months_they_reach(
+    store, inbox, landing, monkeypatch
+):
+    def kept_months(files: dict[str, str], last_day: date) -> dict[str, set[str]]:
+        before = {name: set(store.table(name).folders) for name in ALL_TABLES}
+        deliver(inbox, files)
+        run_day(store, landing, Calendar(first_day, last_day))
+        assert_as_rebuilt(store, Calendar(first_day, last_day))
+        kept = {name: before[name] & set(store.table(name).folders) for name in ALL_TABLES}
+        return {name: {partition_of(f)[5:7] for f in folders} for name, folders in kept.items()}
+
+    monkeypatch.setattr(months, "MAX_FOLDERS", 2)
+    first_day, total = date(2024, 1, 30), "total_commission_per_source"
+    deliver(inbox, FIRST_DAY)
+    deliver(inbox, {"routy/2024-01-31.csv": "h\n,blog,acme,,,9,1,0\n,blog,acme,,,?,,\n"})
+    deliver(inbox, {"scrapers/a.csv": "h\n2024-01-31,blog,Zed,,5,1\n2024-04-29,blog,acme,,60,1\n"})
+    run_day(store, landing, Calendar(first_day, date(2024, 5, 3)))
+
+    correction = {"routy/2024-05-01.csv": "h\n,blog,acme,GB,NULL,11,1,0\n"}
+    january = store.table(total).only(["2024-01-01"])
+    with unreadable(folder for feed in FEEDS for folder in store.table(feed.table).folders):
+        deliver(inbox, correction)
+        run_day(store, landing, Calendar(first_day, date(2024, 5, 3)))
+    assert store.table(total).only(["2024-01-01"]).folders == january.folders
+
+    kept = kept_months({"scrapers/2024-05-04.csv": "h\n,blog,acme,GB,170,25\n"}, date(2024, 5, 4))
+    assert kept["scraper_gap_fill"] == {"01", "02", "03"} and kept[total] == {"01", "02"}
+
+    new_series = {"scrapers/2024-05-05.csv": "h\n,forum,acme,GB,1,1\n"}
+    kept = kept_months({**new_series, "routy/2024-01-31.csv": "h\n"}, date(2024, 5, 2))
+    assert kept["clean_routy"] == kept["reported_commission_per_source"] == {"05"}
+    assert kept["scraper_gap_fill"] == set() and store.read("rejected_routy").isEmpty()
+    assert len(store.table("clean_scrapers").only(["2024-05-01"]).folders) == 1
+
+
+def test_consecutive_runs_publish_what_single_runs_would(spark, tmp_path):
+    tables, expected, before = awkward_tables(seed=2), [], None
+    run_dates = [date(2024, 1, 31), date(2024, 3, 1), date(2024, 3, 27)]
+    folder = write_tables(tmp_path / "all", **tables)
+    picked = {row[0] for row in defined_rows(folder, "picked_files")}
+    for day in run_dates:
+        files = [f for f in tables["landing_files"] if f[0] in picked and f[1].date() <= day]
+        days = definition("daily_run").replace("2024-03-28", str(day))
+        sums = f"""SELECT date_trunc('month', date)::DATE, marketing_source, sum(total_commission)
+            FROM ({days}) GROUP BY ALL"""
+        with connect(write_tables(tmp_path / str(day), **tables | {"landing_files": files})) as sql:
+            totals = {row[:2]: row[2] for row in sql.execute(sums).fetchall()}
+        for key in {*totals, *(before or ())}:
+            change = None if before is None else totals.get(key, 0) - before.get(key, 0)
+            expected.append((day, *key, totals.get(key, 0), change))
+        before = totals
+    assert bag(consecutive_daily_runs(spark, folder, run_dates)) == bag(expected)
+
+
 def test_the_next_run_finishes_one_that_failed(spark, store, inbox, landing, monkeypatch):
     deliver(inbox, FIRST_DAY)
     tables, stage = ["clean_voluum", "mapped_clicks"], store.stage

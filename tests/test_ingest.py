@@ -3,16 +3,18 @@
 import os
 import random
 import re
+from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
-from earnmark.datasets import BRAND_MAPPING, CLICKS, DEALS, LOAD_LOG
-from earnmark.plans.ingest import load_files, stage_load
+from earnmark.datasets import BRAND_MAPPING, CLICKS, DEALS, LANDING_ARCHIVE, LOAD_LOG, SCHEMAS
+from earnmark.plans.ingest import RECEIPTS, load_files, stage_load
 from earnmark.plans.models import Views
 from earnmark.queries import loading
 from earnmark.queries.inputs import open_copy
 from earnmark.sources import file_tasks
-from earnmark.sources.landing import BLOCK_BYTES, SPAN_BYTES, LandingArchive, LandingFolder
+from earnmark.sources.landing import BLOCK_BYTES, SPAN_BYTES, LandingArchive, LandingFolder, Volume
 from earnmark.sources.store import Store
 from tests.support import (
     assert_as_defined,
@@ -82,6 +84,35 @@ def test_a_snapshot_replaces_its_table_unless_it_is_refused(store, inbox, landin
     assert store.table(CLICKS.table) == untouched
 
 
+def test_an_unchanged_refused_file_is_reported_again_from_its_one_receipt(store, inbox, landing):
+    deliver(inbox, {"voluum/short.csv": "h\n1\n"})
+    for files in ({}, {}, {"voluum/sound.csv": "h\n"}):
+        deliver(inbox, files)
+        load = load_files(store, landing)
+        assert load.refused_files == load.receipts.where("status = 'refused'").count() == 1
+    assert store.read(RECEIPTS).where("status = 'refused'").count() == 1
+    deliver(inbox, {"voluum/short.csv": "h\n1,2,3\n"})
+    assert load_files(store, landing).loaded_files == {"voluum": 1}
+
+
+def test_a_listing_comes_in_bounded_batches(inbox, monkeypatch):
+    monkeypatch.setattr(file_tasks, "FILES_PER_BATCH", 4)
+    deliver(inbox, {f"voluum/{n % 2 * 'old/'}{n}.csv": "" for n in range(10)})
+    folders = [pa.record_batch({"folder": ["voluum"]})]
+    batches = file_tasks.list_folders(inbox.as_uri(), True, folders)
+    assert [len(batch) for batch in batches] == [4, 4, 2]
+
+
+def test_a_large_archived_file_is_cut_into_blocks(spark, store):
+    content = "h\n" + ',"two\nlines",1\n' * 100
+    rows = frame(spark, SCHEMAS[LANDING_ARCHIVE], [("voluum/a.csv", datetime(2024, 3, 1), content)])
+    archive = LandingArchive(rows, block_bytes=100)
+    files, volume = archive.files().selectExpr("*", "1L AS file_id"), Volume(1, *[len(content)] * 2)
+    assert max(len(block.text) for block in archive.blocks(files, volume).collect()) < 120
+    load_files(store, archive)
+    assert bag(store.read(CLICKS.table).drop("file_id")) == {(None, "two\nlines", "1"): 100}
+
+
 def test_files_that_change_after_listing_wait_for_the_next_load(store, inbox, landing, monkeypatch):
     deliver(inbox, {f"voluum/{name}.csv": "h\n,a,1\n" for name in ("growing", "gone", "steady")})
     blocks = landing.blocks

@@ -4,15 +4,17 @@ import re
 
 import pytest
 
-from earnmark.datasets import CLICKS
+from earnmark.datasets import CLICKS, FEEDS
 from earnmark.operators import frames
 from earnmark.operators.cleanse import clean_rows
+from earnmark.operators.deals import DealBook
 from earnmark.operators.mappings import under_standard_name
 from earnmark.operators.reconcile import reconcile_repeated
 from earnmark.plans.models import ALL_TABLES
-from earnmark.queries import audits, insights
+from earnmark.queries import audits, insights, models
 from earnmark.queries.inputs import CALENDAR, open_views
-from tests.support import session_settings, supplied
+from earnmark.session import checkpoint
+from tests.support import executed_plans, frame, session_settings, supplied
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -39,15 +41,46 @@ def test_models_stay_in_the_jvm_and_need_no_broadcast_or_single_task(spark, plan
             assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|InArrow", plan), name
 
 
-@pytest.mark.parametrize("limit, is_broadcast", [(1000, True), (999, False)])
-def test_a_broadcast_beyond_the_usual_size_needs_a_count(
-    spark, plan_of, monkeypatch, limit, is_broadcast
+@pytest.mark.parametrize("name_length, is_broadcast", [(10, True), (11, False)])
+def test_a_broadcast_beyond_the_usual_size_is_bounded_in_bytes_and_measured_once(
+    spark, plan_of, monkeypatch, name_length, is_broadcast
 ):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 1)
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(frames, "MEASURED_BYTES", 1000 * (24 + 10))
+    files = spark.range(1000).selectExpr("id", f"lpad(id, {name_length}, 'x') AS file_name")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        joined = spark.range(5000).join(frames.broadcast_if_few(spark.range(1000)), "id")
-        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        frames.broadcast_if_few(files)
+        with executed_plans(spark) as plans:
+            joined = spark.range(5000).join(frames.broadcast_if_few(files), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast and not plans
+
+
+@pytest.mark.parametrize(
+    "query, feeds",
+    [
+        (models.total_commission_per_source, ["routy", "manual", "scrapers", "voluum"]),
+        (models.merged_daily_per_source, ["routy", "manual", "voluum"]),
+        (models.scraper_gap_fill, ["scrapers"]),
+    ],
+)
+def test_each_raw_feed_is_scanned_once(spark, query, feeds):
+    with executed_plans(spark) as plans:
+        query(spark, supplied("sf0.001"))
+    scanned = [feed.name for plan in plans for feed in FEEDS if f"{feed.table}.parquet" in plan]
+    assert sorted(scanned) == sorted(feeds)
+
+
+def test_pricing_is_generated_code_when_every_shape_is_common(spark, plan_of):
+    schema = "marketing_source string, deal string, calc_formula string, usable boolean"
+    deals = frame(spark, schema, [("Default", None, "raw_earnings*3/10", True)])
+    days = spark.range(9).selectExpr("string(id) AS marketing_source", "id AS raw_earnings")
+    assert "lambda" not in plan_of(DealBook(checkpoint(deals)).with_commission(days))
+
+
+def test_a_total_beyond_64_bits_names_its_row(spark):
+    side = frame(spark, "marketing_source string, commission bigint", [("greedy", 2**62)])
+    with pytest.raises(Exception, match="overflows for marketing_source greedy"):
+        reconcile_repeated(side, side, ["marketing_source"]).collect()
 
 
 def test_each_value_is_parsed_once_and_unused_columns_are_not_read(spark, plan_of):

@@ -1,77 +1,167 @@
-"""Deals written as SQL expressions."""
+"""Deals written as SQL expressions, against amounts worked out by hand."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
-from earnmark.functions.formulas import is_usable
+from earnmark.datasets import SCHEMAS, SQL_DEALS
+from earnmark.functions.sql_formulas import Compiler
 from earnmark.operators import sql_deals
-from earnmark.queries.finance import commission_with_sql_formulas
-from tests.support import defined_rows, frame, supplied
+from earnmark.operators.calendar import Calendar
+from earnmark.operators.sql_deals import REPORTED, SCRAPED, SqlDealBook
+from earnmark.plans import sql_commission
+from earnmark.plans.ingest import load_files
+from earnmark.queries import finance
+from tests.sample_day import FIRST_DAY
+from tests.support import bag, defined_rows, deliver, frame, supplied
 
 DAYS = (
     "date date, marketing_source string, "
     "raw_earnings bigint, visits bigint, signups bigint, clicks bigint"
 )
+TIERS = " ".join(f"WHEN raw_earnings > {n} THEN raw_earnings*0.{n:03}" for n in range(500, 0, -1))
 
-# What each formula pays on Saturday 2024-03-02, for earnings of 101, 4 visits and no clicks.
+# What each formula pays on Saturday 2024-03-02, for earnings of 101, 4 visits, no signups and
+# 7 clicks. A pair gives the reported and then the scraped side.
 PAID = {
-    "raw_earnings * 0.35": "35.35",
-    "raw_earnings * .5 + 1": "51.50",
-    "raw_earnings / 8": "12",
-    "raw_earnings / 8.0": "12.63",
-    "0.5" + " + visits*0.5" * 40: "80.50",
-    "abs(" * 45 + "visits" + " + 1)" * 45: "49",
-    "LEAST(raw_earnings, 80)": "80",
-    "round(raw_earnings / 3, 1)": "33.70",
-    "CASE WHEN visits >= 10 THEN 500 WHEN visits >= 3 THEN 200 ELSE 50 END": "200",
-    "if(date >= DATE '2024-03-01', 7, 9)": "7",
-    "if(date >= '2024-03-03', 7, 9)": "9",
-    "if(weekday(date) IN (5, 6), raw_earnings * 2, raw_earnings)": "202",
-    "if(marketing_source = 'No #1?', 1, 20 + 2)": "22",
-    "1 -- 2": "3",
-    "(" * 3000 + "1" + ")" * 3000: "1",
-    "visits - 10.5": "0",
-    "1.5 * visits / clicks": "101",
-    "999999999999999999 * 999999999999999999 * 999999999999999999 * 1.5": "101",
+    "total commision= raw_earnings * 0.35": 35.35,
+    "raw_earnings * .5 + 1": 51.5,
+    "raw_earnings*0.33333333333": 33.66666666633,
+    "raw_earnings*0.5" + "0" * 50 + "1": 50.5,
+    "1000000*raw_earnings*0.50000000000*0.50000000000*0.50000000000": 12_625_000,
+    "floor(100*0.29)": 29,
+    "raw_earnings / 8": (12.625, 12),
+    "least(raw_earnings/8, 500)": (12.625, 12),
+    "raw_earnings / 8.0": 12.625,
+    "clicks/2 + 10 * (-clicks/2) + 100 + clicks % 4": 76,
+    "floor(7.5)/2 + abs(7)/2 + 7/2/2.0": 8,
+    "21 / CASE clicks/2 WHEN 3 THEN 5/2 WHEN 0.5 THEN NULL ELSE 1 END": 10,
+    "21 / CASE WHEN visits > 0 THEN 2 ELSE 0.5 END": 10.5,
+    "0.5" + " + visits*0.5 - 1" * 1000: 1000.5,
+    "if(1" + " - 1" * 60 + " < 0" + " + 1" * 60 + ", 1" + " + 1" * 60 + ", 0)": 61,
+    "abs(" * 45 + "visits" + " + 1)" * 45: 49,
+    "(" * 3000 + "1.5" + ")" * 3000: 1.5,
+    "2 * ((((1 + 2)) * 3) + 4)": 26,
+    f"CASE {TIERS} END": 10.1,
+    "LEAST(raw_earnings, 80)": 80,
+    "round(raw_earnings / 3.0,  1)": 33.7,
+    "round(raw_earnings * 0.45, -1)": 50,
+    "round(raw_earnings * 0.5, 10) + round(2.5)": 53.5,
+    "cast(raw_earnings*0.35 as int)": 35,
+    "cast(raw_earnings*0.333 as decimal(12, 2))": 33.63,
+    "extract(month from date)": 3,
+    "if(date_trunc('month', date) = DATE '2024-03-01', 7, 9)": 7,
+    "if(date + interval 30 day = DATE '2024-04-02' - INTERVAL '1' DAY, 7, 9)": 7,
+    "if(date >= '2024-03-03', 7, 9)": 9,
+    "if(weekday(date) IN (5, 6), raw_earnings * 2, raw_earnings)": 202,
+    "ifnull(signups, 3)": 3,
+    "length('No #1? it''s 1/2 -- select;')": 26,
+    "if(marketing_source LIKE 'source %', 1, 22)": 1,
+    "1.5 -- 2": 1.5,
+    "1 /* 2 */ +\n1": 2,
+    "2000000000 * 2000000000 * 20": 8e19,
+    "visits - 10.5": 0,
+    "1.5 * visits / 0": 101,
+    "coalesce(visits % 0, 1 / 0, 6)": 6,
+    "sqrt(-visits)": 101,
+    "999999999999999999 * 999999999999999999 * 999999999999999999 * 1.5": 101,
 }
 
 # Made-up hostile and broken formulas, which leave their sources on the default deal.
 REFUSED = [
-    *("reflect('java.lang.System', 'nanoTime')", "(select 1)", "1; select 2", "rand()"),
-    *("sum(visits)", "1.5 -- 2", "1 /* 2 */", "(visits", "1) + (2", "1, 2", "visits clicks"),
-    *("visits > 1", "date", "*", "", "if(marketing_source LIKE 'a\\', 1, 2)"),
-    *("(" * 3000 + "1.5" + ")" * 3000, None),
+    *("length(reflect('java.lang.System', 'exit', 1))", "(select 1)", "1; select 2", "rand()"),
+    *("length(try_reflect('java.lang.System', 'exit', 1))", "if(1 IN (select 1), 1, 2)"),
+    *("sum(visits)", "lag(visits) over (order by date)", "explode(array(1))", "count(*)"),
+    *("(visits", "1) + (2", "1, 2", "visits clicks", "1 AS one", "abs 5", "deposits * 2"),
+    *("visits > 1", "date", "'1'", "*", "", " ", "-- 1", None, "(" * 3000, "size(_literals)"),
+    *("year(current_date)", "unix_timestamp()", "day(DATE 'today')", "day(DATE '2024-13-01')"),
+    *("length(current_user())", "length(version())", "coalesce(raise_error('x'), 1)"),
+    *("if(marketing_source LIKE 'a\\', 1, 2)", "spark_partition_id()", "1 + ?", "0.5 *"),
 ]
 
 
-@pytest.mark.parametrize("templates_per_page", [100, 9])
-def test_sql_formulas_are_checked_and_evaluated(spark, monkeypatch, caplog, templates_per_page):
+def book_of(spark, deals) -> SqlDealBook:
+    rows = [(n, source, "label", formula) for n, (source, formula) in enumerate(deals)]
+    return SqlDealBook(frame(spark, SCHEMAS[SQL_DEALS], rows))
+
+
+def one_day(spark, sources):
+    return frame(spark, DAYS, [(date(2024, 3, 2), source, 101, 4, None, 7) for source in sources])
+
+
+@pytest.mark.parametrize(("side", "templates_per_page"), [(REPORTED, 250), (SCRAPED, 30)])
+def test_sql_formulas_are_checked_and_evaluated(spark, monkeypatch, side, templates_per_page):
     monkeypatch.setattr(sql_deals, "TEMPLATES_PER_PAGE", templates_per_page)
-    expected = {**PAID, **dict.fromkeys(REFUSED, "1.25")}
-    sources = {f"source {n}": formula for n, formula in enumerate(expected)}
-    deals = frame(
-        spark,
-        "marketing_source string, calc_formula string",
-        {**sources, "Default": "1.25"}.items(),
-    ).selectExpr("*", "'label' AS deal", f"{is_usable('calc_formula')} AS usable")
-    days = frame(spark, DAYS, [(date(2024, 3, 2), source, 101, 4, 0, 0) for source in sources])
-    priced = sql_deals.commission_by_sql(days, deals).collect()
+    sources = {f"source {n}": formula for n, formula in enumerate([*PAID, *REFUSED])}
+    book = book_of(spark, [*sources.items(), ("Default", "1.25")])
+    assert {row.formula for row in book.refused.collect() if row.reason} == set(REFUSED)
+    priced = book.with_commission(one_day(spark, sources), side).collect()
     assert len(priced) == len(sources)
-    paid = {sources[row.marketing_source]: row.commission for row in priced}
-    assert paid == {formula: Decimal(amount) for formula, amount in expected.items()}
-    assert f"{len(REFUSED)} deals are neither" in caplog.text
+    for row in priced:
+        formula = sources[row.marketing_source]
+        amount = PAID.get(formula, 1.25)
+        amount = amount[side == SCRAPED] if isinstance(amount, tuple) else amount
+        assert row.commission == pytest.approx(amount, rel=1e-13), (formula or "")[:80]
+        assert row.deal_refused == (formula not in PAID)
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
-def test_whole_number_deals_pay_as_before(spark):
+def test_the_first_valid_deal_counts_and_without_a_default_the_raw_earnings_are_paid(spark):
+    book = book_of(spark, [("a", "oops"), ("a", "9"), ("a", "1"), ("b", "oops"), (None, "5")])
+    priced = book.with_commission(one_day(spark, ["a", "b", "c", None]), REPORTED)
+    assert {row.marketing_source: row[-3:] for row in priced.collect()} == {
+        "a": (1, False, 9),
+        "b": (None, True, 101),
+        "c": (None, False, 101),
+        None: (None, False, 101),
+    }
+
+
+def test_deals_that_differ_in_their_literals_are_analysed_once(spark, monkeypatch):
+    templates, compile_template = [], Compiler.compile
+    monkeypatch.setattr(
+        Compiler, "compile", lambda *args: templates.append(args[1]) or compile_template(*args)
+    )
+    formula = "if(date < DATE '2024-03-{0}', round(raw_earnings*0.{0}, 1), {0} + length('{0}'))"
+    book = book_of(spark, [(str(n), formula.format(n)) for n in range(10, 30)])
+    assert book.with_commission(one_day(spark, ["25"]), SCRAPED).first().commission == 25.3
+    assert len(templates) == 1
+
+
+def test_a_decimal_share_reaches_both_sides_and_the_total_on_two_days(spark, store, inbox, landing):
+    terms = [(1, "blog", None, "raw_earnings*0.3 + clicks/4"), (2, "forum", None, "half of it")]
+    deals = frame(spark, SCHEMAS[SQL_DEALS], [*terms, (3, "Default", None, "raw_earnings/2")])
+
+    def totals_after(files):
+        deliver(inbox, files)
+        load_files(store, landing)
+        calendar = Calendar(date(2024, 5, 1), date(2024, 5, 3))
+        sql_commission.build_sql_commission(store, deals, calendar)
+        return bag((row.date.day, *row[1:]) for row in store.read(sql_commission.TOTAL).collect())
+
+    later_days = [(2, "blog", 1, False, 9, 7.5, 16.5), (3, "blog", 1, False, None, 26, 26)]
+    first_day = [(1, "blog", 1, False, 18 + 2, 0 + 2, 22), (1, "forum", 3, True, 3.5, None, 3.5)]
+    assert totals_after(FIRST_DAY) == bag([*first_day, *later_days])
+    assert [row.deal_id for row in store.read(sql_commission.REFUSED_DEALS).collect()] == [2]
+    assert totals_after({"routy/2024-05-01.csv": "h\n,blog,acme,GB,NULL,11,1,0\n"}) == bag(
+        [(1, "blog", 1, False, 5.3, 2, 7.3), *later_days]
+    )
+    from_the_deals_file = finance.commission_with_sql_formulas(spark, store.root)
+    assert bag(from_the_deals_file.select("commission")) == bag([(11 + 20,), (30,)])
+
+
+def test_supplied_deals_price_every_row_and_plain_shares_as_duckdb_does(spark):
     folder = supplied("sf0.001")
-    plain = "SELECT date, marketing_source, formula, commission FROM defined"
-    before = {row[:3]: row[3] for row in defined_rows(folder, "priced_reported_days", plain)}
-    rows = commission_with_sql_formulas(spark, folder).collect()
-    after = {(row.date, row.marketing_source, row.formula): row.commission for row in rows}
-    comparable = [key for key in after if key in before]
-    assert len(rows) == len(before)
-    assert len(comparable) > len(before) / 2
-    assert all(after[key] == before[key] for key in comparable)
+    rows = finance.total_commission_with_sql_formulas(spark, folder).collect()
+    sides = "date, marketing_source, sol_1_commission IS NULL, sol_2_commission IS NULL"
+    expected = defined_rows(folder, "total_commission_per_source", f"SELECT {sides} FROM defined")
+    assert bag((*row[:2], row[4] is None, row[5] is None) for row in rows) == bag(expected)
+    shares = """SELECT date, marketing_source, deal_id,
+            greatest(raw_earnings * split_part(comments, '*', 2)::DECIMAL(9, 4), 0)::DOUBLE
+        FROM defined JOIN sql_deals USING (marketing_source)
+        WHERE comments SIMILAR TO 'total commision= raw_earnings[*]0[.][0-9]+'
+            AND raw_earnings IS NOT NULL"""
+    paid = {row[:3]: row.sol_1_commission for row in rows}
+    expected = defined_rows(folder, "merged_daily_per_source", shares)
+    compared = [row for row in expected if row[:3] in paid]
+    assert compared and all(paid[row[:3]] == pytest.approx(row[3]) for row in compared)

@@ -2,6 +2,7 @@
 
 import os
 import time
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -54,6 +55,39 @@ def test_the_claim_of_a_killed_run_expires_and_that_of_a_live_one_does_not(spark
             pass
 
 
+def test_a_failed_renewal_is_retried_and_a_lapsed_claim_stops_commits(spark, store, monkeypatch):
+    monkeypatch.setattr("earnmark.sources.store.lease", partial(lease, expiry=2))
+    write_text, failures = Folder.write_text, []
+
+    def flaky_write(folder, name, text):
+        if name.startswith(CLAIMS) and failures:
+            raise failures.pop()
+        write_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "write_text", flaky_write)
+    with store.exclusive():
+        failures.append(OSError("briefly unreachable"))
+        time.sleep(2)
+        store.commit({}, {"survived": True})
+        failures += [OSError("unreachable")] * 100
+        time.sleep(2)
+        with pytest.raises(StoreBusyError, match="could not renew"):
+            store.commit({}, {"survived": False})
+    assert Store(spark, store.root).mark("survived")
+
+
+def test_reclaiming_removes_only_this_runs_finished_and_unused_writes(spark, store):
+    Store(spark, store.root).write("numbers", spark.range(1))
+    store.write("numbers", spark.range(2))
+    replaced_bytes = store.bytes_of(store.table("numbers").folders)
+    store.write("numbers", spark.range(3))
+    in_progress = store.stage("numbers", spark.range(4))
+
+    assert store.reclaim() == {"numbers": replaced_bytes} and not store.reclaim()
+    assert (store.read("numbers").count(), in_progress.read(spark).count()) == (3, 4)
+    assert len(store.obsolete_folders()) == 2
+
+
 def test_setting_up_again_drops_nothing(spark, store):
     store.write("raw_deals", spark.range(3))
     store.create_missing()

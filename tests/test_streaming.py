@@ -14,12 +14,12 @@ from earnmark.plans.models import Views
 from earnmark.plans.partitions import BY_DAY
 from earnmark.queries.inputs import open_copy
 from earnmark.session import concurrently
-from earnmark.sources.store import Store
+from earnmark.sources.store import Store, working_copy
 from earnmark.sources.tables import TableFolder
 from earnmark.streaming import commission, deltas, earnings, loads
 from earnmark.streaming.batches import catch_up
 from earnmark.streaming.catalog import STREAMS
-from tests.support import arrow_table, assert_as_defined, bag, frame, log_of
+from tests.support import arrow_table, assert_as_defined, bag, frame, log_of, unreadable
 
 DEFINITIONS = {
     loads.LIVE_FILES: "stream_current_files",
@@ -94,6 +94,39 @@ def test_rows_wait_for_their_entry_and_an_empty_correction_withdraws_them(store,
     assert bag(store.read(earnings.REJECTED).select("original.raw_earnings")) == {("seven",): 1}
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_earlier_months(spark, store, tmp_path):
+    days = ["2024-01-31", "2024-03-01", "2024-03-01", "2024-03-02"]
+    entries = log_of(*(f"routy/{day}.csv" for day in days))
+    store.write(LOAD_LOG, frame(spark, SCHEMAS[LOAD_LOG], entries))
+    rows = {
+        LOAD_LOG: entries,
+        NETWORK.table: [(None, "s", "x", None, None, str(n), None, None, n) for n in range(1, 5)],
+        SCRAPERS.table: [(None, "s", "x", None, str(n * n), None, n) for n in range(1, 5)],
+    }
+    expected = {
+        loads.LIVE_FILES: ("id", [1, 3, 4]),
+        earnings.LIVE_EARNINGS: ("raw_earnings", [1, 3, 4]),
+        deltas.LIVE_DELTAS: ("raw_earnings", [0, 9 - 1, 16 - 9]),
+    }
+
+    def check(name: str) -> None:
+        feeder = Feeder(working_copy(store), tmp_path / name, name)
+        for table in feeder.tables:
+            feeder.add(table, rows[table][:2])
+        first = feeder.run()
+        tables = [first.table(t) for t in (name, earnings.ENTRIES, earnings.PER_FILE) if t in first]
+        january = [folder for table in tables for folder in table.folders if "=2024-01" in folder]
+        for table in feeder.tables:
+            feeder.add(table, rows[table][2:])
+        with unreadable(january):
+            second = feeder.run()
+        column, values = expected[name]
+        assert january[0] in second.table(name).folders
+        assert bag(second.read(name).select(column)) == bag(zip(values))
+
+    concurrently(spark, {name: partial(check, name) for name in expected})
+
+
 def test_arriving_files_are_loaded_once_and_the_latest_delivery_counts(store, tmp_path):
     def delivery(day: int, content: str, path: str = "voluum/2024-03-01.csv"):
         return path, datetime(2024, 3, day), content

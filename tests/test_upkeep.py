@@ -1,9 +1,9 @@
 """Upserts, purges, rollbacks, compaction and publishing. All deliveries are made up."""
 
 import uuid
+from contextlib import nullcontext
 from datetime import date, datetime, timezone
 from functools import partial
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,17 +16,23 @@ from earnmark.plans.models import Views
 from earnmark.plans.partitions import PartitionedTable
 from earnmark.plans.refresh import refresh
 from earnmark.queries.inputs import CALENDAR, open_copy
+from earnmark.queries.upkeep import reclaim_replaced_tables
 from earnmark.session import concurrently
 from earnmark.sources.store import Store
-from earnmark.sources.tables import Table
+from earnmark.sources.tables import Table, partition_of
+from tests.sample_day import FIRST_DAY
 from tests.support import (
     arrow_table,
     assert_as_defined,
     bag,
+    defined_rows,
     deliver,
     frame,
     log_of,
     read_by_character,
+    session_settings,
+    supplied,
+    unreadable,
     write_tables,
 )
 
@@ -85,6 +91,31 @@ def test_an_upsert_rewrites_only_the_touched_months(spark, store, inbox, landing
     assert {row.operator for row in incremental.apply_loads(store, model).collect()} == {"X"}
 
 
+def test_the_scraped_upsert_follows_days_sources_and_deals_without_retyping(store, inbox, landing):
+    model, first_day = incremental.SCRAPED_COMMISSION, date(2024, 3, 30)
+
+    def months_kept(files: dict[str, str], last_day: date, garbled=nullcontext()) -> set[str]:
+        before, calendar = store.table(model.name).folders, Calendar(first_day, last_day)
+        summaries = store.table(model.summaries).folders
+        deliver(inbox, files)
+        load_files(store, landing)
+        with garbled:
+            rows = incremental.apply_loads(store, model, calendar)
+        assert bag(rows) == bag(Views(store, calendar)["scraped_commission_per_source"])
+        assert set(summaries) <= set(store.table(model.summaries).folders)
+        return {partition_of(f)[5:7] for f in store.table(model.name).folders if f in before}
+
+    deliver(inbox, FIRST_DAY)
+    load_files(store, landing)
+    incremental.apply_loads(store, model, Calendar(first_day, date(2024, 5, 4)))
+    next_day = {"scrapers/2024-05-05.csv": "h\n,blog,acme,GB,170,25\n"}
+    assert months_kept(next_day, date(2024, 5, 5)) == {"03", "04"}
+    assert months_kept({"scrapers/2024-05-06.csv": "h\n,new,x,,1,1\n"}, date(2024, 5, 6)) == set()
+    assert months_kept({"scrapers/2024-05-06.csv": "h\n"}, date(2024, 5, 4)) == set()
+    old_raw_rows = unreadable(store.table("raw_scrapers").folders)
+    assert months_kept({"deals.csv": "h\nDefault,,7\n"}, date(2024, 5, 6), old_raw_rows) == set()
+
+
 def test_a_purge_deletes_only_superseded_rows_and_only_once(spark, awkward):
     store = open_copy(spark, awkward)
     raw, clean = store.read(NETWORK.table).collect(), bag(Views(store)["clean_routy"])
@@ -107,6 +138,8 @@ def test_a_purge_reaches_adopted_files_of_any_name(spark, tmp_path):
     store.commit({CLICKS.table: Table(schema, [f"file:{clicks}"])})
     maintenance.purge_superseded(store, now())
     assert [row.file_id for row in store.read(CLICKS.table).collect()] == [2]
+    assert sum("100% clicks/" in path for path in store.table(CLICKS.table).folders) == 1
+    assert not store.reclaim()[CLICKS.table] and len(list(clicks.iterdir())) == 2
 
 
 def test_a_rollback_restores_the_earlier_version_and_spares_other_folders(store, inbox, landing):
@@ -136,10 +169,14 @@ def test_compaction_keeps_every_row(spark, awkward):
         assert bag(store.read(NETWORK.table)) == rows
     months = store.table(NETWORK.table).partitions
     assert len(store.read(NETWORK.table).inputFiles()) == len(months) == 4
+    size = store.bytes_of(store.table(NETWORK.table).folders)
 
     deleted = {row.id for row in maintenance.purge_superseded(store, now()).collect()}
     remaining = [row for row in rows.elements() if row[-1] not in deleted]
     assert bag(store.read(NETWORK.table)) == bag(remaining)
+    assert store.table(NETWORK.table).partitions <= months
+    assert store.reclaim()[NETWORK.table] > size > store.bytes_of([f"{store.root}/{NETWORK.table}"])
+    assert bag(store.read(NETWORK.table)) == bag(remaining)
 
 
 def test_consolidation_merges_folders_but_not_those_of_partitions(spark, store):
@@ -187,18 +224,39 @@ def test_the_strict_gate_keeps_a_blocked_models_earlier_table(store, inbox, land
     assert bag(store.read(publish.BLOCKERS)) == bag([("voluum", "2024-03-01.csv", "clicks", 1)])
 
 
-def test_statements_read_back_exactly_and_replace_the_last_export(spark, store):
+def test_a_missing_default_deal_is_named_as_a_blocker(store, inbox, landing):
+    deliver(inbox, {"deals.csv": "h\nblog,,raw_earnings\n"})
+    load_files(store, landing)
+    publish.publish_strictly(store, Calendar(date(2024, 3, 1), date(2024, 3, 1)))
+    assert bag(store.read(publish.BLOCKERS)) == bag([("deals", "deals.csv", "marketing_source", 1)])
+
+
+def test_statements_read_back_exactly_and_replace_the_last_export(spark, tmp_path):
     schema = "month date, marketing_source string, formula string"
     names = [None, "", " padded ", 'a "b", c', "two\nlines", "c\rr", "cr\r\nlf"]
     names += ["back\\slash\\", "#é\U0001f600", '""', '"']
-    publish.export_statements(store, frame(spark, schema, [(date(2024, 1, 1), "old", None)]))
+    old = [(date(2024, month, 1), f"old {n}", None) for month in (1, 3) for n in range(3)]
+    (tmp_path / "notes.txt").write_text("not ours")
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        publish.export_statements(frame(spark, schema, old), str(tmp_path))
     rows = [(date(2024, month, 1), name, name) for month in (1, 2) for name in names]
-    folders = publish.export_statements(store, frame(spark, schema, rows))
+    folders = publish.export_statements(frame(spark, schema, rows), str(tmp_path))
 
     exported = [
-        (month, *record)
-        for month, folder in folders.items()
-        for file in Path(folder.removeprefix("file:")).glob("*.csv")
+        (file.parent.name, *record)
+        for file in tmp_path.rglob("*.csv")
         for record in read_by_character(file.read_bytes().decode(), width=3)
     ]
-    assert bag(exported) == bag((str(month), str(month), *values) for month, *values in rows)
+    assert bag(exported) == bag((f"period={month}", str(month), *rest) for month, *rest in rows)
+    assert list(folders) == ["2024-01-01", "2024-02-01"] and (tmp_path / "notes.txt").exists()
+    assert spark.read.csv(f"{tmp_path}/period=2024-03-01", header=True).isEmpty()
+    assert not spark.read.csv(folders["2024-01-01"], header=True).isEmpty()
+
+
+def test_reclaiming_leaves_no_stale_bytes_and_every_row(spark):
+    folder = supplied("sf0.001")
+    rows = {row.table_name: row for row in reclaim_replaced_tables(spark, folder).collect()}
+    assert len(rows) == 14 and all(row.live_bytes > row.stale_bytes == 0 for row in rows.values())
+    assert rows["total_commission_per_source"].row_count == len(defined_rows(folder, "daily_run"))
+    assert rows["raw_routy"].row_count == len(defined_rows(folder, "routy_after_load"))
+    assert rows["total_commission_per_source"].freed_bytes > rows["raw_deals"].freed_bytes == 0

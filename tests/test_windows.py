@@ -9,8 +9,10 @@ import pytest
 from earnmark.operators import copies, gap_fill, versions
 from earnmark.operators.calendar import Calendar
 from earnmark.operators.segmented import SegmentedWindow
+from earnmark.plans.models import SERIES_PROFILE, Views
+from earnmark.plans.refresh import refresh
 from earnmark.queries import audits
-from earnmark.queries.inputs import CALENDAR, open_views
+from earnmark.queries.inputs import CALENDAR, open_copy
 from tests.support import assert_as_defined, bag, frame
 
 READINGS = "date date, operator string, marketing_source string, total_earnings int, visits int"
@@ -79,11 +81,13 @@ def test_gap_fill_equals_a_full_grid(spark, monkeypatch, days, crowded):
 
 
 def test_commission_on_crowded_series_gives_the_same_rows(spark, awkward, monkeypatch):
-    assert not open_views(spark, awkward)["has_crowded_series"]
+    store = open_copy(spark, awkward)
+    refresh(store, ["clean_scrapers"])
+    assert not Views(store)[SERIES_PROFILE].crowded
     monkeypatch.setattr(gap_fill, "READINGS_PER_TASK", 10)
     monkeypatch.setattr(copies, "LOT_SIZE", 1)
-    views = open_views(spark, awkward, CALENDAR)
-    assert views["has_crowded_series"]
+    views = Views(store, CALENDAR)
+    assert views[SERIES_PROFILE].crowded
     for name in ("scraper_gap_fill", "scraped_commission_per_source"):
         assert_as_defined(views[name], awkward, name)
 
