@@ -100,7 +100,7 @@ def labelled_samples(docs: DataFrame, max_rows: int = 2_000, per_row: int = 8) -
     seeded = docs.select(F.xxhash64("text").alias("seed"), valid_text().alias("text"))
     last = seeded.select("seed").orderBy("seed").limit(max_rows).agg(F.max("seed")).first()[0]
     words = F.regexp_extract_all("text", F.lit("[a-z]{2,24}"), 0).alias("words")
-    prose = seeded.where(F.col("seed") <= last).select("seed", words)
+    prose = seeded.where(F.col("seed") <= last).select("seed", words).distinct()
     seeds = docs.sparkSession.range(0, max_rows, numPartitions=4).toDF("seed")
     code = seeds.select("seed", F.split(F.lit(" ".join(CODE_WORDS)), " ").alias("words"))
     draws = F.expr(f"explode(transform(sequence(1, {per_row}), n -> xxhash64(seed, n))) AS seed")
