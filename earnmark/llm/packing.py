@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from earnmark.llm.arrays import offsets_of, owners, ranges
 from earnmark.llm.frames import stored, stored_with, valid_text
 from earnmark.llm.texts import Texts
-from earnmark.llm.tokenizing import BATCH_BYTES, Encoder, read_tokenizer
+from earnmark.llm.tokenizing import Encoder, read_tokenizer
 from earnmark.operators.frames import stack
 
 CAPACITY = 1024
@@ -170,7 +170,7 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(tokenizer)
     for batch in batches:
-        for rows, texts in Texts.of(batch["text"]).batches(BATCH_BYTES):
+        for rows, texts in Texts.of(batch["text"]).batches():
             ids, offsets = encoder.encode(texts, end_id)
             totals = np.diff(offsets)
             counts = -(-totals // capacity)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from earnmark.llm.frames import partitions_for, stored, stored_with, valid_text
 from earnmark.llm.texts import Texts
-from earnmark.llm.tokenizing import BATCH_BYTES, Encoder, read_tokenizer
+from earnmark.llm.tokenizing import Encoder, read_tokenizer
 from earnmark.sources.file_tasks import open_file_system
 from earnmark.sources.filesystem import Folder
 
@@ -133,7 +133,7 @@ def _write_partition(
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None) as file:
         for batch in batches:
-            for _, texts in Texts.of(batch["text"]).batches(BATCH_BYTES):
+            for _, texts in Texts.of(batch["text"]).batches():
                 ids, _ = encoder.encode(texts, layout.separator)
                 if ids.max() > np.iinfo(layout.dtype).max:
                     raise ValueError(f"id {ids.max()} doesn't fit in {layout.width} bytes")

@@ -2,21 +2,26 @@
 
 import json
 import os
+import re
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from earnmark.llm.arrays import offsets_of
 from earnmark.llm.texts import Texts, between
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Each distinct word of a batch is tokenized once, so large batches save the most.
-BATCH_BYTES = 32 << 20
+# A task tokenizes each distinct word once, and starts afresh when it has learnt this many bytes.
+MEMORY_BYTES = 64 << 20
 
-_WORDS_PER_CALL = 4096
+_BYTES_PER_WORD = 120
+_WORD_ENDS = ".,;:!?\n"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -37,49 +42,65 @@ class Encoder:
     """
 
     def __init__(self, definition: str, plain_text: bool = False):
+        # A task has one core; the library's own threads would only compete and hold on to memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._learnt: dict[bytes, bytes] = {}
+        self._learnt_bytes = 0
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = plain_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_spaces = _splits_at_spaces(self._tokenizer)
+        self._splits_into_words = _splits_into_words(self._tokenizer)
+        self._model, splitter = self._tokenizer.model, ByteLevel(add_prefix_space=False)
+        self._byte_level = [splitter.pre_tokenize_str(chr(code))[0][0] for code in range(256)]
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and each text's offset in them."""
         cuts = self._cuts(texts)
         words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        spellings = words.dictionary.view(pa.large_string())
-        known = pa.concat_arrays([*self._ids_of(spellings), _id_lists([[end_id]])])
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        known = [self._learnt.get(word) or self._ids_of(word) for word in distinct]
+        known.append(_packed([end_id]))
         first_words = np.searchsorted(cuts, texts.offsets)
-        ids = known.take(np.insert(words.indices.to_numpy(), first_words[1:], len(spellings)))
-        offsets = ids.offsets.to_numpy()[offsets_of(np.diff(first_words) + 1)]
-        return ids.values.to_numpy(), offsets.astype(np.int64)
+        places = np.insert(words.indices.to_numpy(), first_words[1:], len(known) - 1)
+        ids = Texts.of(pa.array(known, pa.large_binary()).take(places))
+        return ids.data.view(np.uint32), ids.offsets[offsets_of(np.diff(first_words) + 1)] // 4
 
     def _cuts(self, texts: Texts) -> np.ndarray:
-        """Where texts can be cut without changing their ids: at a space before a word."""
+        """Places around words at which the tokenizer would cut too, whatever the context."""
         data = texts.data
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_spaces:
+        if self._splits_into_words:
             # No white space starts with a printable ASCII byte or with C3 to DF.
-            is_cut[:-2] = between(data[1:], "!", "~") | between(data[1:], "\xc3", "\xdf")
-            is_cut[:-2] &= data[:-1] == ord(" ")
+            is_solid = between(data, "!", "~") | between(data, "\xc3", "\xdf")
+            ends_word = np.isin(data, list(_WORD_ENDS.encode()), kind="sort")
+            is_cut[:-2] = (data[:-1] == ord(" ")) & is_solid[1:]
+            is_cut[1:-1] |= between(data[:-1] | 0x20, "a", "z") & ends_word[1:]
+            is_cut[2:-1] |= is_solid[:-2] & (data[1:-1] == ord("\n")) & is_solid[2:]
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, words: pa.Array) -> list[pa.Array]:
-        lists = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists.append(_id_lists([encoding.ids for encoding in encodings]))
-        return lists
+    def _ids_of(self, word: bytes) -> bytes:
+        spelling = word.decode()
+        if self._splits_into_words and _PLAIN_WORD.fullmatch(spelling):
+            # The tokenizer would hand this to its model in one piece, at four times the cost.
+            tokens = self._model.tokenize(spelling.translate(self._byte_level))
+            ids = _packed([token.id for token in tokens])
+        else:
+            ids = _packed(self._tokenizer.encode(spelling, add_special_tokens=False).ids)
+        if self._learnt_bytes > MEMORY_BYTES:
+            self._learnt, self._learnt_bytes = {}, 0
+        self._learnt[word] = ids
+        self._learnt_bytes += len(word) + len(ids) + _BYTES_PER_WORD
+        return ids
 
 
-def _id_lists(lists: list[list[int]]) -> pa.Array:
-    return pa.array(lists, pa.list_(pa.uint32()))
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether no token can span the start of a space-led word. If one can, texts stay whole."""
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer first cuts texts by the usual byte-level pattern alone."""
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
@@ -88,5 +109,6 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         splitter["type"] == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )

@@ -15,7 +15,7 @@ from earnmark.llm.tokenizing import Encoder, read_tokenizer
 from tests.llm.corpus import documents, odd_rows
 from tests.support import bag, frame
 
-FRAGMENTS = [*" \t\n\r'sa1.é\u00a0\u0085\u2003😀\x00\x1c", "  ", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r'sa1.é\u00a0\u0085\u2003😀\x00\x1c", "  ", "'ll", " the", "×", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
