@@ -19,17 +19,22 @@ from earnmark.llm.optimising import Adam, sigmoid
 from earnmark.llm.texts import Texts, between
 
 # For each heuristic, when it votes bad and when good, as SQL over the signals. Else it abstains.
+# Being short is no fault, and shares of a few words prove little.
 LABELLERS = {
-    "length": ("words < 10", "words >= 50"),
     "symbols": ("symbol_share > 0.06", "symbol_share < 0.02"),
-    "letters": ("letter_share < 0.88", "letter_share > 0.93"),
+    "letters": ("words >= 20 AND letter_share < 0.88", "letter_share > 0.93"),
     "plain_words": ("plain_word_share < 0.7", "plain_word_share > 0.9"),
-    "shouting": ("upper_share > 0.4", "upper_share < 0.1"),
-    "function_words": ("function_word_share < 0.08", "function_word_share BETWEEN 0.15 AND 0.6"),
+    "shouting": ("words >= 3 AND upper_share > 0.4", "upper_share < 0.1"),
+    "function_words": (
+        "words >= 40 AND function_word_share < 0.08",
+        "function_word_share BETWEEN 0.15 AND 0.6",
+    ),
     "stutter": ("stutter_share > 0.2", "stutter_share < 0.05"),
     "repeated_phrases": ("distinct_pair_share < 0.4", "distinct_pair_share > 0.7"),
-    "vocabulary": ("words >= 50 AND distinct_words < 2 * sqrt(words)", "distinct_words >= 40"),
-    "variety": ("distinct_words < 10", "distinct_words >= 25"),
+    "vocabulary": (
+        "words >= 40 AND distinct_words < 2 * sqrt(words)",
+        "distinct_words >= least(0.7 * words, 5 * sqrt(words))",
+    ),
 }
 SIGNALS = (
     "words",

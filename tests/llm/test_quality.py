@@ -23,8 +23,8 @@ def test_scores_agree_with_labels_that_were_never_read(spark):
     labels = dict(supplied_rows("labels", "doc_id", "quality", size="sf0.01"))
     rows = queries.quality_scores(spark, supplied("sf0.01")).collect()
     outcomes = bag((labels.get(row.doc_id), row.keep) for row in rows)
-    assert outcomes[1, False] <= 0.02 * outcomes[1, True], outcomes
-    assert outcomes[0, True] <= 0.1 * outcomes[0, False], outcomes
+    assert outcomes[1, False] <= 0.01 * outcomes[1, True], outcomes
+    assert outcomes[0, True] <= 0.05 * outcomes[0, False], outcomes
 
 
 def test_junk_goes_and_odd_rows_get_a_score(spark):
