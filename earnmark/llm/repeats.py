@@ -107,12 +107,15 @@ def _distinct_pieces(
         .agg(F.expr("collect_list(struct(anchor, piece, copies, crowded, start, size)) AS wanted"))
     )
     sources = texts.select("key", "content").join(wanted.hint("shuffle_hash"), "key")
-    pieces = sources.selectExpr("content", "inline(wanted)").selectExpr(
-        "anchor",
-        "piece AS key",
-        "copies",
-        "crowded IS NOT NULL AS crowded",
-        "substring(content, start + 1, size) AS content",
+    # Binding the text to a lambda's variable saves copying all of it for each of its pieces.
+    pieces = sources.selectExpr(
+        """inline(transform(array(content), whole -> transform(wanted, w -> struct(
+            w.anchor AS anchor,
+            w.piece AS key,
+            w.copies AS copies,
+            w.crowded IS NOT NULL AS crowded,
+            substring(whole, w.start + 1, w.size) AS content
+        )))[0])"""
     )
     return stored_with(pieces, bytes="sum(length(content))", crowded="count_if(crowded)")
 
