@@ -91,14 +91,15 @@ class Network:
             return
         starts = range(0, len(texts), settings.batch_rows)
         rows = [slice(start, start + settings.batch_rows) for start in starts]
-        batches = [(HashedTexts.of(texts[some], settings), labels[some]) for some in rows]
+        batches = [(texts[some], labels[some]) for some in rows]
         random = np.random.default_rng(settings.seed)
         self._seed_embeddings(batches, labels.mean(), random)
         dense = Adam([self.kernel, self.kernel_bias, self.output, self.output_bias])
         epochs = max(settings.epochs, -(-settings.min_steps // len(batches)))
         order = np.concatenate([random.permutation(len(batches)) for _ in range(epochs)])
-        for step, batch in enumerate(order):
-            gradients, buckets, bucket_gradients = self.gradients(*batches[batch])
+        for step, (batch, targets) in enumerate(batches[place] for place in order):
+            hashed = HashedTexts.of(batch, settings)
+            gradients, buckets, bucket_gradients = self.gradients(hashed, targets)
             decay = 1 - step / len(order)
             dense.step(gradients, decay * settings.learning_rate)
             change = decay * settings.embedding_rate * bucket_gradients
@@ -159,7 +160,8 @@ class Network:
         """
         size = self.settings.buckets
         seen, labelled = np.zeros(size), np.zeros(size)
-        for texts, labels in batches:
+        for batch, labels in batches:
+            texts = HashedTexts.of(batch, self.settings)
             pairs = np.sort(owners(texts.offsets)[:, None] * size + texts.buckets[texts.ids], None)
             rows, buckets = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
             np.add.at(seen, buckets, 1.0)
@@ -170,6 +172,5 @@ class Network:
             + labelled * np.log(telling / base_rate)
             + (seen - labelled) * np.log(_MISLEADING_SHARE)
         )
-        directions = random.standard_normal(self.embeddings.shape, np.float32)
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        self.embeddings[:] = evidence[:, None] * directions
+        directions = random.standard_normal(dtype=np.float32, out=self.embeddings)
+        directions *= (evidence / np.sqrt(np.einsum("bd,bd->b", directions, directions)))[:, None]

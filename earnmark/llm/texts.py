@@ -27,7 +27,7 @@ class Texts:
     def of(cls, column: pa.Array | pa.ChunkedArray) -> "Texts":
         """The strings or binary values of an Arrow column, with null as the empty text."""
         if isinstance(column, pa.ChunkedArray):
-            column = column.combine_chunks()
+            column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
         if not len(column):
             return cls(np.zeros(0, np.uint8), np.zeros(1, np.int64))
         column = column.cast(pa.large_binary())

@@ -27,7 +27,7 @@ def train_classifier(
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Rows with a null in either teach nothing.
     Without examples of both kinds, every text gets one score, below 0.5 if none was toxic.
     """
-    sample = bounded_sample(docs, _known(labels), max_rows, max_bytes)
+    sample = bounded_sample(docs, _known(labels), max_rows, max_bytes).combine_chunks()
     network = Network(settings)
     network.fit(Texts.of(sample["text"]), sample["label"].to_numpy())
     return network
