@@ -8,6 +8,7 @@ and restarted runs see the previous state.
 
 import itertools
 import json
+import re
 import threading
 import uuid
 from collections import Counter
@@ -24,6 +25,7 @@ from earnmark.sources.lease import StoreBusyError, lease
 from earnmark.sources.tables import Table, TableFolder, partition_of, schema_of
 
 COMMITS = "_commits"
+MAX_APPENDED_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -115,8 +117,19 @@ class Store:
         return [f"{path}/{name}" for name in self._folder.folder_names(path) if "=" in name]
 
     def appended(self, name: str, added: Table) -> Table:
-        """Table ``name`` as it will be with the staged rows added. It need not exist yet."""
-        return self.table(name).plus(added) if name in self else added
+        """Table ``name`` as it will be with the staged rows added. It need not exist yet.
+
+        Once appends have left too many folders, the smaller half is merged, so that neither the
+        commits nor the listings grow with the number of loads and batches.
+        """
+        table = self.table(name).plus(added) if name in self else added
+        own = re.compile(rf"{re.escape(self.root)}/\w+/\w+(/output=\w+)?")
+        loose = list(filter(own.fullmatch, table.folders))
+        if len(loose) <= MAX_APPENDED_FOLDERS:
+            return table
+        small = sorted(loose, key=lambda folder: self.bytes_of([folder]))[: len(loose) // 2 + 1]
+        merged = self.stage(name, replace(table, folders=small).read(self.spark))
+        return replace(table, folders=[f for f in table.folders if f not in small]).plus(merged)
 
     def commit(
         self, tables: Mapping[str, Table | None], marks: Mapping[str, object] | None = None

@@ -88,6 +88,18 @@ def test_reclaiming_removes_only_this_runs_finished_and_unused_writes(spark, sto
     assert len(store.obsolete_folders()) == 2
 
 
+def test_appending_keeps_the_number_of_folders_bounded(spark, store, monkeypatch):
+    monkeypatch.setattr("earnmark.sources.store.MAX_APPENDED_FOLDERS", 3)
+    store.write("numbers", spark.range(8, 1000))
+    (largest,) = store.table("numbers").folders
+    for number in range(8):
+        added = store.stage("numbers", spark.range(number, number + 1))
+        store.commit({"numbers": store.appended("numbers", added)})
+        assert len(store.table("numbers").folders) <= 3
+    assert largest in store.table("numbers").folders
+    assert bag(store.read("numbers")) == bag(zip(range(1000)))
+
+
 def test_setting_up_again_drops_nothing(spark, store):
     store.write("raw_deals", spark.range(3))
     store.create_missing()
