@@ -104,7 +104,8 @@ def test_a_typo_counts_the_same_in_a_long_name_as_in_a_short_one(spark):
     long_name = "".join(random.Random(1).choices("abcdefgh", k=100))
     for name in (long_name[:30], long_name):
         typo = f"{name[:15]}x{name[16:]}"
-        examples = [(name, "right"), (f"{typo}group", "lookalike")]
+        # The lookalike shares more fragments with the typo, but is two letters away from it.
+        examples = [(name, "right"), (f"{typo[:-2]}yz", "lookalike")]
         examples = frame(spark, "operator string, std_operator string", examples)
         found = suggest(examples, frame(spark, "operator string", [(typo,)])).first()
         assert found.suggestion == "right" and found.confidence >= 0.9

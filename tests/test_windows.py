@@ -84,7 +84,7 @@ def test_commission_on_crowded_series_gives_the_same_rows(spark, awkward, monkey
     store = open_copy(spark, awkward)
     refresh(store, ["clean_scrapers"])
     assert not Views(store)[SERIES_PROFILE].crowded
-    monkeypatch.setattr(gap_fill, "READINGS_PER_TASK", 10)
+    monkeypatch.setattr(gap_fill, "READINGS_PER_TASK", 5)
     monkeypatch.setattr(copies, "LOT_SIZE", 1)
     views = Views(store, CALENDAR)
     assert views[SERIES_PROFILE].crowded
