@@ -26,9 +26,9 @@ from earnmark.operators.frames import stack
 CAPACITY = 1024
 END_ID = 2
 
-# Each size is split by hash into enough ranges to keep them this small even if all rows had it.
-RANGE_ROWS = 1 << 16
-MAX_RANGES = 1 << 20
+# A common size is split by hash into ranges of this many rows, or more if there would be too many.
+RANGE_ROWS = 256
+MAX_RANGES = 1 << 17
 
 
 def cut_pieces(
@@ -56,16 +56,15 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.struct("*").alias("row"),
     )
     misfits = f"count_if(size IS NULL OR size NOT BETWEEN 1 AND {capacity})"
-    rows, found = stored_with(rows, count="count(*)", misfits=misfits)
+    rows, found = stored_with(rows, misfits=misfits)
     if found["misfits"]:
         raise ValueError(f"{found['misfits']} pieces have no length from 1 to {capacity}")
     # No two pieces above half the capacity fit together, so each starts a sequence under its id.
     state = rows.selectExpr(
         "id", f"2 * size > {capacity} AS is_gap", f"least(size, {capacity} - size) AS size"
     )
-    salts = min(found["count"] // RANGE_ROWS + 1, max(MAX_RANGES // (2 * capacity), 1))
     placements = [rows.selectExpr("id", "id AS sequence_id", "0L AS offset").limit(0)]
-    placements += _place_in_steps(state, capacity, salts)
+    placements += _place_in_steps(state, capacity)
     return rows.join(stack(placements), "id", "left").selectExpr(
         "row.*", "coalesce(sequence_id, id) AS sequence_id", "coalesce(offset, 0) AS offset"
     )
@@ -92,41 +91,36 @@ def sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
     return int(needed)
 
 
-def _place_in_steps(state: DataFrame, capacity: int, salts: int) -> Iterator[DataFrame]:
+def _place_in_steps(state: DataFrame, capacity: int) -> Iterator[DataFrame]:
     """Each step's placements. ``state`` has the ``id`` and ``size`` of pieces and of gaps."""
     spark, opened = state.sparkSession, 0
     while True:
-        state = state.where("size > 0").selectExpr("*", f"pmod(hash(id), {salts}) AS salt")
-        counts = state.groupBy("size", "is_gap", "salt").count().toArrow()
-        size, is_gap, _, count = (column.to_numpy() for column in counts.columns)
+        state = state.where("size > 0")
+        counts = state.groupBy("size", "is_gap").count().toArrow()
+        size, is_gap, count = (column.to_numpy() for column in counts.columns)
         if is_gap.all():
             return
-        pieces, gaps = (np.bincount(size, count * kind, capacity + 1) for kind in (~is_gap, is_gap))
-        fresh = sequences_needed(pieces.astype(np.int64), gaps.astype(np.int64))
-        empty = spark.range(fresh).selectExpr(
-            f"-1 - {opened} - id AS id",
-            "true AS is_gap",
-            f"{capacity} AS size",
-            f"int({salts} + id div {RANGE_ROWS}) AS salt",
-        )
-        opened += fresh
+        pieces, gaps = by_size = np.zeros((2, capacity + 1), np.int64)
+        by_size[is_gap.astype(int), size] = count
+        fresh = sequences_needed(pieces, gaps)
+        empty = spark.range(-opened - fresh, -opened)
+        empty = empty.selectExpr("id", "true AS is_gap", f"{capacity} AS size")
+        opened, gaps[capacity] = opened + fresh, gaps[capacity] + fresh
         smallest, largest = np.flatnonzero(pieces)[[0, -1]].tolist()
-        counts = pa.concat_tables([counts, _empty_ranges(counts, fresh, capacity, salts)])
-        usable = state.where(f"size >= {smallest}").unionByName(empty)
-        step = stored(_sweep(usable, F.broadcast(spark.createDataFrame(_depths(counts, largest)))))
+        usable = _in_ranges(state.where(f"size >= {smallest}").unionByName(empty), pieces + gaps)
+        depths = _depths(usable.groupBy("size", "is_gap", "salt").count().toArrow(), largest)
+        step = stored(_sweep(usable, F.broadcast(spark.createDataFrame(depths))))
         yield step.where("offset IS NOT NULL").selectExpr(
             "id", "sequence_id", f"{capacity} + offset AS offset"
         )
         state = step.where("offset IS NULL").select("id", "is_gap", "size")
 
 
-def _empty_ranges(counts: pa.Table, fresh: int, capacity: int, salts: int) -> pa.Table:
-    """The counts of the ranges that hold the newly opened sequences."""
-    rows = [
-        {"size": capacity, "is_gap": True, "salt": salt, "count": min(RANGE_ROWS, fresh - first)}
-        for salt, first in enumerate(range(0, fresh, RANGE_ROWS), salts)
-    ]
-    return pa.Table.from_pylist(rows, counts.schema)
+def _in_ranges(state: DataFrame, rows_by_size: np.ndarray) -> DataFrame:
+    """Add the ``salt`` that tells apart the ranges of one size."""
+    salts = rows_by_size // max(RANGE_ROWS, rows_by_size.sum() // MAX_RANGES) + 1
+    listed = ", ".join(map(str, salts))
+    return state.selectExpr("*", f"pmod(hash(id), array({listed})[size]) AS salt")
 
 
 def _depths(counts: pa.Table, largest: int) -> pa.Table:

@@ -63,7 +63,7 @@ def test_a_piece_takes_the_tightest_gap_and_the_larger_piece_wins_a_conflict(spa
     ids=["uniform", "small", "ties", "none"],
 )
 def test_about_as_few_sequences_as_sequential_best_fit(spark, monkeypatch, lengths):
-    monkeypatch.setattr(packing, "RANGE_ROWS", 64)
+    monkeypatch.setattr(packing, "RANGE_ROWS", 8)
     assert len(packed(spark, lengths, 100)) <= 1.01 * sequential_best_fit(lengths, 100)
 
 
