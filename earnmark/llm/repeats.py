@@ -25,6 +25,7 @@ from earnmark.llm.arrays import SpanHasher, changes, merged_spans, offsets_of, o
 from earnmark.llm.frames import document_key, partitions_for, stored, stored_with
 from earnmark.llm.suffix_arrays import common_prefixes, equal_windows, suffix_array
 from earnmark.llm.texts import Texts
+from earnmark.operators.frames import lookup
 
 TASK_BYTES = 16 << 20
 
@@ -70,7 +71,7 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings, levels: Sequence
             "key binary, start int, size int, anchor long, piece binary, copies long, hits long",
         )
     )
-    again = occurrences.groupBy("anchor").agg(F.sum("hits").alias("hits")).where("hits > 1")
+    again = lookup(occurrences, ["anchor"], hits="sum(hits)").where("hits > 1")
     occurrences = stored(occurrences.drop("hits").join(again, "anchor", "left_semi"))
     pieces, found = _distinct_pieces(texts, occurrences, settings, can_split=len(levels) > 1)
     tasks = partitions_for(texts.sparkSession, found["bytes"] or 0, TASK_BYTES)
@@ -99,8 +100,8 @@ def _distinct_pieces(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "size")).alias("source")
     )
     distinct = stored(distinct.select("anchor", "piece", "copies", "source.*"))
-    is_crowded = (F.count("*") > settings.pieces_per_anchor) & F.lit(can_split)
-    crowded = distinct.groupBy("anchor").agg(is_crowded.alias("crowded")).where("crowded")
+    is_crowded = f"count(*) > {settings.pieces_per_anchor} AND {can_split}"
+    crowded = lookup(distinct, ["anchor"], crowded=is_crowded).where("crowded")
     wanted = (
         distinct.join(crowded, "anchor", "left")
         .groupBy("key")
