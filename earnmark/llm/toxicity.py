@@ -28,6 +28,7 @@ def train_classifier(
     Without examples of both kinds, every text gets one score, below 0.5 if none was toxic.
     """
     sample = bounded_sample(docs, _known(labels), max_rows, max_bytes).combine_chunks()
+    pa.default_memory_pool().release_unused()
     network = Network(settings)
     network.fit(Texts.of(sample["text"]), sample["label"].to_numpy())
     return network
