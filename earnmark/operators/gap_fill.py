@@ -16,9 +16,12 @@ READINGS_PER_TASK = 250_000
 
 _READING = ["date", "total_earnings", "visits"]
 
-# A segment holds one day's readings whose totals lie within a thousandth of each other. On this
-# logarithmic scale a day has at most 43,000 segments, however large its totals are.
-_SEGMENT = "struct(date, int(1000 * sign(total_earnings) * log1p(abs(double(total_earnings)))))"
+# A logarithmic scale in steps of a thousandth. All 32-bit integers lie on 43,000 of its steps.
+_SCALE = "int(1000 * sign({0}) * log1p(abs(double({0}))))"
+
+# A segment holds one day's readings of similar totals, and is cut again by total and by visits.
+_SEGMENT = f"struct(date, {_SCALE.format('total_earnings')})"
+_FINER_SEGMENT = f"struct(total_earnings, {_SCALE.format('visits')})"
 
 
 @dataclass(frozen=True)
@@ -49,14 +52,15 @@ def fill_gaps(scrapers: DataFrame, calendar: Calendar, crowded: bool = True) ->
 
     No grid of series and days is built and joined: each reading learns its neighbours, and then
     yields itself and the empty days next to it. That takes one shuffle. If a series may be
-    ``crowded``, two more first count its equal readings and cut it into segments.
+    ``crowded``, three more first count its equal readings and cut it into segments.
     """
     readings = _readings(scrapers, calendar)
     if crowded:
         copies = f"if({calendar.covers()}, count(*), 1)"
         readings = split_into_lots(aggregate(readings, [*SERIES, *_READING], copies=copies))
-    window = SegmentedWindow(SERIES, [*_READING, "lot"], _SEGMENT if crowded else None)
-    readings = window.with_neighbours(readings, f"struct({', '.join(_READING)})")
+    segment, finer = (_SEGMENT, _FINER_SEGMENT) if crowded else (None, None)
+    window = SegmentedWindow(SERIES, [*_READING, "lot"], segment)
+    readings = window.with_neighbours(readings, f"struct({', '.join(_READING)})", finer)
 
     # A reading's slots below 0 are the empty days before it, the next ``copies`` are the reading
     # itself, and the rest are the empty days after it.

@@ -25,20 +25,18 @@ class SegmentedWindow:
     order: Sequence[str]
     segment: str | None
 
-    def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
-        """Add ``previous`` and ``next``: the adjacent rows' ``value``, which must not be null."""
-        within = self._over(self.segment)
+    def with_neighbours(self, rows: DataFrame, value: str, finer: str | None = None) -> DataFrame:
+        """Add ``previous`` and ``next``: the adjacent rows' ``value``, which must not be null.
+
+        Where a segment may itself be crowded, ``finer`` cuts it along the order once more.
+        """
+        within = self._over(self.segment, finer)
         linked = with_columns(
             rows, previous=f"lag({value}) {within}", next=f"lead({value}) {within}"
         )
-        if self.segment is None:
-            return linked
-        across = self._over_only("previous IS NULL OR next IS NULL")
-        return with_columns(
-            linked,
-            previous=f"coalesce(previous, lag({value}) {across})",
-            next=f"coalesce(next, lead({value}) {across})",
-        )
+        if finer:
+            linked = self._stitched(linked, value, self.segment)
+        return self._stitched(linked, value) if self.segment else linked
 
     def with_running_sum(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``running_sum``: the sum of ``value`` from the key's first row to each row."""
@@ -54,10 +52,19 @@ class SegmentedWindow:
         total = with_columns(carried, running_sum=f"running_sum + max(_carried) {segment}")
         return total.drop("_is_last", "_carried")
 
-    def _over(self, part: str | None) -> str:
-        partition = [*self.keys, part] if part else self.keys
+    def _stitched(self, linked: DataFrame, value: str, part: str | None = None) -> DataFrame:
+        """Link the rows that still lack a neighbour, within each key or each ``part`` of it."""
+        across = self._over_only("previous IS NULL OR next IS NULL", part)
+        return with_columns(
+            linked,
+            previous=f"coalesce(previous, lag({value}) {across})",
+            next=f"coalesce(next, lead({value}) {across})",
+        )
+
+    def _over(self, *parts: str | None) -> str:
+        partition = [*self.keys, *filter(None, parts)]
         return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)})"
 
-    def _over_only(self, condition: str) -> str:
+    def _over_only(self, condition: str, part: str | None = None) -> str:
         """A window over each key's rows that meet the condition. All other rows are scattered."""
-        return self._over(f"if({condition}, NULL, xxhash64({', '.join(self.order)}))")
+        return self._over(part, f"if({condition}, NULL, xxhash64({', '.join(self.order)}))")

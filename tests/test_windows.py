@@ -1,13 +1,15 @@
 """Segmented windows, counted rows and gap filling against brute force."""
 
 import random
+import re
 from datetime import date, timedelta
 from itertools import accumulate
 
 import pytest
 
-from earnmark.operators import copies, gap_fill, versions
+from earnmark.operators import copies, gap_fill, segmented, versions
 from earnmark.operators.calendar import Calendar
+from earnmark.operators.frames import aggregate, with_columns
 from earnmark.operators.segmented import SegmentedWindow
 from earnmark.plans.models import SERIES_PROFILE, Views
 from earnmark.plans.refresh import refresh
@@ -18,8 +20,11 @@ from tests.support import assert_as_defined, bag, frame
 READINGS = "date date, operator string, marketing_source string, total_earnings int, visits int"
 
 
-@pytest.mark.parametrize("segment", [None, "place div 7", "place div 1"])
-def test_segments_do_not_change_what_a_window_gives(spark, segment):
+@pytest.mark.parametrize(
+    "segment, finer",
+    [(None, None), ("place div 7", None), ("place div 1", None), ("place div 20", "place div 6")],
+)
+def test_segments_do_not_change_what_a_window_gives(spark, segment, finer):
     chance, expected = random.Random(3), []
     for key, size in (("crowded", 80), (None, 9), ("lone", 1)):
         places = sorted(chance.sample(range(-50, 50), size))
@@ -29,7 +34,7 @@ def test_segments_do_not_change_what_a_window_gives(spark, segment):
     rows = frame(spark, "key string, place int, amount int", [row[:3] for row in expected])
     window = SegmentedWindow(["key"], ["place"], segment)
     summed = window.with_running_sum(rows, "amount")
-    assert bag(window.with_neighbours(summed, "amount")) == bag(expected)
+    assert bag(window.with_neighbours(summed, "amount", finer)) == bag(expected)
 
 
 @pytest.mark.parametrize("query", [audits.load_audit, audits.daily_earnings_history])
@@ -80,6 +85,28 @@ def test_gap_fill_equals_a_full_grid(spark, monkeypatch, days, crowded):
     assert bag(filled) == bag(fill_by_brute_force(readings, calendar))
 
 
+@pytest.mark.parametrize("total, visits", [("70000", "1000000 + id"), ("1000000 + id", "5")])
+def test_no_window_holds_much_of_one_crowded_day(spark, monkeypatch, total, visits):
+    day, count, largest = date(2024, 2, 26), 40_000, []
+
+    def measured(rows, **windows):
+        partition = re.search("PARTITION BY (.*) ORDER BY", windows["previous"])[1]
+        sizes = aggregate(rows, [f"struct({partition}) AS part"], size="count(*)")
+        largest.append(sizes.selectExpr("max(size)").first()[0])
+        return with_columns(rows, **windows)
+
+    monkeypatch.setattr(segmented, "with_columns", measured)
+    readings = spark.range(count).selectExpr(
+        f"DATE'{day}' AS date",
+        "'x' AS operator",
+        "'crowded' AS marketing_source",
+        f"int({total}) AS total_earnings",
+        f"int({visits}) AS visits",
+    )
+    assert gap_fill.fill_gaps(readings, Calendar(day, day)).count() == count
+    assert max(largest) < count / 20
+
+
 def test_commission_on_crowded_series_gives_the_same_rows(spark, awkward, monkeypatch):
     store = open_copy(spark, awkward)
     refresh(store, ["clean_scrapers"])
