@@ -8,18 +8,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from earnmark.operators.frames import stack
+from earnmark.operators.frames import aggregate, stack, with_columns
 
 SIDES = ("sol_1_commission", "sol_2_commission")
 
 
 def reconcile(reported: DataFrame, scraped: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair two sides that have few rows per key. Counted scraped rows give counted pairs."""
-    counted = ["coalesce(copies, 1) AS copies"] if "copies" in scraped.columns else []
+    """Pair two sides that have one row per key."""
     left = reported.selectExpr(*keys, "commission AS sol_1_commission")
-    right = scraped.selectExpr(*keys, "commission AS sol_2_commission", *counted)
+    right = scraped.selectExpr(*keys, "commission AS sol_2_commission")
+    return left.join(right, list(keys), "full").selectExpr(*keys, *SIDES, total_of_sides(keys))
+
+
+def reconcile_summed(reported: DataFrame, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sums of all pairs of its one reported row and its ``counted`` scraped rows.
+
+    The scraped side is summed first, so the join meets one row per key however many there were.
+    """
+    left = reported.selectExpr(*keys, "commission")
+    right = aggregate(
+        counted, keys, sol_2_commission="sum(commission * copies)", pairs="sum(copies)"
+    )
     paired = left.join(right, list(keys), "full")
-    return paired.selectExpr(*keys, *SIDES, total_of_sides(keys), *counted)
+    summed = with_columns(paired, sol_1_commission="commission * coalesce(pairs, 1)")
+    return summed.selectExpr(*keys, *SIDES, total_of_sides(keys))
 
 
 def reconcile_repeated(

@@ -12,7 +12,7 @@ from earnmark.operators.calendar import Calendar, calendar_days
 from earnmark.operators.copies import spell_out
 from earnmark.operators.frames import stack, with_columns
 from earnmark.operators.gap_fill import SeriesProfile, fill_gaps, monthly_series, profile_series
-from earnmark.operators.reconcile import reconcile, reconcile_repeated
+from earnmark.operators.reconcile import reconcile, reconcile_repeated, reconcile_summed
 from earnmark.sources.store import Store, Tables
 
 # Inputs of a model that are parameters rather than tables.
@@ -100,8 +100,8 @@ MODELS = {
     "scraped_commission_per_operator": Model(
         monthly.scraped_per_operator, ["operator_mapping", "monthly_scrapers"]
     ),
-    "counted_total_commission": Model(
-        partial(reconcile, keys=reported.SOURCE_DAY),
+    "summed_total_commission": Model(
+        partial(reconcile_summed, keys=reported.SOURCE_DAY),
         ["reported_commission_per_source", "counted_scraped_commission"],
         stored=False,
     ),

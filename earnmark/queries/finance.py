@@ -39,7 +39,7 @@ def monthly_payout_statement(
     """
     views = open_views(spark, folder, calendar)
     statements = checkpoint(
-        commission.payout_statements(views["counted_total_commission"], views["deal_book"])
+        commission.payout_statements(views["summed_total_commission"], views["deal_book"])
     )
     export = export or f"{shared_folder(spark)}/payout_statements/{uuid5(NAMESPACE_URL, folder)}"
     for month, path in export_statements(statements, export).items():
@@ -56,7 +56,7 @@ def source_vs_operator_totals(
     """
     views = open_views(spark, folder, calendar)
     return commission.compare_views(
-        views["counted_total_commission"], views["total_commission_per_operator"]
+        views["summed_total_commission"], views["total_commission_per_operator"]
     )
 
 
@@ -144,7 +144,7 @@ def click_fanout_overpayment(
     ``paid`` is the usual total and ``fair`` that of ``commission_without_click_fanout``.
     """
     views = open_views(spark, folder, calendar)
-    return commission.overpayment(views["counted_total_commission"], _without_click_fanout(views))
+    return commission.overpayment(views["summed_total_commission"], _without_click_fanout(views))
 
 
 def commission_with_sql_formulas(spark: SparkSession, folder: str) -> DataFrame:

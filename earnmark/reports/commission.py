@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from earnmark.operators import reported
-from earnmark.operators.copies import copies_of
 from earnmark.operators.deals import DealBook
 from earnmark.operators.frames import (
     MONTH,
@@ -27,7 +26,7 @@ def payout_statements(totals: DataFrame, deals: DealBook) -> DataFrame:
     names = [f"{side}_commission" for side in _AMOUNTS]
     # A bit per day of the month counts the distinct dates without a shuffle of its own.
     days = "bigint(bit_count(bit_or(shiftleft(1L, day(date)))))"
-    months = aggregate(totals, [MONTH, "marketing_source"], days=days, **_amounts(totals, names))
+    months = aggregate(totals, [MONTH, "marketing_source"], days=days, **_amounts(names))
     statements = deals.with_deal(months)
     return statements.selectExpr("month", "marketing_source", "formula", "days", *names)
 
@@ -36,8 +35,8 @@ def compare_views(per_source: DataFrame, per_operator: DataFrame) -> DataFrame:
     """Per month, the totals of the source view and the operator view and their difference."""
     source, operator = ([f"{view}_{side}" for side in _AMOUNTS] for view in ("source", "operator"))
     months = [
-        aggregate(per_source, [MONTH], **_amounts(per_source, source)),
-        aggregate(per_operator, ["month"], **_amounts(per_operator, operator)),
+        aggregate(per_source, [MONTH], **_amounts(source)),
+        aggregate(per_operator, ["month"], **_amounts(operator)),
     ]
     both = aggregate(stack(months), ["month"], **sums_or_zero(*source, *operator))
     return with_columns(both, difference="source_total - operator_total")
@@ -117,7 +116,7 @@ def without_click_fanout(
 def overpayment(paid: DataFrame, fair: DataFrame) -> DataFrame:
     """The months of a source in which two tables of total commission come to different sums."""
     amounts = stack(
-        totals.selectExpr(*SOURCE_DAY, f"total_commission * {copies_of(totals)} AS {name}")
+        totals.selectExpr(*SOURCE_DAY, f"total_commission AS {name}")
         for name, totals in (("paid", paid), ("fair", fair))
     )
     months = aggregate(amounts, [MONTH, "marketing_source"], **sums_or_zero("paid", "fair"))
@@ -142,10 +141,6 @@ def rolling_commission(days: DataFrame) -> DataFrame:
     )
 
 
-def _amounts(totals: DataFrame, names: Sequence[str]) -> dict[str, str]:
+def _amounts(names: Sequence[str]) -> dict[str, str]:
     """Sums of the reported, scraped and total commission under these names, with null as 0."""
-    weight = copies_of(totals)
-    return {
-        name: f"coalesce(sum({column} * {weight}), 0)"
-        for name, column in zip(names, _AMOUNTS.values())
-    }
+    return {name: f"coalesce(sum({column}), 0)" for name, column in zip(names, _AMOUNTS.values())}

@@ -9,12 +9,12 @@ from earnmark.operators import frames
 from earnmark.operators.cleanse import clean_rows
 from earnmark.operators.deals import DealBook
 from earnmark.operators.mappings import under_standard_name
-from earnmark.operators.reconcile import reconcile_repeated
+from earnmark.operators.reconcile import reconcile_repeated, reconcile_summed
 from earnmark.plans.models import ALL_TABLES
 from earnmark.queries import audits, insights, models
 from earnmark.queries.inputs import CALENDAR, open_views
 from earnmark.session import checkpoint
-from tests.support import executed_plans, frame, session_settings, supplied
+from tests.support import bag, executed_plans, frame, session_settings, supplied
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -83,6 +83,23 @@ def test_a_total_beyond_64_bits_names_its_row(spark):
         reconcile_repeated(side, side, ["marketing_source"]).collect()
 
 
+def test_the_scraped_rows_of_a_day_are_summed_before_they_are_paired(spark):
+    side = "key string, commission bigint"
+    reported = frame(spark, side, [("both", 10), ("reported", 7), ("unknown", 2), (None, 1)])
+    counted = [("both", 5, 2), ("both", None, 1), ("both", 1, 4), ("scraped", 3, 2)]
+    counted = frame(spark, f"{side}, copies bigint", [*counted, ("unknown", None, 3), (None, 4, 1)])
+    assert bag(reconcile_summed(reported, counted, ["key"])) == bag(
+        [
+            ("both", 70, 14, 84),
+            ("reported", 7, None, 7),
+            ("scraped", None, 6, 6),
+            ("unknown", 6, None, 6),
+            (None, 1, None, 1),
+            (None, None, 4, 4),
+        ]
+    )
+
+
 def test_each_value_is_parsed_once_and_unused_columns_are_not_read(spark, plan_of):
     views = open_views(spark, supplied("sf0.001"))
     plan = plan_of(views["clean_routy"].groupBy("date").sum("visits"))
