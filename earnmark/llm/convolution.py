@@ -78,6 +78,23 @@ class Network:
         self.output = np.full(len(widths), 1 / len(widths), np.float32)
         self.output_bias = np.zeros(1, np.float32)
 
+    @classmethod
+    def from_weights(cls, settings: NetworkSettings, weights: dict[str, np.ndarray]) -> "Network":
+        """The network that gave these ``weights``."""
+        network = cls(settings)
+        vars(network).update(weights)
+        return network
+
+    def weights(self) -> dict[str, np.ndarray]:
+        """All that was learned. The embeddings go to every task, so they have half precision."""
+        return {
+            "embeddings": self.embeddings.astype(np.float16),
+            "kernel": self.kernel,
+            "kernel_bias": self.kernel_bias,
+            "output": self.output,
+            "output_bias": self.output_bias,
+        }
+
     def probabilities(self, texts: Texts) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         *_, logits = self._forward(HashedTexts.of(texts, self.settings))

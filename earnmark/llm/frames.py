@@ -1,8 +1,10 @@
 """DataFrame steps that the corpus operators share."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from earnmark.llm.texts import Texts
 from earnmark.operators.frames import observed
 from earnmark.session import checkpoint
 
+T = TypeVar("T")
+
 # Into how many parts ``salted_join`` splits the rows of one key.
 SALTS = 4096
 
@@ -80,6 +84,36 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) ->
     Whole documents are drawn in the order of a hash, so the partitioning doesn't matter. A text
     that would fill a quarter of the sample is passed over, and a repeated row is drawn once.
     """
+    return _in_drawn_order(_draw_sample(docs, labels, rows, size).toArrow())
+
+
+def fit_to_sample(
+    fit: Callable[[Texts, np.ndarray], T], docs: DataFrame, labels: DataFrame, rows: int, size: int
+) -> T:
+    """What ``fit`` makes of the texts and labels of the ``bounded_sample``, even an empty one.
+
+    It runs in a task, so the sample stays on the executors and only the model is collected. That
+    must be plain data, such as arrays, because tasks have only copies of this package's classes.
+    """
+
+    def fit_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            sample = _in_drawn_order(pa.Table.from_batches(batches))
+            model = fit(Texts.of(sample["text"]), sample["label"].to_numpy())
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    drawn = _draw_sample(docs, labels, rows, size).repartition(1)
+    if fitted := drawn.mapInArrow(fit_in_task, "model binary").collect():
+        return pickle.loads(fitted[0].model)
+    return fit(Texts.of(pa.array([], pa.string())), np.zeros(0))
+
+
+def fold_of(folds: int) -> Column:
+    """A document's fold for held-out evaluation: the CRC-32 of its id, written as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _draw_sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFrame:
     keyed = docs.select("doc_id", document_key().alias("key"), valid_text().alias("text"))
     sizes = keyed.select("doc_id", "key", F.octet_length("text").alias("bytes"))
     drawn = (
@@ -93,15 +127,14 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) ->
     )
     drawn = drawn.slice(0, np.searchsorted(np.cumsum(drawn["bytes"].to_numpy()), size, "right"))
     if not len(drawn):
-        return pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.float64())})
+        return keyed.selectExpr("0L AS place", "text", "0D AS label").limit(0)
     chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn))
     found = keyed.join(chosen, "key").select(F.xxhash64("key").alias("place"), "text", "label")
-    return found.distinct().toArrow().sort_by("place").drop_columns("place")
+    return found.distinct()
 
 
-def fold_of(folds: int) -> Column:
-    """A document's fold for held-out evaluation: the CRC-32 of its id, written as text."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+def _in_drawn_order(sample: pa.Table) -> pa.Table:
+    return sample.sort_by("place").drop_columns("place")
 
 
 @contextmanager

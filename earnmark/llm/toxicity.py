@@ -1,11 +1,12 @@
 """Toxicity: a convolutional classifier scores each text, and its language's threshold decides."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.llm.convolution import Network, NetworkSettings
-from earnmark.llm.frames import bounded_sample, document_key, stored, text_function, valid_text
+from earnmark.llm.frames import document_key, fit_to_sample, stored, text_function, valid_text
 from earnmark.llm.texts import Texts
 from earnmark.operators.frames import broadcast_if_few
 
@@ -27,11 +28,14 @@ def train_classifier(
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Rows with a null in either teach nothing.
     Without examples of both kinds, every text gets one score, below 0.5 if none was toxic.
     """
-    sample = bounded_sample(docs, _known(labels), max_rows, max_bytes).combine_chunks()
-    pa.default_memory_pool().release_unused()
-    network = Network(settings)
-    network.fit(Texts.of(sample["text"]), sample["label"].to_numpy())
-    return network
+
+    def fit(texts: Texts, targets: np.ndarray) -> dict[str, np.ndarray]:
+        network = Network(settings)
+        network.fit(texts, targets)
+        return network.weights()
+
+    weights = fit_to_sample(fit, docs, _known(labels), max_rows, max_bytes)
+    return Network.from_weights(settings, weights)
 
 
 def score_documents(docs: DataFrame, network: Network) -> DataFrame:

@@ -5,10 +5,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from earnmark.llm import queries, toxicity
 from earnmark.llm.convolution import HashedTexts, Network, NetworkSettings
-from earnmark.llm.frames import bounded_sample
+from earnmark.llm.frames import bounded_sample, fit_to_sample
 from earnmark.llm.texts import Texts
 from tests.llm.corpus import documents, odd_rows, prose, supplied_rows
 from tests.support import bag, frame, supplied
@@ -110,3 +111,14 @@ def test_the_training_sample_is_bounded_and_independent_of_partitioning(spark):
     sample = bounded_sample(docs, labels, rows=50, size=10_000)
     assert 9_000 < len(Texts.of(sample["text"]).data) <= 10_000
     assert bounded_sample(docs.repartition(5), labels, rows=7, size=10_000) == sample[:7]
+
+
+def test_a_model_is_fitted_in_a_task_to_the_sample_in_its_order(spark):
+    def fit(texts, labels):
+        return TaskContext.get() is not None, texts.to_arrow().to_pylist(), labels.tolist()
+
+    rows, labels = labelled_corpus()
+    docs, labels = documents(spark, rows), frame(spark, "doc_id bigint, label int", labels)
+    sample = bounded_sample(docs, labels, rows=9, size=10_000).to_pydict()
+    seen = fit_to_sample(fit, docs.repartition(5), labels, rows=9, size=10_000)
+    assert seen == (True, [text.encode() for text in sample["text"]], sample["label"])
