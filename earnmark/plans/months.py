@@ -68,8 +68,10 @@ def stage_model(store: Store, name: str, calendar: Calendar | None) -> Changes:
     dated = {table: store.table(table) for table in inputs if _is_dated(table)}
     common = [basis(store, table, None) for table in inputs if table in MODELS.keys() - dated]
     months = set().union(*(table.partitions for table in dated.values()))
+    given = {}
     if is_on_calendar := CALENDAR in inputs:
-        common.append(Views(store)[SERIES_PROFILE].fingerprint)
+        given[SERIES_PROFILE] = Views(store)[SERIES_PROFILE]
+        common.append(given[SERIES_PROFILE].fingerprint)
         months = set(calendar.months())
 
     def surroundings(month: str) -> Calendar:
@@ -87,10 +89,9 @@ def stage_model(store: Store, name: str, calendar: Calendar | None) -> Changes:
     if built is not None and not stale:
         return Changes({name: store.table(name).only(unchanged)}, marks)
 
-    given = {}
     if unchanged:
         nearby = {near for month in stale for near in surroundings(month).months()}
-        given = {key: table.only(nearby).read(store.spark) for key, table in dated.items()}
+        given |= {key: table.only(nearby).read(store.spark) for key, table in dated.items()}
     if unchanged and is_on_calendar:
         # A series without readings in these months still has their days.
         series = store.read("scraper_series").select(SERIES).distinct()
