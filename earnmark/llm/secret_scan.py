@@ -124,10 +124,11 @@ def train_model(samples: DataFrame, smoothing: float = 20.0) -> SecretModel:
     return SecretModel(tuple(math.log2(random / ordinary) for random, ordinary in chances))
 
 
-def secret_spans(text: Column, model: SecretModel) -> Column:
+def secret_spans(text: Column, model: SecretModel, whole_matches: bool = False) -> Column:
     """A text's secrets as ``kind``, ``start`` and ``end``, by start and then by kind.
 
-    Spans of different kinds may overlap. A token that is only a number is never a secret.
+    Spans of different kinds may overlap. A token that is only a number is never a secret. The span
+    of an assignment is its value, or with ``whole_matches`` all from its name to its value's end.
     """
     tokens = Pattern(f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{model.min_length},}}+")
 
@@ -135,7 +136,10 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
         return token.rlike("[A-Za-z]") & (model.evidence(token) >= model.min_bits)
 
     def spans_of(text: Column) -> Column:
-        known = [_matches(text, pattern, rank) for rank, pattern in enumerate(PATTERNS.values())]
+        known = [
+            _matches(text, pattern, rank, whole=whole_matches)
+            for rank, pattern in enumerate(PATTERNS.values())
+        ]
         return F.sort_array(F.concat(*known, _matches(text, tokens, len(known), is_random)))
 
     kinds = F.lit([*PATTERNS, RANDOM])
@@ -145,13 +149,15 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: SecretModel | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``. Null and repeated ids keep their rows.
 
     Without a model, one is trained on ``labelled_samples`` of the documents.
     """
     model = model or train_model(labelled_samples(docs))
-    return docs.select("doc_id", secret_spans(F.col("text"), model).alias("spans"))
+    return docs.select("doc_id", secret_spans(F.col("text"), model, whole_matches).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame:
@@ -168,9 +174,13 @@ def redact_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFra
 
 
 def _matches(
-    text: Column, pattern: Pattern, rank: int, accept: Callable[[Column], Column] | None = None
+    text: Column,
+    pattern: Pattern,
+    rank: int,
+    accept: Callable[[Column], Column] | None = None,
+    whole: bool = False,
 ) -> Column:
-    """The spans of a pattern's accepted values, each of which ends its match.
+    """The spans of a pattern's accepted values, or of the ``whole`` matches that they end.
 
     Spark reports no positions, so they are summed from the lengths of the matches and the gaps.
     """
@@ -180,11 +190,16 @@ def _matches(
         matches = F.regexp_extract_all(text, F.lit(pattern.regex), 0) if pattern.group else values
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(values))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(
+        sizes = F.zip_with(
             values,
+            matches if whole else values,
+            lambda value, spanned: F.when(accept(value), F.length(spanned)),
+        )
+        spans = F.zip_with(
+            sizes,
             _scan(steps, lambda one, other: one + other),
-            lambda value, end: F.when(
-                accept(value), _struct(start=end - F.length(value), rank=F.lit(rank), end=end)
+            lambda size, end: F.when(
+                size.isNotNull(), _struct(start=end - size, rank=F.lit(rank), end=end)
             ),
         )
         return F.filter(spans, lambda span: span.isNotNull())

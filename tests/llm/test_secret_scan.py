@@ -26,9 +26,9 @@ def model(spark):
     return secret_scan.train_model(secret_scan.labelled_samples(docs))
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in FORMS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -91,7 +91,7 @@ def test_supplied_documents_are_scanned_without_python_or_shuffles(spark):
     assert not re.search("Python|Arrow|Exchange", plan)
     expected = []
     for doc_id, text in supplied_rows("documents", "doc_id", "text", size="sf0.01"):
-        spans = known_spans(text)
+        spans = known_spans(text, whole_matches=True)
         digest = hashlib.sha256(",".join("%s:%d:%d" % span for span in spans).encode()).hexdigest()
         expected.append((doc_id, *(sum(s[0] == form[0] for s in spans) for form in FORMS), digest))
     rows = result.collect()
@@ -99,5 +99,15 @@ def test_supplied_documents_are_scanned_without_python_or_shuffles(spark):
     assert sum(bool(row.spans) and not row.n_assign for row in rows) <= len(rows) // 200
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    rows = [(1, f"😀 token = '{HEX}' passwd=short"), (2, f"API_KEY:{ACCESS}"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = {1: "assign:2:43,hex:11:43", 2: "assign:0:24,access:8:24", 3: ""}
+    found = queries.secret_findings(spark, str(tmp_path)).select("doc_id", "base_sha256")
+    assert dict(found.collect()) == {
+        doc_id: hashlib.sha256(spans.encode()).hexdigest() for doc_id, spans in listed.items()
+    }
+
+
 def test_no_documents_give_no_findings(spark):
     assert secret_scan.find_secrets(documents(spark, [])).isEmpty()
