@@ -128,6 +128,22 @@ def test_deals_that_differ_in_their_literals_are_analysed_once(spark, monkeypatc
     assert len(templates) == 1
 
 
+def test_ladders_of_different_lengths_share_a_template(spark, monkeypatch):
+    def ladder(tiers: int) -> str:
+        branches = (f"WHEN raw_earnings < {5 * n} THEN {n}.5" for n in range(tiers))
+        return f"1 + CASE {' '.join(branches)} ELSE {100 + tiers} END"
+
+    templates, compile_template = [], Compiler.compile
+    monkeypatch.setattr(
+        Compiler, "compile", lambda *args: templates.append(args[1]) or compile_template(*args)
+    )
+    paid = {str(tiers): 22.5 if tiers > 21 else 101 + tiers for tiers in range(18, 34)}
+    book = book_of(spark, [(source, ladder(int(source))) for source in paid])
+    priced = book.with_commission(one_day(spark, paid), REPORTED)
+    assert dict(priced.select("marketing_source", "commission").collect()) == paid
+    assert len(templates) == 1
+
+
 def test_a_decimal_share_reaches_both_sides_and_the_total_on_two_days(spark, store, inbox, landing):
     terms = [(1, "blog", None, "raw_earnings*0.3 + clicks/4"), (2, "forum", None, "half of it")]
     deals = frame(spark, SCHEMAS[SQL_DEALS], [*terms, (3, "Default", None, "raw_earnings/2")])
