@@ -144,6 +144,19 @@ def test_ladders_of_different_lengths_share_a_template(spark, monkeypatch):
     assert len(templates) == 1
 
 
+def test_long_unlike_formulas_are_priced_in_separate_plans(spark, monkeypatch):
+    pages, value_of = [], SqlDealBook._value
+    monkeypatch.setattr(
+        SqlDealBook, "_value", lambda *args: pages.append(args[1]) or value_of(*args)
+    )
+    monkeypatch.setattr(sql_deals, "TOKENS_PER_PAGE", 100)
+    paid = {str(terms): 4 * terms + 0.5 for terms in (21, 22, 23)}
+    book = book_of(spark, [(source, "0.5" + " + visits" * int(source)) for source in paid])
+    priced = book.with_commission(one_day(spark, [*paid, None]), REPORTED)
+    assert bag(priced.select("marketing_source", "commission")) == bag([*paid.items(), (None, 101)])
+    assert pages == [0, 1]
+
+
 def test_a_decimal_share_reaches_both_sides_and_the_total_on_two_days(spark, store, inbox, landing):
     terms = [(1, "blog", None, "raw_earnings*0.3 + clicks/4"), (2, "forum", None, "half of it")]
     deals = frame(spark, SCHEMAS[SQL_DEALS], [*terms, (3, "Default", None, "raw_earnings/2")])
