@@ -35,3 +35,10 @@ def test_monthly_folders_are_written_and_corrected_without_a_shuffle(spark, stor
     assert bag(store.read("clean_voluum").select("date", "clicks")) == bag(
         [(date(2024, 4, 30), 1), (date(2024, 5, 1), 2), (date(2024, 5, 2), 40)]
     )
+
+
+def test_a_partitioned_table_takes_less_space_than_plain_parquet(spark, store):
+    rows = spark.range(20_000).selectExpr("'source ' || hash(id) AS name", "'all' AS part")
+    plain, packed = store.stage("plain", rows.drop("part")), store.stage("packed", rows, "part")
+    assert store.bytes_of(packed.folders) < 0.75 * store.bytes_of(plain.folders)
+    assert bag(packed.read(spark)) == bag(plain.read(spark))
