@@ -5,9 +5,11 @@ from datetime import date
 
 import pytest
 
+from earnmark.operators import copies
+from earnmark.operators.deals import DealBook
 from earnmark.plans.ingest import load_files
 from earnmark.plans.refresh import refresh
-from tests.support import bag, deliver, executed_plans, session_settings
+from tests.support import bag, deliver, executed_plans, frame, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -42,3 +44,18 @@ def test_a_partitioned_table_takes_less_space_than_plain_parquet(spark, store):
     plain, packed = store.stage("plain", rows.drop("part")), store.stage("packed", rows, "part")
     assert store.bytes_of(packed.folders) < 0.75 * store.bytes_of(plain.folders)
     assert bag(packed.read(spark)) == bag(plain.read(spark))
+
+
+def test_days_are_priced_and_spelled_out_where_they_lie(spark):
+    schema = "marketing_source string, deal string, calc_formula string, usable boolean"
+    book = DealBook(frame(spark, schema, [("1", None, "raw_earnings*3", True)]))
+    days = spark.range(0, 60, numPartitions=4).selectExpr(
+        "string(id % 5) AS marketing_source",
+        "id AS raw_earnings",
+        "1 + id % 2 AS copies",
+        "spark_partition_id() AS task",
+    )
+    rows = copies.spell_out(book.with_commission(days))
+    assert bag(rows.selectExpr("commission", "task = spark_partition_id()")) == bag(
+        (3 * n if n % 5 == 1 else n, True) for n in range(60) for _ in range(1 + n % 2)
+    )
