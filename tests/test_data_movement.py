@@ -3,13 +3,27 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from earnmark.operators import copies
+from earnmark.datasets import MANUAL
+from earnmark.operators import copies, frames
 from earnmark.operators.deals import DealBook
+from earnmark.plans import ranges
 from earnmark.plans.ingest import load_files
 from earnmark.plans.refresh import refresh
-from tests.support import bag, deliver, executed_plans, frame, session_settings
+from earnmark.queries.inputs import open_copy
+from earnmark.sources.tables import Table
+from tests.support import (
+    arrow_table,
+    bag,
+    deliver,
+    executed_plans,
+    frame,
+    log_of,
+    session_settings,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -59,3 +73,29 @@ def test_days_are_priced_and_spelled_out_where_they_lie(spark):
     assert bag(rows.selectExpr("commission", "task = spark_partition_id()")) == bag(
         (3 * n if n % 5 == 1 else n, True) for n in range(60) for _ in range(1 + n % 2)
     )
+
+
+def store_with_a_long_log(spark, tmp_path, monkeypatch):
+    """Loads 2 to 9 count, and are too many for one broadcast. Each has a made-up unreadable row."""
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 1)
+    monkeypatch.setattr(frames, "MEASURED_BYTES", 350)
+    monkeypatch.setattr(ranges, "RANGE_BYTES", 250)
+    log = log_of(*(f"manual/{n % 8}.csv" for n in range(9)))
+    store = open_copy(spark, write_tables(tmp_path / "tables", file_load_log=log))
+    (folder := tmp_path / "loads").mkdir()
+    for n in range(1, 11):
+        rows = [("2024-03-08", "s", "x", earnings, "1", "1", n) for earnings in (str(n), "?")]
+        pq.write_table(arrow_table(MANUAL.schema, rows), folder / f"{n}.parquet")
+    store.commit({MANUAL.table: Table(MANUAL.schema, [f"file:{folder}"])})
+    return store
+
+
+@pytest.mark.parametrize("max_reads, shuffled", [(3, [False, False]), (0, [True])])
+def test_a_long_log_is_joined_range_by_range(spark, tmp_path, monkeypatch, max_reads, shuffled):
+    store = store_with_a_long_log(spark, tmp_path, monkeypatch)
+    monkeypatch.setattr(ranges, "MAX_READS", max_reads)
+    with executed_plans(spark) as plans:
+        assert refresh(store, ["clean_manual"], by_month=True).rejected_rows == {"manual": 8}
+    assert ["SortMergeJoin" in plan for plan in writes_of("clean_manual", plans)] == shuffled
+    rows = store.read("clean_manual").select("file_id", "raw_earnings")
+    assert bag(rows) == bag((n, n) for n in range(2, 10))
