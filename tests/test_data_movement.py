@@ -9,10 +9,12 @@ import pytest
 from earnmark.datasets import MANUAL
 from earnmark.operators import copies, frames
 from earnmark.operators.deals import DealBook
+from earnmark.operators.reconcile import reconcile_repeated
 from earnmark.plans import ranges
 from earnmark.plans.ingest import load_files
 from earnmark.plans.refresh import refresh
 from earnmark.queries.inputs import open_copy
+from earnmark.session import checkpoint
 from earnmark.sources.tables import Table
 from tests.support import (
     arrow_table,
@@ -99,3 +101,15 @@ def test_a_long_log_is_joined_range_by_range(spark, tmp_path, monkeypatch, max_r
     assert ["SortMergeJoin" in plan for plan in writes_of("clean_manual", plans)] == shuffled
     rows = store.read("clean_manual").select("file_id", "raw_earnings")
     assert bag(rows) == bag((n, n) for n in range(2, 10))
+
+
+def test_the_reported_side_is_shuffled_once_for_the_total(spark, capsys):
+    reported, scraped = (
+        checkpoint(frame(spark, "key string, commission bigint", rows))
+        for rows in ([("a", 1), ("b", 2), (None, 3)], [("a", 10), ("a", 20), (None, 30)])
+    )
+    total = reconcile_repeated(reported, scraped, ["key"])
+    unpaired = [("b", 2, None, 2), (None, 3, None, 3), (None, None, 30, 30)]
+    assert bag(total.collect()) == bag([("a", 1, 10, 11), ("a", 1, 20, 21), *unpaired])
+    total.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
