@@ -8,6 +8,7 @@ versions that began or ceased to count, and rewrites only the folders that hold
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -15,16 +16,25 @@ from earnmark import datasets
 from earnmark.datasets import LOAD_LOG, Dataset
 from earnmark.operators import monthly, reported, scraped
 from earnmark.operators.calendar import Calendar, stretches
+from earnmark.operators.cleanse import clean_rows
 from earnmark.operators.copies import spell_out
-from earnmark.operators.frames import aggregate, join_with_nulls, observed, stack, with_columns
-from earnmark.operators.gap_fill import fill_gaps
+from earnmark.operators.frames import (
+    aggregate,
+    broadcast_lookup,
+    join_with_nulls,
+    observed,
+    stack,
+    with_columns,
+)
+from earnmark.operators.gap_fill import fill_gaps, profile_series
 from earnmark.operators.mappings import counted_clicks
 from earnmark.operators.reported import SOURCE_DAY
-from earnmark.operators.versions import FILE, current_versions, log_before, rows_of_versions
+from earnmark.operators.versions import FILE, current_versions, log_before
 from earnmark.plans.ingest import bookmark, rows_after
 from earnmark.plans.models import CALENDAR, Views, basis_mark
 from earnmark.plans.partitions import BY_MONTH, PartitionedTable, in_partitions, stage_summaries
-from earnmark.session import checkpoint, scratch_space
+from earnmark.plans.ranges import by_version_ranges
+from earnmark.session import OPEN_WRITERS, checkpoint, scratch_space
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Table
 
@@ -127,9 +137,8 @@ def apply_loads(
         if resumes and built["table"] == basis["table"]:
             table = _updated(model, views, rows, loads, found["first_changed"], built["last_day"])
         else:
-            rows = rows_of_versions(rows, _counting(loads)) if resumes else rows
-            rows = model.finish(rows, views)
-            table = PartitionedTable(store, model.name, model.layout).stage(rows)
+            rows = _still_counting(rows, loads) if resumes else rows
+            table = _table_of(model, views).stage(model.finish(rows, views))
         tables = {model.summaries: summaries, model.ledger: ledger, model.name: table}
         store.commit(tables, {**marks, basis_mark(model.summaries): basis})
         return store.read(model.name)
@@ -150,6 +159,18 @@ def _counting(loads: DataFrame) -> DataFrame:
     return loads.where("counts").selectExpr("id", *FILE, "loaded_at")
 
 
+def _still_counting(summaries: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every summarised load is in the ledger, where the withdrawn ones are the fewer."""
+    withdrawn = loads.where("NOT counts").selectExpr("id AS file_id")
+    return summaries.join(broadcast_lookup(withdrawn), "file_id", "anti")
+
+
+def _table_of(model: IncrementalModel, views: Views) -> PartitionedTable:
+    is_short = views.calendar is not None and len(views.calendar.months()) < OPEN_WRITERS
+    in_place = is_short and model.layout == BY_MONTH
+    return PartitionedTable(views.source, model.name, model.layout, in_place)
+
+
 def _read_mark(model: IncrementalModel, feed: Dataset) -> str:
     return f"read:{model.name}:{feed.name}"
 
@@ -165,12 +186,18 @@ def _summaries(
     """The summaries, with those of the new loads added."""
     if resumes and first_new is None:
         return store.table(model.summaries)
-    new_rows = {}
-    for feed in model.feeds if resumes else ():
-        recent = rows_after(store, feed, store.mark(_read_mark(model, feed)), first_new)
-        new_rows[feed.table] = rows_of_versions(recent, loads.where("is_new"))
-    fresh = model.summarise(Views(store, current_files=_counting(loads), **new_rows))
-    added, _ = stage_summaries(store, model.summaries, fresh, model.layout)
+    raw = {}
+    for feed in model.feeds:
+        read = store.mark(_read_mark(model, feed))
+        raw[feed] = rows_after(store, feed, read, first_new) if resumes else store.read(feed.table)
+
+    def summarised(ids: str, entries: DataFrame) -> Table:
+        clean = {feed.clean_table: clean_rows(raw[feed].where(ids), entries, feed) for feed in raw}
+        fresh = model.summarise(Views(store, current_files=_counting(loads), **clean))
+        return stage_summaries(store, model.summaries, fresh, model.layout)[0]
+
+    new = _counting(loads.where("is_new"))
+    added = reduce(Table.plus, by_version_ranges(summarised, new, raw.values()))
     return store.table(model.summaries).plus(added) if resumes else added
 
 
@@ -183,13 +210,13 @@ def _updated(
     last_day: str | None,
 ) -> Table:
     store = views.source
-    table = PartitionedTable(store, model.name, model.layout)
-    changed_loads = loads.where("has_changed").selectExpr("id AS file_id", "counts")
+    table = _table_of(model, views)
+    changed = broadcast_lookup(loads.where("has_changed").selectExpr("id AS file_id", "counts"))
     with scratch_space(store.spark) as scratch:
         update = Update(
             views,
-            summaries=rows_of_versions(summaries, _counting(loads)),
-            changed=_from_id(summaries, first_changed).join(changed_loads, "file_id"),
+            summaries=_still_counting(summaries, loads),
+            changed=_from_id(summaries, first_changed).join(changed, "file_id"),
             stored=store.read(model.name),
             last_day=last_day and date.fromisoformat(last_day),
             scratch=scratch,
@@ -223,18 +250,19 @@ class _OnCalendar(IncrementalModel):
             f"explode({around}) AS date", *_SOURCE
         )
         days = stack([all_days, near_changes]).select(SOURCE_DAY).distinct()
-        return join_with_nulls(days, sources, _SOURCE).select(*SOURCE_DAY, "exists")
+        days = join_with_nulls(days, broadcast_lookup(sources), _SOURCE)
+        return days.select(*SOURCE_DAY, "exists")
 
     def recomputed(self, update: Update, touched: DataFrame, partitions: list[str]) -> DataFrame:
         """Each stretch of touched days is laid on a short calendar of its own."""
         calendar = update.views[CALENDAR]
         wanted = touched.where(f"exists AND {calendar.covers()}")
-        sources = wanted.select(_SOURCE).distinct()
+        sources = checkpoint(wanted.select(_SOURCE).distinct(), update.scratch)
         parts = [update.stored.limit(0)]
         for stretch in stretches(row.date for row in wanted.select("date").distinct().collect()):
             days = stretch.widened(2).within(calendar)
             nearby = update.summaries.where(days.covers())
-            nearby = join_with_nulls(nearby, sources, _SOURCE, "semi")
+            nearby = join_with_nulls(nearby, broadcast_lookup(sources), _SOURCE, "semi")
             rows = _scraped_commission(stack([nearby, sources]), update.views, days)
             parts.append(rows.where(stretch.covers()))
         return join_with_nulls(stack(parts), wanted.select(SOURCE_DAY), SOURCE_DAY, "semi")
@@ -282,7 +310,9 @@ def _readings_and_clicks(views: Views) -> DataFrame:
 
 
 def _scraped_commission(rows: DataFrame, views: Views, days: Calendar | None = None) -> DataFrame:
-    deltas = scraped.daily_deltas(fill_gaps(rows.where("copies IS NULL"), days or views[CALENDAR]))
+    readings = rows.where("copies IS NULL")
+    crowded = profile_series(with_columns(readings, readings="1")).crowded
+    deltas = scraped.daily_deltas(fill_gaps(readings, days or views[CALENDAR], crowded))
     clicks = rows.where("copies IS NOT NULL").selectExpr(*SOURCE_DAY, "clicks", "copies")
     return spell_out(scraped.counted_commission(deltas, clicks, views["deal_book"]))
 

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from earnmark.datasets import MANUAL
-from earnmark.operators import copies, frames
+from earnmark.operators import copies, frames, gap_fill
+from earnmark.operators.calendar import Calendar
 from earnmark.operators.deals import DealBook
 from earnmark.operators.reconcile import reconcile_repeated
-from earnmark.plans import ranges
+from earnmark.plans import incremental, ranges
 from earnmark.plans.ingest import load_files
 from earnmark.plans.refresh import refresh
 from earnmark.queries.inputs import open_copy
@@ -113,3 +114,18 @@ def test_the_reported_side_is_shuffled_once_for_the_total(spark, capsys):
     assert bag(total.collect()) == bag([("a", 1, 10, 11), ("a", 1, 20, 21), *unpaired])
     total.explain()
     assert "ReusedExchange" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("readings_per_task, is_cut", [(2, False), (1, True)])
+def test_an_upsert_cuts_only_crowded_series_into_segments(
+    spark, store, inbox, landing, monkeypatch, readings_per_task, is_cut
+):
+    monkeypatch.setattr(gap_fill, "READINGS_PER_TASK", readings_per_task)
+    deliver(inbox, {"scrapers/a.csv": "h\n2024-05-01,s,x,,10,1\n2024-05-03,s,x,,31,1\n"})
+    load_files(store, landing)
+    model, calendar = incremental.SCRAPED_COMMISSION, Calendar(date(2024, 5, 1), date(2024, 5, 3))
+    with executed_plans(spark) as plans:
+        rows = incremental.apply_loads(store, model, calendar)
+    (plan,) = writes_of(model.name, plans)
+    assert ("LOG1P" in plan.upper()) == is_cut
+    assert bag(rows.selectExpr("day(date)", "commission")) == bag([(1, 0), (2, 10), (3, 11)])
