@@ -129,3 +129,15 @@ def test_an_upsert_cuts_only_crowded_series_into_segments(
     (plan,) = writes_of(model.name, plans)
     assert ("LOG1P" in plan.upper()) == is_cut
     assert bag(rows.selectExpr("day(date)", "commission")) == bag([(1, 0), (2, 10), (3, 11)])
+
+
+@pytest.mark.parametrize(
+    "table, column, values",
+    [("clean_manual", "raw_earnings", range(2, 10)), ("monthly_manual", "amount", [44])],
+)
+def test_a_single_build_joins_by_ranges_too(spark, tmp_path, monkeypatch, table, column, values):
+    store = store_with_a_long_log(spark, tmp_path, monkeypatch)
+    with executed_plans(spark) as plans:
+        assert refresh(store, [table]).rejected_rows == {"manual": 8}
+    assert not any("SortMergeJoin" in plan for plan in writes_of(table, plans))
+    assert bag(store.read(table).select(column)) == bag([value] for value in values)
