@@ -119,8 +119,8 @@ def _place_in_steps(state: DataFrame, capacity: int) -> Iterator[DataFrame]:
 def _in_ranges(state: DataFrame, rows_by_size: np.ndarray) -> DataFrame:
     """Add the ``salt`` that tells apart the ranges of one size."""
     salts = rows_by_size // max(RANGE_ROWS, rows_by_size.sum() // MAX_RANGES) + 1
-    listed = ", ".join(map(str, salts))
-    return state.selectExpr("*", f"pmod(hash(id), array({listed})[size]) AS salt")
+    ranges_of_size = F.lit(salts.astype(np.int32))[F.col("size")]
+    return state.withColumn("salt", F.pmod(F.hash("id"), ranges_of_size))
 
 
 def _depths(counts: pa.Table, largest: int) -> pa.Table:

@@ -11,6 +11,7 @@ import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -115,8 +116,10 @@ def train_model(samples: DataFrame, smoothing: float = 20.0) -> SecretModel:
     Samples with a null are skipped, as are characters outside the alphabet.
     """
     value = F.regexp_replace("value", f"[^{ALPHABET}]", "").alias("value")
-    usable = samples.select("is_random", value).dropna().where("length(value) > 1")
-    pairs = usable.select("is_random", F.explode(_transitions(F.col("value"))).alias("pair"))
+    usable = samples.where("is_random IS NOT NULL").select("is_random", value)
+    # A filter on the value would get its own copy of the expression that makes the value.
+    transitions = F.when(F.length("value") > 1, _transitions(F.col("value")))
+    pairs = usable.select("is_random", F.explode(transitions).alias("pair"))
     counts = {False: Counter(), True: Counter()}
     for is_random, pair, count in pairs.groupBy("is_random", "pair").count().collect():
         counts[is_random][ALPHABET[pair // len(ALPHABET)], ALPHABET[pair % len(ALPHABET)]] = count
@@ -186,14 +189,14 @@ def _matches(
     """
     accept = accept or (lambda value: F.length(value) >= pattern.min_length)
 
-    def located(values: Column) -> Column:
+    def located(values: Column, accepted: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern.regex), 0) if pattern.group else values
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(values))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         sizes = F.zip_with(
-            values,
+            accepted,
             matches if whole else values,
-            lambda value, spanned: F.when(accept(value), F.length(spanned)),
+            lambda is_accepted, spanned: F.when(is_accepted, F.length(spanned)),
         )
         spans = F.zip_with(
             sizes,
@@ -204,9 +207,13 @@ def _matches(
         )
         return F.filter(spans, lambda span: span.isNotNull())
 
+    def spans_of(values: Column, accepted: Column) -> Column:
+        has_any = F.array_contains(accepted, True)
+        return F.when(has_any, located(values, accepted)).otherwise(F.array())
+
     return _let(
         F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group),
-        lambda values: F.when(F.exists(values, accept), located(values)).otherwise(F.array()),
+        lambda values: _let(F.transform(values, accept), partial(spans_of, values)),
     )
 
 
@@ -275,18 +282,23 @@ def _chances(counts: Counter, smoothing: float) -> list[float]:
 
 def _identifier() -> Column:
     """Three of the ``words`` as one name or path, sometimes with numbers, chosen by ``seed``."""
-    parts = [_pick(F.col("words"), place) for place in range(3)]
-    parts[1] = F.concat_ws("", parts[1], F.when(_draw(6, 8) == 0, _draw(7, 100).cast("string")))
-    capitals = [F.initcap(part) for part in parts]
+
+    def styled(drawn: Column) -> Column:
+        *parts, number = (drawn[place] for place in range(4))
+        capitals = [F.initcap(part) for part in parts]
+        styles = [
+            *(F.concat_ws(separator, drawn) for separator in ("", "_", "-", "/")),
+            F.concat_ws("", parts[0], *capitals[1:], number),
+            F.concat_ws("", *capitals, number),
+            F.upper(F.concat_ws("_", drawn)),
+            F.upper(F.concat(*parts)),
+        ]
+        return F.array(*styles)[_draw(5, len(styles))]
+
+    words = [_pick(F.col("words"), place) for place in range(3)]
+    words[1] = F.concat_ws("", words[1], F.when(_draw(6, 8) == 0, _draw(7, 100).cast("string")))
     number = F.when(_draw(3, 5) == 0, _draw(4, 2100).cast("string"))
-    styles = F.array(
-        *(F.concat_ws(separator, *parts, number) for separator in ("", "_", "-", "/")),
-        F.concat_ws("", parts[0], *capitals[1:], number),
-        F.concat_ws("", *capitals, number),
-        F.upper(F.concat_ws("_", *parts, number)),
-        F.upper(F.concat(*parts)),
-    )
-    return _pick(styles, 5)
+    return _let(F.array(*words, number), styled)
 
 
 def _random_key(length: int = 24) -> Column:

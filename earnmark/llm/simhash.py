@@ -60,14 +60,7 @@ def group_near_duplicates(
     any other. ``component_id`` is the least id that links reach, and ``keeper`` is the key of that
     document. Null and repeated ids keep their rows; a group of only null ids has a null id.
     """
-    hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    rows = stored(docs.select("doc_id", document_key().alias("key"), hashed))
-    first = F.min(F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "key")).alias("first")
-    distinct = stored(rows.groupBy("fingerprint").agg(first))
-    links = spanning_links(distinct.select("fingerprint"), radius, shard_size)
-    labels = components(distinct.selectExpr("fingerprint AS name"), links)
-    labelled = stored(distinct.join(labels.withColumnRenamed("name", "fingerprint"), "fingerprint"))
-    leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
+    rows, labelled, leaders = _find_groups(docs, shingle_words, radius, shard_size)
     led = salted_join(labelled.drop("first"), leaders, "component", ["fingerprint"])
     return salted_join(rows, led, "fingerprint", ["key"]).selectExpr(
         "doc_id", "key", "fingerprint", "leader.doc_id AS component_id", "leader.key AS keeper"
@@ -78,9 +71,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """One row of ``docs`` from each group: that with the least id, and once if it is repeated."""
-    groups = group_near_duplicates(docs, shingle_words, radius)
+    *_, leaders = _find_groups(docs, shingle_words, radius, SHARD_SIZE)
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(groups.where("key = keeper").select("key"), "key", "left_semi")
+    kept = keyed.join(leaders.select("leader.key"), "key", "left_semi")
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("place", place).where("place = 1").select("row.*")
 
@@ -112,6 +105,21 @@ def block_masks(count: int, radius: int, bucket_size: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _find_groups(
+    docs: DataFrame, shingle_words: int, radius: int, shard_size: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``fingerprint``, each fingerprint's ``component``, and its ``leader``."""
+    hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    rows = stored(docs.select("doc_id", document_key().alias("key"), hashed))
+    first = F.min(F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "key")).alias("first")
+    distinct = stored(rows.groupBy("fingerprint").agg(first))
+    links = spanning_links(distinct.select("fingerprint"), radius, shard_size)
+    labels = components(distinct.selectExpr("fingerprint AS name"), links)
+    labelled = stored(distinct.join(labels.withColumnRenamed("name", "fingerprint"), "fingerprint"))
+    leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
+    return rows, labelled, leaders
+
+
 def _shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """The ``nodes`` of each ``shard`` of each ``bucket`` that holds two fingerprints or more."""
     masks = block_masks(fingerprints.count(), radius, max(shard_size // 16, 1))
