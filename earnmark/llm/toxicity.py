@@ -1,12 +1,16 @@
 """Toxicity: a convolutional classifier scores each text, and its language's threshold decides."""
 
+from collections.abc import Callable
+from functools import cached_property, partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.llm.convolution import Network, NetworkSettings
-from earnmark.llm.frames import document_key, fit_to_sample, stored, text_function, valid_text
+from earnmark.llm.frames import document_key, fit_and_store, fit_to_sample, stored
+from earnmark.llm.frames import text_function, valid_text
 from earnmark.llm.texts import Texts
 from earnmark.operators.frames import broadcast_if_few
 
@@ -15,12 +19,30 @@ DEFAULT_THRESHOLD = 0.5
 # Thresholds are multiples of 1 / THRESHOLD_STEPS.
 THRESHOLD_STEPS = 100
 
+TRAINING_ROWS = 12_000
+TRAINING_BYTES = 32 << 20
+
+
+class StoredNetwork:
+    """A network whose weights lie in shared storage. Each task that scores reads them once."""
+
+    def __init__(self, settings: NetworkSettings, load: Callable[[], dict[str, np.ndarray]]):
+        self._settings, self._load = settings, load
+
+    def probabilities(self, texts: Texts) -> np.ndarray:
+        """The probability of label 1 for each whole text."""
+        return self._network.probabilities(texts)
+
+    @cached_property
+    def _network(self) -> Network:
+        return Network.from_weights(self._settings, self._load())
+
 
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 12_000,
-    max_bytes: int = 32 << 20,
+    max_rows: int = TRAINING_ROWS,
+    max_bytes: int = TRAINING_BYTES,
     settings: NetworkSettings = NetworkSettings(),
 ) -> Network:
     """Fit the network to at most ``max_rows`` labelled documents of ``max_bytes`` together.
@@ -28,17 +50,23 @@ def train_classifier(
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Rows with a null in either teach nothing.
     Without examples of both kinds, every text gets one score, below 0.5 if none was toxic.
     """
+    weights = fit_to_sample(partial(_fit, settings), docs, _known(labels), max_rows, max_bytes)
+    return Network.from_weights(settings, weights)
 
-    def fit(texts: Texts, targets: np.ndarray) -> dict[str, np.ndarray]:
-        network = Network(settings)
-        network.fit(texts, targets)
-        return network.weights()
 
-    weights = fit_to_sample(fit, docs, _known(labels), max_rows, max_bytes)
-    return Network.from_weights(settings, weights)
+def train_stored_classifier(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = TRAINING_ROWS,
+    max_bytes: int = TRAINING_BYTES,
+    settings: NetworkSettings = NetworkSettings(),
+) -> StoredNetwork:
+    """Like ``train_classifier``, but the weights stay in shared storage, for this session only."""
+    load = fit_and_store(partial(_fit, settings), docs, _known(labels), max_rows, max_bytes)
+    return StoredNetwork(settings, load)
 
 
-def score_documents(docs: DataFrame, network: Network) -> DataFrame:
+def score_documents(docs: DataFrame, network: Network | StoredNetwork) -> DataFrame:
     """The ``doc_id``, ``key``, ``lang`` and ``score`` of each row. Only the text is scored."""
     score = text_function(lambda texts: pa.array(network.probabilities(texts)), "double")
     return docs.select(
@@ -70,24 +98,32 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, caution: float =
 
 
 def judge_documents(
-    docs: DataFrame, labels: DataFrame, network: Network | None = None
+    docs: DataFrame, labels: DataFrame, network: Network | StoredNetwork | None = None
 ) -> DataFrame:
     """Each row of ``score_documents`` with its ``threshold`` and whether it is ``rejected``.
 
     The network is trained from ``labels`` unless one is given. A score at the threshold rejects.
     A null or unlabelled language has the threshold 0.5. Null and repeated ids keep their rows.
     """
-    scores = stored(score_documents(docs, network or train_classifier(docs, labels)))
+    scores = stored(score_documents(docs, network or train_stored_classifier(docs, labels)))
     thresholds = broadcast_if_few(stored(calibrate_thresholds(scores, labels)))
     judged = scores.join(thresholds, "lang", "left").fillna({"threshold": DEFAULT_THRESHOLD})
     return judged.select(*scores.columns, "threshold", F.expr("score >= threshold AS rejected"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, network: Network | None = None) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, network: Network | StoredNetwork | None = None
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_documents`` doesn't reject."""
     rejected = judge_documents(docs, labels, network).where("rejected").select("key")
     return docs.join(rejected, document_key() == rejected["key"], "left_anti")
 
 
+def _fit(settings: NetworkSettings, texts: Texts, targets: np.ndarray) -> dict[str, np.ndarray]:
+    network = Network(settings)
+    network.fit(texts, targets)
+    return network.weights()
+
+
 def _known(labels: DataFrame) -> DataFrame:
     return labels.selectExpr("doc_id", "double(toxic) AS label").dropna()

@@ -1,13 +1,14 @@
 """The convolutional classifier: its arithmetic, held-out accuracy, thresholds and odd rows."""
 
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from earnmark.llm import queries, toxicity
+from earnmark.llm import frames, queries, toxicity
 from earnmark.llm.convolution import HashedTexts, Network, NetworkSettings
 from earnmark.llm.frames import bounded_sample, fit_to_sample
 from earnmark.llm.texts import Texts
@@ -122,3 +123,23 @@ def test_a_model_is_fitted_in_a_task_to_the_sample_in_its_order(spark):
     sample = bounded_sample(docs, labels, rows=9, size=10_000).to_pydict()
     seen = fit_to_sample(fit, docs.repartition(5), labels, rows=9, size=10_000)
     assert seen == (True, [text.encode() for text in sample["text"]], sample["label"])
+
+
+def test_tasks_read_the_trained_weights_instead_of_being_sent_them(spark, monkeypatch):
+    rows, labels = labelled_corpus()
+    docs, labels = documents(spark, rows), frame(spark, LABELS, labels)
+    network = toxicity.train_classifier(docs, labels)
+    expected = bag(toxicity.judge_documents(docs, labels, network).drop("key"))
+    broadcast = Mock(wraps=spark.sparkContext.broadcast)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    assert bag(toxicity.judge_documents(docs, labels).drop("key")) == expected
+    assert broadcast.call_count == 0
+
+
+def test_a_model_in_storage_that_only_spark_reads_still_reaches_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(frames, "open_file_system", Mock(side_effect=OSError("no access")))
+    rows, labels = labelled_corpus()
+    docs = documents(spark, rows)
+    network = toxicity.train_stored_classifier(docs, frame(spark, LABELS, labels))
+    scores = toxicity.score_documents(docs, network)
+    assert bag(scores.selectExpr("doc_id", "int(score >= 0.5)")) == bag(labels)
