@@ -9,6 +9,8 @@ Tasks sort their pieces by anchor and cut them into shards. A shard's suffix arr
 prefixes give its groups of equal windows, and shards that share an anchor are merged by binary
 search. The pieces of an anchor too common for a few shards are dealt again by longer anchors, in
 the end by the whole window, so no task ever holds an unbounded group.
+
+Windows of whole words are found in the same way, with a hash of each word in the place of a byte.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from earnmark.llm.arrays import SpanHasher, changes, merged_spans, offsets_of, owners, true_runs
 from earnmark.llm.frames import document_key, partitions_for, stored, stored_with
@@ -35,11 +37,16 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """The ``length`` of a repeat in bytes, and two bounds on memory that don't change results."""
+    """The ``length`` of a repeat, and two bounds on memory that don't change results.
+
+    The length is in bytes, or else ``in_words``. Words are what lies between ASCII white space;
+    their case counts, and the kind and amount of space between them doesn't.
+    """
 
     length: int = 400
     shard_bytes: int = 1 << 18
     pieces_per_anchor: int = 1024
+    in_words: bool = False
 
     @property
     def anchor_lengths(self) -> list[int]:
@@ -47,27 +54,43 @@ class RepeatSettings:
         return sorted({max(self.length // 8, 1), self.length - self.length // 12, self.length})
 
 
-def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+# Passages of over 50 words, however few bytes they take.
+WORD_PASSAGES = RepeatSettings(length=51, shard_bytes=1 << 20, in_words=True)
+
+
+def remove_repeats(
+    docs: DataFrame,
+    settings: RepeatSettings = RepeatSettings(),
+    report: RepeatSettings | None = None,
+) -> DataFrame:
     """Remove each UTF-8 byte that lies in a window which also starts anywhere else.
 
     All occurrences go, also overlapping ones and those within one document, and no window crosses
     documents. Returns each row's ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (byte
     offsets, end exclusive) and the ``kept`` bytes, which a cut may leave with half a character.
     Null and repeated ids keep their rows, and repeated rows are copies of each other.
+
+    With ``report``, the repeats by those settings are found in the input too. Their maximal spans
+    of bytes are returned as ``reported``, and have no effect on what is removed.
     """
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("content")
     texts = docs.select(F.col("doc_id").cast("bigint"), document_key().alias("key"), content)
     once = texts.select("key", "content", F.lit(1).cast("bigint").alias("copies"))
     spans = _repeated_spans(once, settings, settings.anchor_lengths)
-    marked = texts.join(spans.hint("shuffle_hash"), "key", "left").drop("key")
-    return marked.mapInArrow(_cut_out, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
+    marked = texts.join(spans.hint("shuffle_hash"), "key", "left")
+    schema = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"
+    if report:
+        reported = _repeated_spans(once, report, report.anchor_lengths).toDF("key", "reported")
+        marked = marked.join(reported.hint("shuffle_hash"), "key", "left")
+        schema += f", reported {_SPANS}"
+    return marked.drop("key").mapInArrow(_cut_out, schema)
 
 
 def _repeated_spans(texts: DataFrame, settings: RepeatSettings, levels: Sequence[int]) -> DataFrame:
     """The repeated ``spans`` per ``key``, of texts whose ``content`` stands for some ``copies``."""
     occurrences = stored(
         texts.mapInArrow(
-            partial(_list_pieces, settings.length, levels[0]),
+            partial(_list_pieces, settings, levels[0]),
             "key binary, start int, size int, anchor long, piece binary, copies long, hits long",
         )
     )
@@ -121,17 +144,38 @@ def _distinct_pieces(
     return stored_with(pieces, bytes="sum(length(content))", crowded="count_if(crowded)")
 
 
+class _Symbols:
+    """Texts in the unit that windows count: their bytes, or a 64-bit hash of each word."""
+
+    def __init__(self, texts: Texts, in_words: bool):
+        self.data, self.offsets = texts.data, texts.offsets
+        self._words = texts.split_at_spaces() if in_words else None
+        if self._words:
+            vocabulary, ids = self._words.numbered()
+            hashes = map(xxh3_64_intdigest, vocabulary.to_arrow().to_numpy(zero_copy_only=False))
+            self.data, self.offsets = np.fromiter(hashes, np.uint64)[ids], self._words.offsets
+
+    def in_bytes(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where spans of symbols lie in the data of the texts."""
+        if not self._words:
+            return starts, ends
+        places, offsets = self._words.starts, self._words.tokens.offsets
+        return places[starts], places[ends - 1] + offsets[ends] - offsets[ends - 1]
+
+
 def _list_pieces(
-    length: int, anchor_length: int, batches: Iterable[pa.RecordBatch]
+    settings: RepeatSettings, anchor_length: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Where each piece lies, its 128-bit digest, and the ``hits`` of its anchor that it holds."""
     for batch in batches:
         for rows, texts in Texts.of(batch["content"]).batches():
-            blocks = range(0, len(texts.data) - length + 1, 1 << _BLOCK_BITS)
-            runs = [_anchor_runs(texts, first, length, anchor_length) for first in blocks]
+            symbols, length = _Symbols(texts, settings.in_words), settings.length
+            blocks = range(0, len(symbols.data) - length + 1, 1 << _BLOCK_BITS)
+            runs = [_anchor_runs(symbols, first, length, anchor_length) for first in blocks]
             if not runs:
                 continue
             starts, ends, anchors, hits = map(np.concatenate, zip(*runs))
+            starts, ends = symbols.in_bytes(starts, ends)
             owner = np.searchsorted(texts.offsets, starts, "right") - 1
             copies = batch["copies"][rows].to_numpy()[owner]
             content, spans = texts.data.data, zip(starts.tolist(), ends.tolist())
@@ -148,7 +192,7 @@ def _list_pieces(
             )
 
 
-def _anchor_runs(texts: Texts, first: int, length: int, anchor_length: int) -> tuple:
+def _anchor_runs(texts: _Symbols, first: int, length: int, anchor_length: int) -> tuple:
     """The start, end, anchor and anchor hits of the pieces in one block of windows."""
     data = texts.data[first : first + (1 << _BLOCK_BITS) + length - 1]
     hashes = SpanHasher(data)(slice(None, -anchor_length), slice(anchor_length, None))
@@ -183,14 +227,15 @@ def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 class _Shard:
     """Pieces in the order of their anchors, with their groups of equal windows."""
 
-    def __init__(self, pieces: pa.Table, length: int):
+    def __init__(self, pieces: pa.Table, length: int, in_words: bool):
         self.pieces, self.length = pieces, length
         self.texts = Texts.of(pieces["content"])
         self.anchors = pieces["anchor"].to_numpy()
-        order = suffix_array(self.texts.data)
-        groups = np.cumsum(common_prefixes(self.texts.data, order, length) < length, dtype=np.int32)
-        owner = owners(self.texts.offsets).astype(np.int32)[order]
-        whole = np.flatnonzero(order + length <= self.texts.offsets[1:][owner])
+        self.symbols = symbols = _Symbols(self.texts, in_words)
+        order = suffix_array(symbols.data)
+        groups = np.cumsum(common_prefixes(symbols.data, order, length) < length, dtype=np.int32)
+        owner = owners(symbols.offsets).astype(np.int32)[order]
+        whole = np.flatnonzero(order + length <= symbols.offsets[1:][owner])
         self.starts, self.groups, self.owner = order[whole], groups[whole], owner[whole]
         self.is_repeated = np.bincount(self.groups, pieces["copies"].to_numpy()[self.owner]) > 1
 
@@ -199,20 +244,21 @@ class _Shard:
         starts, groups = self._distinct_windows(anchor)
         other_starts, other_groups = other._distinct_windows(anchor)
         here, there = equal_windows(
-            self.texts.data, starts, other.texts.data, other_starts, self.length
+            self.symbols.data, starts, other.symbols.data, other_starts, self.length
         )
         self.is_repeated[groups[here]] = other.is_repeated[other_groups[there]] = True
 
     def repeated_spans(self) -> pa.RecordBatch:
         """The bytes that repeated windows cover in each piece that has any."""
-        is_start = np.zeros(len(self.texts.data) + len(self.texts), bool)
+        is_start = np.zeros(len(self.symbols.data) + len(self.texts), bool)
         # Leaving a gap after each piece keeps the runs of neighbouring pieces apart.
         is_start[(self.starts + self.owner)[self.is_repeated[self.groups]]] = True
-        origins = self.texts.offsets + np.arange(len(self.texts) + 1)
+        origins = self.symbols.offsets + np.arange(len(self.texts) + 1)
         starts, stops = true_runs(is_start)
         owner = np.searchsorted(origins, starts, "right") - 1
         rows, counts = np.unique(owner, return_counts=True)
-        starts, ends = starts - origins[owner], stops - origins[owner] + self.length - 1
+        bounds = self.symbols.in_bytes(starts - owner, stops - owner + self.length - 1)
+        starts, ends = (bound - self.texts.offsets[owner] for bound in bounds)
         keys = self.pieces["key"].combine_chunks().take(rows)
         return pa.record_batch({"key": keys, "spans": _span_lists(starts, ends, counts)})
 
@@ -228,7 +274,7 @@ def _search_shards(
     """A shard stays open while its last anchor goes on in the shards that follow."""
     held: list[_Shard] = []
     for pieces in _cut_into_shards(batches, settings.shard_bytes):
-        shard = _Shard(pieces, settings.length)
+        shard = _Shard(pieces, settings.length, settings.in_words)
         while held and held[0].anchors[-1] != shard.anchors[0]:
             yield held.pop(0).repeated_spans()
         for earlier in held:
@@ -246,28 +292,33 @@ def _cut_into_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Ite
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in Texts.of(batch["content"]).batches():
-            lists = batch["spans"][rows]
-            owner = owners(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
-            origins = texts.offsets + np.arange(len(texts) + 1)
-            bounds = (origins[owner] + bound.to_numpy() for bound in lists.flatten().flatten())
-            starts, ends = merged_spans(*bounds)
-            owner = np.searchsorted(origins, starts, "right") - 1
-            edges = np.stack([starts - owner, ends - owner], 1).ravel()
+            starts, ends, counts = _maximal_spans(batch["spans"][rows], texts)
+            owner = owners(offsets_of(counts))
+            edges = (np.stack([starts, ends], 1) + texts.offsets[owner, None]).ravel()
             lengths = np.diff(edges, prepend=0, append=len(texts.data))
             is_kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
             sizes = np.diff(texts.offsets)
             removed = np.bincount(owner, ends - starts, len(texts)).astype(np.int64)
-            counts = np.bincount(owner, minlength=len(texts))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "n_bytes": sizes,
-                    "spans": _span_lists(starts - origins[owner], ends - origins[owner], counts),
-                    "kept": Texts(texts.data[is_kept], offsets_of(sizes - removed))
-                    .to_arrow()
-                    .cast(pa.binary()),
-                }
-            )
+            kept = Texts(texts.data[is_kept], offsets_of(sizes - removed))
+            columns = {
+                "doc_id": batch["doc_id"][rows],
+                "n_bytes": sizes,
+                "spans": _span_lists(starts, ends, counts),
+                "kept": kept.to_arrow().cast(pa.binary()),
+            }
+            if "reported" in batch.schema.names:
+                columns["reported"] = _span_lists(*_maximal_spans(batch["reported"][rows], texts))
+            yield pa.record_batch(columns)
+
+
+def _maximal_spans(lists: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the union of each text's spans, and how many of them each text has."""
+    owner = owners(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+    origins = texts.offsets + np.arange(len(texts) + 1)
+    bounds = (origins[owner] + bound.to_numpy() for bound in lists.flatten().flatten())
+    starts, ends = merged_spans(*bounds)
+    owner = np.searchsorted(origins, starts, "right") - 1
+    return starts - origins[owner], ends - origins[owner], np.bincount(owner, minlength=len(texts))
 
 
 def _span_lists(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> pa.Array:

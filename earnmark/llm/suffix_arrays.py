@@ -1,4 +1,8 @@
-"""The suffix array of one shard of text, its common prefixes, and searching it."""
+"""The suffix array of one shard of text, its common prefixes, and searching it.
+
+A shard is an array of bytes or of 64-bit symbols, which are ordered by their bytes in memory.
+Positions and lengths count its elements.
+"""
 
 import numpy as np
 
@@ -16,20 +20,15 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """The start positions of all suffixes in order, by Larsson and Sadakane's refinement.
 
     Suffixes that agree to some depth form a group, numbered by its first place in the order.
-    Sorting a group by the groups of the suffixes ``depth`` bytes further on doubles the depth, and
+    Sorting a group by the groups of the suffixes ``depth`` places further on doubles the depth, and
     a suffix that has become a group of its own is never touched again.
     """
     size = len(data)
     if size > MAX_BYTES:
         raise ValueError(f"a shard holds at most {MAX_BYTES} bytes")
-    symbols = np.concatenate([data + np.int64(1), np.zeros(_FIRST_DEPTH, np.int64)])
-    keys = symbols[:size].copy()
-    for ahead in range(1, _FIRST_DEPTH):
-        keys <<= 9
-        keys |= symbols[ahead : ahead + size]
+    keys, depth = _first_keys(data)
     order, groups = np.empty(size, np.int32), np.zeros(size + 1, np.int32)
     places = suffixes = np.arange(size, dtype=np.int32)
-    depth = _FIRST_DEPTH
     while len(places):
         keys <<= _POSITION_BITS
         keys |= suffixes
@@ -47,13 +46,13 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it.
+    """How many symbols, up to ``limit``, each suffix in ``order`` shares with the one before it.
 
     Kasai's method: in text order the length falls by at most one from suffix to suffix, so each
     comparison resumes there. The text is cut into lanes that take their steps together.
     """
     size = len(data)
-    words = _windows(np.concatenate([data, np.zeros(8, np.uint8)]), "<u8")
+    words = _windows(np.concatenate([data, np.zeros(8, data.dtype)]), "<u8")
     before = np.full(size, size, np.int32)
     before[order[1:]] = order[:-1]
     lengths = np.zeros(size, np.int32)
@@ -67,7 +66,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
             known = shared[lanes]
             differences = words[here[lanes] + known] ^ words[there[lanes] + known]
             equal_bytes = np.bitwise_count(~differences & (differences - np.uint64(1))) >> 3
-            shared[lanes] = known = np.minimum(known + equal_bytes, most[lanes])
+            shared[lanes] = known = np.minimum(known + equal_bytes // data.itemsize, most[lanes])
             lanes = lanes[(differences == 0) & (known < most[lanes])]
         lengths[step::_LANE_LENGTH] = shared
     return lengths[order]
@@ -83,13 +82,14 @@ def equal_windows(
     """
     if not len(starts) or not len(other_starts):
         return np.zeros(0, int), np.zeros(0, int)
-    needles, haystack = _windows(data, f"S{length}"), _windows(other, f"S{length}")
+    width = length * data.itemsize
+    needles, haystack = _windows(data, f"S{width}"), _windows(other, f"S{width}")
     stride = 1 << len(starts).bit_length()
     found = np.full(stride + 1, len(other_starts))
     found[0], matches = 0, []
     while stride := stride // 2:
         level = np.arange(stride, len(starts) + 1, 2 * stride)
-        for some in np.array_split(level, len(level) * length // (1 << 20) + 1):
+        for some in np.array_split(level, len(level) * width // (1 << 20) + 1):
             wanted = needles[starts[some - 1]]
             low, high = found[some - stride], found[some + stride]
             while len(searching := np.flatnonzero(low < high)):
@@ -103,6 +103,19 @@ def equal_windows(
     return matches - 1, found[matches]
 
 
+def _first_keys(data: np.ndarray) -> tuple[np.ndarray, int]:
+    """Small numbers that order the suffixes by their first symbols, and by how many of them."""
+    if data.itemsize > 1:
+        return np.unique(data.view(">u8").astype(np.uint64), return_inverse=True)[1], 1
+    symbols = np.concatenate([data + np.int64(1), np.zeros(_FIRST_DEPTH, np.int64)])
+    keys = symbols[: len(data)].copy()
+    for ahead in range(1, _FIRST_DEPTH):
+        keys <<= 9
+        keys |= symbols[ahead : ahead + len(data)]
+    return keys, _FIRST_DEPTH
+
+
 def _windows(data: np.ndarray, kind: str) -> np.ndarray:
-    """A view of ``data`` with one overlapping value of type ``kind`` at every byte."""
-    return np.ndarray(len(data) - np.dtype(kind).itemsize + 1, kind, data, strides=1)
+    """A view of ``data`` with one overlapping value of type ``kind`` at every symbol."""
+    count = len(data) - np.dtype(kind).itemsize // data.itemsize + 1
+    return np.ndarray(count, kind, data, strides=data.itemsize)

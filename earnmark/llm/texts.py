@@ -86,15 +86,19 @@ class Texts:
         starts = np.flatnonzero(inside & ~continues[:-1])
         lasts = np.flatnonzero(inside & ~continues[1:])
         tokens = Texts(self.data[inside], offsets_of(lasts - starts + 1))
-        return Words(tokens, np.searchsorted(starts, self.offsets))
+        return Words(tokens, np.searchsorted(starts, self.offsets), starts)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: text i has ``tokens`` number ``offsets[i]:offsets[i + 1]``."""
+    """The words of some texts: text i has ``tokens`` number ``offsets[i]:offsets[i + 1]``.
+
+    ``starts`` says where each token begins in the data of those texts.
+    """
 
     tokens: Texts
     offsets: np.ndarray
+    starts: np.ndarray
 
     def numbered(self) -> tuple[Texts, np.ndarray]:
         """The distinct words, and for each token its place among them."""

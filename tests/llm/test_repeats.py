@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earnmark.llm import queries
-from earnmark.llm.repeats import RepeatSettings, remove_repeats
+from earnmark.llm.repeats import WORD_PASSAGES, RepeatSettings, remove_repeats
 from earnmark.llm.suffix_arrays import common_prefixes, equal_windows, suffix_array
 from tests.llm.corpus import documents, odd_rows, prose, supplied_rows
 from tests.support import bag, supplied
@@ -34,6 +34,18 @@ def without_repeats(rows, length):
         yield doc_id, len(text), spans, bytes(compress(text, keep))
 
 
+def word_passages(rows, length):
+    texts = [(text or "").encode() for _, text in rows]
+    windows = [list(zip(*(words[i:] for i in range(length)))) for words in map(bytes.split, texts)]
+    seen = Counter(window for some in windows for window in some)
+    for text, some in zip(texts, windows):
+        words, covered = list(re.finditer(rb"\S+", text)), bytearray(len(text))
+        for window, first, last in zip(some, words, words[length - 1 :]):
+            if seen[window] > 1:
+                covered[first.start() : last.end()] = b"\1" * (last.end() - first.start())
+        yield tuple(match.span() for match in re.finditer(b"\1+", covered))
+
+
 def assert_as_brute_force(spark, rows, chosen):
     found = remove_repeats(documents(spark, rows), chosen).collect()
     found = [(row.doc_id, row.n_bytes, tuple(row.spans), bytes(row.kept)) for row in found]
@@ -91,13 +103,60 @@ def test_a_common_passage_in_many_contexts_across_tiny_shards(spark, pieces_per_
 
 
 def test_supplied_documents(spark):
-    expected = without_repeats(supplied_rows("documents", "doc_id", "text"), 400)
+    rows = supplied_rows("documents", "doc_id", "text")
+    expected = zip(without_repeats(rows, 400), word_passages(rows, 51))
     assert bag(queries.repeated_passages(spark, supplied("sf0.001"))) == bag(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in expected
+        + (sum(end - start for start, end in passages), bool(passages))
+        for (doc_id, size, spans, kept), passages in expected
     )
 
 
+def test_a_passage_of_51_short_words_is_reported_and_kept(spark, tmp_path):
+    over, under = (" ".join(f"{c}{n:02}" for n in range(k)) for c, k in [("a", 51), ("b", 50)])
+    rows = [(1, f"A {over} B"), (2, f"C {over}"), (3, f"A {under} B"), (4, f"C {under} D")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert bag(found.select("doc_id", "n_removed", "n_passage_bytes", "has_repeated_passage")) == (
+        bag([(1, 0, 203, True), (2, 0, 203, True), (3, 0, 0, False), (4, 0, 0, False)])
+    )
+
+
+def test_reporting_word_passages_among_odd_rows_changes_no_removal(spark):
+    passage, inner, halves = prose(1, 51), prose(2, 60), [prose(3, 30), prose(4, 30)]
+    rows = [
+        *odd_rows(long_words=70_000),
+        (1, f" é {passage}\n"),
+        (2, passage.replace(" ", "\t\r\n")),
+        (3, f"x{passage}"),
+        (4, f"{inner} X {prose(5, 900)} Y {inner}"),
+        (5, "z " * 51),
+        (6, "y " * 52),
+        (7, "a b " * 20_000),
+        *enumerate([*halves, " ".join(halves)], 8),
+    ]
+    found = remove_repeats(documents(spark, rows), report=WORD_PASSAGES).collect()
+    found = [(r.doc_id, r.n_bytes, tuple(r.spans), bytes(r.kept), tuple(r.reported)) for r in found]
+    expected = zip(without_repeats(rows, 400), word_passages(rows, 51))
+    assert bag(found) == bag((*row, passages) for row, passages in expected)
+
+
+@pytest.mark.parametrize("pieces_per_anchor", [3, 10_000])
+def test_common_words_in_many_contexts_across_tiny_shards(spark, pieces_per_anchor):
+    chance, passage = random.Random(5), prose(1, 18)
+    contexts = [" ".join(chance.choices("abç", k=chance.randint(0, 14))) for _ in range(240)]
+    rows = [(n, f"{contexts[2 * n]} {passage} {contexts[2 * n + 1]}") for n in range(120)]
+    chosen = RepeatSettings(24, 6000, pieces_per_anchor, in_words=True)
+    found = sorted(remove_repeats(documents(spark, rows), chosen).collect())
+    assert [tuple(row.spans) for row in found] == list(word_passages(rows, 24))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, " \n"), (2, None)]])
+def test_tables_without_any_word(spark, rows):
+    found = remove_repeats(documents(spark, rows), report=WORD_PASSAGES).collect()
+    assert [row.reported for row in found] == [[]] * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, None)]])
 def test_tables_without_any_window(spark, rows):
     assert_as_brute_force(spark, rows, RepeatSettings())
